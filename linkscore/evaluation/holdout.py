@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR, both_directions, smaller_first
 from linkscore.operators.edges import edge_end_counts
-from linkscore.operators.graph import inside, keep_where
+from linkscore.operators.graph import inside
 from linkscore.operators.ranking import rank_pairs
 from linkscore.plans.combining import attach, flag, stack
 from linkscore.plans.workspace import materialize
@@ -54,7 +54,7 @@ def core_vertices(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """``id, old_ends, new_ends`` of the declared ids that meet the rule."""
-    return keep_where(edge_end_counts(old, new, keys).where(rule.condition), "id", declared, keys)
+    return edge_end_counts(old, new, keys, only=declared).where(rule.condition)
 
 
 def core_new_edges(new: DataFrame, core: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

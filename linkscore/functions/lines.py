@@ -1,16 +1,16 @@
-"""The three text formats, as expressions over a ``line`` column.
+"""The three text formats, read from and written to a ``line`` column.
 
-Each reader gives the typed fields and a ``reason``, which is null for a well-formed line and
+Each parser adds the typed fields and a ``reason``, which is null for a well-formed line and
 otherwise ``field_count`` or ``bad_id``. Spark's CSV source is too forgiving for this: it skips
 blank lines and reads an empty field as null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.functions.pairs import is_finite
+from linkscore.functions.pairs import PAIR, is_finite
 
 # An id is a signed decimal integer and a score a decimal number, both without white space.
 ID_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -19,56 +19,54 @@ SCORE_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 RANKING_FILE_PATTERN = r"\Apart-[0-9]"
 RANKING_FILE_GLOB = "part-[0-9]*"
 
+_AT_TABS = r"split(trim(TRAILING '\t' FROM line), '\t') AS fields"
+_AT_COMMAS = "split(replace(replace(line, '('), ')'), ',') AS fields"
 
-def vertex_fields() -> dict[str, Column]:
-    """``id``, ``name`` and ``reason`` of an ``id<TAB>name`` line."""
-    fields = _tab_separated()
-    vertex = _id(F.get(fields, 0))
-    reason = _reason(F.size(fields) == 2, vertex.isNotNull())
-    return {"id": vertex, "name": F.get(fields, 1), "reason": reason}
 
+def parse_vertices(rows: DataFrame) -> DataFrame:
+    """Add ``id``, ``name`` and ``reason`` to lines of the form ``id<TAB>name``."""
+    parsed = _with_ids(rows.selectExpr("*", _AT_TABS), ["id"], "size(fields) <> 2")
+    return parsed.selectExpr("*", "get(fields, 1) AS name").drop("fields")
 
-def edge_fields() -> dict[str, Column]:
-    """``src``, ``dst`` and ``reason`` of a ``src<TAB>dst`` line."""
-    fields = _tab_separated()
-    return _pair_fields(fields, F.size(fields) == 2)
 
+def parse_edges(rows: DataFrame) -> DataFrame:
+    """Add ``src``, ``dst`` and ``reason`` to lines of the form ``src<TAB>dst``."""
+    return _with_ids(rows.selectExpr("*", _AT_TABS), PAIR, "size(fields) <> 2").drop("fields")
 
-def ranking_fields() -> dict[str, Column]:
-    """``src``, ``dst``, ``score`` and ``reason`` of a ``((src,dst),score)`` line.
+
+def parse_rankings(rows: DataFrame) -> DataFrame:
+    """Add ``src``, ``dst``, ``score`` and ``reason`` to lines of the form ``((src,dst),score)``.
 
     The score is optional, and null unless it is a finite decimal number.
     """
-    fields = F.split(F.translate("line", "()", ""), ",")
-    spelled = F.get(fields, 2)
-    number = spelled.try_cast("double")
-    score = F.when(spelled.rlike(SCORE_PATTERN) & is_finite(number), number)
-    return {**_pair_fields(fields, F.size(fields) >= 2), "score": score}
+    parsed = _with_ids(rows.selectExpr("*", _AT_COMMAS), PAIR, "size(fields) < 2")
+    scored = parsed.selectExpr("*", _field(2, SCORE_PATTERN, "double", "score")).drop("fields")
+    return scored.withColumn("score", F.when(is_finite(F.col("score")), F.col("score")))
+
+
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Blank the text of the well-formed lines, which nothing needs once they are parsed."""
+    return parsed.withColumn("line", F.expr("nvl2(reason, line, NULL)"))
 
 
 def ranking_line() -> Column:
     """The ``((src,dst),score)`` line of a scored pair. The score reads back exactly."""
-    return F.expr("concat('((', string(src), ',', string(dst), '),', string(score), ')') AS line")
+    score = "nvl(string(score), 'NaN')"
+    return F.expr(f"concat('((', string(src), ',', string(dst), '),', {score}, ')') AS line")
 
 
 def edge_line() -> Column:
     """The ``src<TAB>dst`` line of an edge."""
-    return F.concat_ws("\t", "src", "dst").alias("line")
-
-
-def _tab_separated() -> Column:
-    return F.split(F.rtrim("line", F.lit("\t")), "\t")
-
-
-def _id(field: Column) -> Column:
-    return F.when(field.rlike(ID_PATTERN), field.try_cast("long"))
+    return F.concat_ws("\t", *PAIR).alias("line")
 
 
-def _pair_fields(fields: Column, right_count: Column) -> dict[str, Column]:
-    src, dst = _id(F.get(fields, 0)), _id(F.get(fields, 1))
-    reason = _reason(right_count, src.isNotNull() & dst.isNotNull())
-    return {"src": src, "dst": dst, "reason": reason}
+def _field(place: int, pattern: str, kind: str, name: str) -> str:
+    field = f"get(fields, {place})"
+    return f"if({field} RLIKE r'{pattern}', try_cast({field} AS {kind}), NULL) AS {name}"
 
 
-def _reason(right_count: Column, right_ids: Column) -> Column:
-    return F.when(~right_count, "field_count").when(~right_ids, "bad_id")
+def _with_ids(rows: DataFrame, ids: list[str], wrong_count: str) -> DataFrame:
+    fields = [_field(place, ID_PATTERN, "bigint", name) for place, name in enumerate(ids)]
+    bad_id = " OR ".join(f"{name} IS NULL" for name in ids)
+    reason = f"CASE WHEN {wrong_count} THEN 'field_count' WHEN {bad_id} THEN 'bad_id' END AS reason"
+    return rows.selectExpr("*", *fields).selectExpr("*", reason)

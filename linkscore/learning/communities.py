@@ -49,8 +49,8 @@ def split_graph(graph: Graph, communities: DataFrame) -> Graph:
 def _propagate_labels(graph: Graph, passes: int, seed: int) -> DataFrame:
     """``id, label, team``. Labels are hashes, so "the largest wins a tie" favours nobody."""
     hubs = graph.degrees.where(f"degree > {graph.hub_degree}")
-    voters = keep_where(graph.adjacency.where("id <> neighbour"), "id", hubs, [], "left_anti")
-    legs = stack([voters.drop("weight"), graph.degrees.selectExpr("id", "id AS neighbour")])
+    voters = keep_where(graph.legs, "id", hubs, [], "left_anti")
+    legs = stack([voters, graph.degrees.selectExpr("id", "id AS neighbour")])
     with graph.stepping(legs) as step:
 
         def vote(labels: DataFrame, _: int) -> DataFrame:

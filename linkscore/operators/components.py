@@ -15,12 +15,16 @@ from linkscore.functions.pairs import both_directions, smaller_first
 from linkscore.operators.graph import Graph
 from linkscore.plans.workspace import materialize, store
 
+# Under an unchanged hash, a leader that has absorbed many vertices is likely to absorb its
+# neighbours too. Changing it now and then keeps an unlucky order from lasting.
+PASSES_PER_HASH = 6
+
 
 def component_labels(graph: Graph) -> DataFrame:
     """``id, component``, stored, of the vertices with a link. The label is some member's id."""
     links, leaders = graph.links, []
     while True:
-        leaders.append(_choose_leaders(graph, links, salt=len(leaders)))
+        leaders.append(_choose_leaders(graph, links, salt=len(leaders) // PASSES_PER_HASH))
         moved = graph.at_both_ends(links, leaders[-1]).where("NOT src_leader <=> dst_leader")
         rest = store(moved.select(*graph.keys, *smaller_first("src_leader", "dst_leader")).distinct())
         if not rest.rows:

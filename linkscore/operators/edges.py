@@ -37,18 +37,26 @@ def exclude_connected(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return unlinked.select(*pairs.columns)
 
 
-def edge_end_counts(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def edge_end_counts(
+    old: DataFrame, new: DataFrame, keys: Sequence[str] = (), only: DataFrame | None = None
+) -> DataFrame:
     """``id, old_ends, new_ends``: an id's occurrences as either end in each snapshot.
 
-    This measures activity, not reach: repeated rows each count and a self-loop counts twice.
+    This measures activity, not reach: repeated rows each count and a self-loop counts twice. If
+    ``only`` is given, the result has exactly its ids.
     """
-    ends = stack(
+    rows = [
         edges.where(has_both_ends()).select(*keys, both_ends(), F.lit(is_old).alias("is_old"))
         for edges, is_old in ((old, True), (new, False))
+    ]
+    if only is not None:
+        rows.append(only.select(*keys, "id"))
+    counts = stack(rows).groupBy(*keys, "id").agg(
+        F.expr("count_if(is_old) AS old_ends"),
+        F.expr("count_if(NOT is_old) AS new_ends"),
+        F.expr("max(is_old IS NULL) AS wanted"),
     )
-    return ends.groupBy(*keys, "id").agg(
-        F.expr("count_if(is_old) AS old_ends"), F.expr("count_if(NOT is_old) AS new_ends")
-    )
+    return (counts if only is None else counts.where("wanted")).drop("wanted")
 
 
 def vertex_table(authors: DataFrame, edges: DataFrame, default_name: str | None = None) -> DataFrame:

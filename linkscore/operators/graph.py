@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR
 from linkscore.operators import edges as edge_tables
-from linkscore.plans.combining import BROADCAST_ROWS, stack
-from linkscore.plans.tiling import BLOCK_SIZE, Groups, SaltedTable, tiled_pairs
+from linkscore.plans.combining import fits_broadcast, stack
+from linkscore.plans.tiling import BLOCK_SIZE, GroupJoin, Groups, tiled_pairs
 from linkscore.plans.workspace import Stored, store
 
 
@@ -72,6 +72,11 @@ class Graph:
         """``id, degree`` of every vertex, isolated ones included."""
         return self.neighbourhoods.sizes.withColumnRenamed("size", "degree")
 
+    @cached_property
+    def legs(self) -> DataFrame:
+        """``id, neighbour``: the adjacency without self-loops, which no shortest path uses."""
+        return self.adjacency.where("id <> neighbour").drop("weight")
+
     @cached_property
     def arcs(self) -> DataFrame:
         """``src, dst``: every linked pair in both directions, and every self-loop once."""
@@ -94,43 +99,39 @@ class Graph:
         """Add ``src_degree`` and ``dst_degree``, which are 0 for an unknown id."""
         return self.at_both_ends(pairs, self.degrees).fillna(0, ["src_degree", "dst_degree"])
 
-    def wedges(self, adjacency: DataFrame | None = None) -> DataFrame:
+    def wedges(self, legs: DataFrame | None = None, groups: Groups | None = None) -> DataFrame:
         """``id, src, dst``: every path src - id - dst with ``src < dst``, in bounded tiles.
 
-        ``adjacency`` narrows the legs to some ``id, neighbour`` rows of the graph. They may carry
-        columns that describe ``id``, and ``neighbour`` may be a struct that starts with the id.
+        ``legs`` narrows the paths to some of :attr:`legs`. They may carry columns that describe
+        ``id``, and ``neighbour`` may be a struct that starts with the id. If that leaves far fewer
+        paths, ``groups`` should give the sizes that remain.
         """
-        if adjacency is None:
-            adjacency = self.adjacency.where("id <> neighbour").drop("weight")
-        pairs = tiled_pairs(adjacency, "neighbour", self.neighbourhoods)
+        legs = self.legs if legs is None else legs
+        pairs = tiled_pairs(legs, "neighbour", groups or self.neighbourhoods)
         return pairs.withColumnsRenamed({"low": "src", "high": "dst"})
 
-    def step(self, frontier: Stored) -> DataFrame:
-        """Move each row of ``frontier`` from its vertex ``id`` to every neighbour of that vertex.
+    def step(self, frontier: DataFrame, rows: int) -> DataFrame:
+        """Move each of the ``rows`` of ``frontier`` from its vertex ``id`` to every neighbour.
 
-        A frontier that was counted as small is broadcast. Any other is shuffled, with hubs salted.
+        A small frontier is broadcast, so that the adjacency stays where it is.
         """
         legs = self.adjacency.drop("weight")
-        if frontier.rows <= min(BROADCAST_ROWS, self._stored_adjacency.rows / 4):
-            return _moved(legs.join(F.broadcast(frontier.frame), self.vertex_key))
-        mean_degree = self.neighbourhoods.members / max(self.neighbourhoods.count, 1)
-        salted = SaltedTable(legs, "neighbour", self.neighbourhoods, frontier.rows * mean_degree)
-        return _moved(salted.join(frontier.frame))
+        if rows <= self._stored_adjacency.rows / 4 and fits_broadcast(self.spark, rows):
+            return _moved(legs.join(F.broadcast(frontier), self.vertex_key))
+        groups = self.neighbourhoods
+        neighbours_of_a_neighbour = 1 + 2 * groups.pairs / max(groups.members, 1)
+        join = GroupJoin(legs, "neighbour", groups)
+        return _moved(join(frontier, rows * min(neighbours_of_a_neighbour, self.hub_degree)))
 
     @contextmanager
-    def stepping(self, legs: DataFrame | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    def stepping(self, legs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Give a :meth:`step` for loops in which nearly every vertex sends in every pass.
 
-        The adjacency, or ``legs`` that add columns to it, is shuffled once and stays cached during
-        the block. A partition that is lost with its executor is rebuilt from the stored table.
+        ``legs`` is the adjacency as the loop needs it: ``id, neighbour`` and any weights, with at
+        most one more row per vertex. A cached part that is lost is rebuilt from the stored tables.
         """
-        legs = self.adjacency.drop("weight") if legs is None else legs
-        salted = SaltedTable(legs, "neighbour", self.neighbourhoods, self.neighbourhoods.members)
-        salted.frame.persist()
-        try:
-            yield lambda rows: _moved(salted.join(rows))
-        finally:
-            salted.frame.unpersist()
+        with GroupJoin(legs, "neighbour", self.neighbourhoods).pinned() as join:
+            yield lambda rows: _moved(join(rows))
 
 
 def at_both_ends(pairs: DataFrame, per_vertex: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

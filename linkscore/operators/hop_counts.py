@@ -16,7 +16,7 @@ from linkscore.operators.hops import pairs_by_distance
 from linkscore.operators.hubs import each_bit, largest_hubs, without_hubs
 from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES
 from linkscore.plans.combining import stack
-from linkscore.plans.tiling import Groups, SaltedTable
+from linkscore.plans.tiling import GroupJoin, Groups
 from linkscore.plans.workspace import materialize, store
 
 MAX_HOPS = 3
@@ -47,7 +47,8 @@ def _rings(graph: Graph, hubs: DataFrame) -> DataFrame:
     """``id`` and the rings of every vertex that is within reach of a hub."""
     levels = [store(hubs.selectExpr("id", "bit AS hubs"))]
     for _ in range(MAX_HOPS):
-        reached = stack([levels[-1].frame, graph.step(levels[-1])]).groupBy("id")
+        last = levels[-1]
+        reached = stack([last.frame, graph.step(last.frame, last.rows)]).groupBy("id")
         levels.append(store(reached.agg(F.expr("bit_or(hubs) AS hubs"))))
     named = stack(level.frame.withColumnRenamed("hubs", ring) for level, ring in zip(levels, _RINGS))
     return named.groupBy("id").agg(*(F.expr(f"nvl(max({ring}), 0) AS {ring}") for ring in _RINGS))
@@ -76,7 +77,7 @@ def _class_counts(rings: DataFrame, block_size: int) -> DataFrame:
     close = stack(by_hub(near, near) for near in (0, 1)).withColumnRenamed("kind", "other")
     far = materialize(stack(by_hub(MAX_HOPS - near, near) for near in (0, 1)))
     groups = Groups.of(far, ["bit", "near"], block_size)
-    met = SaltedTable(far, "kind", groups, groups.pairs).join(close)
+    met = GroupJoin(far, "kind", groups)(close, groups.pairs)
     pairs = met.selectExpr("least(kind, other) AS low", "greatest(kind, other) AS high").distinct()
     return pairs.selectExpr(
         f"{_through_hubs('low.', 'high.')} AS distance", f"{PAIRS_BETWEEN_CLASSES} AS pairs"

@@ -10,7 +10,7 @@ from linkscore.operators.edges import unordered_edges
 from linkscore.operators.graph import Graph
 from linkscore.operators.scores import common_neighbours
 from linkscore.plans.combining import stack
-from linkscore.plans.tiling import BLOCK_SIZE, Groups, SaltedTable
+from linkscore.plans.tiling import BLOCK_SIZE, GroupJoin, Groups
 from linkscore.plans.workspace import materialize
 from linkscore.sources.keyed_table import KeyedTable
 
@@ -117,5 +117,5 @@ def _new_paths(links: DataFrame, added: DataFrame, block_size: int) -> DataFrame
     )
     second_legs = materialize(legs.join(first_legs, "id", "left_semi"))
     groups = Groups.of(second_legs, ["id"], block_size)
-    paths = SaltedTable(second_legs, "end", groups, groups.pairs).join(first_legs)
+    paths = GroupJoin(second_legs, "end", groups)(first_legs, groups.pairs)
     return paths.where("start < end OR NOT is_added").select(*smaller_first("start", "end"))

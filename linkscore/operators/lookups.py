@@ -108,7 +108,8 @@ def _from_quieter_end(graph: Graph, pairs: DataFrame) -> DataFrame:
         "if(src_degree <= dst_degree, src, dst) AS id",
         "if(src_degree <= dst_degree, dst, src) AS far",
     )
-    return graph.step(store(starts))
+    stored = store(starts)
+    return graph.step(stored.frame, stored.rows)
 
 
 def _far_links(graph: Graph) -> DataFrame:

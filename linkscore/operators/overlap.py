@@ -51,10 +51,12 @@ class Overlap:
     def listed(self) -> DataFrame:
         """``src, dst, shared, src_degree, dst_degree`` where an ordinary neighbour is shared."""
         graph = self.graph
-        legs = self._among(graph.adjacency.where("id <> neighbour").drop("weight"), "neighbour")
+        legs, groups = self._among(graph.legs, "neighbour"), None
         if self.hubs is not None:
             legs = keep_where(legs, "id", self.hubs, graph.keys, "left_anti")
-        counted = graph.wedges(legs).groupBy(*graph.pair_key).agg(F.expr("count(*) AS ordinary"))
+            groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
+        paths = graph.wedges(legs, groups).groupBy(*graph.pair_key)
+        counted = paths.agg(F.expr("count(*) AS ordinary"))
         return materialize(self._described(graph.unlinked(counted)))
 
     @cached_property

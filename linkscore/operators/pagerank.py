@@ -58,7 +58,7 @@ def rooted_pagerank(
         .where("score IS NOT NULL")
         .join(seats.frame.drop("id"), ["batch", "seat"], "left")
     )
-    beside_root = materialize(graph.step(seats).select("root", "id"))
+    beside_root = materialize(graph.step(seats.frame, seats.rows).select("root", "id"))
     return flag(scores, beside_root, ["root", "id"], "linked").selectExpr(
         "root", "id", "score", "id <> root AND NOT linked AS candidate"
     )

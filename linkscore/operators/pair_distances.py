@@ -30,6 +30,9 @@ IMBALANCE = 8
 SUSPICIOUS_WIDTH = 16
 
 _STILL_OPEN = "src_width > 0 AND dst_width > 0 AND nvl(src_radius + dst_radius + 1 < best, true)"
+_SRC_MOVES = f"src_width <= {IMBALANCE} * dst_width"
+_DST_MOVES = f"dst_width <= {IMBALANCE} * src_width"
+_MOVING_ROWS = f"if({_SRC_MOVES}, src_width, 0) + if({_DST_MOVES}, dst_width, 0)"
 
 
 def with_distance(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _search(graph: Graph, wanted: DataFrame) -> DataFrame:
     """Lower ``best`` for each pair to its distance in ``graph``, where that is shorter.
 
     ``searches`` has a row per pair, with each side's radius and the width of its frontier.
-    ``reached`` has a row per pair and vertex in the last two levels of either side, with the hops
+    ``reached`` has a row per pair and vertex in the last three levels of either side, with the hops
     from each side that has got there.
     """
     start = ["0 AS src_radius", "0 AS dst_radius", "1L AS src_width", "1L AS dst_width"]
@@ -68,7 +71,7 @@ def _search(graph: Graph, wanted: DataFrame) -> DataFrame:
             judged = judged.withColumn("src_width", F.expr(f"if({apart}, 0, src_width)"))
             history.append(_store_searches(judged.select(*searches.columns)))
             continue
-        previous, reached = reached, _widen(graph, searches, reached.frame)
+        previous, reached = reached, _widen(graph, searches, reached.frame, history[-1].figures["moving"])
         previous.discard()
         history.append(_store_searches(_summarise(reached.frame)))
     closed = read_together(history).where(f"NOT ({_STILL_OPEN}) AND best IS NOT NULL")
@@ -80,16 +83,17 @@ def _store_searches(searches: DataFrame) -> Stored:
         searches,
         open=f"count(if({_STILL_OPEN}, 1, NULL))",
         width=f"max(if({_STILL_OPEN}, least(src_width, dst_width), 0))",
+        moving=f"sum(if({_STILL_OPEN}, {_MOVING_ROWS}, 0))",
     )
 
 
-def _widen(graph: Graph, searches: DataFrame, reached: DataFrame) -> Stored:
+def _widen(graph: Graph, searches: DataFrame, reached: DataFrame, moving: int) -> Stored:
     """Let the narrower side of every search, or both, go one hop further."""
     plans = searches.selectExpr(
         *PAIR,
         "best",
-        f"src_width <= {IMBALANCE} * dst_width AS src_moves",
-        f"dst_width <= {IMBALANCE} * src_width AS dst_moves",
+        f"{_SRC_MOVES} AS src_moves",
+        f"{_DST_MOVES} AS dst_moves",
         "src_radius + int(src_moves) AS src_radius",
         "dst_radius + int(dst_moves) AS dst_radius",
     )
@@ -100,14 +104,10 @@ def _widen(graph: Graph, searches: DataFrame, reached: DataFrame) -> Stored:
         labels = [f"{hops.format(side=side)} AS {side}_hops" for side in PAIR]
         return rows.selectExpr(*place, *labels).where("coalesce(src_hops, dst_hops) IS NOT NULL")
 
-    kept = relabelled("if({side}_hops >= {side}_radius - 1, {side}_hops, NULL)")
-    leaving = store(
-        relabelled("if({side}_moves AND {side}_hops = {side}_radius - 1, {side}_radius, NULL)")
-    )
-    merged = stack([kept, graph.step(leaving)]).groupBy(*place)
-    widened = store(merged.agg(*(F.expr(f"min({side}_hops) AS {side}_hops") for side in PAIR)))
-    leaving.discard()
-    return widened
+    kept = relabelled("if({side}_hops >= {side}_radius - 2, {side}_hops, NULL)")
+    leaving = relabelled("if({side}_moves AND {side}_hops = {side}_radius - 1, {side}_radius, NULL)")
+    merged = stack([kept, graph.step(leaving, moving)]).groupBy(*place)
+    return store(merged.agg(*(F.expr(f"min({side}_hops) AS {side}_hops") for side in PAIR)))
 
 
 def _summarise(reached: DataFrame) -> DataFrame:

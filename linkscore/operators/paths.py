@@ -33,8 +33,8 @@ class BreadthFirstSearch:
 
     def advance(self, graphs: DataFrame | None = None) -> bool:
         """Go one hop further, in all graphs or the given ones. False if nothing new is reached."""
-        graph = self.graph
-        arriving = graph.step(self.levels[-1]).withColumn("distance", F.expr("distance + 1"))
+        graph, last = self.graph, self.levels[-1]
+        arriving = graph.step(last.frame, last.rows).withColumn("distance", F.expr("distance + 1"))
         seen = read_together(self.levels[-2:]).selectExpr(*graph.vertex_key, "word", "bits AS seen")
         rows = stack([arriving, seen])
         if graphs is not None and graph.keys:
@@ -111,7 +111,7 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame) -> DataFrame:
     levels = [store(start)]
     while levels[-1].rows:
         seen = read_together(levels[-2:]).selectExpr(*key, "true AS seen")
-        merged = stack([graph.step(levels[-1]), seen]).groupBy(*key)
+        merged = stack([graph.step(levels[-1].frame, levels[-1].rows), seen]).groupBy(*key)
         fresh = merged.agg(F.expr("min(route) AS via"), F.expr("count(seen) AS seen")).where("seen = 0")
         route = "struct(via.landmark, concat(array(id), via.path) AS path) AS route"
         levels.append(store(fresh.selectExpr(*key, route)))
@@ -122,4 +122,6 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame) -> DataFrame:
 
 def _as_vertices(graph: Graph, ids: DataFrame | None) -> DataFrame:
     vertices = graph.degrees.select(*graph.vertex_key)
-    return vertices if ids is None else keep_where(vertices, "id", ids, graph.keys)
+    if ids is None:
+        return vertices
+    return keep_where(vertices, "id", ids.select(*graph.vertex_key).distinct(), graph.keys)

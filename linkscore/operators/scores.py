@@ -55,8 +55,7 @@ def adamic_adar(graph: Graph) -> DataFrame:
     Each shared neighbour adds ``1 / ln(degree)`` to the first and ``1 / degree`` to the second, so
     somebody who works with everyone says little about a pair.
     """
-    legs = graph.adjacency.where("id <> neighbour").drop("weight")
-    wedges = graph.wedges(legs.join(graph.degrees, graph.vertex_key, "left"))
+    wedges = graph.wedges(graph.legs.join(graph.degrees, graph.vertex_key, "left"))
     return graph.unlinked(
         wedges.groupBy(*graph.pair_key).agg(
             F.expr("sum(1 / ln(degree)) AS adamic_adar"),

@@ -18,7 +18,7 @@ from linkscore.functions.scores import JACCARD
 from linkscore.operators.graph import Graph
 from linkscore.operators.lookups import shared_neighbours
 from linkscore.plans.ordering import with_positions
-from linkscore.plans.tiling import Groups, SaltedTable
+from linkscore.plans.tiling import GroupJoin, Groups
 from linkscore.plans.workspace import materialize
 
 
@@ -48,7 +48,7 @@ def _meeting_early(graph: Graph, threshold: Fraction) -> DataFrame:
         *keys, "via", "id AS other", "size AS other_size", "rest AS other_rest"
     )
     groups = Groups.of(smaller, [*keys, "via"], graph.hub_degree)
-    met = SaltedTable(smaller, "id", groups, 4 * groups.pairs).join(larger)
+    met = GroupJoin(smaller, "id", groups)(larger, 4 * groups.pairs)
     return (
         met.where("size < other_size OR (size = other_size AND id < other)")
         .where(f"least(rest, other_rest) * {whole + low} >= (size + other_size) * {low}")

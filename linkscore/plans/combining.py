@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most rows of a few numbers each that are broadcast, after they have been counted.
@@ -17,9 +17,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether a narrow table of this many rows may be broadcast, unless the session forbids any."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted ``rows`` are few, else leave it to shuffle."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+    """Mark a narrow table for broadcast if its counted ``rows`` are few."""
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, rows) else frame
 
 
 def attach(rows: DataFrame, per_group: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -28,19 +28,25 @@ def sort_globally(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> D
 
 def number_sorted(ordered: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 in each group, to the output of :func:`sort_globally`."""
-    return number_runs(_with_slots(ordered), group, "position")
+    rows = _with_slots(ordered)
+    if partition_count(ordered) > 1:
+        return number_runs(rows, group, ["_run"], ["_run"], "position")
+    start = F.min("_slot").over(Window.partitionBy(*group)) if group else F.lit(0)
+    return rows.withColumn("position", F.expr("_slot + 1") - start).drop("_run", "_slot")
 
 
-def number_runs(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Number each group from 1, given its stretches ``_run`` of consecutive ``_slot`` values."""
-    runs = rows.groupBy(*group, "_run").agg(
+def number_runs(
+    rows: DataFrame, group: Sequence[str], run: Sequence[str], run_order: Order, name: str
+) -> DataFrame:
+    """Number each group from 1. It consists of runs, inside which ``_slot`` counts up by one."""
+    runs = rows.groupBy(*group, *run).agg(
         F.expr("min(_slot) AS start"), F.expr("count(*) AS length")
     )
-    through_run = F.sum("length").over(Window.partitionBy(*group).orderBy("_run"))
+    through_run = F.sum("length").over(Window.partitionBy(*group).orderBy(*run_order))
     shift = through_run + F.expr("1 - length - start")
-    shifts = materialize(runs.select(*group, "_run", shift.alias("_shift")))
-    numbered = rows.join(shifts, [*group, "_run"], "left")
-    return numbered.withColumn(name, F.expr("_slot + _shift")).drop("_run", "_slot", "_shift")
+    shifts = materialize(runs.select(*group, *run, shift.alias("_shift")))
+    numbered = rows.join(shifts, [*group, *run], "left")
+    return numbered.withColumn(name, F.expr("_slot + _shift")).drop(*run, "_slot", "_shift")
 
 
 def with_positions(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> DataFrame:
@@ -56,21 +62,26 @@ def with_running_totals(
     For every ``name`` in ``totals`` this adds ``name``, the sum up to and including the row, and
     ``all_name``, the sum over its whole group.
     """
-    ordered = _with_slots(sort_globally(rows, order, group))
+    ordered = sort_globally(rows, order, group)
+    slotted = _with_slots(ordered)
     sums = {name: F.expr(f"sum({term})") for name, term in totals.items()}
-    whole = Window.partitionBy(*group)
-    runs = ordered.groupBy(*group, "_run").agg(*(total.alias(n) for n, total in sums.items()))
+    run = Window.partitionBy(*group, "_run")
+    running = {name: total.over(run.orderBy("_slot")) for name, total in sums.items()}
+    if partition_count(ordered) <= 1:
+        whole = {f"all_{name}": total.over(run) for name, total in sums.items()}
+        return slotted.withColumns(running | whole).drop("_run", "_slot")
+    runs = slotted.groupBy(*group, "_run").agg(*(total.alias(n) for n, total in sums.items()))
+    across = Window.partitionBy(*group)
     carried = runs.select(
         *group,
         "_run",
-        *((F.sum(n).over(whole.orderBy("_run")) - F.col(n)).alias(f"_before_{n}") for n in sums),
-        *(F.sum(n).over(whole).alias(f"all_{n}") for n in sums),
+        *((F.sum(n).over(across.orderBy("_run")) - F.col(n)).alias(f"_before_{n}") for n in sums),
+        *(F.sum(n).over(across).alias(f"all_{n}") for n in sums),
     )
-    in_run = Window.partitionBy(*group, "_run").orderBy("_slot")
     return (
-        ordered.join(materialize(carried), [*group, "_run"], "left")
-        .withColumns({n: total.over(in_run) + F.col(f"_before_{n}") for n, total in sums.items()})
-        .drop("_run", "_slot", *(f"_before_{n}" for n in sums))
+        slotted.join(materialize(carried), [*group, "_run"], "left")
+        .withColumns({name: total + F.col(f"_before_{name}") for name, total in running.items()})
+        .drop("_run", "_slot", *(f"_before_{name}" for name in sums))
     )
 
 
@@ -84,6 +95,11 @@ def first_per_group(rows: DataFrame, order: Order, group: Sequence[str], limit:
     return rows.withColumn("position", position).where(f"position <= {limit}")
 
 
+def partition_count(ordered: DataFrame) -> int:
+    """The partitions of a sorted table. Spark makes just one only if the table is small."""
+    return ordered.rdd.getNumPartitions()
+
+
 def _with_slots(ordered: DataFrame) -> DataFrame:
     return ordered.selectExpr(
         "*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _slot"

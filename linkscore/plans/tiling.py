@@ -8,13 +8,14 @@ members of each large one into blocks of bounded size, and hand out the work blo
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscore.plans.combining import broadcast_if_few
+from linkscore.plans.combining import broadcast_if_few, fits_broadcast
 from linkscore.plans.workspace import store
 
 BLOCK_SIZE = 512
@@ -106,27 +107,46 @@ def tiled_pairs(rows: DataFrame, member: str, groups: Groups) -> DataFrame:
     )
 
 
-class SaltedTable:
-    """A table of groups, laid out so that other rows can be joined to all members of a group.
+class GroupJoin:
+    """Joins rows to all members of their group.
 
-    The members of a large group are spread over the tasks block by block, and a row that joins
-    such a group is sent to each of its blocks.
+    Few members are broadcast. Otherwise the join is salted: the members of a large group are spread
+    over the tasks block by block, and a row that joins such a group is sent to each of its blocks.
     """
 
-    def __init__(self, members: DataFrame, member: str, groups: Groups, output_rows: float):
+    def __init__(self, members: DataFrame, member: str, groups: Groups):
         self._groups = groups
-        self._on = groups.columns + ["_block"] * bool(groups.oversized)
-        self._tasks = tasks_for(members.sparkSession, max(output_rows, groups.members))
-        if groups.oversized:
-            members = groups.in_own_block(members, member)
-        self.frame = members.repartition(self._tasks, *self._on)
-
-    def join(self, rows: DataFrame) -> DataFrame:
-        """Each row beside each member of its group."""
-        if self._groups.oversized:
+        self._broadcast = fits_broadcast(members.sparkSession, groups.members)
+        self._salted = groups.oversized > 0 and not self._broadcast
+        self._members = groups.in_own_block(members, member) if self._salted else members
+        self._on = [*groups.columns, "_block"] if self._salted else groups.columns
+
+    def __call__(self, rows: DataFrame, output_rows: float = 0) -> DataFrame:
+        """Each row beside each member of its group. ``output_rows`` is a guess at their number."""
+        if self._broadcast:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            if output_rows > ROWS_PER_TASK / cores:
+                tasks = min(tasks_for(rows.sparkSession, output_rows), 8 * cores)
+                rows = rows.repartition(tasks, *rows.columns)
+            return rows.join(F.broadcast(self._members), self._on)
+        if self._salted:
             rows = self._groups.in_every_block(rows)
-        placed = rows.repartition(self._tasks, *self._on)
-        return placed.join(self.frame.hint("shuffle_hash"), self._on).drop("_block")
+        return rows.join(self._members.hint("merge"), self._on).drop("_block")
+
+    @contextmanager
+    def pinned(self) -> Iterator[GroupJoin]:
+        """For a loop: shuffle and sort the members once, and keep them cached during the block."""
+        unpinned = self._members
+        if not self._broadcast:
+            tasks = tasks_for(unpinned.sparkSession, self._groups.members)
+            tasks = max(tasks, int(unpinned.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            placed = unpinned.repartition(tasks, *self._on).sortWithinPartitions(*self._on)
+            self._members = placed.persist()
+        try:
+            yield self
+        finally:
+            self._members.unpersist()
+            self._members = unpinned
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

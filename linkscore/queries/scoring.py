@@ -205,7 +205,7 @@ def write_ranking_folder(
     folder = output_folder(spark, output, "ranking")
     write_ranking(outside_ranking(spark, data_dir), folder, "overwrite")
     written = read_written_ranking(spark, folder, keep_text=True)
-    return rank_pairs(written).select("position", "src", "dst", "score", "line")
+    return written.selectExpr("ord AS position", "src", "dst", "score", "line")
 
 
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from linkscore.functions import lines
 from linkscore.plans.combining import stack
 from linkscore.plans.workspace import materialize, store
 from linkscore.sources.tables import read_table
-from linkscore.sources.text import describe_malformed, parse, read_lines
+from linkscore.sources.text import ParsedFiles, describe_malformed
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +28,11 @@ FILE_NAMES = {VERTICES: "vertices.txt", OLD: "edges_old.txt", NEW: "edges_new.tx
 RANKING_FOLDER = "ranking"
 REJECTIONS_LOGGED = 20
 
-_FIELDS = {
-    VERTICES: lines.vertex_fields,
-    OLD: lines.edge_fields,
-    NEW: lines.edge_fields,
-    RANKING: lines.ranking_fields,
+_PARSERS = {
+    VERTICES: lines.parse_vertices,
+    OLD: lines.parse_edges,
+    NEW: lines.parse_edges,
+    RANKING: lines.parse_rankings,
 }
 
 
@@ -53,20 +53,21 @@ class DatasetLines:
     ) -> DatasetLines:
         """Read the wanted kinds of file from the vertex, edge and ranking line tables."""
         tables, parsed = [], []
-
-        def add(table: str, kind: str, file: str, counts, fields) -> None:
-            tables.append(read_table(spark, data_dir, table))
-            columns = ["dataset", f"{kind} AS kind", f"{file} AS file", "line_no", "line"]
-            parsed.append(parse(tables[-1].where(counts).selectExpr(*columns), fields))
-
         if VERTICES in kinds:
-            add("vertex_lines", repr(VERTICES), repr(VERTICES), "true", lines.vertex_fields())
+            tables.append(read_table(spark, data_dir, "vertex_lines"))
+            labelled = tables[-1].withColumns({"kind": F.lit(VERTICES), "file": F.lit(VERTICES)})
+            parsed.append(lines.parse_vertices(labelled))
         if eras := [era for era in (OLD, NEW) if era in kinds]:
-            add("edge_lines", "era", "era", F.col("era").isin(eras), lines.edge_fields())
+            tables.append(read_table(spark, data_dir, "edge_lines"))
+            labelled = tables[-1].selectExpr("* EXCEPT (era)", "era AS kind", "era AS file")
+            parsed.append(lines.parse_edges(labelled.where(F.col("kind").isin(eras))))
         if RANKING in kinds:
-            is_part = F.col("file_name").rlike(lines.RANKING_FILE_PATTERN)
-            add("ranking_lines", repr(RANKING), "file_name", is_part, lines.ranking_fields())
-        return cls(materialize(stack(parsed)), stack(table.select("dataset") for table in tables))
+            tables.append(read_table(spark, data_dir, "ranking_lines"))
+            parts = tables[-1].where(F.col("file_name").rlike(lines.RANKING_FILE_PATTERN))
+            labelled = parts.withColumnRenamed("file_name", "file").withColumn("kind", F.lit(RANKING))
+            parsed.append(lines.parse_rankings(labelled))
+        names = stack(table.select("dataset") for table in tables)
+        return cls(materialize(lines.without_good_text(stack(parsed))), names)
 
     @classmethod
     def from_folders(
@@ -125,9 +126,8 @@ class Datasets:
 
 def _read_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
     glob = FILE_NAMES.get(kind, lines.RANKING_FILE_GLOB)
-    parsed = read_lines(
-        spark, root, _FIELDS[kind](), recursiveFileLookup="true", pathGlobFilter=glob
-    ).withColumn("kind", F.lit(kind))
+    files = ParsedFiles(spark, root, _PARSERS[kind], recursiveFileLookup="true", pathGlobFilter=glob)
+    parsed = files.numbered().withColumn("kind", F.lit(kind))
     name, parent, grandparent = (F.expr(f"split_part(file, '/', -{up})") for up in (1, 2, 3))
     if kind == RANKING:
         in_ranking = parsed.where(parent == RANKING_FOLDER)

@@ -67,7 +67,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose key occurs in ``wanted``. For a small batch the table is not shuffled."""
-        return self.read(before).join(wanted, self.key, "left_semi")
+        return self.read(before).join(wanted.select(*self.key).distinct(), self.key, "left_semi")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were given to the commit of this version, deleted ones included."""

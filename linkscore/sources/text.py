@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkscore.functions import lines
 from linkscore.plans import filesystem
 from linkscore.plans.ordering import number_runs
-from linkscore.plans.workspace import materialize
+from linkscore.plans.workspace import store
 
 # What a folder written by this library holds: part files, partition folders and markers.
 OUTPUT_ENTRY = re.compile(r"part-[0-9]|\w+=|_(SUCCESS|temporary|rejected)$|\..*\.crc$")
 ENTRIES_INSPECTED = 1_000
+SAVE_MODES = ("overwrite", "errorifexists")
+
+_DECODED_PATH = "url_decode(replace(_path, '+', '%2B'))"
 
 
 class MalformedLineError(ValueError):
@@ -24,15 +27,13 @@ class MalformedLineError(ValueError):
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, id, name`` of a vertex file. Raises :class:`MalformedLineError`."""
-    parsed = read_lines(spark, path, lines.vertex_fields())
-    return _well_formed(parsed).select("line_no", "id", "name")
+    """``id, name`` of a vertex file. Raises :class:`MalformedLineError`."""
+    return ParsedFiles(spark, path, lines.parse_vertices).checked().select("id", "name")
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, src, dst`` of an edge file, as written. Raises :class:`MalformedLineError`."""
-    parsed = read_lines(spark, path, lines.edge_fields())
-    return _well_formed(parsed).select("line_no", "src", "dst")
+    """``src, dst`` of an edge file, as written. Raises :class:`MalformedLineError`."""
+    return ParsedFiles(spark, path, lines.parse_edges).checked().select("src", "dst")
 
 
 def read_ranking(
@@ -40,44 +41,55 @@ def read_ranking(
 ) -> DataFrame:
     """``src, dst, score, ord`` of a ranking folder. Raises :class:`MalformedLineError`.
 
-    Rank is a line's place across the part files, whatever its score says; ``ord`` sorts in that
-    order. Side files are skipped. ``keys`` are read from subfolders named ``key=value``, and
-    ``keep_text`` adds the ``line`` itself.
+    ``ord`` is a line's place, from 1, across the part files. That is its rank, whatever its score
+    says. Side files are skipped. ``keys`` are read from subfolders named ``key=value``, each of
+    which is a ranking of its own, and ``keep_text`` adds the ``line`` itself.
     """
-    text = {"line": F.col("line")} if keep_text else {}
-    fields = lines.ranking_fields() | text
-    parsed = read_lines(spark, folder, fields, keys, pathGlobFilter=lines.RANKING_FILE_GLOB)
-    columns = [*keys, "src", "dst", "score", "struct(file, line_no) AS ord", *text]
-    return _well_formed(parsed).selectExpr(*columns)
-
-
-def parse(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """Add a format's fields to each ``line``. By default only a malformed line keeps its text."""
-    return rows.withColumns({"line": F.when(fields["reason"].isNotNull(), F.col("line")), **fields})
+    files = ParsedFiles(
+        spark, folder, lines.parse_rankings, keys, keep_text, pathGlobFilter=lines.RANKING_FILE_GLOB
+    )
+    ordered = _number_lines(files.checked(), keys, "ord")
+    return ordered.select(*keys, "src", "dst", "score", "ord", *(["line"] if keep_text else []))
 
 
-def read_lines(
-    spark: SparkSession,
-    path: str,
-    fields: Mapping[str, Column],
-    keys: Sequence[str] = (),
-    **options: str,
-) -> DataFrame:
-    """Parse text files into ``file`` (the full path), ``line_no`` and a format's fields.
+class ParsedFiles:
+    """The lines of some text files, parsed in parallel splits and stored.
 
-    Large files are read in parallel splits. The splits are stored before their lines are numbered,
-    because a second scan need not split the files in the same way.
+    They are stored before they are numbered, because a second scan need not split the files in the
+    same way.
     """
-    schema = ", ".join(f"{name} string" for name in ("line", *keys))
-    scanned = spark.read.schema(schema).options(**options).text(path)
-    located = scanned.selectExpr(
-        "line",
-        *(f"coalesce({key}, '') AS {key}" for key in keys),
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
-        "_metadata.file_block_start AS _run",
-        "monotonically_increasing_id() AS _slot",
-    )
-    return number_runs(materialize(parse(located, fields)), ["file"], "line_no")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        parser: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
+        keep_text: bool = False,
+        **options: str,
+    ):
+        schema = ", ".join(f"{name} string" for name in ("line", *keys))
+        located = spark.read.schema(schema).options(**options).text(path).selectExpr(
+            "line",
+            *(f"coalesce({key}, '') AS {key}" for key in keys),
+            "_metadata.file_path AS _path",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _slot",
+        )
+        parsed = parser(located) if keep_text else lines.without_good_text(parser(located))
+        self._stored = store(parsed, malformed="count(reason)")
+
+    def numbered(self) -> DataFrame:
+        """All lines, with their ``file`` (the full path) and ``line_no``."""
+        rows = _number_lines(self._stored.frame, ["_path"], "line_no")
+        return rows.withColumn("file", F.expr(_DECODED_PATH)).drop("_path")
+
+    def checked(self) -> DataFrame:
+        """All lines, if none is malformed. Otherwise the error names the first that is."""
+        if self._stored.figures["malformed"]:
+            faulty = self.numbered().where("reason IS NOT NULL")
+            raise MalformedLineError(describe_malformed(faulty.orderBy("file", "line_no").first()))
+        return self._stored.frame
 
 
 def describe_malformed(line: Row) -> str:
@@ -86,21 +98,26 @@ def describe_malformed(line: Row) -> str:
 
 
 def write_lines(rows: DataFrame, folder: str, mode: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the ``line`` column as part files, under one of Spark's save modes.
+    """Write the ``line`` column as part files. ``_SUCCESS`` appears only after all of them."""
+    check_output(rows.sparkSession, folder, mode)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).text(folder)
+
+
+def check_output(spark: SparkSession, folder: str, mode: str) -> None:
+    """Raise unless Spark's save ``mode``, ``overwrite`` or ``errorifexists``, may be used here.
 
-    The files appear only when every task has finished, and ``_SUCCESS`` after them. To catch a
-    mistyped path, ``overwrite`` refuses a folder that does not look like earlier output.
+    To catch a mistyped path, ``overwrite`` is refused for a folder that is not earlier output.
     """
-    if mode == "overwrite":
-        for name in islice(filesystem.entries(rows.sparkSession, folder), ENTRIES_INSPECTED):
-            if not OUTPUT_ENTRY.match(name):
-                raise FileExistsError(f"{folder} holds {name!r}, so it is not earlier output.")
-    writer = rows.write.mode(mode).options(**filesystem.MARK_SUCCESS)
-    writer.partitionBy(*partition_by).text(folder)
-
-
-def _well_formed(parsed: DataFrame) -> DataFrame:
-    first = parsed.where("reason IS NOT NULL").orderBy("file", "line_no").first()
-    if first:
-        raise MalformedLineError(describe_malformed(first))
-    return parsed
+    if mode not in SAVE_MODES:
+        raise ValueError(f"The save mode must be one of {', '.join(SAVE_MODES)}.")
+    if mode != "overwrite" and filesystem.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already.")
+    for name in islice(filesystem.entries(spark, folder), ENTRIES_INSPECTED):
+        if not OUTPUT_ENTRY.match(name):
+            raise FileExistsError(f"{folder} holds {name!r}, so it is not earlier output.")
+
+
+def _number_lines(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    run = [column for column in ("_path", "_split") if column not in group]
+    return number_runs(rows, group, run, [F.expr(_DECODED_PATH), "_split"], name)

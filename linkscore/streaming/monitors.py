@@ -40,7 +40,8 @@ class CoreEntries(UpsertJob):
     def _initialise(self) -> None:
         ends = self.old.where(has_both_ends()).select(both_ends()).groupBy("id").count()
         active = ends.where(f"count >= {self.rule.old_ends}")
-        self.eligible.commit(INITIAL_VERSION, keep_where(active, "id", self.declared, []))
+        declared = self.declared.select("id").distinct()
+        self.eligible.commit(INITIAL_VERSION, active.join(declared, "id"))
 
     def _events(self, feed: DataFrame) -> DataFrame:
         dated = feed.where(has_both_ends() & F.col("event_time").isNotNull())
