@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +63,15 @@ def test_classifier_beats_common_neighbours_on_held_out_pairs(spark, medium_data
     assert [row[2] for row in reloaded] == pytest.approx(list(probability))
 
 
+def test_next_period_ranking_covers_the_open_pairs_of_both_snapshots(spark, odd_data):
+    merged = PlainGraph(stored_rows(odd_data, "edges_old") + stored_rows(odd_data, "edges_new"))
+    ranked = rows_of(learning.next_period_ranking(spark, odd_data), "position", "score", "src", "dst")
+    expected = [pair for pair in merged.candidates() if merged.common_neighbours(*pair)]
+    assert sorted(row[2:] for row in ranked) == expected
+    assert ranked == sorted(ranked, key=lambda row: -row[1])
+    assert 0 <= ranked[-1][1] < ranked[0][1] <= 1
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, odd_data, tmp_path):
     graph, new = inputs.old_graph(spark, odd_data), simple_graph(odd_data, "edges_new").links()
     training_only = [(src, dst) for src, dst in new if src % 5 != dst % 5]
@@ -153,3 +162,14 @@ def test_communities_ignore_hubs_respect_the_size_and_can_be_scored(spark):
     assert sorted(sizes.values()) == [1, 5, 5, 5, 5]
     scores = jaccard_coefficient(split_graph(graph, communities), include_zeros=True)
     assert rows_of(scores, "community", "src", "dst", "score") == [(0, 0, 1, 1.0)]
+
+
+def test_each_community_is_ranked_as_a_graph_of_its_own(spark, odd_data):
+    links, members = simple_graph(odd_data).links(), defaultdict(set)
+    for vertex, community, _ in rows_of(learning.research_communities(spark, odd_data)):
+        members[community].add(vertex)
+    expected = []
+    for community, inside in members.items():
+        own = PlainGraph([link for link in links if inside.issuperset(link)], inside)
+        expected += [(community, *row, n) for n, row in enumerate(own.ranking("jaccard"), start=1)]
+    assert rows_of(learning.community_pair_ranking(spark, odd_data)) == sorted(expected)

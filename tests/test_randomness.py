@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkscore import Graph, random_scores, rank_pairs, shuffle_pairs
 from linkscore.operators.candidates import sample_candidates
 from linkscore.operators.ranking import score_cutoffs
-from linkscore.queries import folders, inputs, scoring
+from linkscore.queries import distances, folders, inputs, scoring
 from tests.brute_force import PlainGraph, hub_heavy_edges
 from tests.support import SCORED, frame, ids, rows_of, run_sql, stored_rows
 
@@ -51,6 +51,14 @@ def test_distance_jobs_shuffle_exactly_the_pairs_at_that_distance(spark, request
     assert_unrelated(range(len(longest)), [longest.index(row) for row in sorted(longest)])
 
 
+def test_the_large_graphs_two_hop_pairs_are_shuffled(spark, odd_data):
+    ranked = rows_of(distances.distance_two_ranking(spark, odd_data))
+    pairs = sql_rows(scoring.COMMON_NEIGHBOURS_RANKING_SQL, odd_data, "src", "dst")
+    assert [row[:3] for row in ranked] == [(*pair, -2) for pair in pairs]
+    assert sorted(row[3] for row in ranked) == list(range(1, len(pairs) + 1))
+    assert_unrelated(range(len(pairs)), [row[3] for row in ranked])
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_random_baseline_scores_every_candidate_uniformly(spark, request, data):
     data_dir = request.getfixturevalue(data)
