@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscore.evaluation.holdout import DEFAULT_CORE, CoreRule
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("linkscore").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(f"linkscore {args.command}", args.local), args) or 0
-    except (MalformedLineError, FileExistsError) as error:
+    except (MalformedLineError, FileExistsError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

@@ -13,6 +13,7 @@ from linkscore.functions.pairs import PAIR, both_ends
 from linkscore.functions.times import utc_year
 from linkscore.operators.bylines import coauthor_edges
 from linkscore.operators.graph import Graph
+from linkscore.plans.combining import one_row
 from linkscore.plans.workspace import materialize
 
 
@@ -30,6 +31,6 @@ def rolling_backtest(
     edges = materialize(coauthor_edges(papers, year.alias("year")))
     old = edges.select(*PAIR, "year", test_years).where("year < test_year")
     new = edges.withColumnRenamed("year", "test_year").where(F.col("test_year").isin(years[1:]))
-    graphs = papers.sparkSession.range(0, 1, 1, 1).select(test_years)
+    graphs = one_row(papers.sparkSession).select(test_years)
     holdout = Holdout(new.select("test_year", both_ends()), old, new, rule, graphs)
     return evaluate_scorers(Graph(old, keys=["test_year"]), holdout, scorers)

@@ -11,7 +11,7 @@ from linkscore.operators.edges import distinct_links
 from linkscore.operators.graph import Graph
 from linkscore.operators.hop_counts import count_pairs_by_distance
 from linkscore.operators.lookups import with_short_distance
-from linkscore.plans.combining import attach, stack
+from linkscore.plans.combining import attach, one_row, stack
 from linkscore.plans.workspace import materialize, store
 
 
@@ -39,7 +39,7 @@ def chance_precision(graph: Graph, holdout: Holdout) -> DataFrame:
 def distance_precision(graph: Graph, holdout: Holdout) -> DataFrame:
     """``distance, core_pairs, true_pairs, total, expected_correctness`` for two and three hops."""
     came_true = with_short_distance(graph, holdout.truth.where("src < dst"))
-    always = graph.spark.range(2, 4, 1, 1).selectExpr("int(id) AS distance")
+    always = one_row(graph.spark).selectExpr("explode(array(2, 3)) AS distance")
     counts = (
         stack([count_pairs_by_distance(graph, holdout.core), came_true, always])
         .where("distance IN (2, 3)")

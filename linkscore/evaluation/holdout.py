@@ -1,9 +1,9 @@
 """Precision at n, after Liben-Nowell and Kleinberg, "The Link-Prediction Problem for Social
 Networks" (2007).
 
-Only the *core* is evaluated: declared vertices that are active in both snapshots. The *truth* is the
-distinct ordered new pairs inside the core, and ``total`` their number. A ranking is cut to its first
-``total`` core pairs, and ``correctness`` is the share of ``total`` that those get right.
+Only the *core* is evaluated: declared vertices that are active in both snapshots. The *truth* is
+the distinct ordered new pairs inside the core, and ``total`` their number. A ranking is cut to its
+first ``total`` core pairs, and ``correctness`` is the share of ``total`` that those get right.
 
 The truth keeps self-loops, old links and both orientations of a pair, so even a perfect scorer
 stays below 1. :func:`linkscore.evaluation.baselines.chance_precision` gives that ceiling.
@@ -65,8 +65,8 @@ def core_new_edges(new: DataFrame, core: DataFrame, keys: Sequence[str] = ()) ->
 class Holdout:
     """The core and the truth of one experiment, computed once for any number of rankings.
 
-    For many graphs at once, ``graphs`` has one row for each; its columns are the keys that all other
-    tables hold as well. A graph that has no rows anywhere else is still reported.
+    For many graphs at once, ``graphs`` has one row for each; its columns are the keys that all
+    other tables hold as well. A graph that has no rows anywhere else is still reported.
     """
 
     def __init__(
@@ -96,7 +96,7 @@ class Holdout:
     @cached_property
     def totals(self) -> DataFrame:
         """``core_size, total``, stored, with one row per graph."""
-        rows = stack(table for table in (self.core, self.truth, self.graphs) if table is not None)
+        rows = stack([self.core, self.truth, self.graphs])
         return materialize(
             rows.groupBy(*self.keys).agg(
                 F.expr("count(id) AS core_size"), F.expr("nvl(sum(orientations), 0) AS total")
@@ -132,7 +132,7 @@ class Holdout:
         return self._report(self.top_predictions(ranking), self.totals, [])
 
     def compare(self, rankings: Mapping[str, DataFrame]) -> DataFrame:
-        """Like :meth:`evaluate` for each ``scorer``'s ranking of core pairs, with one shared sort."""
+        """Like :meth:`evaluate` for each ``scorer``'s ranking of core pairs, in one sort."""
         named = stack(rows.withColumn("scorer", F.lit(name)) for name, rows in rankings.items())
         totals = self.totals.withColumn("scorer", F.explode(F.lit(list(rankings))))
         return self._report(self._cut(named, ["scorer"]), totals, ["scorer"])

@@ -24,7 +24,7 @@ from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES, Overlap, class_pa
 from linkscore.operators.paths import BreadthFirstSearch
 from linkscore.operators.ranking import rank_pairs
 from linkscore.operators.shortlist import Shortlist, best_partners
-from linkscore.plans.combining import flag, stack
+from linkscore.plans.combining import flag, one_row, stack
 from linkscore.plans.ordering import with_running_totals
 from linkscore.plans.workspace import Stored, materialize, store
 
@@ -116,8 +116,10 @@ def scorer_overlap(graph: Graph, new: DataFrame, limit: int) -> DataFrame:
     return marked.agg(F.expr(f"array({cells}) AS cells")).selectExpr("inline(cells)")
 
 
-def recommendation_quality(graph: Graph, new: DataFrame, suggestions: DataFrame | None = None) -> DataFrame:
-    """``id, new_partners, suggested, hits, first_hit`` of every id that gained a partner in ``new``.
+def recommendation_quality(
+    graph: Graph, new: DataFrame, suggestions: DataFrame | None = None
+) -> DataFrame:
+    """``id, new_partners, suggested, hits, first_hit`` of each id that gains a partner in ``new``.
 
     ``suggestions`` holds ``id, partner, position`` and defaults to the ten best by Jaccard.
     """
@@ -141,7 +143,7 @@ def _by_scorer(rows: DataFrame, formulas: Sequence[Formula], kept: str) -> DataF
     scores = ", ".join(f"'{formula.name}', double({formula.sql})" for formula in formulas)
     scored = rows.selectExpr(f"stack({len(formulas)}, {scores}) AS (scorer, score)", kept)
     names = F.explode(F.lit([formula.name for formula in formulas])).alias("scorer")
-    return stack([scored, rows.sparkSession.range(0, 1, 1, 1).select(names)])
+    return stack([scored, one_row(rows.sparkSession).select(names)])
 
 
 def _complete_histogram(overlap: Overlap) -> DataFrame:

@@ -12,7 +12,7 @@ from linkscore.functions.pairs import PAIR, smaller_first
 from linkscore.operators.edges import unordered_edges
 from linkscore.operators.graph import at_both_ends, inside
 from linkscore.operators.ranking import rank_pairs, usable_scores
-from linkscore.plans.combining import attach, broadcast_if_few, stack
+from linkscore.plans.combining import attach, broadcast_if_few, one_row, stack
 from linkscore.plans.ordering import with_running_totals
 from linkscore.plans.workspace import materialize, store
 
@@ -24,7 +24,8 @@ def tie_aware_precision(holdout: Holdout, ranking: DataFrame) -> DataFrame:
     per_score = holdout.mark_hits(holdout.in_core(ranking)).groupBy("score").agg(
         F.expr("count(*) AS tied"), F.expr("sum(hit) AS tied_hits")
     )
-    running = with_running_totals(per_score, [F.desc("score")], {"seen": "tied", "hits": "tied_hits"})
+    totals = {"seen": "tied", "hits": "tied_hits"}
+    running = with_running_totals(per_score, [F.desc("score")], totals)
     total = holdout.totals.select("total")
     at_cut = (
         attach(running, total, [])
@@ -43,7 +44,7 @@ def tie_aware_precision(holdout: Holdout, ranking: DataFrame) -> DataFrame:
 
 
 def labelled_scores(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """``score, pairs, linked``: the pairs not in ``old`` at each score, and how many are in ``new``.
+    """``score, pairs, linked``: the pairs not in ``old`` at each score, and those in ``new``.
 
     A pair is unordered and takes its highest finite score. The row with a null score counts the new
     links that were not scored at all.
@@ -94,7 +95,7 @@ def core_threshold_sweep(
         strictest = {name: F.least(f"src_{name}", f"dst_{name}") for name in _RULE}
         return at_both_ends(pairs, vertices).withColumns(strictest).select(*pairs.columns, *_RULE)
 
-    every = declared.sparkSession.range(0, 1, 1, 1).select(*(F.lit(highest).alias(n) for n in _RULE))
+    every = one_row(declared.sparkSession).withColumns(dict.fromkeys(_RULE, F.lit(highest)))
     counted = stack([vertices, with_rule(widest.truth), every]).selectExpr(
         *_RULE, "int(id IS NOT NULL) AS core_size", "nvl(orientations, 0) AS total"
     )
@@ -118,8 +119,10 @@ def stable_core(
     their edges off the counts of the others.
     """
     rows = stack(
-        unordered_edges(edges).selectExpr(*PAIR, f"{is_old} AS old_ends", f"{1 - is_old} AS new_ends")
-        for edges, is_old in ((old, 1), (new, 0))
+        [
+            unordered_edges(old).selectExpr(*PAIR, "1 AS old_ends", "0 AS new_ends"),
+            unordered_edges(new).selectExpr(*PAIR, "0 AS old_ends", "1 AS new_ends"),
+        ]
     )
     sums = [F.expr("sum(old_ends) AS old_ends"), F.expr("sum(new_ends) AS new_ends")]
     pairs = inside(rows.groupBy(*PAIR).agg(*sums), Holdout(declared, old, new, rule).core)
@@ -128,14 +131,15 @@ def stable_core(
     )
     falling_short = f"count(if({rule.condition}, NULL, 1))"
     members = store(ends.groupBy("id").agg(*sums), leaving=falling_short)
-    while members.figures["leaving"]:
+    while count := members.figures["leaving"]:
         leaving = members.frame.where(f"NOT ({rule.condition})").selectExpr("id AS partner")
-        lost = ends.join(broadcast_if_few(leaving, members.figures["leaving"]), "partner").selectExpr(
+        lost = ends.join(broadcast_if_few(leaving, count), "partner").selectExpr(
             "id", "-old_ends AS old_ends", "-new_ends AS new_ends"
         )
         updated = stack([members.frame.where(rule.condition), lost]).groupBy("id").agg(*sums)
-        # Those who have already left only lose, so their counts come out negative or zero.
-        previous, members = members, store(updated.where("old_ends + new_ends > 0"), leaving=falling_short)
+        # Those who have already left only lose, so their counts come out negative.
+        remaining = updated.where("old_ends + new_ends > 0")
+        previous, members = members, store(remaining, leaving=falling_short)
         previous.discard()
     return members.frame
 
@@ -155,9 +159,9 @@ def _summed_per_rule(rows: DataFrame, by: list[str], measures: list[str]) -> Dat
 def _hits_before_cut(ranked: DataFrame, totals: DataFrame) -> DataFrame:
     """Rows whose ``hit`` values add up, per rule, to the hits among its first ``total`` pairs.
 
-    The n positions are cut into about sqrt(n) stretches. A rule takes whole stretches by their sums,
-    and walks row by row through only the one in which its cut falls. ``totals`` and the table of
-    those stretches have one row per rule, so both are broadcast.
+    The n positions are cut into about sqrt(n) stretches. A rule takes whole stretches by their
+    sums, and walks row by row through only the one in which its cut falls. ``totals`` and the table
+    of those stretches have one row per rule, so both are broadcast.
     """
     stored = store(ranked.selectExpr("position", *_RULE, "hit", "1 AS length"))
     rows = stored.frame.withColumn("stretch", F.expr(f"position div {math.isqrt(stored.rows) + 1}"))

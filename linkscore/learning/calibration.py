@@ -10,11 +10,11 @@ from linkscore.plans.workspace import store
 
 
 def calibrate_scores(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """``score, pairs, linked, probability`` for every distinct score of a pair that is not in ``old``.
+    """``score, pairs, linked, probability`` for each distinct score of the pairs not in ``old``.
 
-    ``probability`` is the least-squares fit to "the pair is in ``new``" that never falls as the score
-    rises. Pairs are counted per score first. The fit then pools each range of scores in its own
-    task, and only the resulting steps are merged centrally.
+    ``probability`` is the least-squares fit to "the pair is in ``new``" that never falls as the
+    score rises. Pairs are counted per score first. The fit then pools each range of scores in its
+    own task, and only the resulting steps are merged centrally.
     """
     counts = labelled_scores(scored, old, new).where("score IS NOT NULL")
     points = store(counts.selectExpr("*", "linked / pairs AS rate"))

@@ -19,23 +19,30 @@ from linkscore.plans.workspace import Stored, materialize, store
 
 # About half a million pairs in the largest community.
 MAX_COMMUNITY_SIZE = 1_000
+# A vertex with more neighbours than this passes no label on.
+MAX_VOTER_DEGREE = 500
 # After this many passes a label marks a small team. Teams stay together when a community is cut.
 TEAM_PASSES = 2
 
 
 def find_communities(
-    graph: Graph, max_size: int = MAX_COMMUNITY_SIZE, passes: int = 8, seed: int = DEFAULT_SEED
+    graph: Graph,
+    max_size: int = MAX_COMMUNITY_SIZE,
+    max_voter_degree: int = MAX_VOTER_DEGREE,
+    passes: int = 8,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``id, community, community_size`` of every vertex. A community is named by its smallest id."""
-    labels = _propagate_labels(graph, passes, seed)
+    """``id, community, community_size`` of every vertex; the smallest id names a community."""
+    labels = _propagate_labels(graph, max_voter_degree, passes, seed)
     communities = _summarise(labels)
     if communities.figures["largest"] > max_size:
-        placed = with_positions(labels, ["team", "id"], ["label"]).join(communities.frame, "label", "left")
+        sized = labels.join(communities.frame, "label", "left")
+        placed = with_positions(sized, ["team", "id"], ["label"])
         even_size = f"ceil(community_size / ceil(community_size / {max_size}))"
         piece = f"struct(label, (position - 1) div {even_size} AS piece) AS label"
         labels = materialize(placed.selectExpr("id", piece))
         communities = _summarise(labels)
-    return labels.join(communities.frame, "label", "left").select("id", "community", "community_size")
+    return labels.select("id", "label").join(communities.frame, "label", "left").drop("label")
 
 
 def split_graph(graph: Graph, communities: DataFrame) -> Graph:
@@ -46,9 +53,9 @@ def split_graph(graph: Graph, communities: DataFrame) -> Graph:
     return Graph(edges, members, ["community"], graph.hub_degree)
 
 
-def _propagate_labels(graph: Graph, passes: int, seed: int) -> DataFrame:
+def _propagate_labels(graph: Graph, max_voter_degree: int, passes: int, seed: int) -> DataFrame:
     """``id, label, team``. Labels are hashes, so "the largest wins a tie" favours nobody."""
-    hubs = graph.degrees.where(f"degree > {graph.hub_degree}")
+    hubs = graph.degrees.where(f"degree > {max_voter_degree}")
     voters = keep_where(graph.legs, "id", hubs, [], "left_anti")
     legs = stack([voters, graph.degrees.selectExpr("id", "id AS neighbour")])
     with graph.stepping(legs) as step:

@@ -26,7 +26,8 @@ def component_labels(graph: Graph) -> DataFrame:
     while True:
         leaders.append(_choose_leaders(graph, links, salt=len(leaders) // PASSES_PER_HASH))
         moved = graph.at_both_ends(links, leaders[-1]).where("NOT src_leader <=> dst_leader")
-        rest = store(moved.select(*graph.keys, *smaller_first("src_leader", "dst_leader")).distinct())
+        between_leaders = moved.select(*graph.keys, *smaller_first("src_leader", "dst_leader"))
+        rest = store(between_leaders.distinct())
         if not rest.rows:
             break
         links = rest.frame
@@ -37,7 +38,7 @@ def component_labels(graph: Graph) -> DataFrame:
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """``id, component, component_size`` of every vertex. A component is named by its smallest id."""
+    """``id, component, component_size`` of every vertex; the smallest id names a component."""
     labels = graph.degrees.join(component_labels(graph), graph.vertex_key, "left").selectExpr(
         *graph.vertex_key, "coalesce(component, id) AS label"
     )

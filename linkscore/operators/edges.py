@@ -59,7 +59,9 @@ def edge_end_counts(
     return (counts if only is None else counts.where("wanted")).drop("wanted")
 
 
-def vertex_table(authors: DataFrame, edges: DataFrame, default_name: str | None = None) -> DataFrame:
+def vertex_table(
+    authors: DataFrame, edges: DataFrame, default_name: str | None = None
+) -> DataFrame:
     """``id, name, declared``: one row per id in ``authors`` or at the end of an edge.
 
     An id keeps its smallest name. One that only edges mention gets ``default_name``.

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR
@@ -41,15 +41,17 @@ class Graph:
         self.pair_key = [*keys, *PAIR]
         self.declared = None if declared is None else declared.select(*self.vertex_key)
         self.hub_degree = hub_degree
-        self._simple: Graph | None = None
+        self._loop_free = False
 
     def without_loops(self) -> Graph:
-        """The same graph, but no vertex is its own neighbour."""
-        if self._simple is None:
-            edges = self.edges.where("src <> dst")
-            self._simple = Graph(edges, self.declared, self.keys, self.hub_degree)
-            self._simple._simple = self._simple
-        return self._simple
+        """The same vertices and links, but no vertex is its own neighbour."""
+        if self._loop_free:
+            return self
+        looped = self.edges.where("src = dst").selectExpr(*self.keys, "src AS id")
+        declared = stack([looped, self.declared])
+        simple = Graph(self.edges.where("src <> dst"), declared, self.keys, self.hub_degree)
+        simple._loop_free = True
+        return simple
 
     @cached_property
     def adjacency(self) -> DataFrame:
@@ -63,7 +65,7 @@ class Graph:
     @cached_property
     def neighbourhoods(self) -> Groups:
         """The size of every vertex's neighbourhood, with totals for planning."""
-        rows = stack(table for table in (self.adjacency, self.declared) if table is not None)
+        rows = stack([self.adjacency, self.declared])
         sizes = rows.groupBy(*self.vertex_key).agg(F.expr("count(neighbour) AS size"))
         return Groups.from_sizes(sizes, self.vertex_key, self.hub_degree)
 
@@ -91,6 +93,20 @@ class Graph:
         """The rows of ``pairs`` that have no edge, whichever way round they are written."""
         return pairs.join(self.arcs, self.pair_key, "left_anti")
 
+    def per_candidate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate rows of pairs ``src < dst`` by pair, leaving out the linked pairs.
+
+        Few links are broadcast and applied before the shuffle. Many ride along in it as marked
+        rows, which saves the sort that a join would need.
+        """
+        if fits_broadcast(self.spark, self._stored_adjacency.rows // 2):
+            unlinked = rows.join(F.broadcast(self.links), self.pair_key, "left_anti")
+            rows = unlinked.withColumn("_linked", F.lit(None).cast("boolean"))
+        else:
+            rows = stack([rows, self.links.withColumn("_linked", F.lit(True))])
+        pairs = rows.groupBy(*self.pair_key).agg(*aggregates, F.expr("max(_linked) AS _linked"))
+        return pairs.where("_linked IS NULL").drop("_linked")
+
     def at_both_ends(self, pairs: DataFrame, per_vertex: DataFrame) -> DataFrame:
         """Add each column ``x`` of a stored per-vertex table as ``src_x`` and ``dst_x``."""
         return at_both_ends(pairs, per_vertex, self.keys)

@@ -1,9 +1,9 @@
 """Exact numbers of pairs up to three hops apart in one graph, without listing those around hubs.
 
-A vertex's *rings* are the sets of hubs within 0, 1, 2 and 3 hops of it. The shortest way between two
-vertices through a hub follows from their rings alone, so it is worked out once for each two classes
-of vertices with equal rings. Only pairs that are near without any hub are listed, and those that are
-nearer that way are moved to their true distance.
+A vertex's *rings* are the sets of hubs within 0, 1, 2 and 3 hops of it. The shortest way between
+two vertices through a hub follows from their rings alone, so it is worked out once for each two
+classes of vertices with equal rings. Only pairs that are near without any hub are listed, and those
+that are nearer that way are moved to their true distance.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.operators.graph import Graph, inside, keep_where
+from linkscore.operators.graph import Graph, keep_where
 from linkscore.operators.hops import pairs_by_distance
 from linkscore.operators.hubs import each_bit, largest_hubs, without_hubs
 from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES
@@ -29,7 +29,7 @@ def count_pairs_by_distance(graph: Graph, among: DataFrame) -> DataFrame:
     Paths may pass through any vertex.
     """
     hubs = largest_hubs(graph)
-    listed = inside(stack(pairs_by_distance(without_hubs(graph, hubs), MAX_HOPS)), among)
+    listed = stack(pairs_by_distance(without_hubs(graph, hubs), MAX_HOPS, among))
     if hubs is None:
         return listed.groupBy("distance").agg(F.expr("count(*) AS pairs"))
     rings = materialize(keep_where(_rings(graph, hubs), "id", among, []))
@@ -50,7 +50,7 @@ def _rings(graph: Graph, hubs: DataFrame) -> DataFrame:
         last = levels[-1]
         reached = stack([last.frame, graph.step(last.frame, last.rows)]).groupBy("id")
         levels.append(store(reached.agg(F.expr("bit_or(hubs) AS hubs"))))
-    named = stack(level.frame.withColumnRenamed("hubs", ring) for level, ring in zip(levels, _RINGS))
+    named = stack(level.frame.toDF("id", ring) for level, ring in zip(levels, _RINGS))
     return named.groupBy("id").agg(*(F.expr(f"nvl(max({ring}), 0) AS {ring}") for ring in _RINGS))
 
 

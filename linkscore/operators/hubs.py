@@ -16,11 +16,13 @@ from linkscore.operators.graph import Graph, keep_where
 from linkscore.plans.workspace import materialize
 
 MAX_HUBS = 63
+# Hubs that account for less than this share of all two-step paths are not worth the extra steps.
+MIN_PATH_SHARE = 0.2
 
 
 def largest_hubs(graph: Graph) -> DataFrame | None:
-    """``id, bit`` of at most :data:`MAX_HUBS` hubs, or None if the graph has no hub."""
-    if not graph.neighbourhoods.oversized:
+    """``id, bit`` of at most :data:`MAX_HUBS` hubs, or None if hubs hardly matter here."""
+    if graph.neighbourhoods.oversized_pairs <= MIN_PATH_SHARE * graph.neighbourhoods.pairs:
         return None
     order = [F.desc("degree"), *graph.vertex_key]
     largest = graph.degrees.where(f"degree > {graph.hub_degree}").orderBy(*order).limit(MAX_HUBS)

@@ -36,10 +36,10 @@ class LinkStore:
         self.table.commit(snapshot, merged)
 
     def links(self) -> DataFrame:
-        """``src <= dst, old_rows, new_rows, status``, which also serves as the next run's old edges.
+        """``src <= dst, old_rows, new_rows, status``, which can be the next run's old edges.
 
         ``new_rows`` are from the latest snapshot and ``old_rows`` from all before it. ``status`` is
-        ``lapsed`` for a pair with only old rows, ``new`` with only new rows, and else ``continued``.
+        ``lapsed`` with only old rows, ``new`` with only new rows, and ``continued`` with both.
         """
         new_rows = f"if(last_snapshot = {self.table.latest_version()}, last_rows, 0)"
         return self.table.read().selectExpr(
@@ -81,7 +81,7 @@ class CommonNeighbourStore:
         return self._scores.read(before).selectExpr(*PAIR, "new_score AS score")
 
     def changes(self, version: int) -> DataFrame:
-        """``src, dst, old_score, new_score, action``: what a version inserted, updated or deleted."""
+        """``src, dst, old_score, new_score, action``: the inserts, updates and deletes."""
         action = (
             "CASE WHEN new_score IS NULL THEN 'delete' WHEN old_score IS NULL THEN 'insert' "
             "ELSE 'update' END AS action"
@@ -94,9 +94,9 @@ def score_changes(
 ) -> DataFrame:
     """``src, dst, old_score, new_score`` of every pair whose score ``added`` changes.
 
-    ``links`` and the stored ``added`` are disjoint sets of pairs ``src < dst``, and ``scores`` holds
-    the common neighbours of the candidates of ``links``. A pair gains one for each two-step path
-    with an added leg, and its ``new_score`` is null once it is linked itself.
+    ``links`` and the stored ``added`` are disjoint sets of pairs ``src < dst``, and ``scores``
+    belongs to ``links``. A pair gains one for each two-step path with an added leg, and its
+    ``new_score`` is null once it is linked itself.
     """
     gains = _new_paths(links, added, block_size).groupBy(*PAIR).agg(F.expr("count(*) AS gain"))
     touched = materialize(stack([gains.join(stack([links, added]), PAIR, "left_anti"), added]))
@@ -115,7 +115,8 @@ def _new_paths(links: DataFrame, added: DataFrame, block_size: int) -> DataFrame
         pairs.select(both_directions("id", "end"), F.lit(is_added).alias("is_added"))
         for pairs, is_added in ((links, False), (added, True))
     )
-    second_legs = materialize(legs.join(first_legs, "id", "left_semi"))
+    centres = materialize(first_legs.select("id").distinct())
+    second_legs = materialize(legs.join(centres, "id", "left_semi"))
     groups = Groups.of(second_legs, ["id"], block_size)
     paths = GroupJoin(second_legs, "end", groups)(first_legs, groups.pairs)
     return paths.where("start < end OR NOT is_added").select(*smaller_first("start", "end"))

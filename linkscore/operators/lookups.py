@@ -31,7 +31,7 @@ def with_shared_count(graph: Graph, pairs: DataFrame) -> DataFrame:
 
 
 def common_neighbours_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` with two different unlinked ids, and their shared count as ``score``."""
+    """The rows of ``pairs`` with different unlinked ids, and their shared count as ``score``."""
     counted = with_shared_count(graph, graph.unlinked(pairs.where("src <> dst")))
     return counted.select(*pairs.columns, F.expr("shared AS score"))
 

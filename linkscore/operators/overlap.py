@@ -18,7 +18,10 @@ from linkscore.plans.combining import stack
 from linkscore.plans.tiling import Groups, tiled_pairs
 from linkscore.plans.workspace import materialize
 
-FACTS = ["shared", "src_degree", "dst_degree"]
+DEGREES = ["src_degree", "dst_degree"]
+FACTS = ["shared", *DEGREES]
+# The pairs of vertices between two classes ``low`` and ``high``, each a struct with a ``count``.
+PAIRS_BETWEEN_CLASSES = "if(low = high, low.count * (low.count - 1) div 2, low.count * high.count)"
 
 
 class Overlap:
@@ -55,9 +58,8 @@ class Overlap:
         if self.hubs is not None:
             legs = keep_where(legs, "id", self.hubs, graph.keys, "left_anti")
             groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
-        paths = graph.wedges(legs, groups).groupBy(*graph.pair_key)
-        counted = paths.agg(F.expr("count(*) AS ordinary"))
-        return materialize(self._described(graph.unlinked(counted)))
+        counted = graph.per_candidate(graph.wedges(legs, groups), F.expr("count(*) AS ordinary"))
+        return materialize(self._described(counted))
 
     @cached_property
     def circles(self) -> DataFrame:
@@ -83,7 +85,7 @@ class Overlap:
         )
 
     def histogram(self) -> DataFrame:
-        """``shared, src_degree, dst_degree, pairs``: the candidates that share a neighbour, counted.
+        """``shared, src_degree, dst_degree, pairs``: counts of the candidates that overlap.
 
         The smaller degree comes first. Each two classes are counted as if all their pairs were
         unlinked and shared only hubs; the listed and the linked pairs are then taken out again.
@@ -95,7 +97,7 @@ class Overlap:
             miscounted = self._described(exceptions.withColumn("ordinary", F.expr("0L")))
             terms.append(miscounted.where("shared > 0").selectExpr(*keys, *FACTS, "-1L AS pairs"))
             terms.append(self._class_pairs())
-        smaller, larger = (F.expr(f"{pick}(src_degree, dst_degree)") for pick in ("least", "greatest"))
+        smaller, larger = F.least(*DEGREES), F.greatest(*DEGREES)
         ordered = stack(terms).withColumns({"src_degree": smaller, "dst_degree": larger})
         return ordered.groupBy(*keys, *FACTS).agg(F.expr("sum(pairs) AS pairs")).where("pairs > 0")
 
@@ -138,16 +140,13 @@ class Overlap:
         )
 
     def _sharing_a_hub(self, kinds: DataFrame) -> DataFrame:
-        """``low <= high``: each two structs ``kind`` with a hub in common, met at the first such."""
+        """``low <= high``: each two structs ``kind`` that have a hub in common, once."""
         keys = self.graph.keys
         by_hub = materialize(kinds.select(*keys, each_bit("kind.hubs"), "kind"))
         pairs = class_pairs(by_hub, [*keys, "bit"], self.graph.hub_degree)
         return pairs.where("(low.hubs & high.hubs & (bit - 1)) = 0")
 
 
-PAIRS_BETWEEN_CLASSES = "if(low = high, low.count * (low.count - 1) div 2, low.count * high.count)"
-
-
 def class_pairs(kinds: DataFrame, group: list[str], block_size: int) -> DataFrame:
     """``low <= high``: each ``kind`` of a group with itself and with every other."""
     different = tiled_pairs(kinds, "kind", Groups.of(kinds, group, block_size))

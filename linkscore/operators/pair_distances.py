@@ -22,17 +22,16 @@ from linkscore.operators.paths import with_distance_bounds
 from linkscore.plans.combining import stack
 from linkscore.plans.workspace import Stored, materialize, read_together, store
 
-# A side waits while its frontier is this many times as wide as the other's, so that a search out
-# of a small component ends before its partner has covered a large one.
+# The side with the narrower frontier goes on, so a search out of a small component ends before its
+# partner has covered a large one. While all frontiers together have few rows, passes cost more than
+# rows, and the other side goes on as well unless it is this many times as wide.
+FEW_ROWS = 1_000_000
 IMBALANCE = 8
 # Two frontiers of this many times the square root of the vertex count would normally have met.
 # If they have not, the pair may span two large components, and it pays to label the components.
 SUSPICIOUS_WIDTH = 16
 
 _STILL_OPEN = "src_width > 0 AND dst_width > 0 AND nvl(src_radius + dst_radius + 1 < best, true)"
-_SRC_MOVES = f"src_width <= {IMBALANCE} * dst_width"
-_DST_MOVES = f"dst_width <= {IMBALANCE} * src_width"
-_MOVING_ROWS = f"if({_SRC_MOVES}, src_width, 0) + if({_DST_MOVES}, dst_width, 0)"
 
 
 def with_distance(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -60,20 +59,15 @@ def _search(graph: Graph, wanted: DataFrame) -> DataFrame:
     history = [_store_searches(wanted.selectExpr("*", *start))]
     ends = "stack(2, src, 0, NULL, dst, NULL, 0) AS (id, src_hops, dst_hops)"
     reached = store(history[0].frame.selectExpr(*PAIR, ends))
-    components = None
-    while history[-1].figures["open"]:
-        searches = history[-1].frame.where(_STILL_OPEN)
-        too_wide = SUSPICIOUS_WIDTH * math.sqrt(graph.neighbourhoods.count + 1)
-        if components is None and history[-1].figures["width"] > too_wide:
-            components = component_labels(graph)
-            apart = "NOT src_component <=> dst_component"
-            judged = graph.at_both_ends(searches, components)
-            judged = judged.withColumn("src_width", F.expr(f"if({apart}, 0, src_width)"))
-            history.append(_store_searches(judged.select(*searches.columns)))
-            continue
-        previous, reached = reached, _widen(graph, searches, reached.frame, history[-1].figures["moving"])
-        previous.discard()
-        history.append(_store_searches(_summarise(reached.frame)))
+    too_wide = SUSPICIOUS_WIDTH * math.sqrt(graph.neighbourhoods.count + 1)
+    while (searches := history[-1]).figures["open"]:
+        if searches.figures["width"] > too_wide:
+            too_wide = math.inf
+            history.append(_store_searches(_close_disconnected(graph, searches)))
+        else:
+            previous, reached = reached, _widen(graph, searches, reached.frame)
+            previous.discard()
+            history.append(_store_searches(_summarise(reached.frame)))
     closed = read_together(history).where(f"NOT ({_STILL_OPEN}) AND best IS NOT NULL")
     return materialize(closed.select(*PAIR, "best"))
 
@@ -83,17 +77,26 @@ def _store_searches(searches: DataFrame) -> Stored:
         searches,
         open=f"count(if({_STILL_OPEN}, 1, NULL))",
         width=f"max(if({_STILL_OPEN}, least(src_width, dst_width), 0))",
-        moving=f"sum(if({_STILL_OPEN}, {_MOVING_ROWS}, 0))",
+        frontiers=f"sum(if({_STILL_OPEN}, src_width + dst_width, 0))",
     )
 
 
-def _widen(graph: Graph, searches: DataFrame, reached: DataFrame, moving: int) -> Stored:
-    """Let the narrower side of every search, or both, go one hop further."""
-    plans = searches.selectExpr(
+def _close_disconnected(graph: Graph, searches: Stored) -> DataFrame:
+    """The open searches, with an empty frontier where the ends lie in different components."""
+    labelled = graph.at_both_ends(searches.frame.where(_STILL_OPEN), component_labels(graph))
+    width = F.expr("if(src_component = dst_component, src_width, 0)")
+    return labelled.withColumn("src_width", width).select(*searches.frame.columns)
+
+
+def _widen(graph: Graph, searches: Stored, reached: DataFrame) -> Stored:
+    """Let the narrower side of every open search, or both, go one hop further."""
+    moving = searches.figures["frontiers"]
+    imbalance = IMBALANCE if moving <= FEW_ROWS else 1
+    plans = searches.frame.where(_STILL_OPEN).selectExpr(
         *PAIR,
         "best",
-        f"{_SRC_MOVES} AS src_moves",
-        f"{_DST_MOVES} AS dst_moves",
+        f"src_width <= {imbalance} * dst_width AS src_moves",
+        f"dst_width < {imbalance} * src_width AS dst_moves",
         "src_radius + int(src_moves) AS src_radius",
         "dst_radius + int(dst_moves) AS dst_radius",
     )
@@ -105,7 +108,8 @@ def _widen(graph: Graph, searches: DataFrame, reached: DataFrame, moving: int) -
         return rows.selectExpr(*place, *labels).where("coalesce(src_hops, dst_hops) IS NOT NULL")
 
     kept = relabelled("if({side}_hops >= {side}_radius - 2, {side}_hops, NULL)")
-    leaving = relabelled("if({side}_moves AND {side}_hops = {side}_radius - 1, {side}_radius, NULL)")
+    on_frontier = "{side}_moves AND {side}_hops = {side}_radius - 1"
+    leaving = relabelled("if(" + on_frontier + ", {side}_radius, NULL)")
     merged = stack([kept, graph.step(leaving, moving)]).groupBy(*place)
     return store(merged.agg(*(F.expr(f"min({side}_hops) AS {side}_hops") for side in PAIR)))
 

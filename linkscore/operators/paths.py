@@ -69,18 +69,17 @@ def shortest_paths(graph: Graph, landmarks: DataFrame | None = None) -> DataFram
 def graph_distance(graph: Graph, targets: DataFrame | None = None) -> DataFrame:
     """Score connected candidates by minus their distance; only those whose ``dst`` is a target."""
     paths = shortest_paths(graph, targets).where("id < landmark AND distance >= 2")
-    return paths.selectExpr(*graph.keys, "id AS src", "landmark AS dst", "bigint(-distance) AS score")
+    return _as_scores(graph, paths)
 
 
 def landmark_distance(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """Score connected candidates that have a landmark at either end by minus their distance."""
     paths = shortest_paths(graph, landmarks).where("distance >= 2")
-    score = F.expr("bigint(-distance) AS score")
-    return paths.select(*graph.keys, *smaller_first("id", "landmark"), score).distinct()
+    return _as_scores(graph, paths).distinct()
 
 
 def with_distance_bounds(graph: Graph, pairs: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Add ``lower_bound`` and ``upper_bound`` to pairs of different ids, by the triangle inequality.
+    """Add the ``lower_bound`` and ``upper_bound`` that landmarks give pairs of different ids.
 
     Both are null if the two ends reach no landmark in common. ``landmarks`` is a short list: each
     vertex holds its distances to all of them in one map, which makes a pair two look-ups.
@@ -112,14 +111,19 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame) -> DataFrame:
     while levels[-1].rows:
         seen = read_together(levels[-2:]).selectExpr(*key, "true AS seen")
         merged = stack([graph.step(levels[-1].frame, levels[-1].rows), seen]).groupBy(*key)
-        fresh = merged.agg(F.expr("min(route) AS via"), F.expr("count(seen) AS seen")).where("seen = 0")
+        best = merged.agg(F.expr("min(route) AS via"), F.expr("count(seen) AS seen"))
         route = "struct(via.landmark, concat(array(id), via.path) AS path) AS route"
-        levels.append(store(fresh.selectExpr(*key, route)))
+        levels.append(store(best.where("seen = 0").selectExpr(*key, route)))
     return read_together(levels).selectExpr(
         *key, "route.landmark", "size(route.path) - 1 AS distance", "route.path"
     )
 
 
+def _as_scores(graph: Graph, paths: DataFrame) -> DataFrame:
+    score = F.expr("bigint(-distance) AS score")
+    return paths.select(*graph.keys, *smaller_first("id", "landmark"), score)
+
+
 def _as_vertices(graph: Graph, ids: DataFrame | None) -> DataFrame:
     vertices = graph.degrees.select(*graph.vertex_key)
     if ids is None:

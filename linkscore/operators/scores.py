@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.functions.pairs import DEFAULT_SEED, seeded_hash
+from linkscore.functions.pairs import DEFAULT_SEED, PAIR, seeded_hash
 from linkscore.functions.scores import JACCARD, PREFERENTIAL_ATTACHMENT
 from linkscore.operators.candidates import all_candidates
 from linkscore.operators.graph import Graph
@@ -56,11 +56,10 @@ def adamic_adar(graph: Graph) -> DataFrame:
     somebody who works with everyone says little about a pair.
     """
     wedges = graph.wedges(graph.legs.join(graph.degrees, graph.vertex_key, "left"))
-    return graph.unlinked(
-        wedges.groupBy(*graph.pair_key).agg(
-            F.expr("sum(1 / ln(degree)) AS adamic_adar"),
-            F.expr("sum(1 / degree) AS resource_allocation"),
-        )
+    return graph.per_candidate(
+        wedges,
+        F.expr("sum(1 / ln(degree)) AS adamic_adar"),
+        F.expr("sum(1 / degree) AS resource_allocation"),
     )
 
 
@@ -70,8 +69,8 @@ def weighted_jaccard(graph: Graph) -> DataFrame:
     The score is the sum of the smaller of the two weights to each other vertex, over the sum of the
     larger. The second sum is both vertices' total weight less the first, so it needs no outer join.
     """
-    overlap = weighted_wedges(graph).groupBy(*graph.pair_key)
-    shared = graph.unlinked(overlap.agg(F.expr("sum(least(src_weight, dst_weight)) AS shared")))
+    smaller = F.expr("sum(least(src_weight, dst_weight)) AS shared")
+    shared = graph.per_candidate(weighted_wedges(graph), smaller)
     totals = strengths(graph).withColumnRenamed("strength", "degree")
     return graph.at_both_ends(shared, totals).select(*graph.pair_key, JACCARD.score())
 
@@ -83,19 +82,20 @@ def strengths(graph: Graph) -> DataFrame:
 
 
 def weighted_wedges(graph: Graph, centres: DataFrame | None = None) -> DataFrame:
-    """:meth:`Graph.wedges` with ``src_weight``, ``dst_weight`` and the centre's row in ``centres``."""
+    """The wedges with ``src_weight``, ``dst_weight`` and their centre's row in ``centres``."""
     legs = graph.adjacency.where("id <> neighbour").selectExpr(
         *graph.vertex_key, "struct(neighbour AS id, weight) AS neighbour"
     )
     if centres is not None:
         legs = legs.join(centres, graph.vertex_key, "left")
-    fields = {"src": "src.id", "dst": "dst.id", "src_weight": "src.weight", "dst_weight": "dst.weight"}
-    return graph.wedges(legs).withColumns({name: F.col(field) for name, field in fields.items()})
+    wedges = graph.wedges(legs)
+    centre = [name for name in wedges.columns if name not in PAIR]
+    weights = [f"{end}.weight AS {end}_weight" for end in PAIR]
+    return wedges.selectExpr(*centre, "src.id AS src", "dst.id AS dst", *weights)
 
 
 def _shared_counts(graph: Graph) -> DataFrame:
-    counted = graph.wedges().groupBy(*graph.pair_key).agg(F.expr("count(*) AS shared"))
-    return graph.unlinked(counted)
+    return graph.per_candidate(graph.wedges(), F.expr("count(*) AS shared"))
 
 
 def _with_zeros(graph: Graph, positive: DataFrame, first_id: int | None = None) -> DataFrame:

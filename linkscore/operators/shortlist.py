@@ -29,7 +29,7 @@ class Shortlist:
 
     def __init__(self, graph: Graph, quota: int | DataFrame, among: DataFrame | None = None):
         self.graph = graph
-        self.quota = quota
+        self.quota = quota if isinstance(quota, int) or graph.keys else quota.first().quota
         self.overlap = Overlap(graph, among)
 
     def scored(self, formula: Formula, include_zeros: bool = True) -> DataFrame:
@@ -43,21 +43,21 @@ class Shortlist:
     def _by_overlap(self, formula: Formula, include_zeros: bool) -> DataFrame:
         more = list(self._zero_overlap_pairs) if include_zeros else []
         if self.overlap.hubs is not None:
-            circles = self._with_quota(self.overlap.circles)
-            more.append(leading_pairs(circles, formula.vertex_order(), [*self.graph.keys, "circle"]))
+            circles, group = self._with_quota(self.overlap.circles), [*self.graph.keys, "circle"]
+            more.append(leading_pairs(circles, formula.vertex_order(), group))
         if not more:
             return self.overlap.listed
         return stack([self.overlap.listed, self.overlap.unlisted(stack(more))])
 
     @cached_property
     def _zero_overlap_pairs(self) -> list[DataFrame]:
-        return self._zero_fill(self.overlap.listed, "count(*)")
+        return self._zero_fill(self.overlap.listed, "count(src)")
 
     def _by_degree(self, include_zeros: bool) -> DataFrame:
         active = self.overlap.vertices.where("degree > 0")
         order = PREFERENTIAL_ATTACHMENT.vertex_order()
         pairs = leading_pairs(self._with_quota(active), order, self.graph.keys)
-        at_least = "(double(count(*)) * (count(*) - 1) - sum(degree)) / 2"
+        at_least = "(double(count(id)) * (count(id) - 1) - nvl(sum(degree), 0)) / 2"
         if include_zeros and (fill := self._zero_fill(active, at_least)):
             pairs = stack([pairs, *fill]).distinct()
         return self.graph.with_degrees(self.graph.unlinked(pairs))
@@ -67,11 +67,13 @@ class Shortlist:
 
         The aggregate ``positives`` over ``counted`` is a lower bound on their number.
         """
-        keys = self.graph.keys
-        found = materialize(counted.groupBy(*keys).agg(F.expr(f"{positives} AS found")))
-        vertices = attach(self._with_quota(self.overlap.vertices), found, keys)
-        short = store(vertices.where("nvl(found, 0) < quota"))
-        return [leading_pairs(short.frame, ["id"], keys)] if short.rows else []
+        keys, vertices = self.graph.keys, self.overlap.vertices
+        graphs = stack([counted, self._with_quota(vertices.select(*keys))]).groupBy(*keys)
+        figures = graphs.agg(F.expr(f"{positives} AS found"), F.expr("max(quota) AS quota"))
+        short = store(figures.where("found < quota").drop("found"))
+        if not short.rows:
+            return []
+        return [leading_pairs(attach(vertices, short.frame, keys).where("quota > 0"), ["id"], keys)]
 
     def _with_quota(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.quota, int):
@@ -96,15 +98,23 @@ def best_partners(graph: Graph, limit: int = 10, formula: Formula = JACCARD) ->
     overlap, keys = Overlap(graph), graph.keys
     pairs = overlap.listed
     if overlap.hubs is not None:
-        circle = [*keys, "circle"]
-        placed = materialize(
-            with_running_totals(overlap.circles, formula.vertex_order(), {"place": "1"}, circle)
-        )
-        heads = (
-            explode_range(placed, "1", f"least(all_place, {limit} + 1 + degree)", "wanted")
-            .where("wanted <> place")
-            .join(placed.selectExpr(*circle, "place AS wanted", "id AS partner"), [*circle, "wanted"], "left")
-        )
-        pairs = stack([pairs, overlap.unlisted(heads.select(*keys, *smaller_first("id", "partner")))])
+        heads = _circle_heads(overlap, limit, formula)
+        pairs = stack([pairs, overlap.unlisted(heads)])
     offers = pairs.select(*keys, both_directions("id", "partner"), formula.score())
     return first_per_group(offers, [F.desc("score"), "partner"], graph.vertex_key, limit)
+
+
+def _circle_heads(overlap: Overlap, limit: int, formula: Formula) -> DataFrame:
+    """``src < dst``: each member of a circle with its first ``limit + 1 + degree`` members."""
+    keys = overlap.graph.keys
+    circle = [*keys, "circle"]
+    placed = materialize(
+        with_running_totals(overlap.circles, formula.vertex_order(), {"place": "1"}, circle)
+    )
+    partners = placed.selectExpr(*circle, "place AS wanted", "id AS partner")
+    return (
+        explode_range(placed, "1", f"least(all_place, {limit} + 1 + degree)", "wanted")
+        .where("wanted <> place")
+        .join(partners, [*circle, "wanted"], "left")
+        .select(*keys, *smaller_first("id", "partner"))
+    )

@@ -37,12 +37,9 @@ def _meeting_early(graph: Graph, threshold: Fraction) -> DataFrame:
     keys = graph.keys
     # Whole thousandths at or below the threshold keep the filters exact in integers.
     low, whole = int(threshold * 1000), 1000
-    arcs = graph.with_degrees(graph.arcs)
-    lists = materialize(
-        with_positions(arcs, ["dst_degree", "dst"], [*keys, "src"]).selectExpr(
-            *keys, "dst AS via", "src AS id", "src_degree AS size", "src_degree - position + 1 AS rest"
-        )
-    )
+    listed = with_positions(graph.with_degrees(graph.arcs), ["dst_degree", "dst"], [*keys, "src"])
+    columns = ["dst AS via", "src AS id", "src_degree AS size", "src_degree - position + 1 AS rest"]
+    lists = materialize(listed.selectExpr(*keys, *columns))
     smaller = lists.where(f"rest * {whole + low} >= size * {2 * low}")
     larger = lists.where(f"rest * {whole} >= size * {low}").selectExpr(
         *keys, "via", "id AS other", "size AS other_size", "rest AS other_rest"

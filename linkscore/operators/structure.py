@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR, has_both_ends, smaller_first
 from linkscore.operators.graph import Graph
-from linkscore.plans.combining import stack
-from linkscore.plans.tiling import Groups, tiled_pairs
+from linkscore.plans.combining import one_row, stack
+from linkscore.plans.tiling import Groups
 from linkscore.plans.workspace import materialize
 
 
@@ -28,9 +28,8 @@ def triangle_closure(graph: Graph) -> DataFrame:
             "if(src_degree <= dst_degree, dst, src) AS neighbour",
         )
     )
-    corners = tiled_pairs(upward, "neighbour", Groups.of(upward, graph.vertex_key, graph.hub_degree))
     closed = (
-        corners.withColumnsRenamed({"low": "src", "high": "dst"})
+        graph.wedges(upward, Groups.of(upward, graph.vertex_key, graph.hub_degree))
         .join(graph.links, graph.pair_key, "left_semi")
         .selectExpr(*graph.keys, "explode(array(id, src, dst)) AS id", "1 AS closed")
     )
@@ -68,7 +67,7 @@ def snapshot_profile(snapshots: Mapping[str, DataFrame], declared: DataFrame) ->
         .agg(F.expr("sum(int(is_link)) AS degree"), F.expr("count(declared) = 0 AS undeclared"))
         .where("degree IS NOT NULL")
     )
-    always = declared.sparkSession.range(0, 1, 1, 1).select(eras)
+    always = one_row(declared.sparkSession).select(eras)
     return (
         stack([pairs, vertices, always])
         .groupBy("era")

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames. A column that a frame lacks is null in its rows."""
-    return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
+def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
+    """The rows of all frames that are given. A column that a frame lacks is null in its rows.
+
+    Stacking tables and aggregating by key does the work of an outer join in one shuffle, and
+    combines a hot key's rows before it.
+    """
+    given = (frame for frame in frames if frame is not None)
+    return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), given)
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
@@ -24,8 +29,13 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted ``rows`` are few."""
-    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, rows) else frame
+    """Have a join broadcast this narrow table if its counted ``rows`` are few, and else shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, rows) else frame.hint("merge")
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, from which to select the labels that a report always has."""
+    return spark.range(0, 1, 1, 1).drop("id")
 
 
 def attach(rows: DataFrame, per_group: DataFrame, group: Sequence[str]) -> DataFrame:

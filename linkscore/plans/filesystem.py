@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-# Writer option that asks for the marker even where the cluster turns it off by default.
+# Writer options that ask for the marker or spare it, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+NO_MARKER = dict.fromkeys(MARK_SUCCESS, "false")
 
 
 def resolve(spark: SparkSession, path: str):

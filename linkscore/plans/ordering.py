@@ -29,7 +29,7 @@ def sort_globally(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> D
 def number_sorted(ordered: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 in each group, to the output of :func:`sort_globally`."""
     rows = _with_slots(ordered)
-    if partition_count(ordered) > 1:
+    if _partition_count(ordered) > 1:
         return number_runs(rows, group, ["_run"], ["_run"], "position")
     start = F.min("_slot").over(Window.partitionBy(*group)) if group else F.lit(0)
     return rows.withColumn("position", F.expr("_slot + 1") - start).drop("_run", "_slot")
@@ -67,7 +67,7 @@ def with_running_totals(
     sums = {name: F.expr(f"sum({term})") for name, term in totals.items()}
     run = Window.partitionBy(*group, "_run")
     running = {name: total.over(run.orderBy("_slot")) for name, total in sums.items()}
-    if partition_count(ordered) <= 1:
+    if _partition_count(ordered) <= 1:
         whole = {f"all_{name}": total.over(run) for name, total in sums.items()}
         return slotted.withColumns(running | whole).drop("_run", "_slot")
     runs = slotted.groupBy(*group, "_run").agg(*(total.alias(n) for n, total in sums.items()))
@@ -95,7 +95,7 @@ def first_per_group(rows: DataFrame, order: Order, group: Sequence[str], limit:
     return rows.withColumn("position", position).where(f"position <= {limit}")
 
 
-def partition_count(ordered: DataFrame) -> int:
+def _partition_count(ordered: DataFrame) -> int:
     """The partitions of a sorted table. Spark makes just one only if the table is small."""
     return ordered.rdd.getNumPartitions()
 

@@ -31,7 +31,11 @@ def tasks_for(spark: SparkSession, output_rows: float) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """The measured groups of a table. ``sizes`` holds the group columns and ``size``."""
+    """The measured groups of a table.
+
+    ``sizes`` holds the group columns and ``size``. A group is oversized if it has more members than
+    one block holds, and ``pairs`` counts the pairs of members within groups.
+    """
 
     columns: list[str]
     sizes: DataFrame
@@ -41,6 +45,7 @@ class Groups:
     largest: int
     oversized: int
     pairs: float
+    oversized_pairs: float
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], block_size: int = BLOCK_SIZE) -> Groups:
@@ -51,12 +56,14 @@ class Groups:
     @classmethod
     def from_sizes(cls, sizes: DataFrame, columns: Sequence[str], block_size: int) -> Groups:
         """Store and summarise sizes that the caller has counted."""
+        oversized, pairs = f"size > {block_size}", "double(size) * (size - 1) / 2"
         stored = store(
             sizes,
-            members="coalesce(sum(size), 0)",
-            largest="coalesce(max(size), 0)",
-            oversized=f"count(if(size > {block_size}, 1, NULL))",
-            pairs="coalesce(sum(double(size) * (size - 1) / 2), 0)",
+            members="nvl(sum(size), 0)",
+            largest="nvl(max(size), 0)",
+            oversized=f"count(if({oversized}, 1, NULL))",
+            pairs=f"nvl(sum({pairs}), 0)",
+            oversized_pairs=f"nvl(sum(if({oversized}, {pairs}, 0)), 0)",
         )
         return cls(list(columns), stored.frame, block_size, stored.rows, **stored.figures)
 

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkscore.plans.filesystem import resolve
+from linkscore.plans.filesystem import NO_MARKER, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -109,7 +109,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _write(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    frame.write.parquet(path)
+    frame.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

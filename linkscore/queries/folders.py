@@ -8,7 +8,6 @@ from linkscore.jobs import many_graphs
 from linkscore.jobs.scorers import Scorer
 from linkscore.operators.candidates import marked_pairs
 from linkscore.operators.ranking import rank_pairs
-from linkscore.plans.ordering import number_sorted
 from linkscore.queries.inputs import output_folder
 from linkscore.sources.datasets import DATASET, NEW, OLD, RANKING, VERTICES, DatasetLines, Datasets
 
@@ -113,8 +112,7 @@ def _accepted(spark: SparkSession, data_dir: str, *kinds: str) -> Datasets:
 def _ranking_job(spark: SparkSession, data_dir: str, output: str | None, scorer: str) -> DataFrame:
     datasets = _accepted(spark, data_dir, VERTICES, OLD)
     folder = output_folder(spark, output, "rankings")
-    ordered = many_graphs.rank_datasets(datasets, folder, Scorer(scorer))
-    return number_sorted(ordered, DATASET).select("dataset", "src", "dst", "score", "position")
+    return many_graphs.rank_and_number_datasets(datasets, folder, Scorer(scorer))
 
 
 def common_neighbours_job(

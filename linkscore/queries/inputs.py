@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkscore.evaluation.holdout import Holdout
 from linkscore.operators.graph import Graph
 from linkscore.operators.ranking import usable_scores
-from linkscore.plans.ordering import number_sorted
 from linkscore.plans.workspace import new_folder
-from linkscore.sources.rankings import write_ranking
+from linkscore.sources.rankings import write_numbered_ranking
 from linkscore.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -47,4 +46,4 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def published(ranking: DataFrame, output: str | None) -> DataFrame:
     """Write a ranking folder in place of any earlier one; return its rows with their positions."""
     folder = output_folder(ranking.sparkSession, output, "ranking")
-    return number_sorted(write_ranking(ranking, folder, "overwrite")).drop("ord")
+    return write_numbered_ranking(ranking, folder, "overwrite")

@@ -64,8 +64,8 @@ class DatasetLines:
         if RANKING in kinds:
             tables.append(read_table(spark, data_dir, "ranking_lines"))
             parts = tables[-1].where(F.col("file_name").rlike(lines.RANKING_FILE_PATTERN))
-            labelled = parts.withColumnRenamed("file_name", "file").withColumn("kind", F.lit(RANKING))
-            parsed.append(lines.parse_rankings(labelled))
+            labelled = parts.withColumns({"kind": F.lit(RANKING), "file": F.col("file_name")})
+            parsed.append(lines.parse_rankings(labelled.drop("file_name")))
         names = stack(table.select("dataset") for table in tables)
         return cls(materialize(lines.without_good_text(stack(parsed))), names)
 
@@ -83,7 +83,7 @@ class DatasetLines:
         return faulty.select("dataset", "file", "line_no", "line", "reason")
 
     def accept(self, unit: Sequence[str] = DATASET) -> Datasets:
-        """Reject each ``unit`` (by default a dataset) that has a malformed line, naming the line."""
+        """Reject each ``unit`` (by default a dataset) with a malformed line, naming the line."""
         earliest = F.expr("min(struct(file, line_no, line, reason)) AS first")
         rejected = store(self.malformed().groupBy(*unit).agg(earliest).select("dataset", "first.*"))
         if not rejected.rows:
@@ -125,8 +125,8 @@ class Datasets:
 
 
 def _read_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    glob = FILE_NAMES.get(kind, lines.RANKING_FILE_GLOB)
-    files = ParsedFiles(spark, root, _PARSERS[kind], recursiveFileLookup="true", pathGlobFilter=glob)
+    parser, glob = _PARSERS[kind], FILE_NAMES.get(kind, lines.RANKING_FILE_GLOB)
+    files = ParsedFiles(spark, root, parser, recursiveFileLookup="true", pathGlobFilter=glob)
     parsed = files.numbered().withColumn("kind", F.lit(kind))
     name, parent, grandparent = (F.expr(f"split_part(file, '/', -{up})") for up in (1, 2, 3))
     if kind == RANKING:

@@ -74,7 +74,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self._folder(version, "changes"))
 
     def insert_missing(self, version: int, keys: DataFrame) -> DataFrame:
-        """For a table of keys only: commit those that it lacked before ``version``, and return them."""
+        """For a table of keys only: commit and return those that it lacked before ``version``."""
         known = self.lookup(keys, version)
         self.commit(version, keys.distinct().join(known, self.key, "left_anti"))
         return self.changes(version)

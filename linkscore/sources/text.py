@@ -68,14 +68,7 @@ class ParsedFiles:
         keep_text: bool = False,
         **options: str,
     ):
-        schema = ", ".join(f"{name} string" for name in ("line", *keys))
-        located = spark.read.schema(schema).options(**options).text(path).selectExpr(
-            "line",
-            *(f"coalesce({key}, '') AS {key}" for key in keys),
-            "_metadata.file_path AS _path",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _slot",
-        )
+        located = _scan(spark, path, keys, **options)
         parsed = parser(located) if keep_text else lines.without_good_text(parser(located))
         self._stored = store(parsed, malformed="count(reason)")
 
@@ -118,6 +111,21 @@ def check_output(spark: SparkSession, folder: str, mode: str) -> None:
             raise FileExistsError(f"{folder} holds {name!r}, so it is not earlier output.")
 
 
+def _scan(spark: SparkSession, path: str, keys: Sequence[str], **options: str) -> DataFrame:
+    """Each ``line`` with its ``keys``, its file, its split of that file and its slot in it."""
+    # A partitioned write of no rows leaves no subfolder that the keys could be read from.
+    partitioned = keys and any("=" in name for name in filesystem.entries(spark, path))
+    schema = ", ".join(f"{name} string" for name in ("line", *(keys if partitioned else ())))
+    scanned = spark.read.schema(schema).options(**options).text(path)
+    return scanned.selectExpr(
+        "line",
+        *(f"coalesce({key if partitioned else 'NULL'}, '') AS {key}" for key in keys),
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _slot",
+    )
+
+
 def _number_lines(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     run = [column for column in ("_path", "_split") if column not in group]
     return number_runs(rows, group, run, [F.expr(_DECODED_PATH), "_split"], name)

@@ -15,7 +15,7 @@ PAIR_SCHEMA = "src bigint, dst bigint"
 
 
 class LinkHistory(UpsertJob):
-    """One row per pair ``src <= dst`` in the feed: its ``events``, ``first_time`` and ``last_time``.
+    """Each pair ``src <= dst`` in the feed, with its ``events``, ``first_time`` and ``last_time``.
 
     ``is_new`` marks the pairs that the ``old`` edges do not hold.
     """
@@ -68,7 +68,8 @@ class VertexDegrees(UpsertJob):
     def _initialise(self) -> None:
         self.links.commit(INITIAL_VERSION, unordered_edges(self.old).distinct())
         counted = adjacency(self.links.read(INITIAL_VERSION + 1)).groupBy("id").count()
-        self.degrees.commit(INITIAL_VERSION, counted.selectExpr("id", "count AS degree", "0L AS gained"))
+        degrees = counted.selectExpr("id", "count AS degree", "0L AS gained")
+        self.degrees.commit(INITIAL_VERSION, degrees)
 
     def _events(self, feed: DataFrame) -> DataFrame:
         return unordered_edges(feed)
@@ -83,7 +84,7 @@ class VertexDegrees(UpsertJob):
 
 
 class CommonNeighbourScores(UpsertJob):
-    """``src, dst, score`` of the candidates that share a neighbour in ``old`` and the feed together.
+    """``src, dst, score`` of the candidates that share a neighbour in ``old`` plus the feed.
 
     A pair is withdrawn when it links up.
     """

@@ -11,7 +11,9 @@ from linkscore.functions.times import more_than_hours_apart
 from linkscore.streaming.feed import FeedJob
 
 LATE_AFTER_HOURS = 168
-_STORED = "event_id bigint, src bigint, dst bigint, event_time timestamp, status string, area string"
+_STORED = (
+    "event_id bigint, src bigint, dst bigint, event_time timestamp, status string, area string"
+)
 
 
 class EdgeIngest(FeedJob):

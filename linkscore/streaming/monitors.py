@@ -65,14 +65,18 @@ class CoreEntries(UpsertJob):
 
 
 class DailyHitRate(UpsertJob):
-    """``link_date, new_links, predicted, hit_rate``: the share of first-time links that was foreseen.
+    """``link_date, new_links, predicted, hit_rate``: how many first-time links were foreseen.
 
     A link belongs to the UTC date of its earliest event. When a late event moves it, it is taken
     off one day and added to another. It counts as predicted if ``scored`` gave it ``threshold``.
     """
 
     def __init__(
-        self, old: DataFrame, scored: DataFrame, folder: str, threshold: float = PREDICTED_FROM_SCORE
+        self,
+        old: DataFrame,
+        scored: DataFrame,
+        folder: str,
+        threshold: float = PREDICTED_FROM_SCORE,
     ):
         super().__init__(old.sparkSession, folder)
         self.old, self.scored, self.threshold = old, scored, threshold
@@ -104,12 +108,13 @@ class DailyHitRate(UpsertJob):
             .join(former, PAIR, "left")
             .where("is_old IS NOT true AND nvl(link_date < former_date, true)")
         )
-        corrections = (
-            moved.selectExpr("stack(2, link_date, 1L, former_date, -1L) AS (day, change)", "is_old")
-            .where("day IS NOT NULL")
-            .selectExpr("day AS link_date", "change AS new_links", "nvl2(is_old, change, 0) AS predicted")
-        )
-        days = stack([corrections, self.days.lookup(corrections, version)]).groupBy("link_date").agg(
+        # A pair that is known without being old is one that was predicted.
+        corrections = moved.selectExpr(
+            "stack(2, link_date, 1L, former_date, -1L) AS (day, change)",
+            "int(is_old IS NOT NULL) AS foreseen",
+        ).selectExpr("day AS link_date", "change AS new_links", "change * foreseen AS predicted")
+        rows = stack([corrections, self.days.lookup(corrections, version)])
+        days = rows.where("link_date IS NOT NULL").groupBy("link_date").agg(
             F.expr("sum(new_links) AS new_links"),
             F.expr("sum(predicted) AS predicted"),
             F.expr("try_divide(sum(predicted), sum(new_links)) AS hit_rate"),

@@ -6,21 +6,15 @@ import os
 
 import pytest
 
-from linkscore.session import build_session
+from linkscore.session import LOCAL_SETTINGS, build_session
 from tests import odd_tables
 from tests.support import session_settings
 
 # The tests run thousands of tiny jobs, so start-up cost matters and peak throughput does not.
 TEST_SETTINGS = {
-    "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        f"{LOCAL_SETTINGS['spark.driver.extraJavaOptions']} -XX:TieredStopAtLevel=1"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
     # Not UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }

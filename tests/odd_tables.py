@@ -12,8 +12,9 @@ from linkscore.sources.tables import SCHEMAS, table_path
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 ACTIVE = [LOWEST, -7, -1, *range(22), 2**32 + 5, HIGHEST]
-ISOLATED, ONLY_LOOPS, UNKNOWN = 900, 901, 999
+ISOLATED, ONLY_LOOPS, UNDECLARED_LOOP, UNKNOWN = 900, 901, 902, 999
 NEW_YEAR = datetime(2020, 1, 1, tzinfo=timezone.utc)
+LINE_ENDINGS = ["),0.5)", "),NaN)", "),1.0E-3)", ")", "), 1)", "),1e999)", "),.5,x)", "),1d)"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,14 +43,16 @@ def build(seed=1):
     anyone = [*ACTIVE, 100, 104, 200, 202, ISOLATED, ONLY_LOOPS, UNKNOWN, None]
     tail = [(0, 100), (100, 101), (102, 101), (102, 103), (103, 104)]
     island = [(200, 201), (201, 202)] * 5 + [(ONLY_LOOPS, ONLY_LOOPS)] * 3
+    island.append((UNDECLARED_LOOP, UNDECLARED_LOOP))
     scores = [0.9, 0.5, 0.5, 0.25, 0.0, -0.0, -3.0, 1e-300, None, float("nan"), float("inf")]
     names = ["Zoe", "", " padded ", "Ａ", "\U0001d400", "a,b", None]
     authors = [*ACTIVE[:-3], HIGHEST, 200, 202, ISOLATED, ONLY_LOOPS] * 2
+    scored = [(*pair, chance.choice(scores)) for pair in _pairs(chance, anyone, 250)]
     return {
         "authors": [(author, chance.choice(names)) for author in authors],
         "edges_old": _pairs(chance, ACTIVE, 45) * 2 + tail + island + [(None, 950), (None, None)],
         "edges_new": _pairs(chance, ACTIVE, 80) + _pairs(chance, anyone, 30) + island,
-        "scored_pairs": [(*pair, chance.choice(scores)) for pair in _pairs(chance, anyone, 250)] * 2,
+        "scored_pairs": scored * 2,
         "pair_requests": [(n, *pair) for n, pair in enumerate(_pairs(chance, anyone, 300))],
         "landmarks": [(v,) for v in (3, 3, LOWEST, 104, 200, ISOLATED, ONLY_LOOPS, UNKNOWN)],
         "edge_feed": _feed(chance, anyone),
@@ -90,8 +93,8 @@ def _folders(chance):
             return [f"{a}\t{b}" for a, b in _pairs(chance, vertices, count)]
 
         def ranked(count):
-            endings = ["),0.5)", "),NaN)", "),1.0E-3)", ")", "), 1)", "),1e999)", "),.5,x)", "),1d)"]
-            return [f"(({a},{b}{chance.choice(endings)}" for a, b in _pairs(chance, vertices, count)]
+            pairs = _pairs(chance, vertices, count)
+            return [f"(({src},{dst}{chance.choice(LINE_ENDINGS)}" for src, dst in pairs]
 
         return {
             "vertices": [f"{vertex}\tAuthor {vertex}" for vertex in vertices[:-2]],
@@ -115,8 +118,8 @@ def _folders(chance):
         "only-side-files": {"_SUCCESS": ["done"]},
         "only-other-era": {"draft": ["1\t2"]},
         "broken-vertices": {**plain, "vertices": ["1\tA", "", "2\t", "3\tA\tB", " 4\tA", "٣\tA"]},
-        "broken-old": {**plain, "old": ["1\t2", f"{HIGHEST + 1}\t1", "1\t2.0", "\t1", "+\t1", "1\t2 "]},
-        "broken-new": {**plain, "new": ["1\t2", "1 2"]},
+        "broken-old": {**plain, "old": ["1\t2", f"{HIGHEST + 1}\t1", "1\t2.0", "\t1", "+\t1"]},
+        "broken-new": {**plain, "new": ["1\t2", "1 2", "1\t2 ", "1\t2\N{LINE SEPARATOR}"]},
         "broken-ranking": {**plain, "part-0": ["((1,2),1)", "((1, 2),1)", "1,", "(5)", ""]},
     }
     tables = {"vertex_lines": [], "edge_lines": [], "ranking_lines": []}

@@ -65,7 +65,12 @@ def test_compressed_edge_files_are_read(spark, tmp_path):
 # These lines are corrupted on purpose.
 @pytest.mark.parametrize(
     ("line", "reason"),
-    [("", "field_count"), ("1\t2\t3", "field_count"), (" 1\t2", "bad_id"), (f"1\t{2**63}", "bad_id")],
+    [
+        ("", "field_count"),
+        ("1\t2\t3", "field_count"),
+        (" 1\t2", "bad_id"),
+        (f"1\t{2**63}", "bad_id"),
+    ],
 )
 def test_the_first_malformed_line_is_named_even_in_a_split_file(spark, tmp_path, line, reason):
     path = write(tmp_path / "a b+c.txt", ["10\t20"] * 700 + [line] + ["10\t20"] * 300 + ["later"])
@@ -90,6 +95,12 @@ def test_a_folder_without_part_files_is_an_empty_ranking(spark, tmp_path):
     assert rows_of(read_ranking(spark, str(tmp_path))) == []
 
 
+def test_no_rankings_at_all_read_back_as_no_rows(spark, tmp_path):
+    nothing = frame(spark, [], f"dataset string, {SCORED}")
+    write_ranking(nothing, str(tmp_path), "overwrite", ["dataset"])
+    assert rows_of(read_written_ranking(spark, str(tmp_path), ["dataset"]), "dataset") == []
+
+
 def test_earlier_output_is_replaced_only_on_request(spark, tmp_path):
     folder = str(tmp_path / "ranking")
     write_ranking(frame(spark, [(1, 2, 0.5), (1, 3, 1e-9)], SCORED), folder)
@@ -133,7 +144,8 @@ def test_snapshots_hold_one_line_per_paper_and_pair(spark, small_data, tmp_path)
     assert main([*command, "--split", "2020-01-01"], spark) == 0
     counts = run_sql(updates.SNAPSHOTS_FROM_PAPERS_SQL, small_data).to_pylist()
     for era in ("old", "new"):
-        pairs = [(r["src"], r["dst"]) for r in counts if r["era"] == era for _ in range(r["joint_papers"])]
+        of_era = [row for row in counts if row["era"] == era]
+        pairs = [(row["src"], row["dst"]) for row in of_era for _ in range(row["joint_papers"])]
         assert rows_of(read_edges(spark, str(tmp_path / f"edges_{era}"))) == sorted(pairs)
 
 
@@ -181,11 +193,12 @@ class TestFolderOfDatasets:
 
     def test_lines_are_numbered_per_file(self, spark, root):
         datasets = DatasetLines.from_folders(spark, root, ["vertices", "old"]).accept()
-        assert rows_of(datasets.vertices())[-2:] == [("no-edges", 1, 1, "a"), ("no-edges", 2, 2, "b")]
+        vertices = rows_of(datasets.vertices())
+        assert vertices[-2:] == [("no-edges", 1, 1, "a"), ("no-edges", 2, 2, "b")]
         expected = [("good one", "old", place, *edge) for place, edge in enumerate(OLD, start=1)]
         assert rows_of(datasets.edges("old")) == expected
 
-    def test_a_broken_dataset_is_reported_and_the_others_ranked(self, spark, root, tmp_path, caplog):
+    def test_a_broken_one_is_reported_and_the_rest_ranked(self, spark, root, tmp_path, caplog):
         output = tmp_path / "out"
         assert main(["rank", "--datasets", root, "--output", str(output)], spark) == 0
         assert lines_in(output / "dataset=no-edges") == ["((1,2),0.0)"]

@@ -23,7 +23,7 @@ from linkscore import (
 )
 from linkscore.evaluation.scorers import DETERMINISTIC_SCORERS
 from linkscore.operators.hop_counts import count_pairs_by_distance
-from linkscore.operators.hubs import MAX_HUBS
+from linkscore.operators.hubs import MAX_HUBS, largest_hubs
 from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.operators.overlap import Overlap
 from linkscore.operators.pair_distances import with_distance
@@ -41,7 +41,9 @@ HUB_DEGREE = 6
 
 @pytest.fixture(scope="module")
 def graph(spark):
-    return Graph(frame(spark, EDGES), ids(spark, ISOLATED), hub_degree=HUB_DEGREE)
+    graph = Graph(frame(spark, EDGES), ids(spark, ISOLATED), hub_degree=HUB_DEGREE)
+    assert largest_hubs(graph).count() >= 3
+    return graph
 
 
 def expected_histogram(among=None):
@@ -93,7 +95,8 @@ def test_histogram_counts_every_candidate_of_a_subset(spark, graph, as_on_a_clus
 def test_more_hubs_than_bits_are_still_counted_exactly(spark):
     crowded = Graph(frame(spark, EDGES), hub_degree=1)
     assert crowded.neighbourhoods.oversized > MAX_HUBS
-    assert {row[:3]: row[3] for row in rows_of(Overlap(crowded).histogram())} == expected_histogram()
+    histogram = rows_of(Overlap(crowded).histogram())
+    assert {row[:3]: row[3] for row in histogram} == expected_histogram()
 
 
 def test_pairs_are_counted_at_their_true_distance(spark, graph, as_on_a_cluster):
@@ -102,7 +105,9 @@ def test_pairs_are_counted_at_their_true_distance(spark, graph, as_on_a_cluster)
     assert rows_of(counted) == [(hops, distances[hops]) for hops in (1, 2, 3)]
 
 
-def test_pair_distances_take_or_avoid_hubs_as_is_shorter(spark, graph):
+@pytest.mark.parametrize("few_rows", [0, 10**6], ids=["one side at a time", "both sides"])
+def test_pair_distances_take_or_avoid_hubs_as_is_shorter(spark, graph, monkeypatch, few_rows):
+    monkeypatch.setattr("linkscore.operators.pair_distances.FEW_ROWS", few_rows)
     pairs = list(combinations(PLAIN.neighbours, 2))
     expected = [(a, b, PLAIN.hops_from(a).get(b)) for a, b in sorted(pairs)]
     assert rows_of(with_distance(graph, frame(spark, pairs))) == expected

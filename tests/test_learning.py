@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -47,7 +47,7 @@ def test_classifier_beats_common_neighbours_on_held_out_pairs(spark, medium_data
     model = str(tmp_path / "model")
     old, new = simple_graph(medium_data), simple_graph(medium_data, "edges_new")
     scored = rows_of(learning.link_classifier(spark, medium_data, model))
-    sharing = {pair for around in old.neighbours.values() for pair in combinations(sorted(around), 2)}
+    sharing = {pair for near in old.neighbours.values() for pair in combinations(sorted(near), 2)}
     assert [row[:4] for row in scored] == [
         (src, dst, int(dst in new.around(src)), src % 5 == dst % 5)
         for src, dst in sorted(sharing - set(old.links()))
@@ -65,7 +65,8 @@ def test_classifier_beats_common_neighbours_on_held_out_pairs(spark, medium_data
 
 def test_next_period_ranking_covers_the_open_pairs_of_both_snapshots(spark, odd_data):
     merged = PlainGraph(stored_rows(odd_data, "edges_old") + stored_rows(odd_data, "edges_new"))
-    ranked = rows_of(learning.next_period_ranking(spark, odd_data), "position", "score", "src", "dst")
+    result = learning.next_period_ranking(spark, odd_data)
+    ranked = rows_of(result, "position", "score", "src", "dst")
     expected = [pair for pair in merged.candidates() if merged.common_neighbours(*pair)]
     assert sorted(row[2:] for row in ranked) == expected
     assert ranked == sorted(ranked, key=lambda row: -row[1])
@@ -127,7 +128,7 @@ def test_everyone_gets_ten_new_partners_some_beyond_two_hops(spark, request, dat
     old, new = simple_graph(data_dir), simple_graph(data_dir, "edges_new")
     result = learning.learned_recommendations(spark, data_dir)
     ranked = rows_of(result, "id", "position", "score", "partner")
-    assert [row[:2] for row in ranked] == [(v, n) for v in sorted(old.neighbours) for n in range(1, 11)]
+    assert [row[:2] for row in ranked] == sorted(product(old.neighbours, range(1, 11)))
     assert ranked == sorted(ranked, key=lambda row: (row[0], -row[2], row[3]))
     pairs = {(vertex, partner) for vertex, _, _, partner in ranked}
     assert len(pairs) == len(ranked)
@@ -143,7 +144,8 @@ def test_communities_are_close_knit(spark, medium_data):
     rows = rows_of(learning.research_communities(spark, medium_data))
     community = {vertex: label for vertex, label, _ in rows}
     sizes = Counter(community.values())
-    assert [(v,) for v, _, _ in rows] == rows_of(inputs.author_graph(spark, medium_data).degrees, "id")
+    vertices = inputs.author_graph(spark, medium_data).degrees
+    assert [row[:1] for row in rows] == rows_of(vertices, "id")
     assert all(size == sizes[label] and community[label] == label <= v for v, label, size in rows)
     links = plain.links()
     ends = Counter(community[end] for link in links for end in link)
@@ -155,8 +157,8 @@ def test_communities_are_close_knit(spark, medium_data):
 def test_communities_ignore_hubs_respect_the_size_and_can_be_scored(spark):
     cliques = [*combinations(range(5), 2), *combinations(range(10, 24), 2)][1:]
     edges = [*cliques, *((99, end) for link in cliques for end in link), (None, 1), (3, 3)]
-    graph = Graph(frame(spark, edges), ids(spark, [50]), hub_degree=15)
-    communities = find_communities(graph, max_size=6)
+    graph = Graph(frame(spark, edges), ids(spark, [50]))
+    communities = find_communities(graph, max_size=6, max_voter_degree=15)
     sizes = Counter(label for _, label, _ in rows_of(communities))
     assert sizes[0] == 5
     assert sorted(sizes.values()) == [1, 5, 5, 5, 5]

@@ -32,7 +32,11 @@ def within(counts, hops):
 def test_more_landmarks_than_fit_in_one_word(spark):
     edges = hub_heavy_edges(seed=4, size=140)
     plain = PlainGraph(edges)
-    expected = [(v, start, n) for start in plain.neighbours for v, n in plain.hops_from(start).items()]
+    expected = [
+        (vertex, start, hops)
+        for start in plain.neighbours
+        for vertex, hops in plain.hops_from(start).items()
+    ]
     assert rows_of(shortest_paths(Graph(frame(spark, edges)))) == sorted(expected)
 
 
@@ -50,7 +54,8 @@ def test_components_of_long_chains_need_few_passes(spark):
 def test_wide_searches_between_components_are_called_off(spark, monkeypatch):
     monkeypatch.setattr(pair_distances, "SUSPICIOUS_WIDTH", 0.05)
     rings = [(start + n, start + (n + 1) % 200) for start in (0, 1000) for n in range(200)]
-    found = pair_distances.with_distance(Graph(frame(spark, rings)), frame(spark, [(0, 1000), (5, 0)]))
+    pairs = frame(spark, [(0, 1000), (5, 0)])
+    found = pair_distances.with_distance(Graph(frame(spark, rings)), pairs)
     assert rows_of(found) == [(0, 1000, None), (5, 0, 5)]
 
 
@@ -64,10 +69,11 @@ def test_walks_from_more_roots_than_fit_in_one_row(spark, as_on_a_cluster):
         for _ in range(3):
             moved = Counter({root: 0.3})
             for vertex, chance in chances.items():
-                moved.update(dict.fromkeys(plain.around(vertex), 0.7 * chance / len(plain.around(vertex))))
+                around = plain.around(vertex)
+                moved.update(dict.fromkeys(around, 0.7 * chance / len(around)))
             chances = moved
         near = plain.around(root) | {root}
-        expected += [(root, vertex, chance, vertex not in near) for vertex, chance in chances.items()]
+        expected += [(root, vertex, chances[vertex], vertex not in near) for vertex in chances]
     graph = Graph(frame(spark, edges), hub_degree=6)
     walked = pagerank.rooted_pagerank(graph, ids(spark, roots), restart=0.3, steps=3)
     assert_same_rows(rows_of(walked), expected)
@@ -89,6 +95,13 @@ def test_reach_estimates_are_close_and_ignore_row_order(spark, medium_data, true
     assert rows_of(reach_counts(Graph(rearranged, authors))) == estimates
 
 
+def test_small_reaches_are_exact_and_a_self_loop_reaches_nobody(spark):
+    edges = [(1, 2), (3, 2), (3, 4), (4, 4), (7, 7), (8, None)]
+    graph = Graph(frame(spark, edges), ids(spark, [9]))
+    expected = [(1, 2, 3), (2, 3, 3), (3, 3, 3), (4, 2, 3), (7, 0, 0), (9, 0, 0)]
+    assert rows_of(reach_counts(graph)) == expected
+
+
 def test_hop_plot_is_close(spark, medium_data, true_hops):
     plot = rows_of(distances.approx_hop_plot(spark, medium_data))
     assert [hops for hops, _ in plot] == list(range(1, 11))

@@ -40,7 +40,8 @@ def test_running_totals_carry_across_partitions(one_hot_group, as_on_a_cluster):
     running = with_running_totals(one_hot_group, [F.desc("member")], {"sum": "member"}, ["key"])
     for key, members in ((0, range(599, -1, -1)), (250, [752, 751, 750])):
         expected = [(*row, sum(members)) for row in zip(members, accumulate(members))]
-        assert rows_of(running.where(f"key = {key}"), "member", "sum", "all_sum") == sorted(expected)
+        group = running.where(f"key = {key}")
+        assert rows_of(group, "member", "sum", "all_sum") == sorted(expected)
 
 
 def test_the_pairs_of_a_hot_group_are_made_by_many_tasks(one_hot_group):

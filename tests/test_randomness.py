@@ -27,7 +27,7 @@ def assert_plausible_count(count, expected):
 
 
 def sql_rows(sql, data_dir, *columns):
-    return sorted(tuple(row[name] for name in columns) for row in run_sql(sql, data_dir).to_pylist())
+    return sorted(zip(*run_sql(sql, data_dir).select(columns).to_pydict().values()))
 
 
 def rankings_by_dataset(result):
@@ -39,7 +39,9 @@ def rankings_by_dataset(result):
     return rankings
 
 
-@pytest.mark.parametrize(("job", "hops"), [(folders.distance_two_job, 2), (folders.distance_three_job, 3)])
+@pytest.mark.parametrize(
+    ("job", "hops"), [(folders.distance_two_job, 2), (folders.distance_three_job, 3)]
+)
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_distance_jobs_shuffle_exactly_the_pairs_at_that_distance(spark, request, data, job, hops):
     data_dir = request.getfixturevalue(data)
@@ -66,7 +68,8 @@ def test_random_baseline_scores_every_candidate_uniformly(spark, request, data):
     for rows in rankings.values():
         assert rows == sorted(rows, key=lambda row: (-row[2], row))
     found = sorted((dataset, *row) for dataset, rows in rankings.items() for row in rows)
-    assert [row[:3] for row in found] == sql_rows(folders.JACCARD_JOB_SQL, data_dir, "dataset", "src", "dst")
+    candidates = sql_rows(folders.JACCARD_JOB_SQL, data_dir, "dataset", "src", "dst")
+    assert [row[:3] for row in found] == candidates
     quarters = [(row[3] + 2**31) // 2**30 for row in found]
     assert set(quarters) == {0, 1, 2, 3}
     for quarter in range(4):
@@ -95,8 +98,8 @@ def test_shuffling_keeps_the_rows_and_forgets_their_order(spark, request, data):
 
     rearranged = inputs.outside_ranking(spark, data_dir).orderBy(F.rand(1)).repartition(5)
     for seed in (42, 43):
-        again = rows_of(rank_pairs(shuffle_pairs(rearranged, seed)), "position", "src", "dst", "score")
-        assert (again == shuffled) == (seed == 42)
+        again = rank_pairs(shuffle_pairs(rearranged, seed))
+        assert (rows_of(again, "position", "src", "dst", "score") == shuffled) == (seed == 42)
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
@@ -104,7 +107,8 @@ def test_sampled_candidates_are_uniform(spark, request, data):
     data_dir = request.getfixturevalue(data)
     authors = [author for author, _ in stored_rows(data_dir, "authors")]
     plain = PlainGraph(stored_rows(data_dir, "edges_old"), authors)
-    sample, everything = rows_of(scoring.random_candidate_sample(spark, data_dir)), plain.candidates()
+    sample = rows_of(scoring.random_candidate_sample(spark, data_dir))
+    everything = plain.candidates()
     assert len(sample) == len(set(sample) & set(everything)) == len(plain.links())
     middle = median(plain.neighbours)
     classes = [
@@ -120,7 +124,7 @@ def test_sampled_candidates_are_uniform(spark, request, data):
 
 def test_a_dense_graph_gives_all_its_candidates(spark):
     nearly_complete = Graph(frame(spark, list(combinations(range(6), 2))[1:]), ids(spark, [9]))
-    assert rows_of(sample_candidates(nearly_complete)) == sorted([(0, 1), *((n, 9) for n in range(6))])
+    assert rows_of(sample_candidates(nearly_complete)) == [(0, 1), *((n, 9) for n in range(6))]
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])

@@ -7,22 +7,30 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linkscore import streaming
 from linkscore.operators.incremental import CommonNeighbourStore, LinkStore
 from linkscore.queries import updates
 from linkscore.sources.keyed_table import KeyedTable
 from linkscore.sources.tables import read_tables
+from linkscore.streaming import (
+    CommonNeighbourScores,
+    CoreEntries,
+    DailyHitRate,
+    EdgeIngest,
+    LinkHistory,
+    VertexDegrees,
+    read_feed,
+)
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, frame, rows_of, stored_rows
 
 VALUES = "key bigint, value string"
 # Each job with the tables that it starts from, the table that it commits last, and its SQL.
 UPSERT_JOBS = [
-    (streaming.LinkHistory, ["edges_old"], "links", updates.STREAM_LINK_UPSERT_SQL),
-    (streaming.VertexDegrees, ["edges_old"], "degrees", updates.STREAM_VERTEX_DEGREES_SQL),
-    (streaming.CommonNeighbourScores, ["edges_old"], "scores", updates.STREAM_COMMON_NEIGHBOURS_SQL),
-    (streaming.CoreEntries, ["authors", "edges_old"], "core", updates.STREAM_CORE_ENTRIES_SQL),
-    (streaming.DailyHitRate, ["edges_old", "scored_pairs"], "days", updates.STREAM_DAILY_HIT_RATE_SQL),
+    (LinkHistory, ["edges_old"], "links", updates.STREAM_LINK_UPSERT_SQL),
+    (VertexDegrees, ["edges_old"], "degrees", updates.STREAM_VERTEX_DEGREES_SQL),
+    (CommonNeighbourScores, ["edges_old"], "scores", updates.STREAM_COMMON_NEIGHBOURS_SQL),
+    (CoreEntries, ["authors", "edges_old"], "core", updates.STREAM_CORE_ENTRIES_SQL),
+    (DailyHitRate, ["edges_old", "scored_pairs"], "days", updates.STREAM_DAILY_HIT_RATE_SQL),
 ]
 
 
@@ -36,11 +44,13 @@ def deliveries(spark, odd_data, tmp_path):
         third = events[number * len(events) // 3 : (number + 1) * len(events) // 3]
         write_table(path, "edge_feed", third)
         os.utime(path, (number + 1, number + 1))
-    return streaming.read_feed(spark, str(folder), files_per_batch=1)
+    return read_feed(spark, str(folder), files_per_batch=1)
 
 
 @pytest.mark.parametrize(
-    ("job", "tables", "last_table", "sql"), UPSERT_JOBS, ids=[row[0].__name__ for row in UPSERT_JOBS]
+    ("job", "tables", "last_table", "sql"),
+    UPSERT_JOBS,
+    ids=[job.__name__ for job, *_ in UPSERT_JOBS],
 )
 def test_a_stream_survives_stops_before_and_after_a_commit(
     spark, odd_data, deliveries, tmp_path, monkeypatch, job, tables, last_table, sql
@@ -58,7 +68,8 @@ def test_a_stream_survives_stops_before_and_after_a_commit(
         stop_once(table, ("after", version))
 
     def run():
-        return job(*read_tables(spark, odd_data, *tables), str(tmp_path / "job")).catch_up(deliveries)
+        restarted = job(*read_tables(spark, odd_data, *tables), str(tmp_path / "job"))
+        return restarted.catch_up(deliveries)
 
     monkeypatch.setattr(KeyedTable, "commit", unreliable_commit)
     for _ in range(2):
@@ -69,12 +80,13 @@ def test_a_stream_survives_stops_before_and_after_a_commit(
 
 def test_ingest_lands_each_event_once_across_restarts(spark, odd_data, deliveries, tmp_path):
     folder = tmp_path / "job"
-    streaming.EdgeIngest(spark, str(folder)).catch_up(deliveries)
+    EdgeIngest(spark, str(folder)).catch_up(deliveries)
     # Forget that the last batch finished, and deliver every event once more.
     for marker in ("2", ".2.crc"):
         (folder / "progress" / "commits" / marker).unlink(missing_ok=True)
-    write_table(tmp_path / "feed" / "again.parquet", "edge_feed", stored_rows(odd_data, "edge_feed"))
-    job = streaming.EdgeIngest(spark, str(folder))
+    events = stored_rows(odd_data, "edge_feed")
+    write_table(tmp_path / "feed" / "again.parquet", "edge_feed", events)
+    job = EdgeIngest(spark, str(folder))
     assert_matches_sql(job.catch_up(deliveries), updates.STREAM_EDGE_INGEST_SQL, odd_data)
     assert rows_of(job.edges().select("status").distinct()) == [("late",), ("on_time",)]
     assert rows_of(job.quarantine().select("status").distinct()) == [("invalid",)]
@@ -82,7 +94,8 @@ def test_ingest_lands_each_event_once_across_restarts(spark, odd_data, deliverie
 
 def test_a_keyed_table_equals_a_dictionary_through_rewrites(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), VALUES, ["key"], changes_per_rewrite=2)
-    batches = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {2: "d", 3: "e"}, {1: None, 9: None}, {}, {1: "f"}]
+    batches = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {2: "d", 3: "e"}]
+    batches += [{1: None, 9: None}, {}, {1: "f"}]
     expected, history = {}, [[]]
     for version, batch in enumerate(batches):
         table.commit(version, frame(spark, batch.items(), VALUES), deleted="value IS NULL")
