@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there."""
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     system, location = resolve(spark, path)

@@ -11,14 +11,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkscore.plans import filesystem
 from linkscore.plans.workspace import materialize, scratch_scope
+from linkscore.session import temporary_settings
 from linkscore.sources.keyed_table import KeyedTable
 from linkscore.sources.tables import SCHEMAS
 
-# A backlog is worked off in batches of at most this size, which bounds what one key can bring.
+# A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 8 * 2**30
 # The version that holds a table's starting rows. Batch n writes version n + 1.
 INITIAL_VERSION = 0
@@ -37,21 +39,50 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return reader.parquet(path)
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, in the batch that first brings it. Its deliveries are identical rows.
+
+    The state remembers the first and the last batch of every event. Unlike ``dropDuplicates``, an
+    aggregation combines copies before the shuffle, so a flood of one event burdens no single task.
+    """
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    is_first = F.expr("min(batch_time) = max(batch_time) AS is_first")
+    return stamped.groupBy(*events.columns).agg(is_first).where("is_first").drop("is_first")
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress in ``folder``.
 
-    Started again on the same folder, it goes on where it stopped.
+    Started again on the same folder, it goes on where it stopped: Spark replays the unfinished
+    batch under the same number. A batch reads the tables as they were before its version, and
+    writing a version twice changes nothing, so a replay counts no event twice even if the stop fell
+    between two tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the feed at an interval such as ``"1 minute"``, or else until it is drained."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the feed at an interval such as ``"1 minute"``, or else until it is drained.
+
+        The first start fixes the number of ``state_partitions``, by default one per core.
+        """
+        with scratch_scope(self.spark):
+            self._initialise()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(feed).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        writer = (
+            self._events(feed)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._process)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+        )
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has been delivered, and return the result."""
@@ -62,30 +93,6 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    @abstractmethod
-    def _writer(self, feed: DataFrame) -> DataStreamWriter: ...
-
-
-class UpsertJob(FeedJob):
-    """A job that turns each batch into one version of some keyed tables.
-
-    After a stop Spark replays the unfinished batch under the same number. A batch reads the tables
-    as they were before its version, and a table ignores a version that it has, so a replay counts
-    nothing twice even if the stop fell between two tables.
-    """
-
-    def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        with scratch_scope(self.spark):
-            self._initialise()
-        return self._events(feed).writeStream.foreachBatch(self._process)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self._apply(materialize(batch, self.spark), batch_id + 1)
-
     @abstractmethod
     def _initialise(self) -> None:
         """Store what the job starts from, unless an earlier run has."""
@@ -97,3 +104,10 @@ class UpsertJob(FeedJob):
     @abstractmethod
     def _apply(self, events: DataFrame, version: int) -> None:
         """Commit one stored batch of those events."""
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self._apply(materialize(batch, self.spark), batch_id + 1)
+
+    def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)

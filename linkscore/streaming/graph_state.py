@@ -9,12 +9,12 @@ from linkscore.functions.pairs import PAIR, has_both_ends, smaller_first
 from linkscore.operators.edges import adjacency, unordered_edges
 from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.plans.combining import flag, stack
-from linkscore.streaming.feed import INITIAL_VERSION, UpsertJob
+from linkscore.streaming.feed import INITIAL_VERSION, FeedJob, first_deliveries
 
 PAIR_SCHEMA = "src bigint, dst bigint"
 
 
-class LinkHistory(UpsertJob):
+class LinkHistory(FeedJob):
     """Each pair ``src <= dst`` in the feed, with its ``events``, ``first_time`` and ``last_time``.
 
     ``is_new`` marks the pairs that the ``old`` edges do not hold.
@@ -34,7 +34,7 @@ class LinkHistory(UpsertJob):
         self.old_links.commit(INITIAL_VERSION, unordered_edges(self.old).distinct())
 
     def _events(self, feed: DataFrame) -> DataFrame:
-        once = feed.where(has_both_ends()).dropDuplicates(["event_id"])
+        once = first_deliveries(feed.where(has_both_ends()).drop("received_at"))
         return once.select(*smaller_first(), "event_time")
 
     def _apply(self, events: DataFrame, version: int) -> None:
@@ -50,7 +50,7 @@ class LinkHistory(UpsertJob):
         self.links.commit(version, marked.withColumn("is_new", F.expr("NOT is_old")))
 
 
-class VertexDegrees(UpsertJob):
+class VertexDegrees(FeedJob):
     """``id, degree, gained``: distinct neighbours over the ``old`` edges and the feed together.
 
     Only a pair's first link changes a degree, so repeated events need no state of their own.
@@ -83,7 +83,7 @@ class VertexDegrees(UpsertJob):
         )
 
 
-class CommonNeighbourScores(UpsertJob):
+class CommonNeighbourScores(FeedJob):
     """``src, dst, score`` of the candidates that share a neighbour in ``old`` plus the feed.
 
     A pair is withdrawn when it links up.

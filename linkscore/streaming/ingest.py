@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linkscore.functions.pairs import has_both_ends
 from linkscore.functions.times import more_than_hours_apart
-from linkscore.streaming.feed import FeedJob
+from linkscore.plans import filesystem
+from linkscore.streaming.feed import FeedJob, first_deliveries
 
 LATE_AFTER_HOURS = 168
-_STORED = (
-    "event_id bigint, src bigint, dst bigint, event_time timestamp, status string, area string"
-)
+_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp, status string"
+_TABLES = {"edges": "status <> 'invalid'", "quarantine": "status = 'invalid'"}
 
 
 class EdgeIngest(FeedJob):
     """Appends each event once, as ``on_time``, ``late`` or ``invalid``.
 
-    Valid events go to ``events/area=edges`` and those with a null end or time to
-    ``events/area=quarantine``. One file sink writes both, so a batch commits to both or to neither.
+    Valid events go to the table ``edges`` and those with a null end or time to ``quarantine``. Each
+    batch adds a partition of its own to both, which a replay writes again instead of adding to.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
@@ -29,27 +28,30 @@ class EdgeIngest(FeedJob):
 
     def result(self) -> DataFrame:
         """``event_id, src, dst, event_time, status`` of all events."""
-        return self._stored().drop("area")
+        return self.edges().unionByName(self.quarantine())
 
     def edges(self) -> DataFrame:
         """The on-time and late events."""
-        return self._stored().where("area = 'edges'").drop("area")
+        return self._read("edges")
 
     def quarantine(self) -> DataFrame:
         """The invalid events."""
-        return self._stored().where("area = 'quarantine'").drop("area")
+        return self._read("quarantine")
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(f"{self.folder}/events")
+    def _initialise(self) -> None:
+        for table in _TABLES:
+            filesystem.make_folder(self.spark, f"{self.folder}/{table}")
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+    def _events(self, feed: DataFrame) -> DataFrame:
         valid = has_both_ends() & F.col("event_time").isNotNull()
         late = more_than_hours_apart("event_time", "received_at", self.late_after_hours)
-        events = feed.dropDuplicates(["event_id"]).withColumns(
-            {
-                "status": F.when(~valid, "invalid").when(late, "late").otherwise("on_time"),
-                "area": F.when(valid, "edges").otherwise("quarantine"),
-            }
-        )
-        writer = events.drop("received_at").writeStream.format("parquet").partitionBy("area")
-        return writer.option("path", f"{self.folder}/events")
+        status = F.when(~valid, "invalid").when(late, "late").otherwise("on_time")
+        return first_deliveries(feed).withColumn("status", status).drop("received_at")
+
+    def _apply(self, events: DataFrame, version: int) -> None:
+        for table, condition in _TABLES.items():
+            partition = f"{self.folder}/{table}/batch={version}"
+            events.where(condition).write.mode("overwrite").parquet(partition)
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{table}").drop("batch")

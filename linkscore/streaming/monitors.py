@@ -13,12 +13,12 @@ from linkscore.operators.ranking import usable_scores
 from linkscore.plans.combining import stack
 from linkscore.plans.ordering import first_per_group
 from linkscore.plans.workspace import materialize
-from linkscore.streaming.feed import INITIAL_VERSION, UpsertJob
+from linkscore.streaming.feed import INITIAL_VERSION, FeedJob, first_deliveries
 
 PREDICTED_FROM_SCORE = 0.5
 
 
-class CoreEntries(UpsertJob):
+class CoreEntries(FeedJob):
     """``id, new_ends, entered_at``: the core, with the feed's dated events as the new snapshot.
 
     A vertex enters at the time of the edge end that meets the rule. Only that many earliest times
@@ -45,7 +45,7 @@ class CoreEntries(UpsertJob):
 
     def _events(self, feed: DataFrame) -> DataFrame:
         dated = feed.where(has_both_ends() & F.col("event_time").isNotNull())
-        return dated.dropDuplicates(["event_id"]).select(both_ends(), "event_time")
+        return first_deliveries(dated.drop("received_at")).select(both_ends(), "event_time")
 
     def _apply(self, events: DataFrame, version: int) -> None:
         needed = self.rule.new_ends
@@ -64,7 +64,7 @@ class CoreEntries(UpsertJob):
         self.core.commit(version, merged.withColumn("entered_at", F.get("earliest", needed - 1)))
 
 
-class DailyHitRate(UpsertJob):
+class DailyHitRate(FeedJob):
     """``link_date, new_links, predicted, hit_rate``: how many first-time links were foreseen.
 
     A link belongs to the UTC date of its earliest event. When a late event moves it, it is taken

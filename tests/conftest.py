@@ -6,9 +6,8 @@ import os
 
 import pytest
 
-from linkscore.session import LOCAL_SETTINGS, build_session
+from linkscore.session import LOCAL_SETTINGS, build_session, temporary_settings
 from tests import odd_tables
-from tests.support import session_settings
 
 # The tests run thousands of tiny jobs, so start-up cost matters and peak throughput does not.
 TEST_SETTINGS = {
@@ -35,7 +34,7 @@ def as_on_a_cluster(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with session_settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 

@@ -17,11 +17,12 @@ from linkscore import (
 )
 from linkscore.cli import main
 from linkscore.queries import catalog, folders, scoring, updates
+from linkscore.session import temporary_settings
 from linkscore.sources.datasets import DatasetLines
 from linkscore.sources.rankings import IncompleteRankingError, read_written_ranking
 from linkscore.sources.tables import table_path
 from tests.brute_force import PlainGraph
-from tests.support import SCORED, frame, lines_in, rows_of, run_sql, session_settings
+from tests.support import SCORED, frame, lines_in, rows_of, run_sql
 
 OLD = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5), (5, 6), (7, 8)]
 NEW = [(1, 4), (5, 2), (3, 6), (1, 2), (7, 9)]
@@ -74,7 +75,7 @@ def test_compressed_edge_files_are_read(spark, tmp_path):
 )
 def test_the_first_malformed_line_is_named_even_in_a_split_file(spark, tmp_path, line, reason):
     path = write(tmp_path / "a b+c.txt", ["10\t20"] * 700 + [line] + ["10\t20"] * 300 + ["later"])
-    with session_settings(spark, SMALL_SPLITS), pytest.raises(MalformedLineError) as error:
+    with temporary_settings(spark, SMALL_SPLITS), pytest.raises(MalformedLineError) as error:
         read_edges(spark, path)
     assert f"a b+c.txt, line 701: {reason} in {line!r}" in str(error.value)
 
@@ -85,7 +86,7 @@ def test_rank_is_the_place_across_unequal_split_files(spark, tmp_path):
         write(tmp_path / name, as_lines(ranking[start:stop]))
     for side_file in ("_SUCCESS", "part-notes.txt", "old-part-00000"):
         write(tmp_path / side_file, ["not part of the ranking"])
-    with session_settings(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         read = rows_of(read_ranking(spark, str(tmp_path)))
     assert read == [(*row, place) for place, row in enumerate(ranking, start=1)]
 

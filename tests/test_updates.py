@@ -78,12 +78,17 @@ def test_a_stream_survives_stops_before_and_after_a_commit(
     assert_matches_sql(run(), sql, odd_data)
 
 
-def test_ingest_lands_each_event_once_across_restarts(spark, odd_data, deliveries, tmp_path):
+def test_ingest_lands_each_event_once(spark, odd_data, deliveries, tmp_path):
+    class StopsAfterWriting(EdgeIngest):
+        def _apply(self, events, version):
+            super()._apply(events, version)
+            if version == 2:
+                raise RuntimeError("stopped by the test")
+
     folder = tmp_path / "job"
-    EdgeIngest(spark, str(folder)).catch_up(deliveries)
-    # Forget that the last batch finished, and deliver every event once more.
-    for marker in ("2", ".2.crc"):
-        (folder / "progress" / "commits" / marker).unlink(missing_ok=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        StopsAfterWriting(spark, str(folder)).catch_up(deliveries)
+    # Before the restart, every event is delivered once more.
     events = stored_rows(odd_data, "edge_feed")
     write_table(tmp_path / "feed" / "again.parquet", "edge_feed", events)
     job = EdgeIngest(spark, str(folder))
