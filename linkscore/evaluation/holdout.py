@@ -117,7 +117,7 @@ class Holdout:
         return self._cut(self.in_core(ranking), [])
 
     def mark_hits(self, pairs: DataFrame) -> DataFrame:
-        """Add ``hit``: 1 if the pair is in the truth either way round, else 0."""
+        """Add ``hit``: 1 if the pair is in the truth in either orientation, else 0."""
         loops = self.truth.where("src = dst")
         others = self.truth.where("src < dst").select(*self.keys, both_directions())
         marked = flag(pairs, stack([loops, others]), [*self.keys, *PAIR], "hit")

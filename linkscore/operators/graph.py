@@ -90,7 +90,7 @@ class Graph:
         return self.arcs.where("src < dst")
 
     def unlinked(self, pairs: DataFrame) -> DataFrame:
-        """The rows of ``pairs`` that have no edge, whichever way round they are written."""
+        """The rows of ``pairs`` that have no edge, in whichever orientation they are written."""
         return pairs.join(self.arcs, self.pair_key, "left_anti")
 
     def per_candidate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:

@@ -96,8 +96,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables made inside the block when it ends.
 
-    Outside any scope they last until the application ends, since a result that has not been
-    computed yet may still read them.
+    Graphs and results that are first used inside the block must not be used after it. Outside any
+    scope the tables last until the application ends, since a lazy result may still read them.
     """
     folder = new_folder(spark, "scratch")
     token = _scoped_scratch.set(folder)

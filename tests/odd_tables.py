@@ -111,7 +111,7 @@ def _folders(chance):
     # The lines of the broken datasets are corrupted on purpose.
     datasets = {
         "plain": {**plain, "vertices": plain["vertices"] + spelled, "draft": ["ignored era"]},
-        "a b/c=d+%41": graph([LOWEST, -5, 3, 10**12, 10**15, HIGHEST, 8, 9], 8, 30),
+        "a b/c=α+%41": graph([LOWEST, -5, 3, 10**12, 10**15, HIGHEST, 8, 9], 8, 30),
         "007": graph(list(range(1, 9)), 9, 25),
         "": graph(list(range(1, 8)), 7, 25),
         "only-vertices": {"vertices": ["1\tA", "2\tB"]},
