@@ -28,17 +28,23 @@ def sort_globally(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> D
 
 def number_sorted(ordered: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 in each group, to the output of :func:`sort_globally`."""
-    rows = _with_slots(ordered)
-    if _partition_count(ordered) > 1:
+    rows, partitions = _with_slots(ordered), _partition_count(ordered)
+    if group and partitions > 1:
         return number_runs(rows, group, ["_run"], ["_run"], "position")
-    start = F.min("_slot").over(Window.partitionBy(*group)) if group else F.lit(0)
-    return rows.withColumn("position", F.expr("_slot + 1") - start).drop("_run", "_slot")
+    if group:
+        shift = 1 - F.min("_slot").over(Window.partitionBy(*group))
+    else:
+        shift = _partition_shift(rows, partitions) if partitions > 1 else F.lit(1)
+    return rows.withColumn("position", F.col("_slot") + shift).drop("_run", "_slot")
 
 
 def number_runs(
     rows: DataFrame, group: Sequence[str], run: Sequence[str], run_order: Order, name: str
 ) -> DataFrame:
-    """Number each group from 1. It consists of runs, inside which ``_slot`` counts up by one."""
+    """Number each group from 1. It consists of runs, inside which ``_slot`` counts up by one.
+
+    The only window is over one summary row per run, never over the rows themselves.
+    """
     runs = rows.groupBy(*group, *run).agg(
         F.expr("min(_slot) AS start"), F.expr("count(*) AS length")
     )
@@ -100,6 +106,16 @@ def _partition_count(ordered: DataFrame) -> int:
     return ordered.rdd.getNumPartitions()
 
 
+def _partition_shift(rows: DataFrame, partitions: int) -> Column:
+    """What turns a ``_slot`` into a position in the whole table. Fetches one row per partition."""
+    shifts, position = [0] * partitions, 1
+    runs = rows.groupBy("_run").agg(F.min("_slot"), F.count("*"))
+    for run, start, length in sorted(runs.collect()):
+        shifts[run] = position - start
+        position += length
+    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_run]")
+
+
 def _with_slots(ordered: DataFrame) -> DataFrame:
     return ordered.selectExpr(
         "*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _slot"

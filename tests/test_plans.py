@@ -36,6 +36,11 @@ def test_identical_rows_of_one_group_are_numbered_by_many_tasks(one_hot_group, a
     assert rows_of(number_sorted(ordered, ["key"]), "key", "position") == expected
 
 
+def test_positions_run_on_across_partitions(one_hot_group, as_on_a_cluster):
+    numbered = number_sorted(sort_globally(one_hot_group, [F.desc("member")]))
+    assert rows_of(numbered, "member", "position") == [(n, 900 - n) for n in range(900)]
+
+
 def test_running_totals_carry_across_partitions(one_hot_group, as_on_a_cluster):
     running = with_running_totals(one_hot_group, [F.desc("member")], {"sum": "member"}, ["key"])
     for key, members in ((0, range(599, -1, -1)), (250, [752, 751, 750])):
