@@ -31,13 +31,14 @@ def mark_contamination(
 ) -> DataFrame:
     """Find every place where a document holds ``window`` consecutive words of a benchmark item.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, with A-Z as a-z,
-    and an item of fewer words is one window. The windows' hashes are broadcast, the documents are
-    scanned without a shuffle, and every hit is compared word by word. A benchmark of more than
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, with A-Z as
+    a-z, and an item of fewer words is one window. The windows' hashes are broadcast, the documents
+    are scanned without a shuffle, and every hit is compared word by word. A benchmark of more than
     ``broadcast_text_bytes`` is taken in parts of that size, with one stored scan for each.
 
-    Returns every row with ``n_words``, ``hits`` (maximal intervals of word numbers) and ``item_ids``
-    (distinct, sorted as strings). These replace columns of the same names; others are kept.
+    Returns every row with ``n_words``, ``hits`` (maximal intervals of word numbers) and
+    ``item_ids`` (distinct, sorted as strings). These replace columns of the same names; others are
+    kept.
 
     Null and empty texts have no words on either side, and long ones are read whole. Each row is
     judged alone, whatever its id. An item without an id marks words but is not listed, and an empty
@@ -156,5 +157,6 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table
         return
     running = store(with_running_totals(items, ["item_id"], {"through": "bytes"}))
     for before in range(0, total, part_bytes):
-        yield running.frame.where(f"through BETWEEN {before + 1} AND {before + part_bytes}").toArrow()
+        in_part = F.col("through").between(before + 1, before + part_bytes)
+        yield running.frame.where(in_part).toArrow()
     running.discard()

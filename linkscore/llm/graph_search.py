@@ -1,4 +1,4 @@
-"""Greedy search in a neighbour graph, for all queries at once, and its recall against brute force."""
+"""Greedy search in a neighbour graph, for all queries at once, and its measured recall."""
 
 from __future__ import annotations
 
@@ -96,7 +96,7 @@ def exact_search(graph: NeighbourGraph, queries: DataFrame, k: int = 20) -> Data
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of :func:`exact_search`'s rows that :func:`search` found too; 1 if there are none."""
+    """The share of :func:`exact_search`'s rows that were found; 1 if there are none."""
     pair = ["query_id", "vec_id"]
     both = exact.select(pair).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return both.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1D)")).first()[0]

@@ -28,10 +28,10 @@ class ContentModel:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add, or replace, ``text``: the main text of the whole ``html``.
 
-        That is the best-scoring run of tokens, widened to whole blocks. Menus, adverts, comments and
-        other declared furniture earn nothing and are left out even inside it. References are decoded,
-        and blocks and words are joined by one space. Every row and other column is kept, without a
-        shuffle. Null or empty html, or a page without words, gives an empty text.
+        That is the best-scoring run of tokens, widened to whole blocks. Menus, adverts, comments
+        and other declared furniture earn nothing and are left out even inside it. References are
+        decoded, and blocks and words are joined by one space. Every row and other column is kept,
+        without a shuffle. Null or empty html, or a page without words, gives an empty text.
         """
         return pages.withColumn("text", F.col("html")).withColumn(
             "text", map_texts(self._main_texts, "string")
@@ -58,10 +58,11 @@ class ContentModel:
 def train_content_model(pages: DataFrame, max_kinds: int = 1_000) -> ContentModel:
     """Learn token scores from the labelled pages: those whose ``html`` marks its own article.
 
-    The label is an ``article`` or ``main`` element, ``role="main"`` or ``itemprop="articleBody"``, put
-    there by the author or by an annotator. If a kind of token lies inside the article with
-    probability p, a tag scores log p and a word -log(1 - p). The model then works on any page, marked
-    or not. Tags beyond the ``max_kinds`` most frequent, or all if no page is labelled, have p = 1/2.
+    The label is an ``article`` or ``main`` element, ``role="main"`` or ``itemprop="articleBody"``,
+    put there by the author or by an annotator. If a kind of token lies inside the article with
+    probability p, a tag scores log p and a word -log(1 - p). The model then works on any page,
+    marked or not. Tags beyond the ``max_kinds`` most frequent, or all if no page is labelled, have
+    p = 1/2.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,7 @@ def train_content_model(pages: DataFrame, max_kinds: int = 1_000) -> ContentMode
 
 
 def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
-    """Start and end of the run with the greatest sum: the first if tied, empty if none is positive."""
+    """Start and end of the first run with the greatest sum; empty if none is positive."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     for at, score in enumerate(scores):
         if running <= 0:

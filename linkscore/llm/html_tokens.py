@@ -13,8 +13,8 @@ WORD, LINK_WORD = "word", "link word"
 # Elements that have no content, and those that do not interrupt a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp"
+    " small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that end when another of their name starts.
 SELF_ENDING = frozenset("a dd dt li option td th tr".split())
@@ -23,9 +23,10 @@ FURNITURE_ELEMENTS = frozenset(
     "aside button dialog footer form header menu nav noscript select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo related share sidebar social sponsor"
+    " sponsored subscribe".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the content rather than furniture.
 DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())

@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
 Two sets that reach the threshold share at least two shingles among their rarest few, their
-*prefixes*. Those are joined in the size-aware way of Deng, Tao and Li, "Overlap Set Similarity Joins
-with Theoretical Guarantees" (2018): small prefixes meet on their two-element subsets, large ones scan
-the inverted lists of their shingles, and the boundary is the size at which the work is least.
+*prefixes*. Those are joined in the size-aware way of Deng, Tao and Li, "Overlap Set Similarity
+Joins with Theoretical Guarantees" (2018): small prefixes meet on their two-element subsets, large
+ones scan the inverted lists of their shingles, and the boundary is the size at which the work is
+least.
 
 A crowd of near copies would make either side quadratic. So equal sets are joined as one, members of
 a long list are first compared with its head alone, and two sets that are already in one class are
@@ -48,8 +49,8 @@ def near_duplicate_classes(
     the largest prefix that counts as small, which never changes the result.
 
     Null and wordless texts have empty sets and link with nothing, and long texts are read whole.
-    Rows that share an id are each a document. A row without an id has an empty set and no component.
-    Other columns are ignored. Shingles are compared by 64-bit hash.
+    Rows that share an id are each a document. A row without an id has an empty set and no
+    component. Other columns are ignored. Shingles are compared by 64-bit hash.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}.")
@@ -91,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0
 
 
 class HeavyLightJoin:
-    """The self-join of distinct sets ``id, size, shared``; see :func:`shingle_sets` for the last."""
+    """The self-join of distinct sets ``id, size, shared`` (see :func:`shingle_sets`)."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction) -> None:
         self._sets = sets
@@ -188,7 +189,7 @@ def cheapest_boundary(postings: DataFrame) -> int:
 
 
 def _subsets(postings: DataFrame) -> DataFrame:
-    """A row per two prefix shingles of a set, with the most overlap if they are the first shared."""
+    """A row per two prefix shingles of a set, with the most overlap that can start there."""
     prefixes = postings.groupBy("id", "size", "class").agg(
         F.expr("sort_array(collect_list(struct(rest, key)), false) AS shingles")
     )
@@ -196,7 +197,11 @@ def _subsets(postings: DataFrame) -> DataFrame:
         prefixes.selectExpr("*", "posexplode(shingles) AS (before, second)")
         .selectExpr("id", "size", "class", "second", "explode(slice(shingles, 1, before)) AS first")
         .selectExpr(
-            "xxhash64(first.key, second.key) AS key", "id", "size", "class", "second.rest + 1 AS rest"
+            "xxhash64(first.key, second.key) AS key",
+            "id",
+            "size",
+            "class",
+            "second.rest + 1 AS rest",
         )
     )
 

@@ -43,10 +43,11 @@ def scan_licenses(
     """Add ``n_words`` and ``licenses``: every place where the ``text`` holds one of the templates.
 
     Words are runs of letters and digits, with A-Z as a-z. Diagonals at most ``max_drift`` apart are
-    merged, and a band that has the share ``min_votes`` of a template's k-grams is verified: its span
-    must hold the share ``min_similarity`` of the template's words in order. Exact templates need
-    every word, on one diagonal. A match gives the ``template``'s number, its ``label``, the ``start``
-    and ``end`` in words and the ``similarity``; matches are sorted by start, then by template.
+    merged, and a band that has the share ``min_votes`` of a template's k-grams is verified: its
+    span must hold the share ``min_similarity`` of the template's words in order. Exact templates
+    need every word, on one diagonal. A match gives the ``template``'s number, its ``label``, the
+    ``start`` and ``end`` in words and the ``similarity``; matches are sorted by start, then by
+    template.
 
     The new columns replace any of the same names, and all rows and other columns are kept. Null and
     empty texts have no words and no matches, and long ones are read whole. Each row is judged by

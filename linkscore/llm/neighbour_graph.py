@@ -1,10 +1,10 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011), under the inner product.
 
 A neighbour of a neighbour is likely to be a neighbour. Each pass joins the graph with its reverse
-to gather every node's neighbourhood, joins that with the vectors, and offers any two members to each
-other. Neighbourhoods are handled in blocks, so a block fetches each vector once and sends each node
-one list of offers. Equal vectors are one node, and a hub shows a different bounded sample of its
-reverse neighbours in every pass, so no group grows with the data.
+to gather every node's neighbourhood, joins that with the vectors, and offers any two members to
+each other. Neighbourhoods are handled in blocks, so a block fetches each vector once and sends each
+node one list of offers. Equal vectors are one node, and a hub shows a different bounded sample of
+its reverse neighbours in every pass, so no group grows with the data.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from linkscore.plans.workspace import materialize, store
 
 # A block has this many vector components in its own nodes, and fetches up to 2 * degree times that.
 BLOCK_COMPONENTS = 1 << 18
+# A small index is cut finer, to use every core, but not finer than this.
+LEAST_BLOCK_NODES = 1 << 10
 # The descent starts from each node's best partners in two random groups of about this size.
 SEED_GROUP = 200
 # How many scores a task computes, and how many offers it holds, before it prunes them.
@@ -52,9 +54,9 @@ def build_neighbour_graph(
     """Index every usable row of ``embeddings`` (``vec_id, embedding``); other columns are ignored.
 
     Each node keeps its ``degree`` best neighbours, and passes go on until one replaces no more than
-    the share ``settled`` of them. Rows without an id, and vectors that are null, zero or hold a null
-    or non-finite component, take no part. Short vectors are filled up with zeros, repeated rows count
-    once, and no rows give an empty index.
+    the share ``settled`` of them. Rows without an id, and vectors that are null, zero or hold a
+    null or non-finite component, take no part. Short vectors are filled up with zeros, repeated
+    rows count once, and no rows give an empty index.
     """
     usable = usable_vectors(embeddings, "vec_id")
     different = usable.groupBy("digest", "vector").agg(F.expr("min(vec_id) AS first_id"))
@@ -65,8 +67,9 @@ def build_neighbour_graph(
         scale="double(max(greatest(array_max(vector), -array_min(vector))))",
     )
     dimensions = nodes.figures["dimensions"]
-    for_every_core = min(embeddings.sparkSession.sparkContext.defaultParallelism, nodes.rows // 1024)
-    blocks = max(-(-nodes.rows * dimensions // block_components), for_every_core, 1)
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-nodes.rows * dimensions // block_components)
+    blocks = max(by_size, min(cores, nodes.rows // LEAST_BLOCK_NODES), 1)
     descent = _Descent(blocks, degree, dimensions, nodes.figures["scale"])
 
     fresh = {"fresh": "coalesce(sum(size(array_remove(fresh, false))), 0)"}
@@ -97,7 +100,7 @@ class _Descent:
 
     def start(self, nodes: DataFrame, count: int) -> DataFrame:
         groups = count // SEED_GROUP + 1
-        in_two = ", ".join(f"2 * pmod(xxhash64(node, {salt}), {groups}) + {salt}" for salt in (0, 1))
+        in_two = ", ".join(f"2 * pmod(xxhash64(node, {n}), {groups}) + {n}" for n in (0, 1))
         members = nodes.selectExpr(f"explode(array({in_two})) AS pivot", "node", "true AS fresh")
         return self._merge(self._offers(members, nodes.withColumn("floor", F.lit(-np.inf))))
 
@@ -122,7 +125,7 @@ class _Descent:
         return by_block(placed, self.blocks).applyInArrow(lambda rows: self._choose(rows), LISTS)
 
     def _introduce(self, members: pa.Table, known: pa.Table) -> pa.Table:
-        """Compare the members of each neighbourhood, and offer each what beats its worst neighbour."""
+        """Compare each neighbourhood's members, and offer each what beats its worst neighbour."""
         known = known.sort_by("node")
         node = known["node"].to_numpy()
         vectors = (to_matrix(known["vector"], self.dimensions) / self.scale).astype(np.float32)
@@ -182,7 +185,7 @@ def _neighbourhoods(lists: DataFrame, degree: int, *preference) -> DataFrame:
 
 
 def _seating(members: pa.Table, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbourhoods as matrix rows: each seat's index in ``node``, if it is taken, if it is fresh."""
+    """Neighbourhoods as rows of seats: the index in ``node``, whether taken, whether fresh."""
     pivot = np.unique(members["pivot"].to_numpy(), return_inverse=True)[1]
     member = np.searchsorted(node, members["node"].to_numpy())
     keys = np.sort(pivot << 33 | member << 1 | ~members["fresh"].to_numpy())

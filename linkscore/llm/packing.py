@@ -33,17 +33,19 @@ def pack_documents(
     """Place every token of every document in exactly one sequence of at most ``capacity`` tokens.
 
     A document is its token ids followed by ``end_id``. It is cut into full sequences and one
-    remainder. Cutting-stock patterns are chosen for the histogram of those pieces' lengths, which is
-    all that is fetched, and a piece finds its slot in them from its rank among the pieces of its
+    remainder. Cutting-stock patterns are chosen for the histogram of those pieces' lengths, which
+    is all that is fetched, and a piece finds its slot in them from its rank among the pieces of its
     length. Pieces whose pattern would leave more than ``max_padding`` tokens free are instead laid
-    end to end and cut once more at sequence borders, so only the last sequence is emptier than that.
+    end to end and cut once more at sequence borders, so only the last sequence is emptier than
+    that.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` (from 0, without gaps)
     and ``offset`` (in the sequence, without gaps).
 
-    A null or empty text is just ``end_id``, and long texts are encoded whole. Repeated rows and rows
-    without an id are packed like any other, other columns are ignored, and no rows give no pieces.
+    A null or empty text is just ``end_id``, and long texts are encoded whole. Repeated rows and
+    rows without an id are packed like any other, other columns are ignored, and no rows give no
+    pieces.
     """
     pieces = materialize(_cut_into_pieces(docs, capacity, end_id, tokenizer_file))
     tallies = store(pieces.groupBy("length", "shard").agg(F.expr("count(*) AS pieces")))

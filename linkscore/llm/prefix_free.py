@@ -9,7 +9,8 @@ the parse does in its own.
 The usual trigger rule, a hash that is 0 modulo p, lets phrases grow without limit. Here a window is
 a trigger when the least hash of its four-byte grams is the first or the last one (Edgar's closed
 syncmers, 2021). That is just as free of context, and puts a trigger in every ``depth`` bytes, so
-suffixes that agree to that depth share their closing trigger and can be sorted apart from all others.
+suffixes that agree to that depth share their closing trigger and can be sorted apart from all
+others.
 """
 
 from __future__ import annotations

@@ -61,8 +61,8 @@ class QualityModel:
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add, or replace, ``column``: the probability that the whole ``text`` is of good quality.
 
-        Every row is scored, from its text alone and without a shuffle, so repeated texts tie. A null
-        text is scored as an empty one.
+        Every row is scored, from its text alone and without a shuffle, so repeated texts tie. A
+        null text is scored as an empty one.
         """
         return docs.withColumn(column, map_texts(self._calibrated, "double"))
 
@@ -102,7 +102,7 @@ def train_quality_model(
 
 
 def isotonic_curve(steps: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among ``(score, examples, positives)``; the curve's knots and values."""
+    """Pool adjacent violators among ``(score, examples, positives)``, giving knots and values."""
     pools: list[tuple[float, float, int, int]] = []
     for score, count, positives in sorted(steps):
         low = score
@@ -124,7 +124,9 @@ def _design(batch: pa.RecordBatch, fourier: FourierFeatures) -> tuple[np.ndarray
     return fourier(statistics), batch["label"].to_numpy()
 
 
-def _normal_equations(examples: DataFrame, fourier: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
+def _normal_equations(
+    examples: DataFrame, fourier: FourierFeatures
+) -> tuple[np.ndarray, np.ndarray]:
     """Z'Z and Z'y, as the upper triangle of one symmetric matrix that every partition adds to."""
     size = fourier.size + 1
 

@@ -36,8 +36,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word passages of benchmark items, and of which."""
+    """How many words of every document lie in ten-word passages of which benchmark items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
     return mark_contamination(docs, benchmark).select(
         "doc_id",
@@ -69,7 +69,8 @@ words AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w FROM texts),
 widths AS (SELECT DISTINCT least(len(w), 10) AS width FROM words WHERE is_item AND len(w) > 0),
 windows AS (
-    SELECT is_item, id, width, unnest([{'start': i, 'passage': array_to_string(w[i:i + width - 1], ' ')}
+    SELECT is_item, id, width, unnest([
+        {'start': i, 'passage': array_to_string(w[i:i + width - 1], ' ')}
         FOR i IN range(1, len(w) - width + 2)], recursive := true)
     FROM words, widths WHERE NOT is_item OR width = least(len(w), 10)),
 hits AS (
@@ -164,7 +165,8 @@ shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ')
         FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle FROM words WHERE len(w) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n
+    FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 members AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id AS src, b.doc_id AS dst FROM members a JOIN members b USING (shingle)

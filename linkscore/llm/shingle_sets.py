@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, reduced to the part that can overlap with another document."""
+"""Documents as sets of word shingles, reduced to the part that others share."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ from linkscore.llm.words import FOLDED, Words, mix
 def shingle_sets(docs: DataFrame, shingle: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """``doc_id, n_shingles, digest, shared`` of every row.
 
-    ``shared`` lists the 64-bit hashes of the shingles that other rows have too, rarest first, in one
-    order for the whole corpus. It is empty if they are too few to reach ``threshold``, as they are
-    for most documents. ``digest`` is equal for equal sets.
+    ``shared`` lists the 64-bit hashes of the shingles that other rows have too, rarest first, in
+    one order for the whole corpus. It is empty if they are too few to reach ``threshold``, as they
+    are for most documents. ``digest`` is equal for equal sets.
     """
 
     def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:

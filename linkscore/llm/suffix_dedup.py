@@ -7,8 +7,8 @@
    (``prefix_free``), where equal strings are neighbours, and reports all but their first holder.
 3. The reports return to the blocks, which merge them into spans and cut their texts.
 
-A block sends each distinct phrase and continuation once. A trigger that is too frequent for one task
-even so has its suffixes dealt out one by one, by their own bytes.
+A block sends each distinct phrase and continuation once. A trigger that is too frequent for one
+task even so has its suffixes dealt out one by one, by their own bytes.
 """
 
 from __future__ import annotations
@@ -67,10 +67,11 @@ def remove_repeated_bytes(
     """Cut every byte inside a string of ``min_length`` bytes that a smaller ``doc_id`` also has.
 
     Strings never cross documents and are judged on the input. Returns every row with its ``text``
-    cut, ``n_bytes`` (before the cut) and ``removed`` (maximal byte intervals). These replace columns
-    of the same names; others are kept. With ``whole_characters``, a character that is only partly
-    covered stays, so the text remains valid UTF-8. ``crowded_trigger`` is the count from which a
-    trigger's suffixes are spread over all tasks; like ``block_bytes``, it never changes the result.
+    cut, ``n_bytes`` (before the cut) and ``removed`` (maximal byte intervals). These replace
+    columns of the same names; others are kept. With ``whole_characters``, a character that is only
+    partly covered stays, so the text remains valid UTF-8. ``crowded_trigger`` is the count from
+    which a trigger's suffixes are spread over all tasks; like ``block_bytes``, it never changes the
+    result.
 
     Null, empty and short texts stay as they are, and long ones are read whole. Repeats inside one
     document, or among rows that share an id, are not removed. A row without an id neither loses

@@ -33,7 +33,7 @@ STATISTICS = (
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of :data:`STATISTICS` per text. A null text counts as empty; all values are finite."""
+    """One row of finite :data:`STATISTICS` per text. A null text counts as empty."""
     words, rows = Words(texts, VERBATIM), len(texts)
     sizes, word_count = np.diff(words.text_bounds), np.maximum(words.counts, 1)
     cells = np.repeat(np.arange(rows) * 256, sizes) + words.data

@@ -46,7 +46,7 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, which are valid UTF-8, in one array; and each one's bounds in it."""
+        """The ids of some valid UTF-8 texts in one array, and each text's bounds in it."""
         data, bounds = from_binary(texts)
         if self._token_bytes is None:
             return self._tokenize(data, bounds)

@@ -1,7 +1,7 @@
 """A linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic loss. A feature
-is an n-gram's damped count, not its share, so a long text does not dilute a short insult.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic loss. A
+feature is an n-gram's damped count, not its share, so a long text does not dilute a short insult.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add, or replace, ``column``: the probability that the whole ``text`` is toxic.
 
-        Every row is scored, from its text alone and without a shuffle, so repeated texts tie. A null
-        or empty text has no n-grams and gets the intercept's probability.
+        Every row is scored, from its text alone and without a shuffle, so repeated texts tie. A
+        null or empty text has no n-grams and gets the intercept's probability.
         """
         return docs.withColumn(column, map_texts(self._probabilities, "double"))
 
@@ -65,11 +65,11 @@ def train_toxicity_model(
     """Fit the classifier to the documents that have a row in ``labels`` (``doc_id, label``).
 
     Spark counts in how many of at most ``max_examples`` texts of each class every n-gram occurs.
-    The features are the ``max_features`` n-grams that lean most clearly to the toxic class, if their
-    G statistic reaches ``min_evidence`` (by default, p < 0.001). N-grams that lean the other way are
-    left out, so harmless padding cannot outvote an insult. The weights are fitted with an L2
-    ``penalty`` on a sparse matrix of about ``max_entries`` at most, from fewer examples if need be.
-    Without examples every score is 0.5; with one class only, it is that class's smoothed share.
+    The features are the ``max_features`` n-grams that lean most clearly to the toxic class, if
+    their G statistic reaches ``min_evidence`` (by default, p < 0.001). N-grams that lean the other
+    way are left out, so harmless padding cannot outvote an insult. The weights are fitted with an
+    L2 ``penalty`` on a sparse matrix of about ``max_entries`` at most, from fewer examples if need
+    be. Without examples every score is 0.5; with one class only, it is that class's smoothed share.
     """
     examples = store(labelled_texts(docs, labels, max_examples), toxic="coalesce(sum(label), 0)")
     toxic = examples.figures["toxic"]

@@ -41,7 +41,7 @@ def to_matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def best_per_group(group: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """The indices of each group's highest scores, by group and best first; ties keep their order."""
+    """The indices of each group's highest scores, by group and best first. It is stable."""
     order = np.lexsort((-scores, group))
     sizes = np.diff(np.flatnonzero(run_starts(group[order])), append=len(order))
     return order[expand(sizes)[1] < count]

@@ -15,7 +15,8 @@ from tests.llm.corpora import bag, documents, prose
 
 def page(number, wrapper):
     """A page whose menu and side texts carry no telling names, and its main text."""
-    title, blocks = prose(number, 3), [prose(number + n, 15 + 9 * n) for n in range(1, 4)] + ["Fin."]
+    title = prose(number, 3)
+    blocks = [prose(number + n, 15 + 9 * n) for n in range(1, 4)] + ["Fin."]
     menu = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(8))
     body = "".join(f"<p>{block}</p>" for block in blocks)
     html = (

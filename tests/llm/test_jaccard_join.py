@@ -75,8 +75,8 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
 @pytest.mark.parametrize(("rivals", "boundary"), [(1, 0), (10, 4), (100, 40)])
 def test_longer_lists_move_the_boundary_up(spark, rivals, boundary):
     rows = [(size, size, True, rivals) for size in (4, 40) for _ in range(size)]
-    postings = spark.createDataFrame(rows, "id int, prefix int, in_short_prefix boolean, rivals int")
-    assert cheapest_boundary(postings) == boundary
+    schema = "id int, prefix int, in_short_prefix boolean, rivals int"
+    assert cheapest_boundary(spark.createDataFrame(rows, schema)) == boundary
 
 
 def test_no_documents_have_no_classes(spark):

@@ -36,7 +36,7 @@ def test_edited_notices_are_found_on_neighbouring_diagonals(spark):
     notice = next(template.text for template in NOTICES if template.label == "mit")
     words = notice.split()
     # These altered notices are made up for the test.
-    shifted = " ".join(words[:12] + ["kindly"] + words[12:24] + ["and", "so"] + words[24:36] + words[37:])
+    shifted = " ".join([*words[:12], "kindly", *words[12:24], "and so", *words[24:36], *words[37:]])
     rows = [
         (1, f"{prose(1, 10)} {notice} {prose(2, 30)} {notice.upper()}"),
         (2, shifted),

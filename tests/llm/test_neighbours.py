@@ -32,7 +32,8 @@ def test_descent_and_search_reach_the_true_neighbours(spark):
     found = found.collect()
     assert len(found) == 1_500
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id]) for row in found)
-    assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) == pytest.approx(measured)
+    hits = [row.vec_id in nearest[row.query_id] for row in found]
+    assert np.mean(hits) == pytest.approx(measured)
     assert measured >= 0.93
 
     outside = rng.normal(size=(50, 12))

@@ -72,7 +72,8 @@ def test_sequences_give_back_every_document(spark, rows):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *each) for each in placed)
     tokenizer, expected = Tokenizer.from_str(read_vocabulary()), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

@@ -38,8 +38,8 @@ def repeated_places(rows, width):
 
 def expected_cuts(rows, width):
     return Counter(
-        (doc_id, len(items), intervals(lost), tuple(x for n, x in enumerate(items) if n not in lost))
-        for (doc_id, items), lost in zip(rows, repeated_places(rows, width))
+        (doc_id, len(text), intervals(lost), tuple(x for n, x in enumerate(text) if n not in lost))
+        for (doc_id, text), lost in zip(rows, repeated_places(rows, width))
     )
 
 
