@@ -8,7 +8,7 @@ shuffles, which is the shape in which adaptive execution can split a hot key.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from linkscore.plans.filesystem import NO_MARKER, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Stands in for that setting in a session on one machine.
+LOCAL_FOLDER_VARIABLE = "LINKSCORE_LOCAL_DIR"
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[str, str] = {}
@@ -74,14 +76,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session on one machine may leave the setting out. It then uses ``$LINKSCORE_LOCAL_DIR``,
+    or else a folder in Spark's warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="linkscore-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkscore.plans.workspace import SHARED_FOLDER_SETTING
 from linkscore.session import LOCAL_SETTINGS, build_session, temporary_settings
 from tests import odd_tables
 
@@ -20,8 +21,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("linkscore-tests", local_cores=3, settings=TEST_SETTINGS)
+def spark(tmp_path_factory):
+    shared = {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("linkscore-tests", local_cores=3, settings=TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -39,13 +41,20 @@ def as_on_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
