@@ -21,7 +21,7 @@ from linkscore.operators.edges import distinct_links
 from linkscore.operators.graph import Graph, inside, keep_where
 from linkscore.operators.lookups import with_shared_count
 from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES, Overlap, class_pairs
-from linkscore.operators.paths import BreadthFirstSearch
+from linkscore.operators.paths import breadth_first_search
 from linkscore.operators.ranking import rank_pairs
 from linkscore.operators.shortlist import Shortlist, best_partners
 from linkscore.plans.combining import flag, one_row, stack
@@ -172,8 +172,8 @@ def _nearest_core_pairs(shortlist: Shortlist, holdout: Holdout) -> DataFrame:
     wanted = still_wanted(holdout.quota, two_hops)
     if not wanted.rows:
         return two_hops
-    search = BreadthFirstSearch(graph, holdout.core)
-    while wanted.rows and search.advance(wanted.frame):
-        if len(search.levels) > 3:
-            wanted = still_wanted(wanted.frame, core_pairs(search.distances(search.levels[-1:])))
+    with breadth_first_search(graph, holdout.core) as search:
+        search.advance(2, wanted.frame)
+        while wanted.rows and search.advance(1, wanted.frame):
+            wanted = still_wanted(wanted.frame, core_pairs(search.distances(latest_only=True)))
     return stack([two_hops, core_pairs(search.distances().where("distance > 2"))])

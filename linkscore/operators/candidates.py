@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import DEFAULT_SEED, PAIR, seeded_hash, smaller_first
 from linkscore.operators.graph import Graph
-from linkscore.plans.combining import flag
+from linkscore.plans.combining import flag, stack
 from linkscore.plans.ordering import Order, with_positions, with_running_totals
-from linkscore.plans.tiling import Groups, explode_range, tasks_for, tiled_pairs
+from linkscore.plans.tiling import Groups, explode_range, tasks_for, tiled_pairs, tiled_pairs_except
 from linkscore.plans.workspace import materialize, store
 
 
@@ -22,11 +22,8 @@ def all_pairs(graph: Graph, first_id: int | None = None) -> DataFrame:
     The result is quadratic by definition. It is made in bounded tiles, so one large graph among
     many small ones is shared by all tasks. Pairs come from the ids that exist; gaps cost nothing.
     """
-    vertices = graph.degrees.select(*graph.vertex_key)
-    if first_id is not None:
-        vertices = vertices.where(F.col("id") >= first_id)
-    pairs = tiled_pairs(vertices, "id", Groups.of(vertices, graph.keys, graph.hub_degree))
-    return pairs.withColumnsRenamed({"low": "src", "high": "dst"})
+    vertices, groups = _pairable(graph, first_id)
+    return tiled_pairs(vertices, "id", groups).toDF(*graph.pair_key)
 
 
 def marked_pairs(graph: Graph) -> DataFrame:
@@ -34,9 +31,13 @@ def marked_pairs(graph: Graph) -> DataFrame:
     return flag(all_pairs(graph), graph.links, graph.pair_key, "linked")
 
 
-def all_candidates(graph: Graph, first_id: int | None = None) -> DataFrame:
-    """``src < dst``: the pairs of :func:`all_pairs` that have no edge."""
-    return graph.unlinked(all_pairs(graph, first_id))
+def all_candidates(
+    graph: Graph, first_id: int | None = None, without: DataFrame | None = None
+) -> DataFrame:
+    """``src < dst``: the pairs of :func:`all_pairs` with no edge and not in ``without``."""
+    known = stack([graph.links, without]).selectExpr(*graph.keys, "src AS low", "dst AS high")
+    vertices, groups = _pairable(graph, first_id)
+    return tiled_pairs_except(vertices, "id", groups, known).toDF(*graph.pair_key)
 
 
 def leading_pairs(vertices: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
@@ -81,6 +82,13 @@ def sample_candidates(graph: Graph, size: int | None = None, seed: int = DEFAULT
     return ordered.where(F.col("position") <= size).select(*PAIR)
 
 
+def _pairable(graph: Graph, first_id: int | None) -> tuple[DataFrame, Groups]:
+    vertices = graph.degrees.select(*graph.vertex_key)
+    if first_id is not None:
+        vertices = vertices.where(F.col("id") >= first_id)
+    return vertices, Groups.of(vertices, graph.keys, graph.hub_degree)
+
+
 def _draw_candidates(graph: Graph, size: int, draws: int, seed: int) -> DataFrame:
     """At least ``size`` distinct candidates, each with the number of the first ``draw`` of it."""
     numbered = materialize(with_positions(graph.degrees.select("id"), ["id"]))

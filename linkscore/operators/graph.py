@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 from linkscore.functions.pairs import PAIR
 from linkscore.operators import edges as edge_tables
 from linkscore.plans.combining import fits_broadcast, stack
-from linkscore.plans.tiling import BLOCK_SIZE, GroupJoin, Groups, tiled_pairs
+from linkscore.plans.tiling import (
+    BLOCK_SIZE,
+    WORTH_SPREADING,
+    GroupJoin,
+    Groups,
+    tasks_for,
+    tiled_pairs,
+)
 from linkscore.plans.workspace import Stored, store
 
+# Moves rows to the neighbours of their ``id``, given a guess at the number of rows that this makes.
+Step = Callable[..., DataFrame]
+
 
 class Graph:
     """One undirected graph, or one per value of the ``keys`` columns.
@@ -126,28 +136,36 @@ class Graph:
         pairs = tiled_pairs(legs, "neighbour", groups or self.neighbourhoods)
         return pairs.withColumnsRenamed({"low": "src", "high": "dst"})
 
+    @property
+    def onward_degree(self) -> float:
+        """The mean degree of the vertex at the end of a random edge."""
+        return 1 + 2 * self.neighbourhoods.pairs / max(self.neighbourhoods.members, 1)
+
     def step(self, frontier: DataFrame, rows: int) -> DataFrame:
-        """Move each of the ``rows`` of ``frontier`` from its vertex ``id`` to every neighbour.
+        """Move the ``rows`` of a stored, narrow ``frontier`` from ``id`` to every neighbour.
 
-        A small frontier is broadcast, so that the adjacency stays where it is.
+        A small frontier is broadcast, so that the adjacency stays where it is, unless the edges
+        that it uses make too many rows for the tasks that read them.
         """
-        legs = self.adjacency.drop("weight")
-        if rows <= self._stored_adjacency.rows / 4 and fits_broadcast(self.spark, rows):
-            return _moved(legs.join(F.broadcast(frontier), self.vertex_key))
-        groups = self.neighbourhoods
-        neighbours_of_a_neighbour = 1 + 2 * groups.pairs / max(groups.members, 1)
-        join = GroupJoin(legs, "neighbour", groups)
-        return _moved(join(frontier, rows * min(neighbours_of_a_neighbour, self.hub_degree)))
+        legs, groups = self.adjacency.drop("weight"), self.neighbourhoods
+        made = groups.joined_rows(frontier) if groups.oversized else rows * self.onward_degree
+        if rows > groups.members / 4 or not fits_broadcast(self.spark, rows):
+            return _moved(GroupJoin(legs, "neighbour", groups)(frontier, made))
+        if made > WORTH_SPREADING:
+            starts = F.broadcast(frontier.select(*self.vertex_key))
+            used = legs.join(starts, self.vertex_key, "left_semi")
+            legs = used.repartition(tasks_for(self.spark, made), *used.columns)
+        return _moved(legs.join(F.broadcast(frontier), self.vertex_key))
 
     @contextmanager
-    def stepping(self, legs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Give a :meth:`step` for loops in which nearly every vertex sends in every pass.
+    def stepping(self, legs: DataFrame) -> Iterator[Step]:
+        """Give a :meth:`step` for loops, which shuffles the adjacency once and broadcasts no rows.
 
         ``legs`` is the adjacency as the loop needs it: ``id, neighbour`` and any weights, with at
         most one more row per vertex. A cached part that is lost is rebuilt from the stored tables.
         """
         with GroupJoin(legs, "neighbour", self.neighbourhoods).pinned() as join:
-            yield lambda rows: _moved(join(rows))
+            yield lambda rows, output_rows=0: _moved(join(rows, output_rows))
 
 
 def at_both_ends(pairs: DataFrame, per_vertex: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import smaller_first
-from linkscore.operators.graph import Graph, keep_where
+from linkscore.operators.graph import Graph, Step, keep_where
 from linkscore.plans.combining import stack
 from linkscore.plans.ordering import with_positions
 from linkscore.plans.workspace import Stored, materialize, read_together, store
 
+HOPS_PER_STORE = 4
+
 
 class BreadthFirstSearch:
-    """A search from many landmarks at once, advanced one hop at a time.
+    """A search from many landmarks at once, advanced a few hops at a time.
 
     Landmarks are packed 64 to a word, one bit each, so a row carries a vertex's news for 64
     searches (Then et al., "The More the Merrier", 2014). Only the newest level is expanded, and in
     an undirected graph only the last two levels can be met again.
     """
 
-    def __init__(self, graph: Graph, landmarks: DataFrame | None = None):
-        self.graph = graph
+    def __init__(self, graph: Graph, landmarks: DataFrame | None, step: Step):
+        self.graph, self._step, self.radius = graph, step, 0
         numbered = with_positions(_as_vertices(graph, landmarks), ["id"], graph.keys)
         start = numbered.selectExpr(
             *graph.vertex_key,
@@ -29,29 +34,58 @@ class BreadthFirstSearch:
             "shiftleft(1L, int((position - 1) % 64)) AS bits",
             "0 AS distance",
         )
-        self.levels = [store(start)]
-
-    def advance(self, graphs: DataFrame | None = None) -> bool:
-        """Go one hop further, in all graphs or the given ones. False if nothing new is reached."""
-        graph, last = self.graph, self.levels[-1]
-        arriving = graph.step(last.frame, last.rows).withColumn("distance", F.expr("distance + 1"))
-        seen = read_together(self.levels[-2:]).selectExpr(*graph.vertex_key, "word", "bits AS seen")
-        rows = stack([arriving, seen])
-        if graphs is not None and graph.keys:
-            rows = rows.join(graphs, graph.keys, "left_semi")
-        merged = rows.groupBy(*graph.vertex_key, "word").agg(
-            F.expr("bit_or(bits) & ~nvl(bit_or(seen), 0) AS bits"),
-            F.expr("max(distance) AS distance"),
+        self._levels = [store(start, words="nvl(max(word) + 1, 0)")]
+
+    def advance(self, hops: int = HOPS_PER_STORE, graphs: DataFrame | None = None) -> bool:
+        """Go further, in all graphs or the given ones. False if the last hop reached nothing new.
+
+        Column ``bN`` holds the searches that reach a vertex with the Nth hop. A row passes those on
+        to itself, so all the hops are one chain of shuffles.
+        """
+        key, groups = [*self.graph.vertex_key, "word"], self.graph.neighbourhoods
+        rows = read_together(self._levels[-2:]).where(f"distance >= {self.radius - 1}")
+        if graphs is not None and self.graph.keys:
+            rows = rows.join(graphs, self.graph.keys, "left_semi")
+        rows = rows.selectExpr(*key, "bits AS seen", f"if(distance = {self.radius}, bits, 0) AS b0")
+        from_hubs = self._levels[0].figures["words"] * groups.largest if groups.oversized else 0
+        levels = []
+        for hop in range(1, hops + 1):
+            moved = self._step(rows, from_hubs).where(f"stays OR b{hop - 1} <> 0")
+            kept = (f"bit_or(if(stays, {name}, 0)) AS {name}" for name in ("seen", *levels))
+            rows = (
+                moved.groupBy(*key)
+                .agg(F.expr(f"bit_or(b{hop - 1}) AS news"), *map(F.expr, kept))
+                .selectExpr(*key, "seen | news AS seen", *levels, f"news & ~seen AS b{hop}")
+            )
+            levels.append(f"b{hop}")
+        cells = ", ".join(f"b{hop}, {self.radius + hop}" for hop in range(1, hops + 1))
+        found = rows.selectExpr(*key, f"stack({hops}, {cells}) AS (bits, distance)")
+        self._levels.append(store(found.where("bits <> 0"), farthest="max(distance)"))
+        self.radius += hops
+        return self._levels[-1].figures["farthest"] == self.radius
+
+    def distances(self, latest_only: bool = False) -> DataFrame:
+        """``id, landmark, distance`` of all that was reached, or of the latest advance."""
+        keys = self.graph.keys
+        seats = self._levels[0].frame.selectExpr(*keys, "word", "bits AS bit", "id AS landmark")
+        set_bits = (
+            read_together(self._levels[-1:] if latest_only else self._levels)
+            .withColumn("place", F.expr("explode(sequence(0, 63))"))
+            .withColumn("bit", F.expr("bits & shiftleft(1L, place)"))
+            .where("bit <> 0")
         )
-        self.levels.append(store(merged.where("bits <> 0")))
-        return self.levels[-1].rows > 0
+        named = set_bits.join(seats, [*keys, "word", "bit"], "left")
+        return named.select(*keys, "id", "landmark", "distance")
 
-    def distances(self, levels: list[Stored] | None = None) -> DataFrame:
-        """``id, landmark, distance`` of the given levels, by default all that were reached."""
-        keys = self.graph.keys
-        seats = self.levels[0].frame.selectExpr(*keys, "word", "bits AS bit", "id AS landmark")
-        unpacked = read_together(levels or self.levels).join(seats, [*keys, "word"])
-        return unpacked.where("(bits & bit) <> 0").select(*keys, "id", "landmark", "distance")
+
+@contextmanager
+def breadth_first_search(
+    graph: Graph, landmarks: DataFrame | None = None
+) -> Iterator[BreadthFirstSearch]:
+    """A search that can advance inside the block, on an adjacency that is shuffled only once."""
+    itself = graph.degrees.selectExpr(*graph.vertex_key, "id AS neighbour", "true AS stays")
+    with graph.stepping(stack([graph.legs.withColumn("stays", F.lit(False)), itself])) as step:
+        yield BreadthFirstSearch(graph, landmarks, step)
 
 
 def shortest_paths(graph: Graph, landmarks: DataFrame | None = None) -> DataFrame:
@@ -60,9 +94,9 @@ def shortest_paths(graph: Graph, landmarks: DataFrame | None = None) -> DataFram
     ``landmarks`` holds ids, of which those that are no vertex are ignored. The default is all
     vertices, which makes the result quadratic in the size of a component.
     """
-    search = BreadthFirstSearch(graph, landmarks)
-    while search.advance():
-        pass
+    with breadth_first_search(graph, landmarks) as search:
+        while search.advance():
+            pass
     return search.distances()
 
 
@@ -108,12 +142,13 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame) -> DataFrame:
         *key, "struct(id AS landmark, array(id) AS path) AS route"
     )
     levels = [store(start)]
-    while levels[-1].rows:
-        seen = read_together(levels[-2:]).selectExpr(*key, "true AS seen")
-        merged = stack([graph.step(levels[-1].frame, levels[-1].rows), seen]).groupBy(*key)
-        best = merged.agg(F.expr("min(route) AS via"), F.expr("count(seen) AS seen"))
-        route = "struct(via.landmark, concat(array(id), via.path) AS path) AS route"
-        levels.append(store(best.where("seen = 0").selectExpr(*key, route)))
+    route = "struct(via.landmark, concat(array(id), via.path) AS path) AS route"
+    with graph.stepping(graph.legs) as step:
+        while levels[-1].rows:
+            seen = read_together(levels[-2:]).selectExpr(*key, "true AS seen")
+            merged = stack([step(levels[-1].frame), seen]).groupBy(*key)
+            best = merged.agg(F.expr("min(route) AS via"), F.expr("count(seen) AS seen"))
+            levels.append(store(best.where("seen = 0").selectExpr(*key, route)))
     return read_together(levels).selectExpr(
         *key, "route.landmark", "size(route.path) - 1 AS distance", "route.path"
     )

@@ -99,5 +99,6 @@ def _shared_counts(graph: Graph) -> DataFrame:
 
 
 def _with_zeros(graph: Graph, positive: DataFrame, first_id: int | None = None) -> DataFrame:
-    candidates = all_candidates(graph, first_id)
-    return candidates.join(materialize(positive), graph.pair_key, "left").fillna(0, ["score"])
+    positive = materialize(positive)
+    zeros = all_candidates(graph, first_id, without=positive)
+    return positive.unionByName(zeros.withColumn("score", F.lit(0)))

@@ -45,7 +45,7 @@ def _meeting_early(graph: Graph, threshold: Fraction) -> DataFrame:
         *keys, "via", "id AS other", "size AS other_size", "rest AS other_rest"
     )
     groups = Groups.of(smaller, [*keys, "via"], graph.hub_degree)
-    met = GroupJoin(smaller, "id", groups)(larger, 4 * groups.pairs)
+    met = GroupJoin(smaller, "id", groups).measured(larger)
     return (
         met.where("size < other_size OR (size = other_size AND id < other)")
         .where(f"least(rest, other_rest) * {whole + low} >= (size + other_size) * {low}")

@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscore.plans.combining import broadcast_if_few, fits_broadcast
+from linkscore.plans.combining import broadcast_if_few, fits_broadcast, stack
 from linkscore.plans.workspace import store
 
 BLOCK_SIZE = 512
 ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 200_000
+# Fewer rows than this are made faster by one task than they are spread over several.
+WORTH_SPREADING = ROWS_PER_TASK // 16
 
 
 def tasks_for(spark: SparkSession, output_rows: float) -> int:
@@ -67,14 +69,20 @@ class Groups:
         )
         return cls(list(columns), stored.frame, block_size, stored.rows, **stored.figures)
 
-    def in_own_block(self, rows: DataFrame, member: str) -> DataFrame:
-        """Add ``_block``: the block of its group that the ``member`` column hashes to."""
+    def joined_rows(self, rows: DataFrame) -> int:
+        """How many rows it makes to put each of ``rows`` beside each member of its group."""
+        sizes = rows.select(*self.columns).join(self.sizes, self.columns)
+        return sizes.agg(F.expr("nvl(sum(size), 0)")).first()[0]
+
+    def in_own_block(self, rows: DataFrame, member: str, name: str = "_block") -> DataFrame:
+        """Add ``name``: the block of its group that the SQL expressions ``member`` hash to."""
         own = F.expr(f"int(pmod(xxhash64({member}), _blocks))")
-        return self._with_block_count(rows).withColumn("_block", own).drop("_blocks")
+        return self._with_block_count(rows).withColumn(name, own).drop("_blocks")
 
     def in_every_block(self, rows: DataFrame, name: str = "_block") -> DataFrame:
         """Repeat each row once per block of its group, with the block's number in ``name``."""
-        every = F.expr("explode(sequence(0, _blocks - 1))") if self.oversized else F.lit(0)
+        # Never a constant: Spark would drop it from a join's keys, and then shuffle again.
+        every = F.expr("explode(sequence(0, _blocks - 1))")
         return self._with_block_count(rows).withColumn(name, every).drop("_blocks")
 
     def _with_block_count(self, rows: DataFrame) -> DataFrame:
@@ -114,31 +122,84 @@ def tiled_pairs(rows: DataFrame, member: str, groups: Groups) -> DataFrame:
     )
 
 
+def tiled_pairs_except(rows: DataFrame, member: str, groups: Groups, known: DataFrame) -> DataFrame:
+    """The group columns and ``low`` < ``high``: each two members that are no row of ``known``.
+
+    Each known pair goes to its tile and is left out there, so the pairs are never shuffled.
+    """
+    tile = [*groups.columns, "_row", "_column"]
+    tasks = tasks_for(rows.sparkSession, groups.pairs + groups.members)
+    members = groups.in_own_block(rows.selectExpr(*groups.columns, f"{member} AS _one"), "_one")
+    placed = groups.in_every_block(members, "_partner")
+    skipped = known.selectExpr(*groups.columns, "stack(2, low, high, high, low) AS (_one, _skip)")
+    skipped = groups.in_own_block(groups.in_own_block(skipped, "_one"), "_skip", "_partner")
+    strips = (
+        stack([placed, skipped])
+        .withColumnsRenamed({"_block": "_row", "_partner": "_column"})
+        .where("_row <= _column")
+        .repartition(tasks, *tile)
+        .groupBy(*tile, "_one")
+        .agg(F.expr("collect_list(_skip) AS _skips"), F.expr("any(_skip IS NULL) AS _is_member"))
+        .where("_is_member")
+    )
+    across = (
+        placed.withColumnsRenamed({"_block": "_column", "_partner": "_row"})
+        .where("_row <= _column")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(F.expr("collect_list(_one) AS _across"))
+    )
+    return (
+        strips.join(across.hint("merge"), tile)
+        .selectExpr(*tile, "_one", "explode(array_except(_across, _skips)) AS _other")
+        .where("_row < _column OR _one < _other")
+        .selectExpr(*groups.columns, "least(_one, _other) AS low", "greatest(_one, _other) AS high")
+    )
+
+
 class GroupJoin:
     """Joins rows to all members of their group.
 
-    Few members are broadcast. Otherwise the join is salted: the members of a large group are spread
-    over the tasks block by block, and a row that joins such a group is sent to each of its blocks.
+    Few members are broadcast, if their rows are ``narrow``: a handful of numbers. Otherwise the
+    join is salted: the members of a large group are spread over the tasks block by block, and a row
+    that joins such a group is sent to each of its blocks.
+
+    The number of tasks is fixed from the rows to be made, or Spark would merge the blocks again by
+    their few input bytes.
     """
 
-    def __init__(self, members: DataFrame, member: str, groups: Groups):
+    def __init__(self, members: DataFrame, member: str, groups: Groups, narrow: bool = True):
         self._groups = groups
-        self._broadcast = fits_broadcast(members.sparkSession, groups.members)
+        self._broadcast = narrow and fits_broadcast(members.sparkSession, groups.members)
         self._salted = groups.oversized > 0 and not self._broadcast
         self._members = groups.in_own_block(members, member) if self._salted else members
         self._on = [*groups.columns, "_block"] if self._salted else groups.columns
+        self._pinned_tasks = 0
 
     def __call__(self, rows: DataFrame, output_rows: float = 0) -> DataFrame:
         """Each row beside each member of its group. ``output_rows`` is a guess at their number."""
+        spark, groups = rows.sparkSession, self._groups
         if self._broadcast:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            if output_rows > ROWS_PER_TASK / cores:
-                tasks = min(tasks_for(rows.sparkSession, output_rows), 8 * cores)
-                rows = rows.repartition(tasks, *rows.columns)
+            if output_rows > WORTH_SPREADING:
+                rows = rows.repartition(tasks_for(spark, output_rows), *rows.columns)
             return rows.join(F.broadcast(self._members), self._on)
+        members, on = self._members, self._on
+        if not self._pinned_tasks and output_rows > ROWS_PER_TASK:
+            # The rows that join one group can be many as well, and then go in blocks of their own.
+            visitors = Groups.of(rows, groups.columns, ROWS_PER_TASK // groups.block_size)
+            rows = visitors.in_own_block(rows, ", ".join(rows.columns), "_visit")
+            members, on = visitors.in_every_block(members, "_visit"), [*on, "_visit"]
         if self._salted:
-            rows = self._groups.in_every_block(rows)
-        return rows.join(self._members.hint("merge"), self._on).drop("_block")
+            rows = groups.in_every_block(rows)
+        work = groups.members + (output_rows or groups.pairs)
+        tasks = self._pinned_tasks or tasks_for(spark, work)
+        if not self._pinned_tasks:
+            members = members.repartition(tasks, *on)
+        return rows.repartition(tasks, *on).join(members.hint("merge"), on).drop("_block", "_visit")
+
+    def measured(self, rows: DataFrame) -> DataFrame:
+        """Join stored rows, counting the output beforehand instead of guessing it."""
+        return self(rows, self._groups.joined_rows(rows))
 
     @contextmanager
     def pinned(self) -> Iterator[GroupJoin]:
@@ -148,26 +209,25 @@ class GroupJoin:
             tasks = tasks_for(unpinned.sparkSession, self._groups.members)
             tasks = max(tasks, int(unpinned.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             placed = unpinned.repartition(tasks, *self._on).sortWithinPartitions(*self._on)
-            self._members = placed.persist()
+            self._members, self._pinned_tasks = placed.persist(), tasks
         try:
             yield self
         finally:
             self._members.unpersist()
-            self._members = unpinned
+            self._members, self._pinned_tasks = unpinned, 0
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """One row per whole number from ``first`` to ``last``, both SQL expressions.
+    """One row per whole number from ``first`` to ``last``, both SQL expressions over stored rows.
 
     A long range is cut into stretches, which are spread over the tasks before they are unrolled.
     """
-    stride = 16 * BLOCK_SIZE
-    stretches = rows.where(f"{first} <= {last}").selectExpr(
+    stride, ranges = 16 * BLOCK_SIZE, rows.where(f"{first} <= {last}")
+    total = ranges.agg(F.expr(f"nvl(sum(double({last}) - ({first}) + 1), 0)")).first()[0]
+    stretches = ranges.selectExpr(
         "*", f"explode(sequence(bigint({first}), bigint({last}), {stride}L)) AS _start"
     )
+    if total > WORTH_SPREADING:
+        stretches = stretches.repartition(tasks_for(rows.sparkSession, total), *stretches.columns)
     numbers = f"sequence(_start, least(_start + {stride - 1}, {last}))"
-    return (
-        stretches.repartition(rows.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
-        .selectExpr("*", f"explode({numbers}) AS {name}")
-        .drop("_start")
-    )
+    return stretches.selectExpr("*", f"explode({numbers}) AS {name}").drop("_start")

@@ -11,9 +11,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from linkscore import Graph
 from linkscore.plans import workspace
 from linkscore.plans.ordering import number_sorted, sort_globally, with_running_totals
-from linkscore.plans.tiling import GroupJoin, Groups, explode_range, tiled_pairs
+from linkscore.plans.tiling import GroupJoin, Groups, explode_range, tiled_pairs, tiled_pairs_except
+from linkscore.session import temporary_settings
 from tests.support import frame, rows_of
 
 
@@ -62,6 +64,37 @@ def test_a_hot_group_is_joined_by_many_tasks(one_hot_group, as_on_a_cluster):
     assert joined.count() == joined.distinct().count() == 600 * 600 + 900
 
 
+@pytest.mark.parametrize(("members", "visitors"), [(6_000, 6_000), (300, 100_000)])
+def test_adaptive_execution_does_not_merge_a_hot_group_again(spark, members, visitors):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"}
+    with temporary_settings(spark, settings):
+        group = workspace.materialize(spark.range(members).selectExpr("0 AS key", "id AS member"))
+        rows = workspace.materialize(spark.range(visitors).selectExpr("0 AS key", "id"))
+        joined = GroupJoin(group, "member", Groups.of(group, ["key"])).measured(rows)
+        assert largest_share(joined) < 0.5
+        assert joined.count() == members * visitors
+
+
+def test_a_small_frontier_on_a_hub_is_moved_by_many_tasks(spark):
+    hub = spark.range(5_000).selectExpr("-1L AS src", "id AS dst")
+    graph = Graph(hub.union(spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")))
+    frontier = spark.range(0, 5_000, 1, 1).selectExpr("id AS origin", "-1L AS id")
+    moved = graph.step(workspace.materialize(frontier), 5_000)
+    assert largest_share(moved) < 0.5
+    assert moved.count() == 5_000**2
+
+
+def test_known_pairs_are_left_out_inside_their_tiles(spark, one_hot_group, as_on_a_cluster):
+    groups = Groups.of(one_hot_group, ["key"], block_size=40)
+    pairs = tiled_pairs(one_hot_group, "member", groups)
+    strangers = frame(spark, [(0, 5, 9_999), (7, 1, 2)], "key bigint, low bigint, high bigint")
+    known = pairs.where("(low + high) % 7 = 0").union(strangers)
+    rest = tiled_pairs_except(one_hot_group, "member", groups, known)
+    assert largest_share(rest) < 0.5
+    expected = pairs.where("(low + high) % 7 > 0")
+    assert rest.count() == expected.count() and expected.exceptAll(rest).isEmpty()
+
+
 def test_ranges_may_be_long_or_empty(spark):
     ranges = frame(spark, [(-2, 20_000), (5, 4), (7, 7)], "first bigint, last bigint")
     numbers = rows_of(explode_range(ranges, "first", "last", "n"), "first", "n")
@@ -78,7 +111,8 @@ def test_a_scope_frees_only_its_own_tables(spark):
     assert outer.frame.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
