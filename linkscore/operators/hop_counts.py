@@ -1,9 +1,9 @@
 """Exact numbers of pairs up to three hops apart in one graph, without listing those around hubs.
 
-A vertex's *rings* are the sets of hubs within 0, 1, 2 and 3 hops of it. The shortest way between
-two vertices through a hub follows from their rings alone, so it is worked out once for each two
-classes of vertices with equal rings. Only pairs that are near without any hub are listed, and those
-that are nearer that way are moved to their true distance.
+Vertices that have the same distances to all hubs within three hops are of one *kind*. The shortest
+way between two vertices through a hub follows from those distances alone, so it is worked out once
+for each two kinds. Only pairs that are near without any hub are listed, and those that are nearer
+that way are moved to their true distance.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from linkscore.operators.graph import Graph, keep_where
 from linkscore.operators.hops import pairs_by_distance
-from linkscore.operators.hubs import each_bit, largest_hubs, without_hubs
-from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES
+from linkscore.operators.hubs import signature, without_hubs, worthwhile_hubs
+from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES, with_kind_pair
+from linkscore.operators.paths import breadth_first_search
 from linkscore.plans.combining import stack
 from linkscore.plans.tiling import GroupJoin, Groups
-from linkscore.plans.workspace import materialize, store
+from linkscore.plans.workspace import materialize
 
 MAX_HOPS = 3
-_RINGS = [f"ring_{hops}" for hops in range(MAX_HOPS + 1)]
 
 
 def count_pairs_by_distance(graph: Graph, among: DataFrame) -> DataFrame:
@@ -28,57 +28,43 @@ def count_pairs_by_distance(graph: Graph, among: DataFrame) -> DataFrame:
 
     Paths may pass through any vertex.
     """
-    hubs = largest_hubs(graph)
+    hubs = worthwhile_hubs(graph)
     listed = stack(pairs_by_distance(without_hubs(graph, hubs), MAX_HOPS, among))
     if hubs is None:
         return listed.groupBy("distance").agg(F.expr("count(*) AS pairs"))
-    rings = materialize(keep_where(_rings(graph, hubs), "id", among, []))
+    with breadth_first_search(graph, hubs) as search:
+        search.advance(MAX_HOPS)
+    reach = materialize(keep_where(search.distances(), "id", among, []))
+    kinds = materialize(reach.groupBy("id").agg(signature("landmark", "distance").alias("kind")))
+    detours = materialize(_detours(reach, kinds, graph.hub_degree))
     moved = (
-        graph.at_both_ends(listed, rings)
-        .selectExpr("distance", f"{_through_hubs('src_', 'dst_')} AS detour")
+        with_kind_pair(graph.at_both_ends(listed, kinds), detours)
         .where("nvl(distance < detour, true)")
         .selectExpr("stack(2, distance, 1L, detour, -1L) AS (distance, pairs)")
     )
-    counts = stack([_class_counts(rings, graph.hub_degree), moved]).where("distance IS NOT NULL")
-    return counts.groupBy("distance").agg(F.expr("sum(pairs) AS pairs"))
+    counts = stack([detours.selectExpr("detour AS distance", "pairs"), moved])
+    return counts.dropna().groupBy("distance").agg(F.expr("sum(pairs) AS pairs"))
 
 
-def _rings(graph: Graph, hubs: DataFrame) -> DataFrame:
-    """``id`` and the rings of every vertex that is within reach of a hub."""
-    levels = [store(hubs.selectExpr("id", "bit AS hubs"))]
-    for _ in range(MAX_HOPS):
-        last = levels[-1]
-        reached = stack([last.frame, graph.step(last.frame, last.rows)]).groupBy("id")
-        levels.append(store(reached.agg(F.expr("bit_or(hubs) AS hubs"))))
-    named = stack(level.frame.toDF("id", ring) for level, ring in zip(levels, _RINGS))
-    return named.groupBy("id").agg(*(F.expr(f"nvl(max({ring}), 0) AS {ring}") for ring in _RINGS))
+def _detours(reach: DataFrame, kinds: DataFrame, block_size: int) -> DataFrame:
+    """``low <= high, detour, pairs`` of each two kinds that some hub brings within three hops.
 
-
-def _through_hubs(one: str, other: str) -> str:
-    """SQL for the fewest hops through a hub, given the prefixes of two vertices' ring columns."""
-    cases = []
-    for hops in range(1, MAX_HOPS + 1):
-        splits = (f"({one}ring_{near} & {other}ring_{hops - near})" for near in range(hops + 1))
-        cases.append(f"WHEN ({' | '.join(splits)}) <> 0 THEN {hops}")
-    return f"CASE {' '.join(cases)} END"
-
-
-def _class_counts(rings: DataFrame, block_size: int) -> DataFrame:
-    """``distance, pairs`` of each two classes that some hub brings within three hops.
-
-    On such a path the hub is at most one hop from one end, which tells in which ring of the other
-    end to look for it.
+    On such a path the hub is at most one hop from one end, which tells how far from the hub the
+    other end may be.
     """
-    classes = materialize(rings.groupBy(*_RINGS).count().selectExpr("struct(*) AS kind"))
-
-    def by_hub(ring: int, near: int) -> DataFrame:
-        return classes.select(each_bit(f"kind.ring_{ring}"), F.lit(near).alias("near"), "kind")
-
-    close = stack(by_hub(near, near) for near in (0, 1)).withColumnRenamed("kind", "other")
-    far = materialize(stack(by_hub(MAX_HOPS - near, near) for near in (0, 1)))
-    groups = Groups.of(far, ["bit", "near"], block_size)
-    met = GroupJoin(far, "kind", groups)(close, groups.pairs)
-    pairs = met.selectExpr("least(kind, other) AS low", "greatest(kind, other) AS high").distinct()
-    return pairs.selectExpr(
-        f"{_through_hubs('low.', 'high.')} AS distance", f"{PAIRS_BETWEEN_CLASSES} AS pairs"
+    examples = kinds.groupBy("kind").agg(F.expr("min(id) AS id"), F.expr("count(*) AS count"))
+    per_kind = reach.join(examples, "id").withColumn("kind", F.expr("struct(kind, count)"))
+    close = per_kind.where("distance <= 1").selectExpr(
+        "landmark", "distance AS near", "kind AS other"
+    )
+    far = per_kind.withColumn("near", F.expr("explode(array(0, 1))"))
+    far = materialize(far.where(f"near + distance BETWEEN 1 AND {MAX_HOPS}"))
+    join = GroupJoin(far, "id", Groups.of(far, ["landmark", "near"], block_size))
+    return (
+        join.measured(materialize(close))
+        .groupBy(F.expr("least(kind, other) AS low"), F.expr("greatest(kind, other) AS high"))
+        .agg(F.expr("min(near + distance) AS detour"))
+        .selectExpr(
+            "low.kind AS low", "high.kind AS high", "detour", f"{PAIRS_BETWEEN_CLASSES} AS pairs"
+        )
     )

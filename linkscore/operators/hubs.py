@@ -1,33 +1,64 @@
-"""A graph's largest hubs, each named by one bit, so that a set of hubs fits in one number.
+"""Choosing the hubs that are worth setting aside, however many there are.
 
 The pairs among a hub's neighbours grow with the square of its degree. Operators whose result is
-much smaller than that set the hubs aside, work pair by pair on the rest of the graph, and account
-for the hubs through these bit sets. Hubs beyond the largest :data:`MAX_HUBS` stay in the graph,
-where their pairs are listed in tiles, so results are exact either way.
+much smaller than that set such hubs aside and handle their neighbours by *kind*: all vertices that
+are linked to the same hubs are alike. That pays only where a hub's neighbours are of few kinds, so
+the kinds are counted first. The pairs of other hubs are listed in tiles; results are exact either
+way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR
 from linkscore.operators.graph import Graph, keep_where
-from linkscore.plans.workspace import materialize
+from linkscore.plans.combining import attach, stack
+from linkscore.plans.workspace import store
 
-MAX_HUBS = 63
-# Hubs that account for less than this share of all two-step paths are not worth the extra steps.
-MIN_PATH_SHARE = 0.2
+# A pair of kinds takes about as much work as this many listed pairs of vertices.
+KIND_PAIR_COST = 4
 
 
-def largest_hubs(graph: Graph) -> DataFrame | None:
-    """``id, bit`` of at most :data:`MAX_HUBS` hubs, or None if hubs hardly matter here."""
-    if graph.neighbourhoods.oversized_pairs <= MIN_PATH_SHARE * graph.neighbourhoods.pairs:
+def signature(*columns: str) -> Column:
+    """An aggregate that names a group's set of distinct rows by 128 bits."""
+    return F.struct(
+        *(F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("head", "tail"))
+    )
+
+
+def hub_marks(graph: Graph, hubs: DataFrame) -> DataFrame:
+    """``hub, id`` and the other columns of ``hubs``: each hub with its neighbours and with itself.
+
+    Counting a hub as its own neighbour changes nothing for unlinked pairs, and it makes all authors
+    of one long byline the same kind.
+    """
+    around = stack([graph.legs.join(hubs, graph.vertex_key), hubs.withColumn("neighbour", hubs.id)])
+    return around.withColumnRenamed("id", "hub").withColumnRenamed("neighbour", "id")
+
+
+def worthwhile_hubs(graph: Graph) -> DataFrame | None:
+    """``id``, stored, of the hubs whose neighbours are cheaper to pair by kind; None if none are.
+
+    Many small hubs can split a large one's neighbours into too many kinds. So every doubling of
+    the least degree is tried, and each graph takes the ``cut`` that saves most.
+    """
+    if not graph.neighbourhoods.oversized:
+        return None
+    keys, cuts = graph.keys, f"sequence(0, int(log2(degree / {graph.hub_degree})))"
+    hubs = graph.degrees.where(f"degree > {graph.hub_degree}")
+    marks = hub_marks(graph, hubs).withColumn("cut", F.expr(f"explode({cuts})"))
+    kinds = marks.groupBy(*graph.vertex_key, "cut").agg(signature("hub").alias("kind"))
+    saving = f"pow(degree, 2) - {KIND_PAIR_COST} * pow(count(DISTINCT kind), 2) AS saving"
+    per_hub = marks.join(kinds, [*graph.vertex_key, "cut"]).groupBy(*keys, "cut", "hub", "degree")
+    savings = store(per_hub.agg(F.expr(saving)).where("saving > 0"))
+    if not savings.rows:
         return None
-    order = [F.desc("degree"), *graph.vertex_key]
-    largest = graph.degrees.where(f"degree > {graph.hub_degree}").orderBy(*order).limit(MAX_HUBS)
-    numbered = largest.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    return materialize(numbered.selectExpr(*graph.vertex_key, "shiftleft(1L, place - 1) AS bit"))
+    per_cut = savings.frame.groupBy(*keys, "cut").agg(F.expr("sum(saving) AS saving"))
+    best = per_cut.groupBy(*keys).agg(F.expr("max(struct(saving, cut)).cut AS best"))
+    chosen = attach(savings.frame, best, keys).where("cut = best")
+    return store(chosen.selectExpr(*keys, "hub AS id")).frame
 
 
 def without_hubs(graph: Graph, hubs: DataFrame | None) -> Graph:
@@ -38,9 +69,3 @@ def without_hubs(graph: Graph, hubs: DataFrame | None) -> Graph:
     for end in PAIR:
         links = keep_where(links, end, hubs, graph.keys, "left_anti")
     return Graph(links, graph.declared, graph.keys, graph.hub_degree)
-
-
-def each_bit(bits: str) -> Column:
-    """A generator of one ``bit`` row per hub in a set of hubs."""
-    every = ", ".join(f"{1 << place}L" for place in range(MAX_HUBS))
-    return F.expr(f"explode(filter(array({every}), one -> (one & {bits}) <> 0)) AS bit")

@@ -1,21 +1,23 @@
 """Exact shared-neighbour counts of all candidates, without listing the pairs around a hub.
 
 Candidates that share an ordinary neighbour are listed one by one. Any other candidate shares hubs
-or nothing, so its scores follow from the degrees of its two ends and the hubs that each is linked
-to. Vertices that agree in those form a class, and whole classes are counted or ranked at once.
+or nothing, so its scores follow from the degrees of its two ends and their kinds: the sets of hubs
+that they are linked to. Vertices that agree in both form a class, which is counted or ranked at
+once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.operators.graph import Graph, inside, keep_where
-from linkscore.operators.hubs import each_bit, largest_hubs
+from linkscore.operators.hubs import hub_marks, signature, worthwhile_hubs
 from linkscore.plans.combining import stack
-from linkscore.plans.tiling import Groups, tiled_pairs
+from linkscore.plans.tiling import GroupJoin, Groups, tiled_pairs
 from linkscore.plans.workspace import materialize
 
 DEGREES = ["src_degree", "dst_degree"]
@@ -37,7 +39,7 @@ class Overlap:
     @cached_property
     def hubs(self) -> DataFrame | None:
         """The hubs that are set aside, if there are any."""
-        return largest_hubs(self.graph)
+        return worthwhile_hubs(self.graph)
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -69,12 +71,10 @@ class Overlap:
         those hubs are both members.
         """
         keys = self.graph.keys
-        sets = self._hub_neighbours.selectExpr(*keys, "struct(hubs) AS kind").distinct()
-        memberships = self._sharing_a_hub(sets).selectExpr(
-            *keys, "low.hubs & high.hubs AS circle", "explode(array(low.hubs, high.hubs)) AS hubs"
-        )
-        joined = self._hub_neighbours.join(materialize(memberships.distinct()), [*keys, "hubs"])
-        return materialize(joined.drop("hubs"))
+        kinds = self._meetings.selectExpr(*keys, "circle", "explode(array(low, high)) AS kind")
+        members = self._hub_neighbours
+        join = GroupJoin(members, "id", Groups.of(members, [*keys, "kind"], self.graph.hub_degree))
+        return materialize(join.measured(materialize(kinds.distinct())).drop("kind"))
 
     def unlisted(self, pairs: DataFrame) -> DataFrame:
         """The candidates among ``pairs`` (``src < dst``) that :attr:`listed` lacks, in its form."""
@@ -103,48 +103,68 @@ class Overlap:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """``id, degree, hubs``: the vertices with the set of hubs that each is linked to."""
-        graph = self.graph
-        marks = graph.adjacency.join(F.broadcast(self.hubs), graph.vertex_key)
-        sets = marks.groupBy(*graph.keys, F.expr("neighbour AS id")).agg(
-            F.expr("bit_or(bit) AS hubs")
-        )
-        return materialize(self.vertices.join(sets, graph.vertex_key, "left").fillna(0, ["hubs"]))
+        """``id, degree, kind`` of the vertices; the kind is null for those linked to no hub."""
+        key = self.graph.vertex_key
+        kinds = hub_marks(self.graph, self.hubs).groupBy(*key).agg(signature("hub").alias("kind"))
+        return materialize(self.vertices.join(kinds, key, "left"))
 
     @property
     def _hub_neighbours(self) -> DataFrame:
-        return self._members.where("hubs <> 0")
+        return self._members.where("kind IS NOT NULL")
+
+    @cached_property
+    def _meetings(self) -> DataFrame:
+        """``low <= high, hubs, circle``, stored: how many hubs each two kinds share, and which."""
+        graph, keys = self.graph, self.graph.keys
+        examples = self._hub_neighbours.groupBy(*keys, "kind").agg(F.expr("min(id) AS id"))
+        by_hub = hub_marks(graph, self.hubs).join(examples, graph.vertex_key).drop("id")
+        pairs = class_pairs(materialize(by_hub), [*keys, "hub"], graph.hub_degree)
+        shared = F.expr("count(*) AS hubs"), signature("hub").alias("circle")
+        return materialize(pairs.groupBy(*keys, "low", "high").agg(*shared))
 
     def _among(self, rows: DataFrame, column: str) -> DataFrame:
         return rows if self.among is None else keep_where(rows, column, self.among, self.graph.keys)
 
     def _described(self, pairs: DataFrame) -> DataFrame:
         """Turn the count of ``ordinary`` shared neighbours into a pair's facts."""
+        graph = self.graph
         if self.hubs is None:
-            ends, shared = self.graph.degrees, "ordinary"
+            described = graph.at_both_ends(pairs, graph.degrees).withColumn("hubs", F.lit(0))
         else:
-            ends, shared = self._members, "ordinary + bit_count(src_hubs & dst_hubs)"
-        described = self.graph.at_both_ends(pairs, ends).withColumn("shared", F.expr(shared))
-        return described.select(*self.graph.pair_key, *FACTS)
+            described = graph.at_both_ends(pairs, self._members)
+            described = with_kind_pair(described, self._meetings, graph.keys)
+        return described.selectExpr(*graph.pair_key, "ordinary + nvl(hubs, 0) AS shared", *DEGREES)
 
     def _class_pairs(self) -> DataFrame:
         keys = self.graph.keys
-        classes = self._hub_neighbours.groupBy(*keys, "hubs", "degree").count()
-        kinds = classes.selectExpr(*keys, "struct(hubs, degree, count) AS kind")
-        return self._sharing_a_hub(kinds).selectExpr(
+        counted = self._hub_neighbours.groupBy(*keys, "kind", "degree").count()
+        classes = materialize(counted.selectExpr(*keys, "kind", "(kind, degree, count) AS one"))
+        join = GroupJoin(classes, "one", Groups.of(classes, [*keys, "kind"], self.graph.hub_degree))
+        pairs = self._meetings.drop("circle")
+        for side in ("low", "high"):
+            joined = join.measured(pairs.withColumnRenamed(side, "kind"))
+            pairs = joined.drop("kind").withColumnRenamed("one", side)
+        return pairs.where("low <= high").selectExpr(
             *keys,
-            "bigint(bit_count(low.hubs & high.hubs)) AS shared",
+            "hubs AS shared",
             "low.degree AS src_degree",
             "high.degree AS dst_degree",
             f"{PAIRS_BETWEEN_CLASSES} AS pairs",
         )
 
-    def _sharing_a_hub(self, kinds: DataFrame) -> DataFrame:
-        """``low <= high``: each two structs ``kind`` that have a hub in common, once."""
-        keys = self.graph.keys
-        by_hub = materialize(kinds.select(*keys, each_bit("kind.hubs"), "kind"))
-        pairs = class_pairs(by_hub, [*keys, "bit"], self.graph.hub_degree)
-        return pairs.where("(low.hubs & high.hubs & (bit - 1)) = 0")
+
+def with_kind_pair(pairs: DataFrame, kind_pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of the row ``low <= high`` that has a pair's ``src_kind`` and ``dst_kind``.
+
+    A pair that lacks a kind gets a key of its own, so that such pairs do not meet in one task.
+    """
+    both, own = "src_kind IS NOT NULL AND dst_kind IS NOT NULL", "struct(src AS head, dst AS tail)"
+    keyed = pairs.selectExpr(
+        "*",
+        f"if({both}, least(src_kind, dst_kind), {own}) AS low",
+        f"if({both}, greatest(src_kind, dst_kind), {own}) AS high",
+    )
+    return keyed.join(kind_pairs, [*keys, "low", "high"], "left")
 
 
 def class_pairs(kinds: DataFrame, group: list[str], block_size: int) -> DataFrame:

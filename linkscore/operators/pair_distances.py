@@ -1,5 +1,6 @@
 """The exact distance of given pairs in one graph, by searching from both ends until they meet.
 
+Every distinct end has one search, whose levels are written once and serve all pairs that name it.
 Hubs would flood every search that touches them. So the paths through hubs are measured once, from
 the hubs themselves, and the searches look only for a shorter path in the graph without them
 (Farhan, Wang, Lin and McKay, "A Highly Scalable Labelling Approach for Exact Distance Queries in
@@ -13,13 +14,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.functions.pairs import PAIR, both_directions
+from linkscore.functions.pairs import PAIR, both_directions, both_ends
 from linkscore.operators.components import component_labels
 from linkscore.operators.edges import distinct_links
-from linkscore.operators.graph import Graph
-from linkscore.operators.hubs import largest_hubs, without_hubs
+from linkscore.operators.graph import Graph, Step
+from linkscore.operators.hubs import without_hubs
 from linkscore.operators.paths import with_distance_bounds
-from linkscore.plans.combining import stack
+from linkscore.plans.combining import broadcast_if_few, stack
 from linkscore.plans.workspace import Stored, materialize, read_together, store
 
 # The side with the narrower frontier goes on, so a search out of a small component ends before its
@@ -32,12 +33,13 @@ IMBALANCE = 8
 SUSPICIOUS_WIDTH = 16
 
 _STILL_OPEN = "src_width > 0 AND dst_width > 0 AND nvl(src_radius + dst_radius + 1 < best, true)"
+_LEVEL = ["origin", "hops"]
 
 
 def with_distance(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add ``distance``: the fewest hops, 0 for equal ids, and null for a null id or no path."""
     wanted = distinct_links(pairs)
-    hubs = largest_hubs(graph)
+    hubs = _flooding_hubs(graph, wanted)
     if hubs is None:
         wanted = wanted.selectExpr(*PAIR, "int(NULL) AS best")
     else:
@@ -48,33 +50,72 @@ def with_distance(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _flooding_hubs(graph: Graph, wanted: DataFrame) -> DataFrame | None:
+    """The hubs that would add more rows to the searches than a search of their own takes.
+
+    Two searches meet after about the square root of all edge ends, which gives the chance that one
+    of them touches a hub of a given degree.
+    """
+    groups = graph.neighbourhoods
+    if not groups.oversized:
+        return None
+    pairs = wanted.count()
+    flood = f"{pairs} * degree * least(degree / sqrt({groups.members}), 1)"
+    hubs = store(
+        graph.degrees.where(f"degree > {graph.hub_degree} AND {flood} > {groups.count + pairs}")
+    )
+    return hubs.frame if hubs.rows else None
+
+
 def _search(graph: Graph, wanted: DataFrame) -> DataFrame:
     """Lower ``best`` for each pair to its distance in ``graph``, where that is shorter.
 
     ``searches`` has a row per pair, with each side's radius and the width of its frontier.
-    ``reached`` has a row per pair and vertex in the last three levels of either side, with the hops
-    from each side that has got there.
     """
     start = ["0 AS src_radius", "0 AS dst_radius", "1L AS src_width", "1L AS dst_width"]
     history = [_store_searches(wanted.selectExpr("*", *start))]
-    ends = "stack(2, src, 0, NULL, dst, NULL, 0) AS (id, src_hops, dst_hops)"
-    reached = store(history[0].frame.selectExpr(*PAIR, ends))
     too_wide = SUSPICIOUS_WIDTH * math.sqrt(graph.neighbourhoods.count + 1)
-    while (searches := history[-1]).figures["open"]:
-        if searches.figures["width"] > too_wide:
-            too_wide = math.inf
-            history.append(_store_searches(_close_disconnected(graph, searches)))
-        else:
-            previous, reached = reached, _widen(graph, searches, reached.frame)
-            previous.discard()
-            history.append(_store_searches(_summarise(reached.frame)))
+    with graph.stepping(graph.legs) as step:
+        levels = _Levels(history[0].frame.select(both_ends()).distinct(), step)
+        while (searches := history[-1]).figures["open"]:
+            if searches.figures["width"] > too_wide:
+                too_wide = math.inf
+                history.append(_store_searches(_close_disconnected(graph, searches)))
+            else:
+                history.append(_store_searches(_widen(graph, searches, levels)))
     closed = read_together(history).where(f"NOT ({_STILL_OPEN}) AND best IS NOT NULL")
     return materialize(closed.select(*PAIR, "best"))
 
 
+class _Levels:
+    """``origin, hops, id``: the vertices at each distance that some pair has asked for so far."""
+
+    def __init__(self, origins: DataFrame, step: Step):
+        self._step = step
+        self._parts = [store(origins.selectExpr("id AS origin", "0 AS hops", "id"))]
+
+    def named_in(self, wanted: DataFrame, rows: int) -> DataFrame:
+        """The rows of the levels that ``wanted`` names in at most so many ``rows``."""
+        names = broadcast_if_few(wanted.select(*_LEVEL), rows)
+        return read_together(self._parts).join(names, _LEVEL, "left_semi")
+
+    def reach(self, wanted: DataFrame, rows: int, output_rows: float) -> None:
+        """Add the wanted levels that are missing. Each lies one hop beyond a known one."""
+        known = self.named_in(wanted, rows).select(*_LEVEL).distinct()
+        missing = materialize(wanted.distinct().join(known, _LEVEL, "left_anti"))
+        nearer = missing.selectExpr(
+            "origin", "hops AS goal", "explode(array(hops - 1, hops - 2)) AS hops"
+        )
+        seen = read_together(self._parts).join(broadcast_if_few(nearer, 2 * rows), _LEVEL)
+        leaving = seen.where("hops = goal - 1").withColumn("hops", F.col("goal"))
+        merged = stack([seen, self._step(leaving, output_rows)]).groupBy("origin", "goal", "id")
+        new = merged.agg(F.expr("min(hops) AS hops")).where("hops = goal")
+        self._parts.append(store(new.select(*_LEVEL, "id")))
+
+
 def _store_searches(searches: DataFrame) -> Stored:
     return store(
-        searches,
+        searches.select(*PAIR, "best", "src_radius", "dst_radius", "src_width", "dst_width"),
         open=f"count(if({_STILL_OPEN}, 1, NULL))",
         width=f"max(if({_STILL_OPEN}, least(src_width, dst_width), 0))",
         frontiers=f"sum(if({_STILL_OPEN}, src_width + dst_width, 0))",
@@ -85,37 +126,47 @@ def _close_disconnected(graph: Graph, searches: Stored) -> DataFrame:
     """The open searches, with an empty frontier where the ends lie in different components."""
     labelled = graph.at_both_ends(searches.frame.where(_STILL_OPEN), component_labels(graph))
     width = F.expr("if(src_component = dst_component, src_width, 0)")
-    return labelled.withColumn("src_width", width).select(*searches.frame.columns)
+    return labelled.withColumn("src_width", width)
 
 
-def _widen(graph: Graph, searches: Stored, reached: DataFrame) -> Stored:
+def _widen(graph: Graph, searches: Stored, levels: _Levels) -> DataFrame:
     """Let the narrower side of every open search, or both, go one hop further."""
-    moving = searches.figures["frontiers"]
+    moving, ends = searches.figures["frontiers"], 2 * searches.figures["open"]
     imbalance = IMBALANCE if moving <= FEW_ROWS else 1
     plans = searches.frame.where(_STILL_OPEN).selectExpr(
         *PAIR,
         "best",
-        f"src_width <= {imbalance} * dst_width AS src_moves",
-        f"dst_width < {imbalance} * src_width AS dst_moves",
-        "src_radius + int(src_moves) AS src_radius",
-        "dst_radius + int(dst_moves) AS dst_radius",
+        "src_radius + dst_radius AS ruled_out",
+        f"src_radius + int(src_width <= {imbalance} * dst_width) AS src_radius",
+        f"dst_radius + int(dst_width < {imbalance} * src_width) AS dst_radius",
     )
-    rows = reached.select(*PAIR, "id", "src_hops", "dst_hops").join(plans, PAIR)
-    place = [*PAIR, "best", "src_radius", "dst_radius", "id"]
-
-    def relabelled(hops: str) -> DataFrame:
-        labels = [f"{hops.format(side=side)} AS {side}_hops" for side in PAIR]
-        return rows.selectExpr(*place, *labels).where("coalesce(src_hops, dst_hops) IS NOT NULL")
-
-    kept = relabelled("if({side}_hops >= {side}_radius - 2, {side}_hops, NULL)")
-    on_frontier = "{side}_moves AND {side}_hops = {side}_radius - 1"
-    leaving = relabelled("if(" + on_frontier + ", {side}_radius, NULL)")
-    merged = stack([kept, graph.step(leaving, moving)]).groupBy(*place)
-    return store(merged.agg(*(F.expr(f"min({side}_hops) AS {side}_hops") for side in PAIR)))
-
-
-def _summarise(reached: DataFrame) -> DataFrame:
-    return reached.groupBy(*PAIR, "src_radius", "dst_radius").agg(
-        F.expr("min(least(best, src_hops + dst_hops)) AS best"),
-        *(F.expr(f"count_if({side}_hops = {side}_radius) AS {side}_width") for side in PAIR),
+    wanted = plans.selectExpr("stack(2, src, src_radius, dst, dst_radius) AS (origin, hops)")
+    levels.reach(wanted, ends, moving * graph.onward_degree)
+    widths = materialize(levels.named_in(wanted, ends).groupBy(*_LEVEL).count())
+    for side in PAIR:
+        level = [side, f"{side}_radius"]
+        plans = plans.join(widths.toDF(*level, f"{side}_width"), level, "left")
+    plans = plans.fillna(0, ["src_width", "dst_width"])
+    met = plans.join(_meetings(plans, levels, ends), PAIR, "left")
+    return met.withColumn("best", F.expr("least(best, through)"))
+
+
+def _meetings(plans: DataFrame, levels: _Levels, ends: int) -> DataFrame:
+    """``src, dst, through``: look up each pair's narrower frontier in its other end's levels."""
+    probes = plans.withColumn("from_src", F.expr("src_width <= dst_width")).selectExpr(
+        *PAIR,
+        "ruled_out",
+        "if(from_src, src, dst) AS origin",
+        "if(from_src, src_radius, dst_radius) AS hops",
+        "if(from_src, dst, src) AS far",
+        "if(from_src, dst_radius, src_radius) AS radius",
+    )
+    unexplored = "explode(sequence(greatest(ruled_out + 1 - hops, 0), radius)) AS hops"
+    targets = levels.named_in(probes.selectExpr("far AS origin", unexplored), ends)
+    return (
+        levels.named_in(probes, ends)
+        .join(broadcast_if_few(probes, ends), _LEVEL)
+        .join(targets.toDF("far", "rest", "id").hint("merge"), ["far", "id"])
+        .groupBy(*PAIR)
+        .agg(F.expr("min(hops + rest) AS through"))
     )

@@ -23,7 +23,7 @@ from linkscore import (
 )
 from linkscore.evaluation.scorers import DETERMINISTIC_SCORERS
 from linkscore.operators.hop_counts import count_pairs_by_distance
-from linkscore.operators.hubs import MAX_HUBS, largest_hubs
+from linkscore.operators.hubs import worthwhile_hubs
 from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.operators.overlap import Overlap
 from linkscore.operators.pair_distances import with_distance
@@ -42,7 +42,7 @@ HUB_DEGREE = 6
 @pytest.fixture(scope="module")
 def graph(spark):
     graph = Graph(frame(spark, EDGES), ids(spark, ISOLATED), hub_degree=HUB_DEGREE)
-    assert largest_hubs(graph).count() >= 3
+    assert worthwhile_hubs(graph).count() >= 3
     return graph
 
 
@@ -92,13 +92,36 @@ def test_histogram_counts_every_candidate_of_a_subset(spark, graph, as_on_a_clus
     assert {row[:3]: row[3] for row in histogram} == expected_histogram(SOME)
 
 
-def test_more_hubs_than_bits_are_still_counted_exactly(spark):
+def test_many_overlapping_hubs_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr("linkscore.operators.hubs.KIND_PAIR_COST", 0)
     crowded = Graph(frame(spark, EDGES), hub_degree=1)
-    assert crowded.neighbourhoods.oversized > MAX_HUBS
+    assert worthwhile_hubs(crowded).count() > 64
     histogram = rows_of(Overlap(crowded).histogram())
     assert {row[:3]: row[3] for row in histogram} == expected_histogram()
 
 
+@pytest.mark.parametrize("hubs", [63, 500])
+def test_stored_rows_follow_the_edges_however_many_hubs_there_are(spark, hubs):
+    stars = Graph(spark.range(hubs * 600).selectExpr(f"-1 - id % {hubs} AS src", "id AS dst"))
+    overlap = Overlap(stars)
+    assert (overlap.listed.count(), overlap.circles.count()) == (0, hubs * 601)
+    assert rows_of(overlap.histogram()) == [(1, 1, 1, hubs * math.comb(600, 2))]
+
+
+def test_hubs_that_would_split_every_kind_are_listed_plainly(spark):
+    members = spark.range(3_000).selectExpr("id AS dst", "explode(sequence(-40L, -1L)) AS src")
+    overlapping = members.where("pmod(xxhash64(src, dst), 5) = 0")
+    assert worthwhile_hubs(Graph(overlapping)) is None
+    giant = spark.range(5_000).selectExpr("id AS dst", "-99L AS src")
+    assert rows_of(worthwhile_hubs(Graph(overlapping.union(giant)))) == [(-99,)]
+
+
+def test_the_authors_of_a_long_byline_are_one_kind(spark):
+    overlap = Overlap(Graph(frame(spark, [*combinations(range(60), 2), (0, -1)]), hub_degree=20))
+    assert (overlap.hubs.count(), overlap.listed.count()) == (60, 0)
+    assert rows_of(overlap.histogram()) == [(1, 1, 59, 59)]
+
+
 def test_pairs_are_counted_at_their_true_distance(spark, graph, as_on_a_cluster):
     distances = Counter(PLAIN.hops_from(a).get(b) for a, b in combinations(SOME, 2))
     counted = count_pairs_by_distance(graph, ids(spark, SOME))
