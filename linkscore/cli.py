@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -15,14 +16,22 @@ from linkscore.evaluation.holdout import DEFAULT_CORE, CoreRule
 from linkscore.jobs import many_graphs, single_graph
 from linkscore.jobs.scorers import DEFAULT_SCORER, SCORERS, Scorer
 from linkscore.jobs.snapshots import DEFAULT_SPLIT, write_snapshots
+from linkscore.plans.workspace import new_folder
 from linkscore.queries import catalog
 from linkscore.session import build_session
-from linkscore.sources.datasets import ALL_KINDS, NEW, OLD, VERTICES, DatasetLines, Datasets
+from linkscore.sources.datasets import (
+    ALL_KINDS,
+    NEW,
+    OLD,
+    VERTICES,
+    DatasetLines,
+    Datasets,
+    input_pattern,
+)
 from linkscore.sources.tables import SCHEMAS
-from linkscore.sources.text import SAVE_MODES, MalformedLineError
+from linkscore.sources.text import SAVE_MODES, MalformedLineError, check_apart
 
 Arguments = argparse.Namespace
-ROWS_SHOWN = 100
 
 # Each input of one graph: its flag, a short alias, and what it holds.
 _FILES = {
@@ -48,7 +57,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("linkscore").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(f"linkscore {args.command}", args.local), args) or 0
-    except (MalformedLineError, FileExistsError, AnalysisException) as error:
+    except (MalformedLineError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -112,7 +121,13 @@ def _paths(args: Arguments) -> list[str]:
 
 
 def _datasets(spark: SparkSession, args: Arguments, *kinds: str) -> Datasets:
-    return DatasetLines.from_folders(spark, args.datasets, kinds).accept()
+    """The accepted datasets. A command with an output folder reports its rejections there."""
+    datasets = DatasetLines.from_folders(spark, args.datasets, kinds).accept()
+    if "output" in args:
+        check_apart(spark, args.output, *(input_pattern(args.datasets, kind) for kind in kinds))
+    elif datasets.rejections:
+        datasets.report_rejected(new_folder(spark, "rejections"))
+    return datasets
 
 
 def _scorer(args: Arguments) -> Scorer:
@@ -127,7 +142,9 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
     else:
-        result.show(ROWS_SHOWN, truncate=80)
+        printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        printer.writerow(result.columns)
+        printer.writerows(result.toLocalIterator())
 
 
 def _instant(text: str) -> datetime:

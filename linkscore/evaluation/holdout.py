@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import PAIR, both_directions, smaller_first
@@ -129,7 +129,8 @@ class Holdout:
         Repeated rows each count, and a ranking that runs out is still divided by ``total``. So give
         a scorer's zeros too, or use :func:`linkscore.evaluation.scorers.evaluate_scorers`.
         """
-        return self._report(self.top_predictions(ranking), self.totals, [])
+        cut = self._head_of_runs if "run" in ranking.columns else self.top_predictions
+        return self._report(cut(ranking), self.totals, [])
 
     def compare(self, rankings: Mapping[str, DataFrame]) -> DataFrame:
         """Like :meth:`evaluate` for each ``scorer``'s ranking of core pairs, in one sort."""
@@ -141,6 +142,18 @@ class Holdout:
         ranked = rank_pairs(ranking, keys=[*self.keys, *by])
         return attach(ranked, self.quota, self.keys).where("position <= quota").drop("quota")
 
+    def _head_of_runs(self, ranking: DataFrame) -> DataFrame:
+        """The first ``total`` core pairs, unnumbered. Only the run that holds the cut is sorted."""
+        run, pairs = [*self.keys, "run"], materialize(self.in_core(ranking))
+        through = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("run"))
+        runs = attach(pairs.groupBy(*run).count(), self.quota, self.keys).select(
+            *run, "count", (F.expr("quota + count") - through).alias("room")
+        )
+        pairs = pairs.join(materialize(runs.where("room > 0")), run)
+        place = F.row_number().over(Window.partitionBy(*run).orderBy("ord"))
+        last = pairs.where("count > room").withColumn("place", place).where("place <= room")
+        return stack([pairs.where("count <= room"), last])
+
     def _report(self, predictions: DataFrame, totals: DataFrame, by: list[str]) -> DataFrame:
         hits = self.mark_hits(predictions).select(*self.keys, *by, "hit")
         figures = stack([totals, hits]).groupBy(*self.keys, *by).agg(

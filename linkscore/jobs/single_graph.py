@@ -14,8 +14,8 @@ from linkscore.evaluation.holdout import DEFAULT_CORE, CoreRule, Holdout
 from linkscore.jobs.scorers import DEFAULT_SCORER, Scorer
 from linkscore.operators.graph import Graph
 from linkscore.plans.workspace import scratch_scope
-from linkscore.sources.rankings import read_written_ranking, write_ranking
-from linkscore.sources.text import read_edges, read_ranking, read_vertices
+from linkscore.sources.rankings import completed, write_ranking
+from linkscore.sources.text import check_apart, read_edges, read_ranking_runs, read_vertices
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ def rank_files(
     mode: str = "overwrite",
 ) -> None:
     """Rank the pairs that have no old edge, and write the ranking folder ``output``."""
+    check_apart(spark, output, vertices, old_edges)
     with scratch_scope(spark):
         graph = Graph(read_edges(spark, old_edges), read_vertices(spark, vertices))
         write_ranking(scorer.score(graph), output, mode)
@@ -60,7 +61,7 @@ def evaluate_files(
     """Measure how many of a ranking folder's first core pairs are among the new edges."""
     with scratch_scope(spark):
         holdout = _read_holdout(spark, vertices, old_edges, new_edges, rule)
-        return _evaluate(holdout, read_ranking(spark, ranking))
+        return _evaluate(holdout, read_ranking_runs(spark, ranking))
 
 
 def rank_and_evaluate_files(
@@ -74,10 +75,11 @@ def rank_and_evaluate_files(
     mode: str = "overwrite",
 ) -> Evaluation:
     """Write a ranking folder, and evaluate the written files once they are complete."""
+    check_apart(spark, output, vertices, old_edges, new_edges)
     with scratch_scope(spark):
         holdout = _read_holdout(spark, vertices, old_edges, new_edges, rule)
         write_ranking(scorer.score(Graph(holdout.old, holdout.declared)), output, mode)
-        return _evaluate(holdout, read_written_ranking(spark, output))
+        return _evaluate(holdout, read_ranking_runs(spark, completed(spark, output)))
 
 
 def _read_holdout(

@@ -2,7 +2,8 @@
 
 A ranking is a table of ``src, dst, score``. It runs by score descending, then ``src`` and ``dst``.
 If it has an ``ord`` column, as one that was read from files or shuffled does, it runs by that
-instead. Nothing depends on the order in which a DataFrame happens to hold its rows.
+instead; and if it also has a ``run``, which names a stretch of bounded length, by that first.
+Nothing depends on the order in which a DataFrame happens to hold its rows.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ def usable_scores(scored: DataFrame) -> DataFrame:
 
 def ranking_order(ranking: DataFrame) -> list[str | Column]:
     """The sort keys of a ranking, best row first."""
-    by_score = [F.desc("score"), *PAIR]
-    return ["ord", *by_score] if "ord" in ranking.columns else by_score
+    return [*(name for name in ("run", "ord") if name in ranking.columns), F.desc("score"), *PAIR]
 
 
 def rank_pairs(ranking: DataFrame, limit: int | None = None, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Folder listings on whichever file system a path names (HDFS, object store or local)."""
+"""Listings and small files on whichever file system a path names (HDFS, object store or local)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,6 +42,37 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Declare that everything in a folder has been written."""
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The qualified paths that a glob pattern, or a plain path, stands for."""
+    system, location = resolve(spark, pattern)
+    return (found.getPath().toString() for found in system.globStatus(location) or ())
+
+
 def entries(spark: SparkSession, folder: str):
     """The names directly inside a folder, fetched as they are asked for; none if it is missing."""
     system, location = resolve(spark, folder)

@@ -1,4 +1,7 @@
-"""Queries over the raw input folders, whose lines are in the three ``*_lines`` tables."""
+"""Queries over the raw input folders, whose lines are in the three ``*_lines`` tables.
+
+Each lists what it rejects, with the malformed line, in ``_rejected/`` of its ``output`` folder.
+"""
 
 from __future__ import annotations
 
@@ -109,6 +112,11 @@ def _accepted(spark: SparkSession, data_dir: str, *kinds: str) -> Datasets:
     return DatasetLines.from_tables(spark, data_dir, kinds).accept()
 
 
+def _reported(datasets: Datasets, output: str | None) -> Datasets:
+    datasets.report_rejected(output_folder(datasets.rows.sparkSession, output, "rejections"))
+    return datasets
+
+
 def _ranking_job(spark: SparkSession, data_dir: str, output: str | None, scorer: str) -> DataFrame:
     datasets = _accepted(spark, data_dir, VERTICES, OLD)
     folder = output_folder(spark, output, "rankings")
@@ -182,9 +190,12 @@ def random_baseline_job(spark: SparkSession, data_dir: str, output: str | None =
 PAIRS_BY_DISTANCE_SQL = _ranked_sql("-distance", "hops WHERE src < dst")
 
 
-def evaluate_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_ranking_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Measure how many top core pairs of each dataset's ranking folder became collaborations."""
-    return many_graphs.evaluate_datasets(_accepted(spark, data_dir, VERTICES, OLD, NEW, RANKING))
+    datasets = _accepted(spark, data_dir, VERTICES, OLD, NEW, RANKING)
+    return many_graphs.evaluate_datasets(_reported(datasets, output))
 
 
 _GIVEN_RANKINGS = "SELECT *, 'given' AS scorer FROM good WHERE kind = 'ranking'"
@@ -217,27 +228,28 @@ SCORE_THEN_EVALUATE_JOB_SQL = f"""{_ALL_EVALUATED}
 SELECT * EXCLUDE scorer FROM evaluated WHERE scorer = 'jaccard'"""
 
 
-def scorer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorer_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the precision of the four deterministic scorers on every dataset."""
-    return many_graphs.leaderboard(_accepted(spark, data_dir, VERTICES, OLD, NEW)).drop("core_size")
+    datasets = _accepted(spark, data_dir, VERTICES, OLD, NEW)
+    return many_graphs.leaderboard(_reported(datasets, output)).drop("core_size")
 
 
 SCORER_LEADERBOARD_SQL = f"{_ALL_EVALUATED} SELECT * EXCLUDE core_size FROM evaluated"
 
 
-def read_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_vertex_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the vertex files that have no malformed line into ids and names."""
-    return _accepted(spark, data_dir, VERTICES).vertices()
+    return _reported(_accepted(spark, data_dir, VERTICES), output).vertices()
 
 
 READ_VERTEX_FILES_SQL = f"""
 WITH {_lines_sql(VERTICES)} SELECT dataset, line_no, src AS id, fields[2] AS name FROM good"""
 
 
-def read_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edge_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the edge files that have no malformed line into pairs, as they were written."""
     lines = DatasetLines.from_tables(spark, data_dir, (OLD, NEW))
-    return lines.accept(unit=("dataset", "file")).edges(OLD, NEW)
+    return _reported(lines.accept(unit=("dataset", "file")), output).edges(OLD, NEW)
 
 
 READ_EDGE_FILES_SQL = f"""
@@ -246,9 +258,12 @@ SELECT dataset, kind AS era, line_no, src, dst FROM parsed
 QUALIFY count(reason) OVER (PARTITION BY dataset, kind) = 0"""
 
 
-def read_ranking_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ranking_folders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Read the ranking folders into pairs whose position is their place across the files."""
-    ranked = rank_pairs(_accepted(spark, data_dir, RANKING).ranking(), keys=DATASET)
+    datasets = _reported(_accepted(spark, data_dir, RANKING), output)
+    ranked = rank_pairs(datasets.ranking(), keys=DATASET)
     return ranked.select("dataset", "position", "src", "dst", "score")
 
 
@@ -271,9 +286,10 @@ WITH {_lines_sql(VERTICES, OLD, NEW, RANKING)}
 SELECT dataset, file, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"""
 
 
-def all_vertex_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_vertex_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every vertex pair of each dataset, marked as linked or not, for outside scorers."""
-    return marked_pairs(many_graphs.old_graphs(_accepted(spark, data_dir, VERTICES, OLD)))
+    datasets = _reported(_accepted(spark, data_dir, VERTICES, OLD), output)
+    return marked_pairs(many_graphs.old_graphs(datasets))
 
 
 ALL_VERTEX_PAIRS_SQL = f"""

@@ -7,6 +7,7 @@ rejects only its own dataset, so one bad folder does not stop the others.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,19 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscore.functions import lines
+from linkscore.plans import filesystem
 from linkscore.plans.combining import stack
 from linkscore.plans.workspace import materialize, store
 from linkscore.sources.tables import read_table
-from linkscore.sources.text import ParsedFiles, describe_malformed
+from linkscore.sources.text import ParsedFiles, describe_malformed, write_lines
 
 log = logging.getLogger(__name__)
 
 DATASET = ("dataset",)
 VERTICES, OLD, NEW, RANKING = ALL_KINDS = ("vertices", "old", "new", "ranking")
-# What each kind of input is called inside a dataset's folder.
-FILE_NAMES = {VERTICES: "vertices.txt", OLD: "edges_old.txt", NEW: "edges_new.txt"}
-RANKING_FOLDER = "ranking"
-REJECTIONS_LOGGED = 20
+# What each kind of input may be called inside a dataset's folder. Vertices and edges are one file,
+# plain or compressed, or a folder of such shards.
+_ENDINGS = "{,.txt}{,.gz,.bz2}"
+INPUT_PATTERNS = {
+    VERTICES: f"vertices{_ENDINGS}",
+    OLD: f"edges_old{_ENDINGS}",
+    NEW: f"edges_new{_ENDINGS}",
+    RANKING: f"ranking/{lines.RANKING_FILE_GLOB}",
+}
+REJECTED_FOLDER = "_rejected"
 
 _PARSERS = {
     VERTICES: lines.parse_vertices,
@@ -73,7 +81,12 @@ class DatasetLines:
     def from_folders(
         cls, spark: SparkSession, root: str, kinds: Sequence[str] = ALL_KINDS
     ) -> DatasetLines:
-        """Read the wanted kinds of file from ``root/<dataset>/``. Any of them may be missing."""
+        """Read the wanted kinds of file from ``root/<dataset>/``. Any of them may be missing.
+
+        ``root`` may be a pattern; see :data:`INPUT_PATTERNS` for what a dataset's folder holds.
+        """
+        if not any(filesystem.matches(spark, root)):
+            raise FileNotFoundError(f"{root} does not exist.")
         parsed = stack(_read_kind(spark, root, kind) for kind in kinds)
         return cls(parsed, parsed.select("dataset"))
 
@@ -83,19 +96,19 @@ class DatasetLines:
         return faulty.select("dataset", "file", "line_no", "line", "reason")
 
     def accept(self, unit: Sequence[str] = DATASET) -> Datasets:
-        """Reject each ``unit`` (by default a dataset) with a malformed line, naming the line."""
+        """Reject each ``unit`` (by default a dataset) that has a malformed line."""
         earliest = F.expr("min(struct(file, line_no, line, reason)) AS first")
         rejected = store(self.malformed().groupBy(*unit).agg(earliest).select("dataset", "first.*"))
         if not rejected.rows:
             return Datasets(self.parsed, self.names.distinct(), rejected.frame)
-        for line in rejected.frame.take(REJECTIONS_LOGGED):
-            log.warning("Rejected %s: %s", line.dataset, describe_malformed(line))
-        if rejected.rows > REJECTIONS_LOGGED:
-            log.warning("Rejected %d more.", rejected.rows - REJECTIONS_LOGGED)
+        first = rejected.frame.orderBy(*unit).first()
+        reason = describe_malformed(first)
+        log.warning("Rejected %s: %s (the first of %d)", first.dataset, reason, rejected.rows)
         return Datasets(
             self.parsed.join(rejected.frame, list(unit), "left_anti"),
             self.names.distinct().join(rejected.frame, "dataset", "left_anti"),
             rejected.frame,
+            rejected.rows,
         )
 
 
@@ -106,6 +119,7 @@ class Datasets:
     rows: DataFrame
     names: DataFrame
     rejected: DataFrame
+    rejections: int = 0
 
     def vertices(self) -> DataFrame:
         """``dataset, line_no, id, name``."""
@@ -120,16 +134,29 @@ class Datasets:
         columns = ["dataset", "src", "dst", "score", "struct(file, line_no) AS ord"]
         return self._of_kind(RANKING).selectExpr(*columns)
 
+    def report_rejected(self, output: str) -> None:
+        """Write every rejection, with its line, as JSON lines in ``output/_rejected/``."""
+        folder = f"{output}/{REJECTED_FOLDER}"
+        write_lines(self.rejected.selectExpr("to_json(struct(*)) AS line"), folder, "overwrite")
+        if self.rejections:
+            log.warning("All rejections are listed in %s", folder)
+
     def _of_kind(self, *kinds: str) -> DataFrame:
         return self.rows.where(F.col("kind").isin(*kinds))
 
 
+def input_pattern(root: str, kind: str) -> str:
+    """The glob pattern of all datasets' inputs of one kind."""
+    return f"{root.rstrip('/')}/*/{INPUT_PATTERNS[kind]}"
+
+
 def _read_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    parser, glob = _PARSERS[kind], FILE_NAMES.get(kind, lines.RANKING_FILE_GLOB)
-    files = ParsedFiles(spark, root, parser, recursiveFileLookup="true", pathGlobFilter=glob)
-    parsed = files.numbered().withColumn("kind", F.lit(kind))
-    name, parent, grandparent = (F.expr(f"split_part(file, '/', -{up})") for up in (1, 2, 3))
-    if kind == RANKING:
-        in_ranking = parsed.where(parent == RANKING_FOLDER)
-        return in_ranking.withColumns({"dataset": grandparent, "file": name})
-    return parsed.withColumns({"dataset": parent, "file": F.lit(kind)})
+    """A file's dataset is the folder below ``root``. A shard's ``file`` is ``kind/<its name>``."""
+    pattern = input_pattern(root, kind)
+    paths = [pattern] if any(filesystem.matches(spark, pattern)) else []
+    parsed = ParsedFiles(spark, paths, _PARSERS[kind], recursiveFileLookup="true").numbered()
+    depth = len(re.findall("[^/]+", filesystem.qualified(spark, root)))
+    steps = F.split("file", "/+")
+    shard = F.slice(steps, depth + 3, F.size(steps))
+    file = F.concat_ws("/", shard) if kind == RANKING else F.concat_ws("/", F.lit(kind), shard)
+    return parsed.withColumns({"dataset": steps[depth], "kind": F.lit(kind), "file": file})

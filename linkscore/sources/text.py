@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,10 @@ from linkscore.plans import filesystem
 from linkscore.plans.ordering import number_runs
 from linkscore.plans.workspace import store
 
-# What a folder written by this library holds: part files, partition folders and markers.
-OUTPUT_ENTRY = re.compile(r"part-[0-9]|\w+=|_(SUCCESS|temporary|rejected)$|\..*\.crc$")
-ENTRIES_INSPECTED = 1_000
+# What a folder written by this library holds, beside the subfolders of its keys.
+OUTPUT_ENTRY = re.compile(
+    r"part-[0-9][\w-]*(\.txt(\.\w+)?)?|_(SUCCESS|temporary|rejected)|\..*\.crc"
+)
 SAVE_MODES = ("overwrite", "errorifexists")
 
 _DECODED_PATH = "url_decode(replace(_path, '+', '%2B'))"
@@ -45,13 +45,21 @@ def read_ranking(
     says. Side files are skipped. ``keys`` are read from subfolders named ``key=value``, each of
     which is a ranking of its own, and ``keep_text`` adds the ``line`` itself.
     """
-    files = ParsedFiles(
-        spark, folder, lines.parse_rankings, keys, keep_text, pathGlobFilter=lines.RANKING_FILE_GLOB
-    )
-    ordered = _number_lines(files.checked(), keys, "ord")
+    ordered = _number_lines(_ranking_lines(spark, folder, keys, keep_text), keys, "ord")
     return ordered.select(*keys, "src", "dst", "score", "ord", *(["line"] if keep_text else []))
 
 
+def read_ranking_runs(spark: SparkSession, folder: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`read_ranking`, but cheaper, for a reader that needs only the order.
+
+    Lines are not numbered. They sort by ``run``, which is a split of a file, and then by ``ord``.
+    """
+    run = f"struct({_DECODED_PATH} AS file, _split AS start) AS run"
+    return _ranking_lines(spark, folder, keys).selectExpr(
+        *keys, "src", "dst", "score", run, "_slot AS ord"
+    )
+
+
 class ParsedFiles:
     """The lines of some text files, parsed in parallel splits and stored.
 
@@ -62,7 +70,7 @@ class ParsedFiles:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | list[str],
         parser: Callable[[DataFrame], DataFrame],
         keys: Sequence[str] = (),
         keep_text: bool = False,
@@ -92,26 +100,46 @@ def describe_malformed(line: Row) -> str:
 
 def write_lines(rows: DataFrame, folder: str, mode: str, partition_by: Sequence[str] = ()) -> None:
     """Write the ``line`` column as part files. ``_SUCCESS`` appears only after all of them."""
-    check_output(rows.sparkSession, folder, mode)
+    check_output(rows.sparkSession, folder, mode, partition_by)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).text(folder)
 
 
-def check_output(spark: SparkSession, folder: str, mode: str) -> None:
+def check_output(spark: SparkSession, folder: str, mode: str, keys: Sequence[str] = ()) -> None:
     """Raise unless Spark's save ``mode``, ``overwrite`` or ``errorifexists``, may be used here.
 
-    To catch a mistyped path, ``overwrite`` is refused for a folder that is not earlier output.
+    To catch a mistyped path, ``overwrite`` is refused for a folder that holds anything but text
+    parts, markers and such subfolders as this writer makes for its ``keys``.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"The save mode must be one of {', '.join(SAVE_MODES)}.")
     if mode != "overwrite" and filesystem.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already.")
-    for name in islice(filesystem.entries(spark, folder), ENTRIES_INSPECTED):
-        if not OUTPUT_ENTRY.match(name):
+    for name in filesystem.entries(spark, folder):
+        if keys and name.startswith(f"{keys[0]}="):
+            check_output(spark, f"{folder}/{name}", mode, keys[1:])
+        elif not OUTPUT_ENTRY.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name!r}, so it is not earlier output.")
 
 
-def _scan(spark: SparkSession, path: str, keys: Sequence[str], **options: str) -> DataFrame:
+def check_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Raise if the folder ``output`` is, or holds, one of the ``inputs``, which may be patterns."""
+    inside = filesystem.qualified(spark, output).rstrip("/") + "/"
+    for pattern in inputs:
+        if any(f"{path}/".startswith(inside) for path in filesystem.matches(spark, pattern)):
+            raise FileExistsError(f"{output} holds the input {pattern}.")
+
+
+def _ranking_lines(
+    spark: SparkSession, folder: str, keys: Sequence[str], keep_text: bool = False
+) -> DataFrame:
+    parts = {"pathGlobFilter": lines.RANKING_FILE_GLOB}
+    return ParsedFiles(spark, folder, lines.parse_rankings, keys, keep_text, **parts).checked()
+
+
+def _scan(
+    spark: SparkSession, path: str | list[str], keys: Sequence[str], **options: str
+) -> DataFrame:
     """Each ``line`` with its ``keys``, its file, its split of that file and its slot in it."""
     # A partitioned write of no rows leaves no subfolder that the keys could be read from.
     partitioned = keys and any("=" in name for name in filesystem.entries(spark, path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from linkscore.sources.datasets import DatasetLines
 from linkscore.sources.rankings import IncompleteRankingError, read_written_ranking
 from linkscore.sources.tables import table_path
 from tests.brute_force import PlainGraph
+from tests.odd_tables import write_table
 from tests.support import SCORED, frame, lines_in, rows_of, run_sql
 
 OLD = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5), (5, 6), (7, 8)]
@@ -120,6 +122,68 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert Path(precious).exists()
 
 
+@pytest.mark.parametrize("partitions", [[], ["year"], ["dataset"]])
+def test_a_parquet_table_is_never_replaced(spark, tmp_path, partitions):
+    table = spark.range(3).selectExpr("id", "2020 AS year", "'a' AS dataset")
+    table.write.partitionBy(*partitions).parquet(folder := str(tmp_path / "table"))
+    ranking = frame(spark, [("a", 1, 2, 0.5)], f"dataset string, {SCORED}")
+    with pytest.raises(FileExistsError):
+        write_ranking(ranking, folder, "overwrite", ["dataset"])
+    assert spark.read.parquet(folder).count() == 3
+
+
+def test_one_stranger_among_many_parts_protects_a_folder(spark, tmp_path):
+    for name in [f"part-{number:05d}" for number in range(1_500)] + ["thesis.tex"]:
+        write(tmp_path / name, [])
+    with pytest.raises(FileExistsError, match="thesis.tex"):
+        write_ranking(frame(spark, [(1, 2, 0.5)], SCORED), str(tmp_path), "overwrite")
+
+
+def test_an_output_that_holds_an_input_is_refused(spark, tmp_path, capsys):
+    vertices, _, _ = write_graph(tmp_path)
+    write(tmp_path / "shards" / "part-00000", ["1\t2"])
+    inputs = ["--vertices", vertices, "--old-edges", str(tmp_path / "shar?s" / "part-*")]
+    assert main(["rank", *inputs, "--output", str(tmp_path / "shards")], spark) == 1
+    assert "holds the input" in capsys.readouterr().err
+    assert lines_in(tmp_path / "shards") == ["1\t2"]
+
+
+def test_sharded_compressed_and_generated_datasets_rank_alike(spark, tmp_path):
+    root, output, papers = tmp_path / "in", tmp_path / "out", tmp_path / "papers.parquet"
+    write(root / "sharded" / "edges_old.txt" / "part-00000", ["1\t2"])
+    write(root / "sharded" / "edges_old.txt" / "_SUCCESS", ["not an edge"])
+    (root / "sharded" / "edges_old.txt" / "more.gz").write_bytes(gzip.compress(b"2\t3"))
+    (root / "zipped").mkdir()
+    (root / "zipped" / "edges_old.txt.gz").write_bytes(gzip.compress(b"1\t2\n2\t3"))
+    write_table(papers, "papers", [(n, datetime(2019, 6, 1), [n, n + 1]) for n in (1, 2)])
+    assert main(["snapshots", "--papers", str(papers), "--output", str(root / "made")], spark) == 0
+    assert main(["rank", "--datasets", str(root), "--output", str(output)], spark) == 0
+    for name in ("sharded", "zipped", "made"):
+        assert lines_in(output / f"dataset={name}") == ["((1,3),1.0)"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        folders.read_vertex_files,
+        folders.read_edge_files,
+        folders.read_ranking_folders,
+        folders.evaluate_ranking_job,
+        folders.scorer_leaderboard,
+    ],
+)
+def test_every_rejected_dataset_is_named(spark, tmp_path, caplog, query):
+    names = [f"bad-{number:02d}" for number in range(25)]
+    files = {"vertex_lines": [], "edge_lines": ["old"], "ranking_lines": ["part-0"]}
+    for table, file in files.items():
+        # These lines are corrupted on purpose.
+        write_table(table_path(tmp_path, table), table, [(name, *file, 7, "?") for name in names])
+    assert rows_of(query(spark, str(tmp_path), str(tmp_path / "out"))) == []
+    report = map(json.loads, lines_in(tmp_path / "out" / "_rejected"))
+    assert sorted((row["dataset"], row["line_no"]) for row in report) == [(n, 7) for n in names]
+    assert str(tmp_path / "out" / "_rejected") in caplog.text
+
+
 def test_a_written_folder_holds_the_global_ranking(spark, small_data, as_on_a_cluster, tmp_path):
     held = rows_of(scoring.write_ranking_folder(spark, small_data, str(tmp_path)))
     expected = run_sql(scoring.GLOBAL_PAIR_RANK_SQL, small_data).to_pylist()
@@ -227,6 +291,12 @@ def test_queries_can_be_listed_and_run(spark, small_data, capsys):
     assert "max_degree" in capsys.readouterr().out
 
 
+def test_a_printed_result_has_all_its_rows(spark, small_data, capsys):
+    assert main(["query", "vertex_degrees", "--data", small_data], spark) == 0
+    rows = catalog()["vertex_degrees"].run(spark, small_data).count()
+    assert len(capsys.readouterr().out.splitlines()) == rows + 1 > 200
+
+
 def test_incomplete_arguments_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["rank", "--vertices", "vertices.txt", "--output", "out"])
