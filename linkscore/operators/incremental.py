@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ from linkscore.plans.workspace import materialize
 from linkscore.sources.keyed_table import KeyedTable
 
 
+def fingerprint(edges: DataFrame) -> str:
+    """A name for a snapshot's content, whatever the order and orientation of its rows."""
+    sums = (F.expr(f"sum(CAST(xxhash64({salt}, src, dst) AS decimal(28)))") for salt in (1, 2))
+    figures = unordered_edges(edges).agg(F.count("*"), *sums).first()
+    return hashlib.sha256(" ".join(map(str, figures)).encode()).hexdigest()[:32]
+
+
 class LinkStore:
     """Edge rows per unordered pair, over a series of snapshots that are numbered from 0."""
 
@@ -22,18 +31,28 @@ class LinkStore:
         schema = "src bigint, dst bigint, all_rows bigint, last_rows bigint, last_snapshot bigint"
         self.table = KeyedTable(spark, folder, schema, PAIR)
 
-    def merge(self, edges: DataFrame, snapshot: int) -> None:
+    def add_snapshot(self, edges: DataFrame, name: str | None = None) -> None:
+        """Merge a snapshot as the next one, unless one of this ``name`` has been merged.
+
+        A name is letters, digits and underscores, and by default the content's :func:`fingerprint`.
+        """
+        name = name or fingerprint(edges)
+        self.merge(edges, self.table.version_for(name), name)
+
+    def merge(self, edges: DataFrame, snapshot: int, name: str = "") -> None:
         """Upsert the pairs of a snapshot. Merging a snapshot's number again changes nothing."""
         if self.table.has(snapshot):
             return
-        counted = unordered_edges(edges).groupBy(*PAIR).agg(F.expr("count(*) AS last_rows"))
-        merged = counted.join(self.table.read().select(*PAIR, "all_rows"), PAIR, "left").selectExpr(
+        pairs = unordered_edges(edges).groupBy(*PAIR)
+        counted = materialize(pairs.agg(F.expr("count(*) AS last_rows")))
+        known = self.table.lookup(counted).select(*PAIR, "all_rows")
+        merged = counted.join(known, PAIR, "left").selectExpr(
             *PAIR,
             "nvl(all_rows, 0) + last_rows AS all_rows",
             "last_rows",
             f"{snapshot}L AS last_snapshot",
         )
-        self.table.commit(snapshot, merged)
+        self.table.commit(snapshot, merged, label=name)
 
     def links(self) -> DataFrame:
         """``src <= dst, old_rows, new_rows, status``, which can be the next run's old edges.
@@ -56,7 +75,9 @@ class CommonNeighbourStore:
 
     def __init__(self, spark: SparkSession, folder: str, hub_degree: int = BLOCK_SIZE):
         self.hub_degree = hub_degree
-        self._links = KeyedTable(spark, f"{folder}/links", "src bigint, dst bigint", PAIR)
+        # Every link is kept in both directions, so one bucket has all neighbours of a vertex.
+        arcs = "src bigint, dst bigint"
+        self._arcs = KeyedTable(spark, f"{folder}/arcs", arcs, PAIR, bucket_by=["src"])
         schema = "src bigint, dst bigint, old_score bigint, new_score bigint"
         self._scores = KeyedTable(spark, f"{folder}/scores", schema, PAIR)
 
@@ -65,16 +86,23 @@ class CommonNeighbourStore:
         if not self._scores.has(0):
             graph = Graph(edges, hub_degree=self.hub_degree)
             columns = ["bigint(NULL) AS old_score", "score AS new_score"]
-            self._links.commit(0, graph.links)
+            self._arcs.commit(0, graph.arcs.where("src <> dst"))
             self._scores.commit(0, common_neighbours(graph).selectExpr(*PAIR, *columns))
 
-    def add_edges(self, edges: DataFrame, version: int) -> None:
+    def add_snapshot(self, edges: DataFrame, name: str | None = None) -> int:
+        """Add edges as :meth:`LinkStore.add_snapshot` does, and return their version."""
+        # A stop between the two tables may have left an earlier snapshot half applied.
+        self._rescore(self._arcs.latest_version())
+        name = name or fingerprint(edges)
+        version = self._arcs.version_for(name)
+        self.add_edges(edges, version, name)
+        return version
+
+    def add_edges(self, edges: DataFrame, version: int, name: str = "") -> None:
         """Insert, update and delete the scores that these edges change. A repeat has no effect."""
-        if not self._scores.has(version):
-            added = self._links.insert_missing(version, unordered_edges(edges.where("src <> dst")))
-            links = self._links.read(version)
-            changes = score_changes(self.scores(version), links, added, self.hub_degree)
-            self._scores.commit(version, changes, deleted="new_score IS NULL")
+        arcs = edges.where("src <> dst").select(both_directions())
+        self._arcs.insert_missing(version, arcs, name)
+        self._rescore(version)
 
     def scores(self, before: int | None = None) -> DataFrame:
         """``src, dst, score`` of the candidates that share a neighbour, now or before a version."""
@@ -88,35 +116,32 @@ class CommonNeighbourStore:
         )
         return self._scores.changes(version).selectExpr("*", action)
 
+    def _rescore(self, version: int) -> None:
+        """A pair gains one for each two-step path with an added leg, and goes once it is linked."""
+        if self._scores.has(version):
+            return
+        added = self._arcs.changes(version)
+        earlier = self._arcs.lookup(added.select("src"), version)
+        nearby = stack([earlier, added.withColumn("is_added", F.lit(True))])
+        gains = _gains(materialize(nearby), added, self.hub_degree)
+        touched = materialize(stack([gains, added.where("src < dst")]))
+        before = self._scores.lookup(touched).selectExpr(*PAIR, "new_score AS old_score")
+        changes = (
+            touched.join(before, PAIR, "left")
+            .where("gain IS NOT NULL OR old_score IS NOT NULL")
+            .selectExpr(*PAIR, "old_score", "nvl(old_score, 0) + gain AS new_score")
+        )
+        self._scores.commit(version, changes, deleted="new_score IS NULL")
+
 
-def score_changes(
-    scores: DataFrame, links: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """``src, dst, old_score, new_score`` of every pair whose score ``added`` changes.
+def _gains(nearby: DataFrame, added: DataFrame, block_size: int) -> DataFrame:
+    """``src < dst, gain``: for unlinked pairs, the two-step paths that use an ``added`` arc.
 
-    ``links`` and the stored ``added`` are disjoint sets of pairs ``src < dst``, and ``scores``
-    belongs to ``links``. A pair gains one for each two-step path with an added leg, and its
-    ``new_score`` is null once it is linked itself.
+    ``nearby`` has all arcs that leave an end of those, with ``is_added`` true or null. One end of
+    every such path is among these vertices, so it also tells which pairs are linked.
     """
-    gains = _new_paths(links, added, block_size).groupBy(*PAIR).agg(F.expr("count(*) AS gain"))
-    touched = materialize(stack([gains.join(stack([links, added]), PAIR, "left_anti"), added]))
-    before = scores.join(touched, PAIR, "left_semi").withColumnRenamed("score", "old_score")
-    return (
-        touched.join(before, PAIR, "left")
-        .where("gain IS NOT NULL OR old_score IS NOT NULL")
-        .selectExpr(*PAIR, "old_score", "nvl(old_score, 0) + gain AS new_score")
-    )
-
-
-def _new_paths(links: DataFrame, added: DataFrame, block_size: int) -> DataFrame:
-    """``src < dst``: the ends of every two-step path that uses an added link, each path once."""
-    first_legs = added.select(both_directions("id", "start"))
-    legs = stack(
-        pairs.select(both_directions("id", "end"), F.lit(is_added).alias("is_added"))
-        for pairs, is_added in ((links, False), (added, True))
-    )
-    centres = materialize(first_legs.select("id").distinct())
-    second_legs = materialize(legs.join(centres, "id", "left_semi"))
-    groups = Groups.of(second_legs, ["id"], block_size)
-    paths = GroupJoin(second_legs, "end", groups)(first_legs, groups.pairs)
-    return paths.where("start < end OR NOT is_added").select(*smaller_first("start", "end"))
+    second_legs = nearby.selectExpr("src AS id", "dst AS end", "is_added")
+    join = GroupJoin(second_legs, "end", Groups.of(second_legs, ["id"], block_size))
+    paths = join.measured(added.toDF("id", "start")).where("start < end OR is_added IS NULL")
+    gains = paths.groupBy(*smaller_first("start", "end")).agg(F.expr("count(*) AS gain"))
+    return gains.join(nearby.select(*smaller_first()), PAIR, "left_anti")

@@ -1,6 +1,7 @@
 """Queries that build snapshots and keep stored tables current, in batches or from the feed.
 
-Given the same ``output`` again, each goes on from what is stored there.
+Given the same ``output`` again, each goes on from what is stored there: that is then the old graph,
+and ``edges_new`` is the next period, unless a snapshot with the same rows has been added before.
 """
 
 from __future__ import annotations
@@ -53,9 +54,10 @@ FROM signed a JOIN signed b ON a.paper_id = b.paper_id AND a.id < b.id GROUP BY
 
 def snapshot_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold the new snapshot into a stored link table, which becomes the next run's old graph."""
+    old, new = read_tables(spark, data_dir, "edges_old", "edges_new")
     links = LinkStore(spark, output_folder(spark, output, "links"))
-    for number, edges in enumerate(read_tables(spark, data_dir, "edges_old", "edges_new")):
-        links.merge(edges, number)
+    links.merge(old, snapshot=0)
+    links.add_snapshot(new)
     return links.links()
 
 
@@ -75,8 +77,7 @@ def incremental_common_neighbours(
     old, new = read_tables(spark, data_dir, "edges_old", "edges_new")
     scores = CommonNeighbourStore(spark, output_folder(spark, output, "scores"))
     scores.initialise(old)
-    scores.add_edges(new, version=1)
-    return scores.changes(version=1)
+    return scores.changes(scores.add_snapshot(new))
 
 
 INCREMENTAL_COMMON_NEIGHBOURS_SQL = f"""

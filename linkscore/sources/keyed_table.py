@@ -1,17 +1,19 @@
-"""A Parquet table that takes numbered batches of upserts and deletes, each exactly once.
+"""A bucketed Parquet table that takes numbered batches of upserts and deletes, each exactly once.
 
-Every version is a folder of changed rows, which counts only once its ``_SUCCESS`` marker is there,
-so a write costs as much as the change. After every few versions the whole table is written as well,
-so a read never merges more than that many. Folders before the last but one ``-full`` folder are no
-longer read and can be left to a retention rule.
+Every version is a folder, which counts only once its ``_SUCCESS`` marker is there. It holds the
+changed rows by bucket, and ``layers.json``, which lists the folders that now make up each bucket. A
+look-up reads only the buckets of its keys, and a bucket is merged into one ``full`` layer when it
+has gathered a few, so a batch costs what it touches. Layers that the last two versions do not list
+are no longer read and can be left to a retention rule.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +21,16 @@ from linkscore.plans import filesystem
 from linkscore.plans.combining import stack
 
 CHANGES_PER_REWRITE = 16
-VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)")
+VERSION_FOLDER = re.compile(r"(\d+)(?:-(\w+))?")
+BUCKET = "key_bucket"
 
 
 class KeyedTable:
-    """A stored table with one row per ``key``. It supports one writer at a time."""
+    """A stored table with one row per ``key``. It supports one writer at a time.
+
+    Rows are bucketed by ``bucket_by``, a part of the key and by default all of it. The first commit
+    fixes the number of ``buckets``, by default at the session's number of shuffle partitions.
+    """
 
     def __init__(
         self,
@@ -32,6 +39,8 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         changes_per_rewrite: int = CHANGES_PER_REWRITE,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -39,74 +48,121 @@ class KeyedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self.changes_per_rewrite = changes_per_rewrite
+        self._bucket_by = list(bucket_by or key)
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def latest_version(self) -> int:
         """The number of the last committed version, or -1 for a table that has none."""
-        return max((version for version, _ in self._folders()), default=-1)
+        return self._latest()[0]
 
     def has(self, version: int) -> bool:
         """Whether this version is committed, or has been passed by a later one."""
         return version <= self.latest_version()
 
+    def version_for(self, label: str) -> int:
+        """The version that was committed under this label, or else the next free one."""
+        version, folder = self._latest(label=label)
+        return version if folder else self.latest_version() + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before a version, which a replayed batch needs."""
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
-        layers = [
-            reader.parquet(path).withColumn("_version", F.lit(version))
-            for version, path in self._folders(before)
-        ]
-        rows, *later = layers or [reader.parquet()]
-        if later:
-            changes = stack(later)
-            if len(later) > 1:
-                values = [name for name in changes.columns if name not in self.key]
-                latest = [F.max_by(name, "_version").alias(name) for name in values]
-                changes = changes.groupBy(*self.key).agg(*latest)
-            rows = stack([rows.join(stack(later), self.key, "left_anti"), changes])
-        return rows.where("NOT _deleted").select(*self.columns)
+        return self._merged(self._layers(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. For a small batch the table is not shuffled."""
-        return self.read(before).join(wanted.select(*self.key).distinct(), self.key, "left_semi")
+        """The rows that match a row of the stored ``wanted`` in the key columns that it has."""
+        layers, on = self._layers(before), [name for name in self.key if name in wanted.columns]
+        if any(layers):
+            touched = wanted.agg(F.collect_set(self._bucket_of(len(layers)))).first()[0]
+            layers = [layers[bucket] for bucket in touched]
+        return self._merged(layers).join(wanted.select(*on).distinct(), on, "left_semi")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were given to the commit of this version, deleted ones included."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, "changes"))
+        found, folder = self._latest(version + 1)
+        layers = self._written(f"{folder}/changes").values() if found == version else []
+        return self._scan(layers).select(*self.columns)
 
-    def insert_missing(self, version: int, keys: DataFrame) -> DataFrame:
+    def insert_missing(self, version: int, keys: DataFrame, label: str = "") -> DataFrame:
         """For a table of keys only: commit and return those that it lacked before ``version``."""
-        known = self.lookup(keys, version)
-        self.commit(version, keys.distinct().join(known, self.key, "left_anti"))
+        if not self.has(version):
+            missing = keys.distinct().join(self.lookup(keys), self.key, "left_anti")
+            self.commit(version, missing, label=label)
         return self.changes(version)
 
-    def commit(self, version: int, changes: DataFrame, deleted: str = "false") -> None:
+    def commit(
+        self, version: int, changes: DataFrame, deleted: str = "false", label: str = ""
+    ) -> None:
         """Upsert one row per key, deleting those for which the SQL condition ``deleted`` holds.
 
         Committing a version again does nothing, so a restarted job can simply repeat its calls.
         """
         if self.has(version):
             return
-        self._write(changes, deleted, self._folder(version, "changes"))
-        if len(self._folders()) > self.changes_per_rewrite:
-            self._write(self.read(), "false", self._folder(version, "full"))
-
-    def _write(self, rows: DataFrame, deleted: str, folder: str) -> None:
-        """Write a folder that is not committed, over whatever a stopped attempt has left in it."""
-        writer = rows.selectExpr(*self.columns, f"{deleted} AS _deleted").write
-        writer.mode("overwrite").options(**filesystem.MARK_SUCCESS).parquet(folder)
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+        folder, layers = f"{version:010d}-{label}".rstrip("-"), self._layers()
+        if not VERSION_FOLDER.fullmatch(folder):
+            raise ValueError(f"A label is letters, digits and underscores, not {label!r}.")
+        rows = changes.withColumn("_deleted", F.expr(deleted))
+        for bucket, layer in self._write(rows, version, f"{folder}/changes", len(layers)).items():
+            layers[bucket].append(layer)
+        deep = [bucket for bucket, its in enumerate(layers) if len(its) > self.changes_per_rewrite]
+        if deep:
+            rows = self._merged([layers[bucket] for bucket in deep])
+            rows = rows.withColumn("_deleted", F.lit(False))
+            merged = self._write(rows, version, f"{folder}/full", len(layers))
+            for bucket in deep:
+                layers[bucket] = [merged[bucket]] if bucket in merged else []
+        filesystem.write_text(self.spark, f"{self.path}/{folder}/layers.json", json.dumps(layers))
+        filesystem.mark_complete(self.spark, f"{self.path}/{folder}")
+
+    def _merged(self, buckets: list[list[str]]) -> DataFrame:
+        """The live rows of some buckets. Their first layers, the bulk, are only filtered."""
+        rows = self._scan(layers[0] for layers in buckets if layers)
+        if later := [layer for layers in buckets for layer in layers[1:]]:
+            changes = newest = self._scan(later)
+            if any(len(layers) > 2 for layers in buckets):
+                values = [name for name in changes.columns if name not in self.key]
+                latest = [F.max_by(name, "_version").alias(name) for name in values]
+                newest = changes.groupBy(*self.key).agg(*latest)
+            rows = stack([rows.join(changes, self.key, "left_anti"), newest])
+        return rows.where("NOT _deleted").select(*self.columns)
 
-    def _folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Number and path of the last full copy, if any, and of the changes since, in order."""
-        found = []
+    def _scan(self, layers: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
+        return reader.parquet(*(f"{self.path}/{layer}" for layer in layers))
+
+    def _write(self, rows: DataFrame, version: int, folder: str, buckets: int) -> dict[int, str]:
+        """Write layers that are not committed, over whatever a stopped attempt has left of them."""
+        stamp = F.lit(version).cast("long").alias("_version")
+        placed = rows.select(*self.columns, "_deleted", stamp, self._bucket_of(buckets))
+        writer = placed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{folder}")
+        return self._written(folder)
+
+    def _written(self, folder: str) -> dict[int, str]:
+        names = filesystem.entries(self.spark, f"{self.path}/{folder}")
+        layers = [name for name in names if name.startswith(f"{BUCKET}=")]
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in layers}
+
+    def _bucket_of(self, buckets: int) -> Column:
+        types = StructType.fromDDL(self.schema)
+        typed = (F.col(name).cast(types[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).alias(BUCKET)
+
+    def _layers(self, before: int | None = None) -> list[list[str]]:
+        """Each bucket's layers, oldest first."""
+        _, folder = self._latest(before)
+        if not folder:
+            return [[] for _ in range(self._first_buckets)]
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/layers.json"))
+
+    def _latest(self, before: int | None = None, label: str | None = None) -> tuple[int, str]:
+        """Number and folder of the last committed version that qualifies, or -1 and ""."""
         for name in sorted(filesystem.entries(self.spark, self.path), reverse=True):
-            match, folder = VERSION_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if filesystem.is_complete(self.spark, folder):
-                found.append((int(match[1]), folder))
-                if match[2] == "full":
-                    break
-        return found[::-1]
+            if (
+                (match := VERSION_FOLDER.fullmatch(name))
+                and (before is None or int(match[1]) < before)
+                and (label is None or match[2] == label)
+                and filesystem.is_complete(self.spark, f"{self.path}/{name}")
+            ):
+                return int(match[1]), name
+        return -1, ""

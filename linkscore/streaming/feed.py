@@ -24,6 +24,13 @@ from linkscore.sources.tables import SCHEMAS
 MAX_BATCH_BYTES = 8 * 2**30
 # The version that holds a table's starting rows. Batch n writes version n + 1.
 INITIAL_VERSION = 0
+# The state has a row per event ever seen, so it is kept on disk, and a batch uploads its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,7 +54,8 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     """
     stamped = events.withColumn("batch_time", F.current_timestamp())
     is_first = F.expr("min(batch_time) = max(batch_time) AS is_first")
-    return stamped.groupBy(*events.columns).agg(is_first).where("is_first").drop("is_first")
+    values = (F.first(name).alias(name) for name in events.columns if name != "event_id")
+    return stamped.groupBy("event_id").agg(is_first, *values).where("is_first").drop("is_first")
 
 
 class FeedJob(ABC):
@@ -68,7 +76,8 @@ class FeedJob(ABC):
     ) -> StreamingQuery:
         """Process the feed at an interval such as ``"1 minute"``, or else until it is drained.
 
-        The first start fixes the number of ``state_partitions``, by default one per core.
+        The first start fixes the number of ``state_partitions``, by default at the session's
+        number of shuffle partitions.
         """
         with scratch_scope(self.spark):
             self._initialise()
@@ -80,8 +89,9 @@ class FeedJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        setting = "spark.sql.shuffle.partitions"
+        partitions = {setting: str(state_partitions or self.spark.conf.get(setting))}
+        with temporary_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ class VertexDegrees(FeedJob):
         return self.degrees.read()
 
     def _initialise(self) -> None:
+        if self.degrees.has(INITIAL_VERSION):
+            return
         self.links.commit(INITIAL_VERSION, unordered_edges(self.old).distinct())
         counted = adjacency(self.links.read(INITIAL_VERSION + 1)).groupBy("id").count()
         degrees = counted.selectExpr("id", "count AS degree", "0L AS gained")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkscore.operators.incremental import CommonNeighbourStore, LinkStore
 from linkscore.queries import updates
+from linkscore.session import temporary_settings
 from linkscore.sources.keyed_table import KeyedTable
 from linkscore.sources.tables import read_tables
 from linkscore.streaming import (
@@ -20,6 +22,7 @@ from linkscore.streaming import (
     VertexDegrees,
     read_feed,
 )
+from tests.brute_force import PlainGraph
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, frame, rows_of, stored_rows
 
@@ -108,7 +111,54 @@ def test_a_keyed_table_equals_a_dictionary_through_rewrites(spark, tmp_path):
         history.append(sorted(expected.items()))
         assert rows_of(table.read()) == history[-1]
         assert rows_of(table.read(before=version)) == history[-2]
-    assert list(tmp_path.glob("*-full"))
+    assert list(tmp_path.glob("*/full"))
+
+
+def test_a_batch_of_one_event_reads_and_rewrites_only_its_buckets(spark, tmp_path, monkeypatch):
+    feed, old = tmp_path / "feed", spark.range(500).selectExpr("id AS src", "id + 1 AS dst")
+    feed.mkdir()
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        job = VertexDegrees(old, str(tmp_path / "job"))
+    job.degrees.changes_per_rewrite = 1
+    job.catch_up(read_feed(spark, str(feed)))
+    write_table(feed / "one.parquet", "edge_feed", [(1, 3, 400, None, None)])
+
+    scan, buckets = KeyedTable._scan, set()
+
+    def recording_scan(table, layers):
+        layers = list(layers)
+        buckets.update((table.path, layer.rpartition("/")[2]) for layer in layers)
+        return scan(table, layers)
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording_scan)
+    job.start(read_feed(spark, str(feed))).awaitTermination()
+    assert Counter(path for path, _ in buckets) == {job.links.path: 1, job.degrees.path: 2}
+    assert len(list(tmp_path.glob("job/degrees/*/full/*=*"))) == 2
+    assert rows_of(job.result().where("gained > 0")) == [(3, 3, 1), (400, 3, 1)]
+
+
+def test_three_periods_on_one_output_equal_a_recomputation(spark, tmp_path):
+    periods = [[(1, 2), (2, 3), (3, 4)], [(1, 2), (2, 5)], [(4, 5), (1, 3)], [(5, 6), (2, 4)]]
+
+    def scores(upto):
+        ranking = PlainGraph(sum(periods[: upto + 1], [])).ranking("common_neighbours")
+        return {(src, dst): score for src, dst, score in ranking if score}
+
+    for run, (period, latest) in enumerate([(1, 1), (2, 2), (1, 2), (3, 3), (3, 3)]):
+        data = tmp_path / f"run-{run}"
+        data.mkdir()
+        write_table(data / "edges_old.parquet", "edges_old", periods[0])
+        write_table(data / "edges_new.parquet", "edges_new", periods[period][:: (-1) ** run])
+
+        merged = updates.snapshot_merge(spark, str(data), str(tmp_path / "links"))
+        old, new = Counter(sum(periods[:latest], [])), Counter(periods[latest])
+        expected = sorted((*pair, old[pair], new[pair]) for pair in old + new)
+        assert rows_of(merged.drop("status")) == expected
+
+        changes = updates.incremental_common_neighbours(spark, str(data), str(tmp_path / "scores"))
+        before, after = scores(period - 1), scores(period)
+        both = sorted((*pair, before.get(pair), after.get(pair)) for pair in before | after)
+        assert rows_of(changes.drop("action")) == [row for row in both if row[2] != row[3]]
 
 
 def test_an_unfinished_version_is_invisible_and_a_repeated_one_ignored(spark, tmp_path):
