@@ -1,28 +1,58 @@
-"""What a model's scores mean as probabilities, by isotonic regression."""
+"""What a model's scores mean as probabilities, by isotonic regression.
+
+Plot the running number of links against the running number of pairs, in score order. The isotonic
+fit is the slope of that curve's lower convex hull, which is found as in Quickhull: every pass
+splits each chord at the point that lies deepest below it. The area left to search shrinks fourfold
+in a pass, so the passes grow with the logarithm of the counts, and each is one aggregation and one
+join.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkscore.evaluation.sensitivity import labelled_scores
-from linkscore.plans.workspace import store
+from linkscore.plans.ordering import with_running_totals
+from linkscore.plans.workspace import read_together, store
+
+# Twice the area between a point and its chord, exactly; positive below the chord.
+_DEPTH = (
+    "CAST(last.y - first.y AS decimal(18)) * (point.x - first.x)"
+    " - CAST(point.y - first.y AS decimal(18)) * (last.x - first.x)"
+)
 
 
 def calibrate_scores(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """``score, pairs, linked, probability`` for each distinct score of the pairs not in ``old``.
 
     ``probability`` is the least-squares fit to "the pair is in ``new``" that never falls as the
-    score rises. Pairs are counted per score first. The fit then pools each range of scores in its
-    own task, and only the resulting steps are merged centrally.
+    score rises.
     """
-    counts = labelled_scores(scored, old, new).where("score IS NOT NULL")
-    points = store(counts.selectExpr("*", "linked / pairs AS rate"))
-    if not points.rows:
-        return points.frame.withColumnRenamed("rate", "probability")
-    regression = IsotonicRegression(
-        featuresCol="score", labelCol="rate", weightCol="pairs", predictionCol="probability"
-    )
-    return regression.fit(points.frame).transform(points.frame).selectExpr(
-        "score", "pairs", "linked", "least(greatest(probability, 0D), 1D) AS probability"
+    return isotonic_fit(labelled_scores(scored, old, new).where("score IS NOT NULL"))
+
+
+def isotonic_fit(counts: DataFrame) -> DataFrame:
+    """Add ``probability`` to a table of ``pairs`` and ``linked`` for each distinct ``score``."""
+    kept = ["score", "pairs", "linked"]
+    points = with_running_totals(counts, ["score"], {"x": "pairs", "y": "linked"}).selectExpr(
+        *kept,
+        "struct(x, y) AS point",
+        "struct(0L AS x, 0L AS y) AS first",
+        "struct(all_x AS x, all_y AS y) AS last",
     )
+    passes = []
+    while not passes or passes[-1].figures["unsettled"]:
+        below = points.withColumn("depth", F.expr(_DEPTH)).where("depth > 0")
+        corners = below.groupBy("first").agg(F.expr("max(struct(depth, point)).point AS corner"))
+        split = points.join(corners, "first", "left").selectExpr(
+            *kept,
+            "point",
+            "if(point.x > corner.x, corner, first) AS first",
+            "if(point.x <= corner.x, corner, last) AS last",
+            "corner IS NULL AS settled",
+        )
+        passes.append(store(split, unsettled="count_if(NOT settled)"))
+        points = passes[-1].frame.where("NOT settled")
+    slope = "(last.y - first.y) / (last.x - first.x) AS probability"
+    return read_together(passes).where("settled").selectExpr(*kept, slope)

@@ -1,8 +1,8 @@
 """Close-knit communities of bounded size, so that the all-pairs scorers can run on each.
 
 Communities come from label propagation (Raghavan, Albert and Kumara, 2007): every vertex takes the
-label that is commonest among itself and its neighbours. Hubs take labels but pass none on, since
-working with a consortium does not make its members a community.
+label that weighs most among its neighbours. A vote weighs one over the root of the voter's degree,
+since working with a consortium says less than working with one colleague. Every link votes.
 """
 
 from __future__ import annotations
@@ -11,38 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import DEFAULT_SEED, PAIR, seeded_hash
-from linkscore.operators.graph import Graph, keep_where
+from linkscore.operators.graph import Graph, at_both_ends
 from linkscore.plans.combining import stack
-from linkscore.plans.iteration import iterate
-from linkscore.plans.ordering import with_positions
+from linkscore.plans.ordering import with_running_totals
 from linkscore.plans.workspace import Stored, materialize, store
 
 # About half a million pairs in the largest community.
 MAX_COMMUNITY_SIZE = 1_000
-# A vertex with more neighbours than this passes no label on.
-MAX_VOTER_DEGREE = 500
-# After this many passes a label marks a small team. Teams stay together when a community is cut.
-TEAM_PASSES = 2
+# Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
+FULL_VOTE = 1 << 24
 
 
 def find_communities(
-    graph: Graph,
-    max_size: int = MAX_COMMUNITY_SIZE,
-    max_voter_degree: int = MAX_VOTER_DEGREE,
-    passes: int = 8,
-    seed: int = DEFAULT_SEED,
+    graph: Graph, max_size: int = MAX_COMMUNITY_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``id, community, community_size`` of every vertex; the smallest id names a community."""
-    labels = _propagate_labels(graph, max_voter_degree, passes, seed)
+    """``id, community, community_size`` of every vertex; the smallest id names a community.
+
+    One of more than ``max_size`` vertices is split into connected pieces, along its weakest links.
+    """
+    labels = _propagate_labels(graph, seed)
     communities = _summarise(labels)
     if communities.figures["largest"] > max_size:
-        sized = labels.join(communities.frame, "label", "left")
-        placed = with_positions(sized, ["team", "id"], ["label"])
-        even_size = f"ceil(community_size / ceil(community_size / {max_size}))"
-        piece = f"struct(label, (position - 1) div {even_size} AS piece) AS label"
-        labels = materialize(placed.selectExpr("id", piece))
+        large = communities.frame.where(f"community_size > {max_size}")
+        pieces = _grow_pieces(graph, labels.join(large, "label", "left_semi"), max_size, seed)
+        labelled = labels.join(pieces, "id", "left").fillna(0, ["piece"])
+        labels = materialize(labelled.selectExpr("id", "struct(label, piece) AS label"))
         communities = _summarise(labels)
-    return labels.select("id", "label").join(communities.frame, "label", "left").drop("label")
+    return labels.join(communities.frame, "label", "left").drop("label")
 
 
 def split_graph(graph: Graph, communities: DataFrame) -> Graph:
@@ -53,21 +48,68 @@ def split_graph(graph: Graph, communities: DataFrame) -> Graph:
     return Graph(edges, members, ["community"], graph.hub_degree)
 
 
-def _propagate_labels(graph: Graph, max_voter_degree: int, passes: int, seed: int) -> DataFrame:
-    """``id, label, team``. Labels are hashes, so "the largest wins a tie" favours nobody."""
-    hubs = graph.degrees.where(f"degree > {max_voter_degree}")
-    voters = keep_where(graph.legs, "id", hubs, [], "left_anti")
-    legs = stack([voters, graph.degrees.selectExpr("id", "id AS neighbour")])
-    with graph.stepping(legs) as step:
+def _propagate_labels(graph: Graph, seed: int) -> DataFrame:
+    """``id, label`` once nothing changes. Labels are hashes, so the tie rule favours nobody.
+
+    Simultaneous voting with such weights always ends in a state that returns after two passes
+    (Poljak and Sůra, 1983). A vertex that still alternates then takes the larger of its two labels.
+    """
+    votes = graph.degrees.selectExpr("id", f"ceil({FULL_VOTE} / sqrt(greatest(degree, 1))) AS vote")
+    itself = graph.degrees.selectExpr("id", "id AS neighbour", "0L AS vote")
+    with graph.stepping(stack([graph.legs.join(votes, "id"), itself])) as step:
+
+        def vote(labels: DataFrame, remember: str) -> DataFrame:
+            own = F.expr(f"max(if(vote = 0, {remember}, NULL)) AS earlier")
+            tallies = step(labels).groupBy("id", "label").agg(F.expr("sum(vote) AS votes"), own)
+            return tallies.groupBy("id").agg(
+                F.expr("max(struct(votes, label)).label AS label"),
+                F.expr("max(earlier) AS earlier"),
+            )
+
+        labels = store(graph.degrees.select("id", seeded_hash(seed, "id").alias("label")))
+        while labels.figures.get("changed", True):
+            twice = vote(vote(labels.frame, "label"), "array(earlier, label)")
+            superseded, labels = labels, store(twice, changed="count_if(label <> earlier[0])")
+            superseded.discard()
+    return labels.frame.selectExpr("id", "greatest(label, earlier[1]) AS label")
+
+
+def _grow_pieces(graph: Graph, members: DataFrame, max_size: int, seed: int) -> DataFrame:
+    """``id, piece``: rebuild communities from single vertices until no two linked pieces fit."""
+    members = materialize(members)
+    inner = graph.at_both_ends(graph.arcs, members).where("src_label = dst_label")
+    ties = inner.selectExpr(*PAIR, "1L AS links")
+    pieces = store(members.selectExpr("id", "id AS piece"))
+    while True:
+        sizes = pieces.frame.groupBy(F.expr("piece AS id")).agg(F.expr("count(*) AS size"))
+        fitting = store(
+            at_both_ends(ties, sizes).where(f"src <> dst AND src_size + dst_size <= {max_size}")
+        )
+        if not fitting.rows:
+            return pieces.frame
+        moves = materialize(_mergers(fitting.frame, max_size, seed))
+        renamed = (F.expr(f"nvl({end}_into, {end}) AS {end}") for end in PAIR)
+        ties = at_both_ends(fitting.frame, moves).groupBy(*renamed).agg(F.expr("sum(links) links"))
+        moved = pieces.frame.join(moves.toDF("piece", "into"), "piece", "left")
+        superseded, pieces = pieces, store(moved.selectExpr("id", "nvl(`into`, piece) AS piece"))
+        superseded.discard()
+
 
-        def vote(labels: DataFrame, _: int) -> DataFrame:
-            votes = step(labels).groupBy("id", "label").count()
-            return votes.groupBy("id").agg(F.expr("max(struct(count, label)).label AS label"))
+def _mergers(ties: DataFrame, max_size: int, seed: int) -> DataFrame:
+    """``id, into``: every piece applies to the one that it is most densely linked with.
 
-        start = graph.degrees.select("id", seeded_hash(seed, "id").alias("label"))
-        teams = iterate(start, vote, TEAM_PASSES)
-        labels = iterate(teams, vote, passes - TEAM_PASSES, passes_per_store=3)
-    return labels.join(teams.withColumnRenamed("label", "team"), "id", "left")
+    A piece that has applicants stays, and takes the closest of them while there is room. Of two
+    that choose each other, only one applies, so some pieces merge in every round.
+    """
+    density = F.expr("links / (src_size * dst_size) AS density")
+    luck = seeded_hash(seed, F.least(*PAIR), F.greatest(*PAIR)).alias("luck")
+    best = F.max(F.struct(density, luck, "dst", "dst_size")).alias("best")
+    choices = materialize(ties.groupBy("src", "src_size").agg(best).select("*", "best.*"))
+    returned = choices.where("src < dst").selectExpr("dst AS src", "src AS dst")
+    applying = choices.join(returned, PAIR, "left_anti")
+    free = applying.join(applying.selectExpr("dst AS src").distinct(), "src", "left_anti")
+    queued = with_running_totals(free, [F.desc("density"), "luck"], {"taken": "src_size"}, ["dst"])
+    return queued.where(f"dst_size + taken <= {max_size}").select(*PAIR).toDF("id", "into")
 
 
 def _summarise(labels: DataFrame) -> Stored:

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from linkscore import Graph, jaccard_coefficient
-from linkscore.learning.calibration import calibrate_scores
+from linkscore.learning.calibration import calibrate_scores, isotonic_fit
 from linkscore.learning.classifier import predict_links, train_classifier
 from linkscore.learning.communities import find_communities, split_graph
 from linkscore.learning.embeddings import learn_embeddings
 from linkscore.queries import inputs, learning
 from linkscore.queries.definitions import LABELLED_SCORES
+from linkscore.session import temporary_settings
 from tests.brute_force import PlainGraph
 from tests.support import SCORED, frame, ids, rows_of, run_sql, stored_rows
 
@@ -43,6 +44,16 @@ def embedding_auc(embeddings, plain):
     return auc(scores[linked], scores[np.triu(~linked, 1)])
 
 
+def pooled_violators(counts):
+    """The isotonic fit of ``(linked, pairs)`` in score order."""
+    pools = []
+    for linked, pairs in counts:
+        pools.append(np.array([linked, pairs, 1]))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            pools.append(pools.pop() + pools.pop())
+    return [linked / pairs for linked, pairs, scores in pools for _ in range(scores)]
+
+
 def test_classifier_beats_common_neighbours_on_held_out_pairs(spark, medium_data, tmp_path):
     model = str(tmp_path / "model")
     old, new = simple_graph(medium_data), simple_graph(medium_data, "edges_new")
@@ -94,17 +105,30 @@ def test_classifier_without_a_positive_example_predicts_none(spark, tmp_path):
 def test_calibration_equals_pooling_adjacent_violators(spark, request, as_on_a_cluster, data):
     data_dir = request.getfixturevalue(data)
     counts = run_sql(f"WITH {LABELLED_SCORES} FROM per_score ORDER BY score", data_dir).to_pylist()
-    pools = []
-    for row in counts:
-        pools.append(np.array([row["linked"], row["pairs"], 1]))
-        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
-            pools.append(pools.pop() + pools.pop())
     fitted = rows_of(learning.score_calibration(spark, data_dir))
     assert [row[:3] for row in fitted] == [tuple(row.values()) for row in counts]
-    expected = [linked / pairs for linked, pairs, scores in pools for _ in range(scores)]
+    expected = pooled_violators((row["linked"], row["pairs"]) for row in counts)
     assert [row[3] for row in fitted] == pytest.approx(expected, abs=1e-12)
 
 
+def test_calibration_of_distinct_scores_across_many_partitions(spark, as_on_a_cluster):
+    linked = (np.random.default_rng(1).random(20_000) < np.linspace(0, 1, 20_000) ** 2).astype(int)
+    rows = [(score, 1, hit) for score, hit in enumerate(linked.tolist())]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        fitted = isotonic_fit(frame(spark, rows, "score double, pairs bigint, linked bigint"))
+    expected = pooled_violators((hit, 1) for hit in linked)
+    assert [row[3] for row in rows_of(fitted)] == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_classifier_can_be_trained_again_on_the_same_path(spark, tmp_path):
+    graph, path = Graph(frame(spark, [(1, 2), (2, 3)])), str(tmp_path / "model")
+    for new, probability in (([(7, 8)], 0.0), ([(1, 3)], 1.0)):
+        train_classifier(graph, frame(spark, new), path)
+        assert rows_of(predict_links(graph, path)) == [(1, 3, probability)]
+    with pytest.raises(FileExistsError):
+        train_classifier(graph, None, path, mode="errorifexists")
+
+
 def test_nothing_to_calibrate(spark):
     linked = frame(spark, [(2, 1)])
     assert rows_of(calibrate_scores(frame(spark, [(1, 2, 0.5)], SCORED), linked, linked)) == []
@@ -115,6 +139,13 @@ def test_embeddings_tell_links_from_other_pairs(spark, medium_data):
     assert embedding_auc(embeddings, simple_graph(medium_data)) > 0.98
 
 
+@pytest.mark.parametrize("density", [0.01, 0.02])
+def test_embeddings_learn_graphs_without_any_structure(spark, density):
+    linked = np.triu(np.random.default_rng(1).random((2_000, 2_000)) < density, 1)
+    links = list(map(tuple, np.argwhere(linked).tolist()))
+    assert embedding_auc(learn_embeddings(Graph(frame(spark, links))), PlainGraph(links)) > 0.9
+
+
 def test_embeddings_keep_the_hangers_on_of_a_hub_apart(spark, small_data, as_on_a_cluster):
     links = simple_graph(small_data).links()
     links += [(links[0][0], -leaf) for leaf in range(1, len(links) // 2)]
@@ -137,6 +168,12 @@ def test_everyone_gets_ten_new_partners_some_beyond_two_hops(spark, request, dat
     if data == "medium_data":
         by_chance = len(set(new.links()) - set(old.links())) / (len(old.neighbours) ** 2 / 2)
         assert sum(b in new.around(a) for a, b in pairs) > 20 * by_chance * len(pairs)
+    vertices, vectors = map(np.array, zip(*rows_of(learning.vertex_embeddings(spark, data_dir))))
+    exact = set()
+    for vertex, scores in zip(vertices.tolist(), vectors @ vectors.T):
+        scores[np.isin(vertices, [vertex, *old.around(vertex)])] = -np.inf
+        exact.update((vertex, partner) for partner in vertices[np.argsort(-scores)[:10]].tolist())
+    assert len(pairs & exact) >= 0.9 * len(exact)
 
 
 def test_communities_are_close_knit(spark, medium_data):
@@ -154,18 +191,31 @@ def test_communities_are_close_knit(spark, medium_data):
     assert modularity > 0.7
 
 
-def test_communities_ignore_hubs_respect_the_size_and_can_be_scored(spark):
+def test_a_hub_does_not_merge_communities_and_they_can_be_scored(spark):
     cliques = [*combinations(range(5), 2), *combinations(range(10, 24), 2)][1:]
     edges = [*cliques, *((99, end) for link in cliques for end in link), (None, 1), (3, 3)]
     graph = Graph(frame(spark, edges), ids(spark, [50]))
-    communities = find_communities(graph, max_size=6, max_voter_degree=15)
-    sizes = Counter(label for _, label, _ in rows_of(communities))
-    assert sizes[0] == 5
-    assert sorted(sizes.values()) == [1, 5, 5, 5, 5]
+    communities = find_communities(graph)
+    assert Counter(label for _, label, _ in rows_of(communities)) == {0: 5, 10: 15, 50: 1}
     scores = jaccard_coefficient(split_graph(graph, communities), include_zeros=True)
     assert rows_of(scores, "community", "src", "dst", "score") == [(0, 0, 1, 1.0)]
 
 
+def test_stars_are_one_community_whatever_their_degree(spark):
+    edges = [(-leaves, 1_000 * leaves + leaf) for leaves in (500, 501) for leaf in range(leaves)]
+    found = rows_of(find_communities(Graph(frame(spark, edges))))
+    assert Counter(label for _, label, _ in found) == {-500: 501, -501: 502}
+
+
+def test_a_large_community_is_split_into_connected_pieces_that_cannot_merge(spark):
+    links = [pair for pair in combinations(range(30), 2) if sum(pair) % 3]
+    found = rows_of(find_communities(Graph(frame(spark, links)), max_size=7))
+    piece, size = ({row[0]: row[column] for row in found} for column in (1, 2))
+    within = PlainGraph([(a, b) for a, b in links if piece[a] == piece[b]], piece)
+    assert all(len(within.hops_from(vertex)) == size[vertex] <= 7 for vertex in range(30))
+    assert all(size[a] + size[b] > 7 for a, b in links if piece[a] != piece[b])
+
+
 def test_each_community_is_ranked_as_a_graph_of_its_own(spark, odd_data):
     links, members = simple_graph(odd_data).links(), defaultdict(set)
     for vertex, community, _ in rows_of(learning.research_communities(spark, odd_data)):
