@@ -13,7 +13,7 @@ from linkscore.queries import catalog
 from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in catalog().items() if query.sql}
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
 @pytest.fixture
@@ -35,11 +35,12 @@ def executed(monkeypatch):
     return frames
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", catalog())
 def test_on_sample_tables_without_cross_joins_or_python(spark, small_data, executed, name):
     with scratch_scope(spark):
-        result = QUERIES[name].run(spark, small_data)
-        assert_matches_sql(result, QUERIES[name].sql, small_data)
+        result = catalog()[name].run(spark, small_data)
+        if name in QUERIES:
+            assert_matches_sql(result, QUERIES[name].sql, small_data)
         for step in (*executed, result):
             assert not UNSCALABLE.search(step._jdf.queryExecution().sparkPlan().toString())
 
