@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
 ``labels`` and ``benchmark`` tables, and all but the last return the columns that they were given.
 Null and empty texts, and rows without an id, pass every filter that they do not fail by their own
-text. Rows that share an id are never taken for copies of each other. No documents give no sequences.
+text. Rows that share an id are never taken for copies of each other. No documents give no
+sequences.
 """
 
 from __future__ import annotations
