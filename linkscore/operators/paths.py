@@ -12,7 +12,7 @@ from linkscore.functions.pairs import smaller_first
 from linkscore.operators.graph import Graph, Step, keep_where
 from linkscore.plans.combining import stack
 from linkscore.plans.ordering import with_positions
-from linkscore.plans.workspace import Stored, materialize, read_together, store
+from linkscore.plans.workspace import materialize, read_together, store
 
 HOPS_PER_STORE = 4
 

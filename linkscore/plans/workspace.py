@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -45,13 +45,14 @@ class Stored:
 
 def store(frame: DataFrame, **figures: str) -> Stored:
     """Write an intermediate table. ``figures`` are SQL aggregates computed in the same pass."""
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
-    path = _scratch_path(frame.sparkSession)
-    observed = frame.observe(observation, F.expr("count(*) AS row_count"), *aggregates)
-    written = _write(observed, path, frame.sparkSession)
-    gathered = dict(observation.get)
-    return Stored(written, gathered.pop("row_count"), gathered, path)
+    return _store_at(_scratch_path(frame.sparkSession), frame, figures)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
+    """Store what ``compute`` returns, and free the intermediate tables that it made on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return _store_at(path, compute(), {})
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -115,6 +116,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove_scratch(spark, folder)
 
 
+def _store_at(path: str, frame: DataFrame, figures: dict[str, str]) -> Stored:
+    observation = Observation()
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
+    observed = frame.observe(observation, F.expr("count(*) AS row_count"), *aggregates)
+    written = _write(observed, path, frame.sparkSession)
+    gathered = dict(observation.get)
+    return Stored(written, gathered.pop("row_count"), gathered, path)
+
+
 def _write(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

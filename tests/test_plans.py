@@ -111,6 +111,17 @@ def test_a_scope_frees_only_its_own_tables(spark):
     assert outer.frame.count() == 3
 
 
+def test_an_outcome_outlives_the_tables_that_it_came_from(spark):
+    steps = []
+
+    def compute():
+        steps.append(workspace.store(spark.range(4)))
+        return steps[0].frame.where("id > 1")
+
+    assert rows_of(workspace.store_outcome(spark, compute).frame) == [(2,), (3,)]
+    assert not Path(urlparse(steps[0].path).path).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
