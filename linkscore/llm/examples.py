@@ -13,15 +13,17 @@ def labelled_texts(
 ) -> DataFrame:
     """``doc_id, label`` and ``described_by``, a function of the text, for the labelled documents.
 
-    Beyond ``max_examples`` labels, a hash of the id chooses that many. ``labels`` has ``doc_id``
-    and ``label`` (0 or 1), and rows in which either is null are ignored. An id that is labelled
-    both ways counts as 1, and one with several texts gives the least of their descriptions.
+    Beyond ``max_examples`` labels, a hash of the id chooses up to that many. ``labels`` has
+    ``doc_id`` and ``label`` (0 or 1), and rows in which either is null are ignored. An id that is
+    labelled both ways counts as 1, and one with several texts gives the least of their
+    descriptions.
     """
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(label) <> 0) AS label").dropna()
     chosen = given.groupBy("doc_id").agg(F.expr("max(label) AS label"))
     rows = given.count()
     if rows > max_examples:
-        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(rows))
+        chosen = chosen.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples)
     described = (
         docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         .join(broadcast_if_few(chosen, min(rows, max_examples)), "doc_id")

@@ -74,7 +74,8 @@ def test_examples_are_bounded_and_count_once(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = label_table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (None, 1)])
     assert bag(labelled_texts(docs, labels, 10)) == {(1, 1, "a"): 1, (2, 0, None): 1}
-    assert labelled_texts(docs, labels, 1).count() == 1
+    many = spark.range(5_000).selectExpr("id AS doc_id", "'' AS text", "1 AS label")
+    assert 900 < labelled_texts(many, many, 1_000).count() <= 1_000
 
 
 def test_partition_sums_give_the_ridge_solution(spark):
