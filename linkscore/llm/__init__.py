@@ -1 +1,5 @@
-"""Operators that turn raw documents into training data for language models."""
+"""Operators that turn raw documents into training data for language models; see ``README.md`` here.
+
+Nothing else in the library depends on this package. Import each operator from its own module, so
+that a Python worker loads only the libraries that its task needs.
+"""
