@@ -55,13 +55,7 @@ class Overlap:
     @cached_property
     def listed(self) -> DataFrame:
         """``src, dst, shared, src_degree, dst_degree`` where an ordinary neighbour is shared."""
-        graph = self.graph
-        legs, groups = self._among(graph.legs, "neighbour"), None
-        if self.hubs is not None:
-            legs = keep_where(legs, "id", self.hubs, graph.keys, "left_anti")
-            groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
-        counted = graph.per_candidate(graph.wedges(legs, groups), F.expr("count(*) AS ordinary"))
-        return materialize(self._described(counted))
+        return materialize(self._described(self._ordinary_counts()).drop("ordinary"))
 
     @cached_property
     def circles(self) -> DataFrame:
@@ -80,23 +74,27 @@ class Overlap:
         """The candidates among ``pairs`` (``src < dst``) that :attr:`listed` lacks, in its form."""
         key = self.graph.pair_key
         others = self.graph.unlinked(pairs.select(*key).distinct())
-        return self._described(
-            others.join(self.listed, key, "left_anti").withColumn("ordinary", F.expr("0L"))
-        )
+        others = others.join(self.listed, key, "left_anti").withColumn("ordinary", F.expr("0L"))
+        return self._described(others).drop("ordinary")
 
     def histogram(self) -> DataFrame:
         """``shared, src_degree, dst_degree, pairs``: counts of the candidates that overlap.
 
         The smaller degree comes first. Each two classes are counted as if all their pairs were
         unlinked and shared only hubs; the listed and the linked pairs are then taken out again.
+        Pairs are tallied as they are made, and not stored.
         """
         keys = self.graph.keys
-        terms = [self.listed.selectExpr(*keys, *FACTS, "1L AS pairs")]
-        if self.hubs is not None:
-            exceptions = stack([self.listed.select(*self.graph.pair_key), self.links])
-            miscounted = self._described(exceptions.withColumn("ordinary", F.expr("0L")))
-            terms.append(miscounted.where("shared > 0").selectExpr(*keys, *FACTS, "-1L AS pairs"))
-            terms.append(self._class_pairs())
+        if self.hubs is None:
+            terms = [self._described(self._ordinary_counts()).withColumn("pairs", F.lit(1))]
+        else:
+            linked = self.links.withColumn("ordinary", F.expr("0L"))
+            corrections = self._described(stack([self._ordinary_counts(), linked])).selectExpr(
+                *keys,
+                *DEGREES,
+                "stack(2, shared, int(ordinary > 0), shared - ordinary, -1) AS (shared, pairs)",
+            )
+            terms = [corrections.where("shared > 0"), self._class_pairs()]
         smaller, larger = F.least(*DEGREES), F.greatest(*DEGREES)
         ordered = stack(terms).withColumns({"src_degree": smaller, "dst_degree": larger})
         return ordered.groupBy(*keys, *FACTS).agg(F.expr("sum(pairs) AS pairs")).where("pairs > 0")
@@ -122,18 +120,28 @@ class Overlap:
         shared = F.expr("count(*) AS hubs"), signature("hub").alias("circle")
         return materialize(pairs.groupBy(*keys, "low", "high").agg(*shared))
 
+    def _ordinary_counts(self) -> DataFrame:
+        """``src, dst, ordinary``: how many neighbours that are not set aside a candidate shares."""
+        graph = self.graph
+        legs, groups = self._among(graph.legs, "neighbour"), None
+        if self.hubs is not None:
+            legs = keep_where(legs, "id", self.hubs, graph.keys, "left_anti")
+            groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
+        return graph.per_candidate(graph.wedges(legs, groups), F.expr("count(*) AS ordinary"))
+
     def _among(self, rows: DataFrame, column: str) -> DataFrame:
         return rows if self.among is None else keep_where(rows, column, self.among, self.graph.keys)
 
     def _described(self, pairs: DataFrame) -> DataFrame:
-        """Turn the count of ``ordinary`` shared neighbours into a pair's facts."""
+        """Add a pair's facts to its count of ``ordinary`` shared neighbours."""
         graph = self.graph
         if self.hubs is None:
             described = graph.at_both_ends(pairs, graph.degrees).withColumn("hubs", F.lit(0))
         else:
             described = graph.at_both_ends(pairs, self._members)
             described = with_kind_pair(described, self._meetings, graph.keys)
-        return described.selectExpr(*graph.pair_key, "ordinary + nvl(hubs, 0) AS shared", *DEGREES)
+        shared = "ordinary + nvl(hubs, 0) AS shared"
+        return described.selectExpr(*graph.pair_key, "ordinary", shared, *DEGREES)
 
     def _class_pairs(self) -> DataFrame:
         keys = self.graph.keys
