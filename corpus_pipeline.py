@@ -3,8 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
 ``labels`` and ``benchmark`` tables, and all but the last return the columns that they were given.
 Null and empty texts, and rows without an id, pass every filter that they do not fail by their own
-text. Rows that share an id are never taken for copies of each other. No documents give no
-sequences.
+text. A repeated row stays once, long texts are read whole, and no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -40,9 +39,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_bytes(
         docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))
     )
-    renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.where("size(removed) = 0 OR text <> ''").select(
-        *(renewed.get(name, F.col("given")[name]).alias(name) for name in docs.columns)
+    changed, given = F.size("removed") > 0, F.col("given")
+    n_chars = F.when(changed, F.length("text")).otherwise(given["n_chars"])
+    renewed = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.where(~changed | (F.col("text") != "")).select(
+        *(renewed.get(name, given[name]).alias(name) for name in docs.columns)
     )
 
 
