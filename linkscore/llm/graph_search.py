@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.llm.arrays import to_lists, to_struct
+from linkscore.llm.arrays import run_starts, to_lists, to_struct
 from linkscore.llm.neighbour_graph import NeighbourGraph
 from linkscore.llm.tasks import by_block
 from linkscore.llm.vectors import best_per_group, flattened, to_matrix, usable_vectors
@@ -17,6 +19,7 @@ from linkscore.plans.workspace import Stored, materialize, store
 # Entries sort best first: the cost is minus the inner product.
 BEAMS = "query long, beam array<struct<cost: double, node: bigint, visited: boolean>>"
 PAIRS_AT_ONCE = 1 << 11
+QUERIES_AT_ONCE = 1 << 6
 QUERIES_PER_TILE = 1 << 9
 
 
@@ -25,7 +28,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 1
 
     ``queries`` has ``query_id`` and ``embedding``, and a row whose ``vec_id`` is the ``query_id``
     is no candidate. A query starts from random nodes, and from its own if it is indexed. Each step
-    moves to the neighbours of its ``beam`` best nodes, until the best ``k`` offer nothing better.
+    moves to the neighbours of its ``beam`` best nodes, until the better half offers nothing new.
 
     Scores are computed in double precision from the original vectors, and ties go to the smaller
     id. Queries that the index would not take give no rows, and repeated ones are answered once.
@@ -109,7 +112,12 @@ def _distinct_queries(queries: DataFrame) -> Stored:
 
 def _scored(graph: NeighbourGraph, steps: DataFrame, beam: int) -> DataFrame:
     """Send each query once to every block that has some of its ``nodes``, and score them there."""
-    dimensions = graph.dimensions
+    blocks, dimensions = graph.blocks, graph.dimensions
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), QUERIES_AT_ONCE):
+                yield _by_block_of_node(batch.slice(at, QUERIES_AT_ONCE), blocks)
 
     def score(visits: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("node")
@@ -123,15 +131,23 @@ def _scored(graph: NeighbourGraph, steps: DataFrame, beam: int) -> DataFrame:
         best = good[best_per_group(visit[good], scores[good], beam)]
         return _as_beams(visits["query"], visit[best], node[best], scores[best])
 
-    in_block = f"node -> node % {graph.blocks}"
-    visits = (
-        steps.selectExpr("*", f"explode(array_distinct(transform(nodes, {in_block}))) AS block")
-        .withColumn("nodes", F.expr(f"sort_array(filter(nodes, {in_block} = block))"))
-        .selectExpr("int(block) AS block", "query", "vector", "ceiling", "nodes")
-    )
-    held = graph.nodes.selectExpr(f"int(node % {graph.blocks}) AS block", "node", "vector")
-    both = by_block(visits, graph.blocks).cogroup(by_block(held, graph.blocks))
-    return both.applyInArrow(score, BEAMS)
+    unplaced = steps.withColumn("block", F.lit(0))
+    visits = unplaced.mapInArrow(split, unplaced.schema)
+    held = graph.nodes.selectExpr(f"int(node % {blocks}) AS block", "node", "vector")
+    return by_block(visits, blocks).cogroup(by_block(held, blocks)).applyInArrow(score, BEAMS)
+
+
+def _by_block_of_node(steps: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """One row per query and ``block``, with those of its ``nodes`` that lie there."""
+    node, counts = flattened(steps["nodes"])
+    visit = np.repeat(np.arange(len(counts)) * blocks, counts) + node % blocks
+    order = np.argsort(visit)
+    starts = run_starts(visit[order])
+    row, block = np.divmod(visit[order][starts], blocks)
+    nodes = to_lists(node[order], np.cumsum(starts) - 1, len(row)).cast(steps["nodes"].type)
+    own = {"nodes": nodes, "block": block.astype(np.int32)}
+    columns = [own[name] if name in own else steps[name].take(row) for name in steps.schema.names]
+    return pa.record_batch(columns, schema=steps.schema)
 
 
 def _as_beams(
@@ -144,7 +160,8 @@ def _as_beams(
 def _merged(parts: DataFrame, k: int, beam: int) -> Stored:
     """``query, beam, searching``: the best nodes so far, best first, and whether to go on."""
     best = F.expr(f"slice(sort_array(flatten(collect_list(beam))), 1, {beam}) AS beam")
-    searching = F.expr(f"exists(slice(beam, 1, {k + 1}), entry -> NOT entry.visited)")
+    leading = f"slice(beam.visited, 1, {max(beam // 2, k + 1)})"
+    searching = F.expr(f"array_contains({leading}, false)")
     beams = parts.groupBy("query").agg(best).withColumn("searching", searching)
     return store(beams, searching="bool_or(searching)")
 
