@@ -35,6 +35,8 @@ INPUT_PATTERNS = {
     RANKING: f"ranking/{lines.RANKING_FILE_GLOB}",
 }
 REJECTED_FOLDER = "_rejected"
+# Up to so many rejected datasets become a filter of the scan, which spares every reader a join.
+FILTERED_NAMES = 200
 
 _PARSERS = {
     VERTICES: lines.parse_vertices,
@@ -101,15 +103,17 @@ class DatasetLines:
         rejected = store(self.malformed().groupBy(*unit).agg(earliest).select("dataset", "first.*"))
         if not rejected.rows:
             return Datasets(self.parsed, self.names.distinct(), rejected.frame)
-        first = rejected.frame.orderBy(*unit).first()
-        reason = describe_malformed(first)
-        log.warning("Rejected %s: %s (the first of %d)", first.dataset, reason, rejected.rows)
-        return Datasets(
-            self.parsed.join(rejected.frame, list(unit), "left_anti"),
-            self.names.distinct().join(rejected.frame, "dataset", "left_anti"),
-            rejected.frame,
-            rejected.rows,
-        )
+        is_few = rejected.rows <= FILTERED_NAMES and tuple(unit) == DATASET
+        fetched = rejected.frame.orderBy(*unit).take(rejected.rows if is_few else 1)
+        reason = describe_malformed(fetched[0])
+        log.warning("Rejected %s: %s (the first of %d)", fetched[0].dataset, reason, rejected.rows)
+        if is_few:
+            accepted = ~F.col("dataset").isin([line.dataset for line in fetched])
+            rows, names = self.parsed.where(accepted), self.names.where(accepted).distinct()
+        else:
+            rows = self.parsed.join(rejected.frame, list(unit), "left_anti")
+            names = self.names.distinct().join(rejected.frame, "dataset", "left_anti")
+        return Datasets(rows, names, rejected.frame, rejected.rows)
 
 
 @dataclass(frozen=True)
