@@ -93,24 +93,30 @@ class _Levels:
     def __init__(self, origins: DataFrame, step: Step):
         self._step = step
         self._parts = [store(origins.selectExpr("id AS origin", "0 AS hops", "id"))]
+        self._widths = [store(self._parts[0].frame.selectExpr(*_LEVEL, "1L AS count"))]
 
-    def named_in(self, wanted: DataFrame, rows: int) -> DataFrame:
-        """The rows of the levels that ``wanted`` names in at most so many ``rows``."""
-        names = broadcast_if_few(wanted.select(*_LEVEL), rows)
-        return read_together(self._parts).join(names, _LEVEL, "left_semi")
+    @property
+    def rows(self) -> DataFrame:
+        """All levels."""
+        return read_together(self._parts)
 
-    def reach(self, wanted: DataFrame, rows: int, output_rows: float) -> None:
+    @property
+    def widths(self) -> DataFrame:
+        """``origin, hops, count`` of the levels that are not empty."""
+        return read_together(self._widths)
+
+    def reach(self, wanted: DataFrame, output_rows: float) -> None:
         """Add the wanted levels that are missing. Each lies one hop beyond a known one."""
-        known = self.named_in(wanted, rows).select(*_LEVEL).distinct()
-        missing = materialize(wanted.distinct().join(known, _LEVEL, "left_anti"))
-        nearer = missing.selectExpr(
+        missing = store(wanted.distinct().join(self.widths, _LEVEL, "left_anti"))
+        nearer = missing.frame.selectExpr(
             "origin", "hops AS goal", "explode(array(hops - 1, hops - 2)) AS hops"
         )
-        seen = read_together(self._parts).join(broadcast_if_few(nearer, 2 * rows), _LEVEL)
+        seen = self.rows.join(broadcast_if_few(nearer, 2 * missing.rows), _LEVEL)
         leaving = seen.where("hops = goal - 1").withColumn("hops", F.col("goal"))
         merged = stack([seen, self._step(leaving, output_rows)]).groupBy("origin", "goal", "id")
         new = merged.agg(F.expr("min(hops) AS hops")).where("hops = goal")
         self._parts.append(store(new.select(*_LEVEL, "id")))
+        self._widths.append(store(self._parts[-1].frame.groupBy(*_LEVEL).count()))
 
 
 def _store_searches(searches: DataFrame) -> Stored:
@@ -131,7 +137,7 @@ def _close_disconnected(graph: Graph, searches: Stored) -> DataFrame:
 
 def _widen(graph: Graph, searches: Stored, levels: _Levels) -> DataFrame:
     """Let the narrower side of every open search, or both, go one hop further."""
-    moving, ends = searches.figures["frontiers"], 2 * searches.figures["open"]
+    moving = searches.figures["frontiers"]
     imbalance = IMBALANCE if moving <= FEW_ROWS else 1
     plans = searches.frame.where(_STILL_OPEN).selectExpr(
         *PAIR,
@@ -141,17 +147,17 @@ def _widen(graph: Graph, searches: Stored, levels: _Levels) -> DataFrame:
         f"dst_radius + int(dst_width < {imbalance} * src_width) AS dst_radius",
     )
     wanted = plans.selectExpr("stack(2, src, src_radius, dst, dst_radius) AS (origin, hops)")
-    levels.reach(wanted, ends, moving * graph.onward_degree)
-    widths = materialize(levels.named_in(wanted, ends).groupBy(*_LEVEL).count())
+    levels.reach(wanted, moving * graph.onward_degree)
+    widths = levels.widths
     for side in PAIR:
         level = [side, f"{side}_radius"]
         plans = plans.join(widths.toDF(*level, f"{side}_width"), level, "left")
     plans = plans.fillna(0, ["src_width", "dst_width"])
-    met = plans.join(_meetings(plans, levels, ends), PAIR, "left")
+    met = plans.join(_meetings(plans, levels, searches.figures["open"]), PAIR, "left")
     return met.withColumn("best", F.expr("least(best, through)"))
 
 
-def _meetings(plans: DataFrame, levels: _Levels, ends: int) -> DataFrame:
+def _meetings(plans: DataFrame, levels: _Levels, pairs: int) -> DataFrame:
     """``src, dst, through``: look up each pair's narrower frontier in its other end's levels."""
     probes = plans.withColumn("from_src", F.expr("src_width <= dst_width")).selectExpr(
         *PAIR,
@@ -162,10 +168,10 @@ def _meetings(plans: DataFrame, levels: _Levels, ends: int) -> DataFrame:
         "if(from_src, dst_radius, src_radius) AS radius",
     )
     unexplored = "explode(sequence(greatest(ruled_out + 1 - hops, 0), radius)) AS hops"
-    targets = levels.named_in(probes.selectExpr("far AS origin", unexplored), ends)
+    far_levels = broadcast_if_few(probes.selectExpr("far AS origin", unexplored), 2 * pairs)
+    targets = levels.rows.join(far_levels, _LEVEL, "left_semi")
     return (
-        levels.named_in(probes, ends)
-        .join(broadcast_if_few(probes, ends), _LEVEL)
+        levels.rows.join(broadcast_if_few(probes, 2 * pairs), _LEVEL)
         .join(targets.toDF("far", "rest", "id").hint("merge"), ["far", "id"])
         .groupBy(*PAIR)
         .agg(F.expr("min(hops + rest) AS through"))
