@@ -44,8 +44,8 @@ def isotonic_fit(counts: DataFrame) -> DataFrame:
     passes = []
     while not passes or passes[-1].figures["unsettled"]:
         below = points.withColumn("depth", F.expr(_DEPTH)).where("depth > 0")
-        corners = below.groupBy("first").agg(F.expr("max(struct(depth, point)).point AS corner"))
-        split = points.join(corners, "first", "left").selectExpr(
+        corners = below.groupBy("last").agg(F.expr("max(struct(depth, point)).point AS corner"))
+        split = points.join(corners, "last", "left").selectExpr(
             *kept,
             "point",
             "if(point.x > corner.x, corner, first) AS first",
