@@ -19,19 +19,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkscore.llm.classes import connected_classes
 from linkscore.llm.corpus import BLOCK_BYTES
 from linkscore.llm.shingle_sets import shingle_sets
 from linkscore.llm.tasks import unused_name
-from linkscore.operators.components import component_labels
-from linkscore.operators.graph import Graph
 from linkscore.plans.combining import broadcast_if_few
 from linkscore.plans.ordering import first_per_group
 from linkscore.plans.tiling import GroupJoin, Groups
-from linkscore.plans.workspace import materialize, store
+from linkscore.plans.workspace import Stored, materialize, read_together, store, store_outcome
+from linkscore.session import temporary_settings
 
 # An inverted list of more sets than this is a crowd.
 CROWD = 8
 HEADS_TRIED = 2
+# Once a step is stored, nothing needs its shuffles, which are larger than the corpus.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def near_duplicate_classes(
@@ -55,8 +57,30 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}.")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    described = shingle_sets(docs, shingle, ratio, block_bytes)
-    rows = materialize(described.withColumn("id", F.monotonically_increasing_id()))
+
+    def classify() -> DataFrame:
+        return _classes_of_rows(shingle_sets(docs, shingle, ratio, block_bytes), ratio, boundary)
+
+    return store_outcome(docs.sparkSession, classify).frame
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The rows, unchanged, whose id is the smallest of its :func:`near_duplicate_classes` class.
+
+    Rows without an id stay, and rows that share an id stay or go together.
+    """
+    classes, name = near_duplicate_classes(docs, shingle, threshold).dropna(), unused_name(docs)
+    by_id = classes.groupBy("doc_id").agg(F.expr("every(component_id < doc_id) AS is_copy"))
+    copies = store(by_id.where("is_copy").select(F.col("doc_id").alias(name)))
+    return docs.join(
+        broadcast_if_few(copies.frame, copies.rows), F.col("doc_id") == F.col(name), "left_anti"
+    )
+
+
+def _classes_of_rows(described: DataFrame, ratio: Fraction, boundary: int | None) -> DataFrame:
+    """Join one representative of every distinct set, and give each row the class of its set."""
+    with temporary_settings(described.sparkSession, FREE_SHUFFLES):
+        rows = materialize(described.withColumn("id", F.monotonically_increasing_id()))
     classes_of_copies = store(
         rows.where("size(shared) > 0")
         .groupBy("digest")
@@ -78,19 +102,6 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.75) -> DataFrame:
-    """The rows, unchanged, whose id is the smallest of its :func:`near_duplicate_classes` class.
-
-    Rows without an id stay, and rows that share an id stay or go together.
-    """
-    classes, name = near_duplicate_classes(docs, shingle, threshold).dropna(), unused_name(docs)
-    by_id = classes.groupBy("doc_id").agg(F.expr("every(component_id < doc_id) AS is_copy"))
-    copies = store(by_id.where("is_copy").select(F.col("doc_id").alias(name)))
-    return docs.join(
-        broadcast_if_few(copies.frame, copies.rows), F.col("doc_id") == F.col(name), "left_anti"
-    )
-
-
 class HeavyLightJoin:
     """The self-join of distinct sets ``id, size, shared`` (see :func:`shingle_sets`)."""
 
@@ -99,10 +110,11 @@ class HeavyLightJoin:
         self._above, self._below = threshold.numerator, threshold.denominator
 
     def classes(self, boundary: int | None = None) -> DataFrame:
-        """``id, component`` of the sets that have a link. The label is some member's id."""
+        """``id, class`` of the sets that have a link. The label is some member's id."""
         postings = materialize(self._postings())
         crowd_links = self._verified(self._pairs_with_heads(postings))
-        postings = _contested(_with_class(postings, component_labels(Graph(crowd_links))))
+        crowds = connected_classes(crowd_links.frame, crowd_links.rows)
+        postings = _contested(_with_class(postings, crowds))
         if boundary is None:
             boundary = cheapest_boundary(postings)
         is_large = F.expr(f"prefix > {boundary} OR least_overlap < 2")
@@ -110,7 +122,7 @@ class HeavyLightJoin:
         light = _contested(_subsets(postings.where(~is_large))).withColumn("scans", F.lit(True))
         entries = heavy.select(light.columns).unionByName(light)
         links = self._verified(self._pairs_across_classes(entries))
-        return component_labels(Graph(links.unionByName(crowd_links)))
+        return connected_classes(read_together([links, crowd_links]), links.rows + crowd_links.rows)
 
     def _postings(self) -> DataFrame:
         """A row per prefix shingle (``key``), with the ``rest``: the set's size from there on.
@@ -152,7 +164,7 @@ class HeavyLightJoin:
         """
         entries = entries.select("key", "id", "size", "rest", "class", "outside", "scans")
         members = entries.select("key", F.struct(*entries.columns[1:]).alias("other"))
-        join = GroupJoin(members, "other", Groups.of(members, ["key"]))
+        join = GroupJoin(members, "other", Groups.of(members, ["key"]), narrow=False)
         return (
             join(entries.where("outside"))
             .where("class <> other.class AND (scans OR other.scans)")
@@ -162,13 +174,13 @@ class HeavyLightJoin:
             .distinct()
         )
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame) -> Stored:
         for end in ("src", "dst"):
             sets = self._sets.toDF(end, f"{end}_size", f"{end}_shared")
             pairs = pairs.join(sets.hint("merge"), end)
         overlap = "size(array_intersect(src_shared, dst_shared))"
         links = pairs.where(self._reaches(overlap, "src_size + dst_size"))
-        return materialize(links.select("src", "dst"))
+        return store(links.select("src", "dst"))
 
     def _reaches(self, overlap: str, both_sizes: str) -> str:
         return f"{self._above + self._below}L * {overlap} >= {self._above} * ({both_sizes})"
@@ -226,6 +238,5 @@ def _contested(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components, "id", "left")
-    return labelled.withColumn("class", F.coalesce("component", "id")).drop("component")
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return rows.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))

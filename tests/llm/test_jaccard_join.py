@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from linkscore.llm.classes import connected_classes
 from linkscore.llm.jaccard_join import (
     HeavyLightJoin,
     cheapest_boundary,
@@ -79,5 +80,12 @@ def test_longer_lists_move_the_boundary_up(spark, rivals, boundary):
     assert cheapest_boundary(spark.createDataFrame(rows, schema)) == boundary
 
 
+def test_chains_and_a_star_are_connected_across_many_blocks(spark):
+    links = spark.range(3, 3_000).selectExpr("if(id % 3 = 0, 0, id - 3) AS src", "id AS dst")
+    labels = dict(connected_classes(links, 2_997, links_per_block=500).collect())
+    assert len(set(labels.values())) == 3
+    assert labels == {item: labels[item % 3] for item in range(3_000)}
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
