@@ -67,14 +67,23 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows, unchanged, whose id is the smallest of its :func:`near_duplicate_classes` class.
 
-    Rows without an id stay, and rows that share an id stay or go together.
+    Rows without an id stay. Rows that share an id stay or go together, each of their texts once.
     """
     classes, name = near_duplicate_classes(docs, shingle, threshold).dropna(), unused_name(docs)
-    by_id = classes.groupBy("doc_id").agg(F.expr("every(component_id < doc_id) AS is_copy"))
-    copies = store(by_id.where("is_copy").select(F.col("doc_id").alias(name)))
-    return docs.join(
-        broadcast_if_few(copies.frame, copies.rows), F.col("doc_id") == F.col(name), "left_anti"
+    by_id = classes.groupBy("doc_id").agg(
+        F.expr("every(component_id < doc_id) AS is_copy"), F.expr("count(*) > 1 AS repeated")
     )
+    affected = store(by_id.where("is_copy OR repeated"), staying="count_if(NOT is_copy)")
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_few(ids.select(F.col("doc_id").alias(name)), affected.rows)
+        return docs.join(ids, F.col("doc_id") == F.col(name), how)
+
+    kept = matched(affected.frame, "left_anti")
+    if not affected.figures["staying"]:
+        return kept
+    repeated = matched(affected.frame.where("NOT is_copy"), "left_semi")
+    return kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _classes_of_rows(described: DataFrame, ratio: Fraction, boundary: int | None) -> DataFrame:

@@ -66,7 +66,7 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
     )
     rows = [(n, edited(prose(1, 150), n, 1 + n % 2)) for n in range(1_000)]
     others = [(None, prose(1, 150)), (2_000, prose(2, 150)), (2_001, None)]
-    docs = documents(spark, rows + others)
+    docs = documents(spark, rows + others + rows[:2])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([rows[0], *others])
