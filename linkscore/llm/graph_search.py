@@ -20,7 +20,7 @@ from linkscore.plans.workspace import Stored, materialize, store
 BEAMS = "query long, beam array<struct<cost: double, node: bigint, visited: boolean>>"
 PAIRS_AT_ONCE = 1 << 11
 QUERIES_AT_ONCE = 1 << 6
-QUERIES_PER_TILE = 1 << 9
+QUERIES_PER_TILE = 1 << 8
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:

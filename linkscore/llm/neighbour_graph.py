@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ from linkscore.llm.vectors import flattened, to_matrix, usable_vectors
 from linkscore.plans.ordering import first_per_group, with_positions
 from linkscore.plans.workspace import materialize, store
 
-# A block has this many vector components in its own nodes, and fetches up to 2 * degree times that.
-BLOCK_COMPONENTS = 1 << 18
+# A block's own nodes have this many vector components. It fetches up to 2 * degree times as many,
+# at eight bytes each, which is 270 MB at most. The fewer the blocks, the fewer fetch each vector.
+BLOCK_COMPONENTS = 1 << 19
 # A small index is cut finer, to use every core, but not finer than this.
 LEAST_BLOCK_NODES = 1 << 10
 # The descent starts from each node's best partners in two random groups of about this size.
@@ -126,9 +128,8 @@ class _Descent:
 
     def _introduce(self, members: pa.Table, known: pa.Table) -> pa.Table:
         """Compare each neighbourhood's members, and offer each what beats its worst neighbour."""
-        known = known.sort_by("node")
         node = known["node"].to_numpy()
-        vectors = (to_matrix(known["vector"], self.dimensions) / self.scale).astype(np.float32)
+        vectors = to_matrix(known["vector"], self.dimensions, np.float32, self.scale)
         floor = known["floor"].to_numpy().astype(np.float32)
         seats, present, fresh = _seating(members, node)
         width = seats.shape[1]
@@ -187,7 +188,7 @@ def _neighbourhoods(lists: DataFrame, degree: int, *preference) -> DataFrame:
 def _seating(members: pa.Table, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbourhoods as rows of seats: the index in ``node``, whether taken, whether fresh."""
     pivot = np.unique(members["pivot"].to_numpy(), return_inverse=True)[1]
-    member = np.searchsorted(node, members["node"].to_numpy())
+    member = pc.index_in(members["node"], pa.array(node)).to_numpy().astype(np.int64)
     keys = np.sort(pivot << 33 | member << 1 | ~members["fresh"].to_numpy())
     keys = keys[run_starts(keys >> 1)]
     sizes = np.bincount(keys >> 33)

@@ -26,18 +26,24 @@ def usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All elements of a list column, and how many each row has."""
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
 
 
-def to_matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles. Missing components are zero, and further ones are left out."""
-    values, lengths = flattened(vectors)
-    width = max(lengths.max(initial=0), dimensions)
-    matrix = np.zeros((len(lengths), width))
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return matrix[:, :dimensions]
+def to_matrix(
+    vectors: pa.ChunkedArray, dimensions: int, dtype: type = np.float64, scale: float = 1.0
+) -> np.ndarray:
+    """Vectors over ``scale``, as rows. Missing components are zero; further ones are left out."""
+    matrix, done = np.zeros((len(vectors), dimensions), dtype), 0
+    for chunk in vectors.chunks:
+        values, lengths = flattened(chunk)
+        width = max(lengths.max(initial=0), dimensions)
+        rows = np.zeros((len(chunk), width))
+        rows[np.arange(width) < lengths[:, None]] = values
+        matrix[done : done + len(chunk)] = rows[:, :dimensions] / scale
+        done += len(chunk)
+    return matrix
 
 
 def best_per_group(group: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
