@@ -47,6 +47,5 @@ def shingle_sets(docs: DataFrame, shingle: int, threshold: Fraction, block_bytes
     frequencies = corpus.census(
         lambda block: shingles(block)[1], lambda total, _: np.ceil(3 * np.log2(total)), width=4
     )
-    return corpus.annotate(
-        frequencies, describe, "n_shingles long, digest binary, shared array<long>"
-    )
+    described = "n_shingles long, digest binary, shared array<long>"
+    return corpus.annotate(frequencies, describe, described).drop("text")
