@@ -23,7 +23,7 @@ from linkscore.llm.classes import connected_classes
 from linkscore.llm.corpus import BLOCK_BYTES
 from linkscore.llm.shingle_sets import shingle_sets
 from linkscore.llm.tasks import unused_name
-from linkscore.plans.combining import broadcast_if_few
+from linkscore.plans.combining import broadcast_if_few, stack
 from linkscore.plans.ordering import first_per_group
 from linkscore.plans.tiling import GroupJoin, Groups
 from linkscore.plans.workspace import Stored, materialize, read_together, store, store_outcome
@@ -32,6 +32,8 @@ from linkscore.session import temporary_settings
 # An inverted list of more sets than this is a crowd.
 CROWD = 8
 HEADS_TRIED = 2
+# A subset is shuffled and stored, which costs about as much as scanning this many list entries.
+SUBSET_COST = 16
 # Once a step is stored, nothing needs its shuffles, which are larger than the corpus.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -120,17 +122,21 @@ class HeavyLightJoin:
 
     def classes(self, boundary: int | None = None) -> DataFrame:
         """``id, class`` of the sets that have a link. The label is some member's id."""
-        postings = materialize(self._postings())
-        crowd_links = self._verified(self._pairs_with_heads(postings))
+        postings = materialize(self._with_partners(self._postings()))
+        crowd_links = self._verified(_pairs_with_heads(postings))
         crowds = connected_classes(crowd_links.frame, crowd_links.rows)
-        postings = _contested(_with_class(postings, crowds))
+        postings = _contested(_with_class(postings.drop("head"), crowds))
         if boundary is None:
             boundary = cheapest_boundary(postings)
         is_large = F.expr(f"prefix > {boundary} OR least_overlap < 2")
-        heavy = postings.where("in_short_prefix").withColumn("scans", is_large)
-        light = _contested(_subsets(postings.where(~is_large))).withColumn("scans", F.lit(True))
-        entries = heavy.select(light.columns).unionByName(light)
-        links = self._verified(self._pairs_across_classes(entries))
+        listed = postings.where("in_short_prefix")
+        subsets = _contested(_subsets(postings.where(~is_large)))
+        # A shingle has a list of all sets, which large sets scan, and one of just the large sets.
+        large_only = F.bitwise_not("key")
+        lists = [listed, listed.where(is_large).withColumn("key", large_only), subsets]
+        scanned = F.when(is_large, F.col("key")).otherwise(large_only)
+        probes = [listed.withColumn("key", scanned), subsets]
+        links = self._verified(self._pairs_across_classes(stack(probes), stack(lists)))
         return connected_classes(read_together([links, crowd_links]), links.rows + crowd_links.rows)
 
     def _postings(self) -> DataFrame:
@@ -156,27 +162,34 @@ class HeavyLightJoin:
             .drop("place")
         )
 
-    def _pairs_with_heads(self, postings: DataFrame) -> DataFrame:
-        """Pair the members of crowds with the heads: the sets that have the least of their own."""
+    def _with_partners(self, postings: DataFrame) -> DataFrame:
+        """The postings that have enough rest to link with the smallest set of their list.
+
+        In a crowd, each gets the list's ``head``: the set that has the least of its own.
+        """
         lists = postings.groupBy("key").agg(
-            F.expr("count(*) AS members"), F.expr("max_by(id, struct(rest / size, -id)) AS head")
+            F.expr("count(*) AS members"),
+            F.expr("min(size) AS smallest"),
+            F.expr("max_by(id, struct(rest / size, -id)) AS head"),
+        )
+        return (
+            postings.join(materialize(lists.where("members > 1")), "key")
+            .where(self._reaches("(rest + 1)", "size + smallest"))
+            .withColumn("head", F.expr(f"if(members > {CROWD}, head, NULL)"))
+            .drop("members", "smallest")
         )
-        crowds = materialize(lists.where(f"members > {CROWD}"))
-        offers = postings.join(crowds, "key").where("id <> head").groupBy("id", "head").count()
-        tried = first_per_group(offers, [F.desc("count"), "head"], ["id"], HEADS_TRIED)
-        return tried.selectExpr("id AS src", "head AS dst")
 
-    def _pairs_across_classes(self, entries: DataFrame) -> DataFrame:
+    def _pairs_across_classes(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """Pairs that share a key, lie in different classes and have enough rest to link.
 
         Only those outside a key's largest class go through its entries, in salted blocks.
         """
-        entries = entries.select("key", "id", "size", "rest", "class", "outside", "scans")
-        members = entries.select("key", F.struct(*entries.columns[1:]).alias("other"))
+        facts = ["id", "size", "rest", "class", "outside"]
+        members = entries.select("key", F.struct(*facts).alias("other"))
         join = GroupJoin(members, "other", Groups.of(members, ["key"]), narrow=False)
         return (
-            join(entries.where("outside"))
-            .where("class <> other.class AND (scans OR other.scans)")
+            join.measured(probes.where("outside").select("key", *facts))
+            .where("class <> other.class")
             .where("id < other.id OR NOT other.outside")
             .where(self._reaches("least(rest, other.rest)", "size + other.size"))
             .selectExpr("least(id, other.id) AS src", "greatest(id, other.id) AS dst")
@@ -196,19 +209,26 @@ class HeavyLightJoin:
 
 
 def cheapest_boundary(postings: DataFrame) -> int:
-    """The prefix size up to which listing subsets makes fewer rows than scanning lists does."""
+    """The prefix size up to which listing subsets is cheaper than scanning lists."""
     per_set = postings.groupBy("id", "prefix").agg(
         F.expr("count(*) * (count(*) - 1) / 2 AS subsets"),
         F.expr("sum(if(in_short_prefix, rivals, 0)) AS scanned"),
     )
     # Sizes are tallied in steps of a fifth or so, which makes fewer than 130 rows.
     by_size = per_set.groupBy(F.expr("ceil(4 * log2(prefix))")).agg(
-        F.expr("max(prefix) AS prefix"), F.expr("sum(scanned - subsets) AS saving")
+        F.expr("max(prefix) AS prefix"),
+        F.expr(f"sum(scanned - {SUBSET_COST} * subsets) AS saving"),
     )
     steps = [(0, 0.0), *sorted((row.prefix, row.saving) for row in by_size.collect())]
     return steps[np.cumsum([saving for _, saving in steps]).argmax()][0]
 
 
+def _pairs_with_heads(postings: DataFrame) -> DataFrame:
+    offers = postings.where("id <> head").groupBy("id", "head").count()
+    tried = first_per_group(offers, [F.desc("count"), "head"], ["id"], HEADS_TRIED)
+    return tried.selectExpr("id AS src", "head AS dst")
+
+
 def _subsets(postings: DataFrame) -> DataFrame:
     """A row per two prefix shingles of a set, with the most overlap that can start there."""
     prefixes = postings.groupBy("id", "size", "class").agg(

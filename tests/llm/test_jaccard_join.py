@@ -10,6 +10,7 @@ import pytest
 
 from linkscore.llm.classes import connected_classes
 from linkscore.llm.jaccard_join import (
+    SUBSET_COST,
     HeavyLightJoin,
     cheapest_boundary,
     drop_near_duplicates,
@@ -75,7 +76,7 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
 
 @pytest.mark.parametrize(("rivals", "boundary"), [(1, 0), (10, 4), (100, 40)])
 def test_longer_lists_move_the_boundary_up(spark, rivals, boundary):
-    rows = [(size, size, True, rivals) for size in (4, 40) for _ in range(size)]
+    rows = [(size, size, True, rivals * SUBSET_COST) for size in (4, 40) for _ in range(size)]
     schema = "id int, prefix int, in_short_prefix boolean, rivals int"
     assert cheapest_boundary(spark.createDataFrame(rows, schema)) == boundary
 
