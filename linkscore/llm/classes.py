@@ -1,7 +1,7 @@
 """Connected classes of linked items, by contracting bounded blocks of links.
 
-Each round deals the links into blocks, finds the classes inside every block, and rewrites the links
-between the classes' leaders. That does at least what joining a random neighbour does, so the rounds
+Each pass deals the links into blocks, finds the classes inside every block, and rewrites the links
+between the classes' leaders. That does at least what joining a random neighbour does, so the passes
 grow with the logarithm of the size, and blocks are chosen by link, so a hub is spread like any
 item.
 """
@@ -25,16 +25,16 @@ def connected_classes(
     links: DataFrame, count: int, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """``id, class``, stored, of the ends of ``count`` stored links. The label is a member's id."""
-    rounds = []
-    while count or not rounds:
-        rounds.append(_leaders(links, count // links_per_block + 1, salt=len(rounds)))
-        moved = at_both_ends(links, rounds[-1]).where("src_class <> dst_class")
+    passes = []
+    while count or not passes:
+        passes.append(_leaders(links, count // links_per_block + 1, salt=len(passes)))
+        moved = at_both_ends(links, passes[-1]).where("src_class <> dst_class")
         pair = "least(src_class, dst_class) AS src", "greatest(src_class, dst_class) AS dst"
         rest = store(moved.selectExpr(*pair).distinct())
         links, count = rest.frame, rest.rows
-    classes = rounds.pop()
-    while rounds:
-        followed = rounds.pop().join(classes.toDF("class", "final"), "class", "left")
+    classes = passes.pop()
+    while passes:
+        followed = passes.pop().join(classes.toDF("class", "final"), "class", "left")
         classes = materialize(followed.selectExpr("id", "coalesce(final, class) AS class"))
     return classes
 
