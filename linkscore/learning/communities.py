@@ -99,7 +99,7 @@ def _mergers(ties: DataFrame, max_size: int, seed: int) -> DataFrame:
     """``id, into``: every piece applies to the one that it is most densely linked with.
 
     A piece that has applicants stays, and takes the closest of them while there is room. Of two
-    that choose each other, only one applies, so some pieces merge in every round.
+    that choose each other, only one applies, so some pieces merge in every pass.
     """
     density = F.expr("links / (src_size * dst_size) AS density")
     luck = seeded_hash(seed, F.least(*PAIR), F.greatest(*PAIR)).alias("luck")
