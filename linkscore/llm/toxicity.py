@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ HASH_BITS = 22
 BUCKETS = 1 << HASH_BITS
 # Further occurrences of an n-gram add nothing, so one word repeated endlessly cannot decide a text.
 SATURATION = 4
+_DAMPED = np.log1p(np.arange(SATURATION + 1))
+# The fit goes through its matrix so many examples at a time, and never copies it.
+EXAMPLES_AT_ONCE = 256
 _SEPARATORS_AS_SPACES = bytes.maketrans(NORMALISED.separators, b" " * len(NORMALISED.separators))
 
 
@@ -47,9 +49,9 @@ class ToxicityModel:
         return docs.withColumn(column, map_texts(self._probabilities, "double"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        row, feature, value = _features(texts, self.gram_sizes, self.buckets)
-        margins = self.intercept + np.bincount(row, self.weights[feature] * value, len(texts))
-        return pa.array(_sigmoid(margins))
+        row, feature, count = _features(texts, self.gram_sizes, self.buckets)
+        margins = np.bincount(row, self.weights[feature] * _DAMPED[count], len(texts))
+        return pa.array(_sigmoid(self.intercept + margins))
 
 
 def train_toxicity_model(
@@ -87,13 +89,14 @@ def train_toxicity_model(
     ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
 
     def feature_lists(texts: pa.Array) -> pa.Array:
-        row, feature, value = _features(texts, gram_sizes, buckets)
-        return to_lists(to_struct(feature=feature, value=value), row, len(texts))
+        row, feature, count = _features(texts, gram_sizes, buckets)
+        entries = to_struct(feature=feature.astype(np.int32), count=count)
+        return to_lists(entries, row, len(texts))
 
     share = max_entries / max(in_toxic.sum() + in_clean.sum(), 1)
     sampled = examples.frame.where(F.pmod(F.hash("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    features = map_texts(feature_lists, "array<struct<feature: bigint, value: double>>")
-    matrix = sampled.withColumn("features", features).drop("text").toArrow().sort_by("doc_id")
+    features = map_texts(feature_lists, "array<struct<feature: int, count: tinyint>>")
+    matrix = sampled.select("label", features.alias("features")).toArrow()
     examples.discard()
     weights, intercept = _fit_logistic(matrix, ratios, penalty)
     return ToxicityModel(gram_sizes, buckets, weights * ratios, intercept)
@@ -127,11 +130,11 @@ def _hashed_grams(
 def _features(
     texts: pa.Array, sizes: tuple[int, ...], buckets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse feature matrix of some texts, before scaling: row, feature and value."""
+    """The sparse feature matrix of some texts, before scaling: row, feature and count."""
     wanted = np.zeros(BUCKETS, bool)
     wanted[buckets] = True
     row, bucket, count = _hashed_grams(texts, sizes, wanted)
-    return row, np.searchsorted(buckets, bucket), np.log1p(np.minimum(count, SATURATION))
+    return row, np.searchsorted(buckets, bucket), np.minimum(count, SATURATION).astype(np.int8)
 
 
 def _document_frequencies(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
@@ -167,18 +170,22 @@ def _g_statistic(toxic: int, clean: int) -> str:
 
 def _fit_logistic(matrix: pa.Table, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and intercept. An empty example of each class keeps the intercept finite."""
-    lists = matrix["features"].combine_chunks()
-    row = pc.list_parent_indices(lists).to_numpy()
-    feature, unscaled = (field.to_numpy() for field in lists.flatten().flatten())
-    entries, labels = unscaled * scales[feature], np.append(matrix["label"].to_numpy(), [0, 1])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        margins = point[-1] + np.bincount(row, weights[feature] * entries, len(labels))
-        errors = _sigmoid(margins) - labels
-        slopes = np.bincount(feature, errors[row] * entries, len(scales)) + penalty * weights
-        value = np.logaddexp(0, margins).sum() - labels @ margins + penalty * weights @ weights / 2
-        return value, np.append(slopes, errors.sum())
+        weights, intercept = point[:-1], point[-1]
+        value = 2 * np.logaddexp(0, intercept) - intercept + penalty * weights @ weights / 2
+        scaled, slopes, bias = weights * scales, np.zeros(len(scales)), 2 * _sigmoid(intercept) - 1
+        for batch in matrix.to_batches(EXAMPLES_AT_ONCE):
+            labels, lists = batch["label"].to_numpy(), batch["features"]
+            row = np.repeat(np.arange(len(labels)), lists.value_lengths().to_numpy())
+            feature, count = (field.to_numpy() for field in lists.flatten().flatten())
+            entries = _DAMPED.take(count)
+            margins = intercept + np.bincount(row, scaled.take(feature) * entries, len(labels))
+            errors = _sigmoid(margins) - labels
+            value += np.logaddexp(0, margins).sum() - labels @ margins
+            slopes += np.bincount(feature, errors[row] * entries, len(scales))
+            bias += errors.sum()
+        return value, np.append(scales * slopes + penalty * weights, bias)
 
     best = _minimise(loss, np.zeros(len(scales) + 1))
     return best[:-1], float(best[-1])
