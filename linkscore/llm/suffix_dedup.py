@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from linkscore.llm.arrays import (
@@ -154,7 +155,10 @@ def _send_shared_phrases(block: Block, replies: pa.Table, depth: int, blocks: in
     sizes, widest = phrases.suffixes + depth - 1, MAX_STRIDE + depth
     content = padded(parsed.data, phrases.start, sizes, widest)[np.arange(widest) < sizes[:, None]]
     borders = bounds_of(sizes)[np.append(run_starts(destination[order]), True)]
-    return table.append_column("bytes", to_binary(content, borders))
+    # Overlapping phrases are several times their text, and Spark's own codec hardly packs them.
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = map(compress, to_binary(content, borders).to_pylist())
+    return table.append_column("bytes", pa.array(packed, pa.binary()))
 
 
 def _find_repeats(received: pa.Table, depth: int) -> pa.Table:
@@ -164,7 +168,8 @@ def _find_repeats(received: pa.Table, depth: int) -> pa.Table:
     suffixes = from_binary(received["suffixes"])[0].astype(np.int64)
     start = bounds_of(suffixes + depth - 1)[:-1]
     phrases = Phrases(document, start, start + from_binary(received["length"])[0], suffixes)
-    data = np.append(from_binary(received["bytes"])[0], np.zeros(depth, np.uint8))
+    unpacked = map(zstandard.ZstdDecompressor().decompress, received["bytes"].to_pylist())
+    data = np.frombuffer(b"".join([*unpacked, bytes(depth)]), np.uint8)
 
     repeated = np.zeros(len(document), np.uint32)
     shares = len(document) // SORTED_TOGETHER + 1
