@@ -18,7 +18,7 @@ from linkscore.operators.graph import Graph, inside, keep_where
 from linkscore.operators.hubs import hub_marks, signature, worthwhile_hubs
 from linkscore.plans.combining import stack
 from linkscore.plans.tiling import GroupJoin, Groups, tiled_pairs
-from linkscore.plans.workspace import materialize
+from linkscore.plans.workspace import Stored, materialize, store
 
 DEGREES = ["src_degree", "dst_degree"]
 FACTS = ["shared", *DEGREES]
@@ -57,6 +57,27 @@ class Overlap:
         """``src, dst, shared, src_degree, dst_degree`` where an ordinary neighbour is shared."""
         return materialize(self._described(self._ordinary_counts()).drop("ordinary"))
 
+    @cached_property
+    def walked(self) -> Groups:
+        """The neighbourhoods whose pairs :attr:`listed` goes through one by one."""
+        graph = self.graph
+        if not graph.neighbourhoods.oversized:
+            return graph.neighbourhoods
+        return Groups.of(self._legs_except(self.hubs), graph.vertex_key, graph.hub_degree)
+
+    @cached_property
+    def away_from_hubs(self) -> Stored:
+        """Like :attr:`listed`, but counting no hub at all: cheap, and never above the truth.
+
+        The figure ``lookups`` is the work that it would take to make the counts exact.
+        """
+        graph = self.graph
+        legs = self._legs_except(graph.degrees.where(f"degree > {graph.hub_degree}"))
+        wedges = graph.wedges(legs, Groups.of(legs, graph.vertex_key, graph.hub_degree))
+        counted = graph.per_candidate(wedges, F.expr("count(*) AS shared"))
+        lookups = "nvl(sum(least(src_degree, dst_degree)), 0)"
+        return store(graph.with_degrees(counted), lookups=lookups)
+
     @cached_property
     def circles(self) -> DataFrame:
         """``circle, id, degree``, stored, where a circle is a set of hubs.
@@ -122,12 +143,12 @@ class Overlap:
 
     def _ordinary_counts(self) -> DataFrame:
         """``src, dst, ordinary``: how many neighbours that are not set aside a candidate shares."""
-        graph = self.graph
-        legs, groups = self._among(graph.legs, "neighbour"), None
-        if self.hubs is not None:
-            legs = keep_where(legs, "id", self.hubs, graph.keys, "left_anti")
-            groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
-        return graph.per_candidate(graph.wedges(legs, groups), F.expr("count(*) AS ordinary"))
+        wedges = self.graph.wedges(self._legs_except(self.hubs), self.walked)
+        return self.graph.per_candidate(wedges, F.expr("count(*) AS ordinary"))
+
+    def _legs_except(self, hubs: DataFrame | None) -> DataFrame:
+        legs = self._among(self.graph.legs, "neighbour")
+        return legs if hubs is None else keep_where(legs, "id", hubs, self.graph.keys, "left_anti")
 
     def _among(self, rows: DataFrame, column: str) -> DataFrame:
         return rows if self.among is None else keep_where(rows, column, self.among, self.graph.keys)

@@ -11,13 +11,18 @@ from linkscore.functions.pairs import both_directions, smaller_first
 from linkscore.functions.scores import JACCARD, PREFERENTIAL_ATTACHMENT, Formula
 from linkscore.operators.candidates import leading_pairs
 from linkscore.operators.graph import Graph
+from linkscore.operators.lookups import with_shared_count
 from linkscore.operators.overlap import Overlap
 from linkscore.operators.ranking import rank_pairs
+from linkscore.operators.similarity import FILTERED_FORMULAS, pairs_reaching
 from linkscore.plans.combining import attach, stack
 from linkscore.plans.ordering import first_per_group, with_running_totals
 from linkscore.plans.tiling import explode_range
 from linkscore.plans.workspace import materialize, store
 
+# A row of the prefix filter takes about as much work as this many listed pairs.
+LOOKUP_COST = 4
+
 
 class Shortlist:
     """Scored candidates that are sure to include the first ``quota`` of the complete ranking.
@@ -36,10 +41,30 @@ class Shortlist:
         """``src, dst, score``, with every candidate at most once."""
         if formula is PREFERENTIAL_ATTACHMENT:
             pairs = self._by_degree(include_zeros)
-        else:
+        elif (pairs := self._above_floor(formula)) is None:
             pairs = self._by_overlap(formula, include_zeros)
         return pairs.select(*self.graph.pair_key, formula.score())
 
+    def _above_floor(self, formula: Formula) -> DataFrame | None:
+        """A way around hubs that overlap too much to be set aside; None where listing is cheaper.
+
+        The worst of any ``quota`` candidates is a floor under the last score that is wanted. The
+        best pairs away from the hubs give a high one, and prefix filtering finds all that reach it.
+        """
+        graph, walked = self.graph, self.overlap.walked
+        mostly_hubs = 2 * walked.oversized_pairs > walked.pairs
+        if graph.keys or not (self.quota and mostly_hubs and formula in FILTERED_FORMULAS):
+            return None
+        cheap, budget = self.overlap.away_from_hubs, walked.pairs / LOOKUP_COST
+        if cheap.rows < self.quota:
+            return None
+        pairs = cheap.frame
+        if cheap.figures["lookups"] <= budget:
+            pairs = with_shared_count(graph, pairs.drop("shared"))
+        best = rank_pairs(pairs.select(*graph.pair_key, formula.score()), self.quota)
+        floor = best.agg(F.min("score")).first()[0]
+        return pairs_reaching(graph, formula, floor, self.overlap.among, budget)
+
     def _by_overlap(self, formula: Formula, include_zeros: bool) -> DataFrame:
         more = list(self._zero_overlap_pairs) if include_zeros else []
         if self.overlap.hubs is not None:

@@ -1,4 +1,4 @@
-"""Candidates whose Jaccard coefficient reaches a threshold, by prefix filtering.
+"""Candidates whose Jaccard coefficient or shared count reaches a threshold, by prefix filtering.
 
 If everyone lists their neighbours from the least connected to the most, two similar lists must
 already meet near their starts (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
@@ -8,46 +8,81 @@ together only if one of them has hardly any other neighbour. No qualifying pair
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import smaller_first
-from linkscore.functions.scores import JACCARD
-from linkscore.operators.graph import Graph
+from linkscore.functions.scores import COMMON_NEIGHBOURS, JACCARD, Formula
+from linkscore.operators.graph import Graph, keep_where
 from linkscore.operators.lookups import shared_neighbours
 from linkscore.plans.ordering import with_positions
 from linkscore.plans.tiling import GroupJoin, Groups
-from linkscore.plans.workspace import materialize
+from linkscore.plans.workspace import materialize, store
+
+FILTERED_FORMULAS = (COMMON_NEIGHBOURS, JACCARD)
 
 
 def similar_pairs(graph: Graph, threshold: float = 0.5) -> DataFrame:
     """``src, dst, score``: all candidates with a Jaccard coefficient of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    suspects = graph.unlinked(_meeting_early(graph, Fraction(str(threshold))))
-    counted = shared_neighbours(graph, suspects).groupBy(*graph.pair_key)
-    scored = graph.with_degrees(counted.agg(F.expr("count(*) AS shared")))
-    return scored.select(*graph.pair_key, JACCARD.score()).where(F.col("score") >= threshold)
+    return pairs_reaching(graph, JACCARD, threshold).select(*graph.pair_key, JACCARD.score())
 
 
-def _meeting_early(graph: Graph, threshold: Fraction) -> DataFrame:
-    """``src < dst``, with repeats: pairs that meet early enough to reach the threshold."""
-    keys = graph.keys
-    # Whole thousandths at or below the threshold keep the filters exact in integers.
-    low, whole = int(threshold * 1000), 1000
-    listed = with_positions(graph.with_degrees(graph.arcs), ["dst_degree", "dst"], [*keys, "src"])
-    columns = ["dst AS via", "src AS id", "src_degree AS size", "src_degree - position + 1 AS rest"]
-    lists = materialize(listed.selectExpr(*keys, *columns))
-    smaller = lists.where(f"rest * {whole + low} >= size * {2 * low}")
-    larger = lists.where(f"rest * {whole} >= size * {low}").selectExpr(
+def pairs_reaching(
+    graph: Graph,
+    formula: Formula,
+    threshold: float,
+    among: DataFrame | None = None,
+    budget: float = math.inf,
+) -> DataFrame | None:
+    """``src, dst, shared, src_degree, dst_degree`` of all candidates that reach ``threshold``.
+
+    ``formula`` is one of :data:`FILTERED_FORMULAS`, and ``among`` narrows both ends. The work is
+    counted before it is done. If a step would make more than ``budget`` rows, the answer is None,
+    and the caller must take another way.
+    """
+    keys, may_reach = graph.keys, partial(_may_reach, formula, threshold)
+    lists = _rarest_first(graph, among)
+    smaller = lists.where(may_reach("rest", "2 * size"))
+    larger = lists.where(may_reach("rest", "size + rest")).selectExpr(
         *keys, "via", "id AS other", "size AS other_size", "rest AS other_rest"
     )
     groups = Groups.of(smaller, [*keys, "via"], graph.hub_degree)
-    met = GroupJoin(smaller, "id", groups).measured(larger)
-    return (
-        met.where("size < other_size OR (size = other_size AND id < other)")
-        .where(f"least(rest, other_rest) * {whole + low} >= (size + other_size) * {low}")
-        .select(*keys, *smaller_first("id", "other"))
+    meetings = groups.joined_rows(larger)
+    if meetings > budget:
+        return None
+    met = (
+        GroupJoin(smaller, "id", groups)(larger, meetings)
+        .where("size < other_size OR (size = other_size AND id < other)")
+        .where(may_reach("least(rest, other_rest)", "size + other_size"))
+        .select(*keys, *smaller_first("id", "other"), "size")
     )
+    suspects = store(graph.unlinked(met.distinct()), lookups="nvl(sum(size), 0)")
+    if suspects.figures["lookups"] > budget:
+        return None
+    counted = shared_neighbours(graph, suspects.frame).groupBy(*graph.pair_key)
+    described = graph.with_degrees(counted.agg(F.expr("count(*) AS shared")))
+    return described.where(F.expr(formula.sql) >= threshold)
+
+
+def _rarest_first(graph: Graph, among: DataFrame | None) -> DataFrame:
+    """``via, id, size, rest``, stored: each neighbour, and the length of the list from there on."""
+    keys = graph.keys
+    arcs = graph.arcs if among is None else keep_where(graph.arcs, "src", among, keys)
+    listed = with_positions(graph.with_degrees(arcs), ["dst_degree", "dst"], [*keys, "src"])
+    columns = ["dst AS via", "src AS id", "src_degree AS size", "src_degree - position + 1 AS rest"]
+    return materialize(listed.selectExpr(*keys, *columns))
+
+
+def _may_reach(formula: Formula, threshold: float, shared: str, both_sizes: str) -> str:
+    """SQL that holds whenever so many shared neighbours give two lists the threshold's score."""
+    if formula == COMMON_NEIGHBOURS:
+        return f"{shared} >= {threshold}"
+    # Whole thousandths at or below the threshold keep the filters exact in integers.
+    low, whole = int(Fraction(str(threshold)) * 1000), 1000
+    return f"{shared} * {whole + low} >= ({both_sizes}) * {low}"

@@ -27,7 +27,8 @@ from linkscore.operators.hubs import worthwhile_hubs
 from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.operators.overlap import Overlap
 from linkscore.operators.pair_distances import with_distance
-from linkscore.operators.similarity import similar_pairs
+from linkscore.operators.shortlist import Shortlist
+from linkscore.operators.similarity import pairs_reaching, similar_pairs
 from linkscore.operators.structure import triangle_closure
 from tests.brute_force import PlainGraph, core_and_truth, hub_heavy_edges, true_positives
 from tests.support import PAIRS, frame, ids, rows_of
@@ -142,6 +143,32 @@ def test_prefix_filter_misses_no_similar_pair(graph, as_on_a_cluster, threshold)
     assert rows_of(similar_pairs(graph, threshold)) == sorted(expected)
 
 
+@pytest.mark.parametrize("formula", [COMMON_NEIGHBOURS, JACCARD])
+@pytest.mark.parametrize("among", [None, SOME], ids=["all", "some"])
+def test_a_floor_keeps_exactly_the_head_of_the_ranking(spark, graph, monkeypatch, formula, among):
+    monkeypatch.setattr("linkscore.operators.shortlist.LOOKUP_COST", 1e-9)
+    monkeypatch.setattr(Overlap, "hubs", None)
+    monkeypatch.delattr(Overlap, "listed")
+    found = rows_of(Shortlist(graph, 20, among and ids(spark, among)).scored(formula))
+    assert len(found) >= 20
+    assert found == sorted(PLAIN.ranking(formula.name, among)[: len(found)])
+
+
+def test_prefix_filter_declines_work_beyond_its_budget(graph):
+    assert pairs_reaching(graph, COMMON_NEIGHBOURS, 1, budget=10) is None
+
+
+def test_best_pairs_do_not_list_the_pairs_of_overlapping_hubs(spark, monkeypatch):
+    monkeypatch.delattr(Overlap, "listed")
+    # 40 hubs of about 2,000 neighbours: 80 million pairs. The first ten vertices are five twins.
+    members = spark.range(10_000).selectExpr("id AS dst", "if(id < 10, id div 2, id) AS twin")
+    hubs = members.selectExpr("*", "explode(sequence(-40L, -1L)) AS src")
+    mentors = members.where("dst < 10").selectExpr("*", "-100 - twin AS src")
+    edges = hubs.where("pmod(xxhash64(src, twin), 5) = 0").union(mentors).select("src", "dst")
+    best = best_candidates(Graph(edges), JACCARD, 5)
+    assert rows_of(best) == [(2 * n, 2 * n + 1, 1.0, n + 1) for n in range(5)]
+
+
 def test_scores_stay_current_while_hubs_grow(spark, as_on_a_cluster, tmp_path):
     scores = CommonNeighbourStore(spark, str(tmp_path), HUB_DEGREE)
     scores.initialise(frame(spark, EDGES[::2]))
