@@ -64,7 +64,7 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4, pricings: int = 200)
     matrix = np.zeros((len(lengths), len(lengths)))
     for column, pieces in enumerate(basis):
         matrix[row_of[list(pieces)], column] = list(pieces.values())
-    inverse = np.linalg.inv(matrix)
+    inverse = _invert_triangular(matrix)
     prices, lower_bound = inverse.sum(axis=0), lengths @ demand[lengths] / capacity
 
     for _ in range(pricings):
@@ -106,6 +106,20 @@ def first_fit_decreasing(demand: np.ndarray) -> Iterator[Pattern]:
         yield Pattern(pieces, repeats)
 
 
+def _invert_triangular(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a lower triangular matrix whose rows are in any order, by substitution.
+
+    NumPy's general routine can hang on a large matrix in a process that has started Spark.
+    """
+    inverse, used = np.zeros_like(matrix), [np.flatnonzero(row) for row in matrix]
+    for row in np.argsort([columns[-1] for columns in used]):
+        earlier, own = used[row][:-1], used[row][-1]
+        rest = -(matrix[row, earlier, None] * inverse[earlier]).sum(axis=0)
+        rest[row] += 1
+        inverse[own] = rest / matrix[row, own]
+    return inverse
+
+
 def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, list[Counter]]:
     """Solve the unbounded knapsack: the best pattern's value, and the best few patterns."""
     value, last_piece = np.zeros(capacity + 1), [0] * (capacity + 1)
