@@ -3,12 +3,44 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
+
+import pytest
 
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
+from linkscore.operators.reach import hop_plot
+from linkscore.session import temporary_settings
 from tests.brute_force import PlainGraph
 from tests.support import frame, rows_of
-from tests.traffic import teams, with_shuffle_bytes
+from tests.traffic import scattered, teams, with_shuffle_bytes
+
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+TEAMS = teams(200)
+CROWD = scattered(2_000, 15_000)
+
+
+@pytest.fixture
+def measured(spark):
+    """The sorted rows of an operator under the plans of a large graph, and the bytes shuffled."""
+
+    def run(edges, operator, partitions=12):
+        large = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
+        graph = Graph(frame(spark, edges))
+        with temporary_settings(spark, large):
+            table, shuffled = with_shuffle_bytes(spark, lambda: operator(graph).toArrow())
+        return sorted(zip(*table.to_pydict().values())), shuffled
+
+    return run
+
+
+def scores_of(edges, scorer):
+    plain = PlainGraph(edges)
+    sharing = {pair for near in plain.neighbours.values() for pair in combinations(sorted(near), 2)}
+    return [(*pair, getattr(plain, scorer)(*pair)) for pair in sorted(sharing - set(plain.links()))]
 
 
 def test_recommending_leaves_few_shuffle_files_behind(spark):
@@ -19,3 +51,9 @@ def test_recommending_leaves_few_shuffle_files_behind(spark):
     assert Counter(row[0] for row in found) == dict.fromkeys(plain.neighbours, 3)
     assert not any(partner in plain.around(vertex) for vertex, partner, *_ in found)
     assert left < 300_000
+
+
+def test_sketches_are_merged_by_region(spark, measured):
+    plot, shuffled = measured(TEAMS, lambda graph: hop_plot(graph, 7))
+    assert plot == rows_of(hop_plot(Graph(frame(spark, TEAMS)), 7))
+    assert shuffled < 14_000_000
