@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from linkscore.functions.pairs import PAIR
+from linkscore.learning.classifier import candidate_features
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.reach import hop_plot
@@ -57,3 +59,9 @@ def test_sketches_are_merged_by_region(spark, measured):
     plot, shuffled = measured(TEAMS, lambda graph: hop_plot(graph, 7))
     assert plot == rows_of(hop_plot(Graph(frame(spark, TEAMS)), 7))
     assert shuffled < 14_000_000
+
+
+def test_features_need_no_join_of_all_candidates(measured):
+    features, shuffled = measured(CROWD, lambda g: candidate_features(g).select(*PAIR, "jaccard"))
+    assert features == scores_of(CROWD, "jaccard")
+    assert shuffled < 6_000_000
