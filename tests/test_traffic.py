@@ -9,6 +9,7 @@ import pytest
 
 from linkscore.functions.pairs import PAIR
 from linkscore.learning.classifier import candidate_features
+from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.reach import hop_plot
@@ -65,3 +66,10 @@ def test_features_need_no_join_of_all_candidates(measured):
     features, shuffled = measured(CROWD, lambda g: candidate_features(g).select(*PAIR, "jaccard"))
     assert features == scores_of(CROWD, "jaccard")
     assert shuffled < 6_000_000
+
+
+def test_vectors_are_summed_by_region(spark, measured):
+    vectors, shuffled = measured(TEAMS, learn_embeddings)
+    expected = rows_of(learn_embeddings(Graph(frame(spark, TEAMS))))
+    assert vectors == [(vertex, pytest.approx(vector, abs=1e-12)) for vertex, vector in expected]
+    assert shuffled < 11_000_000
