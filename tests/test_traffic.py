@@ -73,3 +73,11 @@ def test_vectors_are_summed_by_region(spark, measured):
     expected = rows_of(learn_embeddings(Graph(frame(spark, TEAMS))))
     assert vectors == [(vertex, pytest.approx(vector, abs=1e-12)) for vertex, vector in expected]
     assert shuffled < 11_000_000
+
+
+def test_labels_come_with_the_features_and_add_no_pair(spark):
+    graph = Graph(frame(spark, [(1, 2), (2, 3), (3, 4)]))
+    new = frame(spark, [(3, 1), (1, 3), (1, 2), (1, 4), (8, 9), (2, None)])
+    labelled = candidate_features(graph, new)
+    assert rows_of(labelled, *PAIR, "label") == [(1, 3, 1), (2, 4, 0)]
+    assert rows_of(labelled.drop("label")) == rows_of(candidate_features(graph))
