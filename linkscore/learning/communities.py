@@ -7,14 +7,18 @@ since working with a consortium says less than working with one colleague. Every
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscore.functions.pairs import DEFAULT_SEED, PAIR, seeded_hash
-from linkscore.operators.graph import Graph, at_both_ends
-from linkscore.plans.combining import stack
+from linkscore.operators.graph import Graph, Step, at_both_ends
+from linkscore.operators.strips import AGGREGATION_COST
+from linkscore.plans.combining import broadcast_if_few, fits_broadcast, stack
 from linkscore.plans.ordering import with_running_totals
-from linkscore.plans.workspace import Stored, materialize, store
+from linkscore.plans.tiling import tasks_for
+from linkscore.plans.workspace import Stored, materialize, read_together, store
 
 # About half a million pairs in the largest community.
 MAX_COMMUNITY_SIZE = 1_000
@@ -53,25 +57,74 @@ def _propagate_labels(graph: Graph, seed: int) -> DataFrame:
 
     Simultaneous voting with such weights always ends in a state that returns after two passes
     (Poljak and Sůra, 1983). A vertex that still alternates then takes the larger of its two labels.
+
+    A vertex whose neighbours all vote as they did two passes ago repeats its own choice. So once
+    few labels of a large graph move, only the votes around those are counted again, and the changes
+    are stored as a layer over the labels of two passes ago.
     """
-    votes = graph.degrees.selectExpr("id", f"ceil({FULL_VOTE} / sqrt(greatest(degree, 1))) AS vote")
-    itself = graph.degrees.selectExpr("id", "id AS neighbour", "0L AS vote")
-    with graph.stepping(stack([graph.legs.join(votes, "id"), itself])) as step:
-
-        def vote(labels: DataFrame, remember: str) -> DataFrame:
-            own = F.expr(f"max(if(vote = 0, {remember}, NULL)) AS earlier")
-            tallies = step(labels).groupBy("id", "label").agg(F.expr("sum(vote) AS votes"), own)
-            return tallies.groupBy("id").agg(
-                F.expr("max(struct(votes, label)).label AS label"),
-                F.expr("max(earlier) AS earlier"),
-            )
-
-        labels = store(graph.degrees.select("id", seeded_hash(seed, "id").alias("label")))
-        while labels.figures.get("changed", True):
-            twice = vote(vote(labels.frame, "label"), "array(earlier, label)")
-            superseded, labels = labels, store(twice, changed="count_if(label <> earlier[0])")
-            superseded.discard()
-    return labels.frame.selectExpr("id", "greatest(label, earlier[1]) AS label")
+    groups = graph.neighbourhoods
+    small = fits_broadcast(graph.spark, groups.members)
+    vote = F.expr(f"int(ceil({FULL_VOTE} / sqrt(greatest(degree, 1)))) AS vote")
+    start = graph.degrees.select("id", seeded_hash(seed, "id").alias("label"), vote)
+    before = now = [store(start.withColumn("turn", F.lit(0)))]
+    moved = groups.count
+    with graph.stepping(graph.legs) as step:
+        for turn in count(1):
+            if small or 2 * moved * graph.onward_degree >= groups.count:
+                kept, chosen = [], _elect(graph, step(_current(now)), _current(before))
+            else:
+                kept, chosen = before, _elect_again(graph, step, now, before).where("moved")
+            layer = store(chosen.withColumn("turn", F.lit(turn)), moved="count_if(moved)")
+            if not kept and before is not now:
+                for superseded in before:
+                    superseded.discard()
+            before, now, moved = now, [*kept, layer], layer.figures["moved"]
+            if not moved:
+                break
+    both = stack([_current(now), _current(before)]).groupBy("id")
+    return materialize(both.agg(F.expr("max(label) AS label")))
+
+
+def _elect(
+    graph: Graph, ballots: DataFrame, earlier: DataFrame, cast: int | None = None
+) -> DataFrame:
+    """``id, label, vote, moved``: each vertex's choice, and whether its ``earlier`` one differs.
+
+    ``cast`` is the number of ballots, if not every link has cast one.
+    """
+    cast = graph.neighbourhoods.members if cast is None else cast
+    rows = stack([ballots, earlier.withColumn("own", F.lit(True))])
+    placed = graph.by_vertex(rows, "id", tasks_for(graph.spark, AGGREGATION_COST * cast))
+    tallies = placed.groupBy("id", "label").agg(
+        F.expr("sum(if(own, 0, vote)) AS votes"), F.expr("max(if(own, vote, NULL)) AS vote")
+    )
+    chosen = tallies.groupBy("id").agg(
+        F.expr("max(struct(votes, label)).label AS label"),
+        F.expr("max(vote) AS vote"),
+        F.expr("max(if(vote IS NULL, NULL, label)) AS earlier"),
+    )
+    return chosen.selectExpr("id", "label", "vote", "label <> earlier AS moved")
+
+
+def _elect_again(graph: Graph, step: Step, now: list[Stored], before: list[Stored]) -> DataFrame:
+    """Like :func:`_elect`, for the neighbours of the vertices that the last pass has moved."""
+    unsettled = step(now[-1].frame.where("moved").select("id")).distinct()
+    voters = store(step(unsettled.withColumn("chooser", F.col("id"))))
+    heard = read_together(now).join(broadcast_if_few(voters.frame, voters.rows), "id")
+    ballots = _newest(heard, "chooser").selectExpr("chooser AS id", "label", "vote")
+    choosers = broadcast_if_few(voters.frame.selectExpr("chooser AS id"), voters.rows)
+    earlier = _newest(read_together(before).join(choosers, "id", "left_semi"))
+    return _elect(graph, ballots, earlier, voters.rows)
+
+
+def _current(layers: list[Stored]) -> DataFrame:
+    rows = read_together(layers)
+    return _newest(rows) if len(layers) > 1 else rows.select("id", "label", "vote")
+
+
+def _newest(rows: DataFrame, *by: str) -> DataFrame:
+    label = F.expr("max_by(label, turn) AS label")
+    return rows.groupBy("id", *by).agg(label, F.expr("max(vote) AS vote"))
 
 
 def _grow_pieces(graph: Graph, members: DataFrame, max_size: int, seed: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from linkscore.functions.pairs import PAIR
 from linkscore.learning.classifier import candidate_features
+from linkscore.learning.communities import find_communities
 from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
@@ -81,3 +82,10 @@ def test_labels_come_with_the_features_and_add_no_pair(spark):
     labelled = candidate_features(graph, new)
     assert rows_of(labelled, *PAIR, "label") == [(1, 3, 1), (2, 4, 0)]
     assert rows_of(labelled.drop("label")) == rows_of(candidate_features(graph))
+
+
+def test_settled_votes_are_not_counted_again(spark, measured):
+    edges = [*TEAMS, *((-n, -n - 1) for n in range(1, 24))]
+    found, shuffled = measured(edges, find_communities, partitions=4)
+    assert found == rows_of(find_communities(Graph(frame(spark, edges))))
+    assert shuffled < 2_900_000
