@@ -14,6 +14,7 @@ from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.reach import hop_plot
+from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
 from tests.brute_force import PlainGraph
 from tests.support import frame, rows_of
@@ -89,3 +90,13 @@ def test_settled_votes_are_not_counted_again(spark, measured):
     found, shuffled = measured(edges, find_communities, partitions=4)
     assert found == rows_of(find_communities(Graph(frame(spark, edges))))
     assert shuffled < 2_900_000
+
+
+def test_numbering_groups_does_not_shuffle_their_rows_again(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("id div 100 AS key", "xxhash64(id) AS value")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1", COALESCE: "false"}
+    with temporary_settings(spark, settings):
+        numbered = number_sorted(sort_globally(rows, ["value"], ["key"]), ["key"])
+        table, shuffled = with_shuffle_bytes(spark, numbered.toArrow)
+    assert Counter(table["position"].to_pylist()) == dict.fromkeys(range(1, 101), 2_000)
+    assert shuffled < 1_000_000
