@@ -13,10 +13,11 @@ from linkscore.learning.communities import find_communities
 from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
+from linkscore.operators.hops import at_distance
 from linkscore.operators.reach import hop_plot
 from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
-from tests.brute_force import PlainGraph
+from tests.brute_force import PlainGraph, hub_heavy_edges
 from tests.support import frame, rows_of
 from tests.traffic import scattered, teams, with_shuffle_bytes
 
@@ -100,3 +101,19 @@ def test_numbering_groups_does_not_shuffle_their_rows_again(spark):
         table, shuffled = with_shuffle_bytes(spark, numbered.toArrow)
     assert Counter(table["position"].to_pylist()) == dict.fromkeys(range(1, 101), 2_000)
     assert shuffled < 1_000_000
+
+
+def test_three_step_paths_travel_in_strips(measured):
+    edges = scattered(1_000, 6_000)
+    pairs, shuffled = measured(edges, lambda graph: at_distance(graph, 3))
+    plain = PlainGraph(edges)
+    hops = ((a, b, -n) for a in plain.neighbours for b, n in plain.hops_from(a).items())
+    assert pairs == sorted(row for row in hops if row[0] < row[1] and row[2] == -3)
+    assert shuffled < 7_500_000
+
+
+def test_the_strips_of_a_large_hub_are_split_without_losing_a_pair(spark):
+    edges = hub_heavy_edges(seed=2)
+    plain, graph = PlainGraph(edges), Graph(frame(spark, edges), hub_degree=2)
+    expected = [row for row in plain.ranking("graph_distance") if row[2] == -3]
+    assert rows_of(at_distance(graph, 3)) == expected
