@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from linkscore.operators.gathering import gathering
 from linkscore.operators.graph import Graph, keep_where
 from linkscore.plans.combining import flag, stack
 from linkscore.plans.iteration import iterate
@@ -43,15 +43,15 @@ def rooted_pagerank(
     legs = graph.adjacency.join(graph.degrees, "id", "left").selectExpr(
         "id", "neighbour", f"{1 - restart!r}D / degree AS share"
     )
-    returning = at_roots(restart)
-    totals = [F.expr(f"sum({walk}) AS {walk}") for walk in walks]
-    with graph.stepping(legs) as step:
+    shares = [f"{walk} * share AS {walk}" for walk in walks]
+    totals = [f"sum({walk}) AS {walk}" for walk in walks]
+    with gathering(graph, legs, 8 * seats.rows) as gather:
+        returning = materialize(gather.placed(at_roots(restart)))
 
         def advance(chances: DataFrame, _: int) -> DataFrame:
-            moved = step(chances).selectExpr("id", "batch", *(f"{w} * share AS {w}" for w in walks))
-            return stack([moved, returning]).groupBy("id", "batch").agg(*totals)
+            return gather(chances, shares, totals, ["batch"], returning)
 
-        final = iterate(at_roots(1.0), advance, steps)
+        final = iterate(gather.placed(at_roots(1.0)), advance, steps)
 
     scores = (
         final.selectExpr("id", "batch", f"posexplode(array({', '.join(walks)})) AS (seat, score)")

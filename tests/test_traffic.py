@@ -14,11 +14,12 @@ from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.hops import at_distance
+from linkscore.operators.pagerank import rooted_pagerank
 from linkscore.operators.reach import hop_plot
 from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
 from tests.brute_force import PlainGraph, hub_heavy_edges
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, ids, rows_of
 from tests.traffic import scattered, teams, with_shuffle_bytes
 
 COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -117,3 +118,11 @@ def test_the_strips_of_a_large_hub_are_split_without_losing_a_pair(spark):
     plain, graph = PlainGraph(edges), Graph(frame(spark, edges), hub_degree=2)
     expected = [row for row in plain.ranking("graph_distance") if row[2] == -3]
     assert rows_of(at_distance(graph, 3)) == expected
+
+
+def test_walks_are_summed_by_region(spark, measured):
+    roots = ids(spark, sorted(PlainGraph(TEAMS).neighbours)[:16])
+    walked, shuffled = measured(TEAMS, lambda graph: rooted_pagerank(graph, roots, steps=12))
+    expected = rooted_pagerank(Graph(frame(spark, TEAMS)), roots, steps=12)
+    assert_same_rows(walked, rows_of(expected))
+    assert shuffled < 9_000_000
