@@ -15,6 +15,7 @@ from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.hops import at_distance
 from linkscore.operators.pagerank import rooted_pagerank
+from linkscore.operators.paths import shortest_paths
 from linkscore.operators.reach import hop_plot
 from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
@@ -126,3 +127,12 @@ def test_walks_are_summed_by_region(spark, measured):
     expected = rooted_pagerank(Graph(frame(spark, TEAMS)), roots, steps=12)
     assert_same_rows(walked, rows_of(expected))
     assert shuffled < 9_000_000
+
+
+def test_distances_stay_packed_in_every_shuffle(measured):
+    edges = teams(50)
+    paths, shuffled = measured(edges, shortest_paths, partitions=4)
+    plain = PlainGraph(edges)
+    hops = ((b, a, n) for a in plain.neighbours for b, n in plain.hops_from(a).items())
+    assert paths == sorted(hops)
+    assert shuffled < 6_000_000
