@@ -125,7 +125,7 @@ class CommonNeighbourStore:
         nearby = stack([earlier, added.withColumn("is_added", F.lit(True))])
         gains = _gains(materialize(nearby), added, self.hub_degree)
         touched = materialize(stack([gains, added.where("src < dst")]))
-        before = self._scores.lookup(touched).selectExpr(*PAIR, "new_score AS old_score")
+        before = self._scores.buckets_of(touched).selectExpr(*PAIR, "new_score AS old_score")
         changes = (
             touched.join(before, PAIR, "left")
             .where("gain IS NOT NULL OR old_score IS NOT NULL")

@@ -70,11 +70,16 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of the stored ``wanted`` in the key columns that it has."""
-        layers, on = self._layers(before), [name for name in self.key if name in wanted.columns]
+        on = [name for name in self.key if name in wanted.columns]
+        return self.buckets_of(wanted, before).join(wanted.select(*on).distinct(), on, "left_semi")
+
+    def buckets_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """All rows of the buckets that :meth:`lookup` reads, for a caller's own join."""
+        layers = self._layers(before)
         if any(layers):
             touched = wanted.agg(F.collect_set(self._bucket_of(len(layers)))).first()[0]
             layers = [layers[bucket] for bucket in touched]
-        return self._merged(layers).join(wanted.select(*on).distinct(), on, "left_semi")
+        return self._merged(layers)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were given to the commit of this version, deleted ones included."""

@@ -14,6 +14,7 @@ from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
 from linkscore.operators.hops import at_distance
+from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.operators.pagerank import rooted_pagerank
 from linkscore.operators.paths import shortest_paths
 from linkscore.operators.reach import hop_plot
@@ -136,3 +137,16 @@ def test_distances_stay_packed_in_every_shuffle(measured):
     hops = ((b, a, n) for a in plain.neighbours for b, n in plain.hops_from(a).items())
     assert paths == sorted(hops)
     assert shuffled < 6_000_000
+
+
+def test_touched_scores_are_shuffled_once_for_their_lookup(spark, measured, tmp_path):
+    scores = CommonNeighbourStore(spark, str(tmp_path))
+    scores.initialise(frame(spark, CROWD[:100]))
+
+    def updated(graph):
+        scores.add_edges(graph.edges, version=1)
+        return scores.changes(1).select(*PAIR)
+
+    _, shuffled = measured(CROWD, updated, partitions=4)
+    assert rows_of(scores.scores()) == scores_of(CROWD, "common_neighbours")
+    assert shuffled < 10_000_000
