@@ -2,8 +2,8 @@
 
 Vertices that have the same distances to all hubs within three hops are of one *kind*. The shortest
 way between two vertices through a hub follows from those distances alone, so it is worked out once
-for each two kinds. Only pairs that are near without any hub are listed, and those that are nearer
-that way are moved to their true distance.
+for each two kinds. Only pairs that are near without any hub are listed. A pair that is counted
+both ways is taken out again at the larger of its two distances.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscore.operators.graph import Graph, keep_where
+from linkscore.operators.graph import Graph, inside, keep_where
 from linkscore.operators.hops import pairs_by_distance
 from linkscore.operators.hubs import signature, without_hubs, worthwhile_hubs
 from linkscore.operators.overlap import PAIRS_BETWEEN_CLASSES, with_kind_pair
@@ -30,20 +30,21 @@ def count_pairs_by_distance(graph: Graph, among: DataFrame) -> DataFrame:
     """
     hubs = worthwhile_hubs(graph)
     listed = stack(pairs_by_distance(without_hubs(graph, hubs), MAX_HOPS, among))
+    direct = listed.groupBy("distance").agg(F.expr("count(*) AS pairs"))
     if hubs is None:
-        return listed.groupBy("distance").agg(F.expr("count(*) AS pairs"))
+        return direct
     with breadth_first_search(graph, hubs) as search:
         search.advance(MAX_HOPS)
     reach = materialize(keep_where(search.distances(), "id", among, []))
     kinds = materialize(reach.groupBy("id").agg(signature("landmark", "distance").alias("kind")))
     detours = materialize(_detours(reach, kinds, graph.hub_degree))
-    moved = (
-        with_kind_pair(graph.at_both_ends(listed, kinds), detours)
-        .where("nvl(distance < detour, true)")
-        .selectExpr("stack(2, distance, 1L, detour, -1L) AS (distance, pairs)")
+    twice = (
+        with_kind_pair(graph.at_both_ends(inside(listed, kinds), kinds), detours)
+        .where("detour IS NOT NULL")
+        .selectExpr("greatest(distance, detour) AS distance", "-1L AS pairs")
     )
-    counts = stack([detours.selectExpr("detour AS distance", "pairs"), moved])
-    return counts.dropna().groupBy("distance").agg(F.expr("sum(pairs) AS pairs"))
+    counts = stack([detours.selectExpr("detour AS distance", "pairs"), direct, twice])
+    return counts.groupBy("distance").agg(F.expr("sum(pairs) AS pairs"))
 
 
 def _detours(reach: DataFrame, kinds: DataFrame, block_size: int) -> DataFrame:

@@ -13,6 +13,7 @@ from linkscore.learning.communities import find_communities
 from linkscore.learning.embeddings import learn_embeddings
 from linkscore.learning.recommender import recommend
 from linkscore.operators.graph import Graph
+from linkscore.operators.hop_counts import count_pairs_by_distance
 from linkscore.operators.hops import at_distance
 from linkscore.operators.incremental import CommonNeighbourStore
 from linkscore.operators.pagerank import rooted_pagerank
@@ -150,3 +151,13 @@ def test_touched_scores_are_shuffled_once_for_their_lookup(spark, measured, tmp_
     _, shuffled = measured(CROWD, updated, partitions=4)
     assert rows_of(scores.scores()) == scores_of(CROWD, "common_neighbours")
     assert shuffled < 10_000_000
+
+
+def test_pairs_far_from_hubs_are_counted_where_they_are_made(spark, measured):
+    rest = scattered(1_000, 6_000)
+    edges = [*rest, *((-1, -leaf) for leaf in range(2, 602))]
+    among, plain = ids(spark, PlainGraph(edges).neighbours), PlainGraph(rest)
+    counts, shuffled = measured(edges, lambda g: count_pairs_by_distance(g, among), partitions=4)
+    ends = Counter(n for vertex in plain.neighbours for n in plain.hops_from(vertex).values())
+    assert counts == [(1, ends[1] // 2 + 600), (2, ends[2] // 2 + 300 * 599), (3, ends[3] // 2)]
+    assert shuffled < 20_000_000
