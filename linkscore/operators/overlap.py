@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkscore.operators.graph import Graph, inside, keep_where
 from linkscore.operators.hubs import hub_marks, signature, worthwhile_hubs
+from linkscore.operators.strips import per_wedge_candidate
 from linkscore.plans.combining import stack
 from linkscore.plans.tiling import GroupJoin, Groups, tiled_pairs
 from linkscore.plans.workspace import Stored, materialize, store
@@ -73,8 +74,8 @@ class Overlap:
         """
         graph = self.graph
         legs = self._legs_except(graph.degrees.where(f"degree > {graph.hub_degree}"))
-        wedges = graph.wedges(legs, Groups.of(legs, graph.vertex_key, graph.hub_degree))
-        counted = graph.per_candidate(wedges, F.expr("count(*) AS shared"))
+        groups = Groups.of(legs, graph.vertex_key, graph.hub_degree)
+        counted = per_wedge_candidate(graph, F.expr("count(*) AS shared"), legs=legs, groups=groups)
         lookups = "nvl(sum(least(src_degree, dst_degree)), 0)"
         return store(graph.with_degrees(counted), lookups=lookups)
 
@@ -143,8 +144,8 @@ class Overlap:
 
     def _ordinary_counts(self) -> DataFrame:
         """``src, dst, ordinary``: how many neighbours that are not set aside a candidate shares."""
-        wedges = self.graph.wedges(self._legs_except(self.hubs), self.walked)
-        return self.graph.per_candidate(wedges, F.expr("count(*) AS ordinary"))
+        ordinary, legs = F.expr("count(*) AS ordinary"), self._legs_except(self.hubs)
+        return per_wedge_candidate(self.graph, ordinary, legs=legs, groups=self.walked)
 
     def _legs_except(self, hubs: DataFrame | None) -> DataFrame:
         legs = self._among(self.graph.legs, "neighbour")

@@ -16,6 +16,7 @@ from linkscore.operators.graph import Graph
 from linkscore.operators.hop_counts import count_pairs_by_distance
 from linkscore.operators.hops import at_distance
 from linkscore.operators.incremental import CommonNeighbourStore
+from linkscore.operators.overlap import Overlap
 from linkscore.operators.pagerank import rooted_pagerank
 from linkscore.operators.paths import shortest_paths
 from linkscore.operators.reach import hop_plot
@@ -161,3 +162,12 @@ def test_pairs_far_from_hubs_are_counted_where_they_are_made(spark, measured):
     ends = Counter(n for vertex in plain.neighbours for n in plain.hops_from(vertex).values())
     assert counts == [(1, ends[1] // 2 + 600), (2, ends[2] // 2 + 300 * 599), (3, ends[3] // 2)]
     assert shuffled < 20_000_000
+
+
+def test_the_paths_inside_long_bylines_take_little_room(measured, monkeypatch):
+    monkeypatch.setattr("linkscore.plans.tiling.ROWS_PER_TASK", 400_000)
+    authors = sorted(PlainGraph(CROWD).neighbours)[:1_000]
+    edges = [pair for first in range(10) for pair in combinations(authors[first::10], 2)][1:]
+    listed, shuffled = measured(edges, lambda graph: Overlap(graph).listed, partitions=4)
+    assert listed == [(authors[0], authors[10], 98, 98, 98)]
+    assert shuffled < 5_000_000
