@@ -137,9 +137,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, folder: str, buckets: int) -> dict[int, str]:
         """Write layers that are not committed, over whatever a stopped attempt has left of them."""
-        stamp = F.lit(version).cast("long").alias("_version")
-        placed = rows.select(*self.columns, "_deleted", stamp, self._bucket_of(buckets))
-        writer = placed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        placed = rows.select(*self.columns, "_deleted", self._bucket_of(buckets))
+        # The writer sorts by bucket anyway. Rows in key order pack into smaller files.
+        ordered = placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.key)
+        stamped = ordered.withColumn("_version", F.lit(version).cast("long"))
+        writer = stamped.write.mode("overwrite").partitionBy(BUCKET).option("compression", "zstd")
         writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{folder}")
         return self._written(folder)
 

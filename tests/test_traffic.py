@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkscore.functions.pairs import PAIR
@@ -22,8 +23,9 @@ from linkscore.operators.paths import shortest_paths
 from linkscore.operators.reach import hop_plot
 from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
+from linkscore.sources.keyed_table import KeyedTable
 from tests.brute_force import PlainGraph, hub_heavy_edges
-from tests.support import assert_same_rows, frame, ids, rows_of
+from tests.support import PAIRS, assert_same_rows, frame, ids, rows_of
 from tests.traffic import scattered, teams, with_shuffle_bytes
 
 COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -171,3 +173,12 @@ def test_the_paths_inside_long_bylines_take_little_room(measured, monkeypatch):
     listed, shuffled = measured(edges, lambda graph: Overlap(graph).listed, partitions=4)
     assert listed == [(authors[0], authors[10], 98, 98, 98)]
     assert shuffled < 5_000_000
+
+
+def test_stored_buckets_are_in_key_order(spark, tmp_path):
+    pairs = list(dict.fromkeys(CROWD))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, PAIR)
+    table.commit(0, frame(spark, pairs))
+    assert rows_of(table.read()) == sorted(pairs)
+    files = [pq.read_table(file)["src"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert files and all(keys == sorted(keys) for keys in files)
