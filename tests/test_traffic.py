@@ -21,6 +21,7 @@ from linkscore.operators.overlap import Overlap
 from linkscore.operators.pagerank import rooted_pagerank
 from linkscore.operators.paths import shortest_paths
 from linkscore.operators.reach import hop_plot
+from linkscore.operators.scores import jaccard_coefficient
 from linkscore.plans.ordering import number_sorted, sort_globally
 from linkscore.session import temporary_settings
 from linkscore.sources.keyed_table import KeyedTable
@@ -182,3 +183,9 @@ def test_stored_buckets_are_in_key_order(spark, tmp_path):
     assert rows_of(table.read()) == sorted(pairs)
     files = [pq.read_table(file)["src"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert files and all(keys == sorted(keys) for keys in files)
+
+
+def test_jaccard_needs_no_join_of_all_candidates(measured):
+    scores, shuffled = measured(CROWD, jaccard_coefficient)
+    assert scores == scores_of(CROWD, "jaccard")
+    assert shuffled < 5_500_000
