@@ -1,6 +1,8 @@
 """The exact distance of given pairs in one graph, by searching from both ends until they meet.
 
-Every distinct end has one search, whose levels are written once and serve all pairs that name it.
+A pair's search is packed in one row if it fits there. Wider ones take a row per vertex, and then
+every distinct end has one search, whose levels are written once and serve all pairs that name it.
+
 Hubs would flood every search that touches them. So the paths through hubs are measured once, from
 the hubs themselves, and the searches look only for a shorter path in the graph without them
 (Farhan, Wang, Lin and McKay, "A Highly Scalable Labelling Approach for Exact Distance Queries in
@@ -19,6 +21,7 @@ from linkscore.operators.components import component_labels
 from linkscore.operators.edges import distinct_links
 from linkscore.operators.graph import Graph, Step
 from linkscore.operators.hubs import without_hubs
+from linkscore.operators.packed_search import packed_search
 from linkscore.operators.paths import with_distance_bounds
 from linkscore.plans.combining import broadcast_if_few, stack
 from linkscore.plans.workspace import Stored, materialize, read_together, store
@@ -54,27 +57,35 @@ def _flooding_hubs(graph: Graph, wanted: DataFrame) -> DataFrame | None:
     """The hubs that would add more rows to the searches than a search of their own takes.
 
     Two searches meet after about the square root of all edge ends, which gives the chance that one
-    of them touches a hub of a given degree.
+    of them touches a hub of a given degree. A hub with fewer links than that floods nothing: it
+    only brings the meeting about sooner.
     """
     groups = graph.neighbourhoods
-    if not groups.oversized:
+    harmless = max(graph.hub_degree, math.isqrt(groups.members))
+    if groups.largest <= harmless:
         return None
     pairs = wanted.count()
     flood = f"{pairs} * degree * least(degree / sqrt({groups.members}), 1)"
-    hubs = store(
-        graph.degrees.where(f"degree > {graph.hub_degree} AND {flood} > {groups.count + pairs}")
-    )
+    hubs = store(graph.degrees.where(f"degree > {harmless} AND {flood} > {groups.count + pairs}"))
     return hubs.frame if hubs.rows else None
 
 
 def _search(graph: Graph, wanted: DataFrame) -> DataFrame:
-    """Lower ``best`` for each pair to its distance in ``graph``, where that is shorter.
+    """Lower ``best`` for each pair to its distance in ``graph``, where that is shorter."""
+    too_wide = SUSPICIOUS_WIDTH * math.sqrt(graph.neighbourhoods.count + 1)
+    packed = packed_search(graph, wanted, too_wide)
+    settled = packed.where("NOT outgrown AND best IS NOT NULL").drop("outgrown")
+    rest = store(packed.where("outgrown").drop("outgrown"))
+    return stack([settled, _spread_search(graph, rest.frame, too_wide) if rest.rows else None])
+
+
+def _spread_search(graph: Graph, wanted: DataFrame, too_wide: float) -> DataFrame:
+    """Like :func:`_search`, with a row per vertex, so that a frontier may be of any width.
 
     ``searches`` has a row per pair, with each side's radius and the width of its frontier.
     """
     start = ["0 AS src_radius", "0 AS dst_radius", "1L AS src_width", "1L AS dst_width"]
     history = [_store_searches(wanted.selectExpr("*", *start))]
-    too_wide = SUSPICIOUS_WIDTH * math.sqrt(graph.neighbourhoods.count + 1)
     with graph.stepping(graph.legs) as step:
         levels = _Levels(history[0].frame.select(both_ends()).distinct(), step)
         while (searches := history[-1]).figures["open"]:
